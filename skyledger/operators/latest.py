@@ -6,10 +6,19 @@ so a key with a third of all rows costs no more than any other. It also works on
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
+def group_by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by `keys` behind a hash of them, `_key_hash`, for aggregates of structs or text.
+
+    Spark sorts to compute those, and a sort is fast only where the first eight bytes differ.
+    They do in a hash, but not among the many flights of one passenger or carrier.
+    """
+    return rows.groupBy(F.hash(*keys).alias("_key_hash"), *keys)
+
+
 def newest(at: str, ties: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate to a struct of `at` and `ties` from the row with the greatest number `at`.
 
@@ -45,5 +54,5 @@ def latest_per_key(
     `totals` are further aggregates over all rows of the key, computed in the same pass.
     """
     extra = [aggregate.alias(name) for name, aggregate in totals.items()]
-    grouped = rows.groupBy(*keys).agg(newest(at, ties).alias("_newest"), *extra)
+    grouped = group_by_key(rows, keys).agg(newest(at, ties).alias("_newest"), *extra)
     return grouped.select(*keys, "_newest.*", *totals)
