@@ -33,13 +33,21 @@ from skyledger.sinks.parquet import write_partitioned
 from skyledger.sinks.versioned import VersionedTable
 from skyledger.sources.airport_feed import NULL_TOKEN, parse_airport_lines
 from skyledger.sources.booking_feed import parse_booking_lines
-from skyledger.sources.tables import read_bookings, read_table, read_tables
+from skyledger.sources.tables import (
+    read_bookings,
+    read_parquet,
+    read_table,
+    read_tables,
+    table_path,
+)
 from skyledger.workspace import Scratch, cached, new_folder
 
 log = logging.getLogger(__name__)
 
 RELOAD_WINDOW = DateWindow.parse("2019-06-01", "2019-08-31")
 
+COMPACTED_BOOKINGS = record(BOOKINGS, copies=LongType())
+
 
 @dataclass(frozen=True)
 class Load:
@@ -190,20 +198,20 @@ def fold_copies(bookings: DataFrame) -> DataFrame:
 
     Rows that were folded before keep their weight, so a compacted table can be compacted again.
     """
-    weight = F.coalesce("copies", F.lit(1)) if "copies" in bookings.columns else F.lit(1)
+    weight = F.coalesce("copies", F.lit(1))
     return bookings.groupBy(*BOOKING_RECORD.names, "arrival_date").agg(
         F.min(LOAD_TIME).alias(LOAD_TIME), F.sum(weight).alias("copies")
     )
 
 
-def compact(bookings: DataFrame, path: str) -> VersionedTable:
-    """Publish the bookings without copies as the next version of the table at `path`.
+def compact(spark: SparkSession, source: str, target: str) -> VersionedTable:
+    """Publish the bookings table `source` without copies as the next version of `target`.
 
-    Each date gets one file unless it is very large. What was read stays as it is.
+    Each date gets one file unless it is very large. What was read stays as it is, so `source`
+    may be the newest snapshot of `target`, and a stopped run harms no reader.
     """
-    schema = record(BOOKINGS, copies=LongType())
-    table = VersionedTable(bookings.sparkSession, path, schema, partition_by="arrival_date")
-    version = table.replace(fold_copies(bookings))
+    table = VersionedTable(spark, target, COMPACTED_BOOKINGS, partition_by="arrival_date")
+    version = table.replace(fold_copies(read_parquet(spark, source, COMPACTED_BOOKINGS)))
     log.info("compacted the bookings into %s", table.folder(version))
     return table
 
@@ -260,5 +268,5 @@ def upsert_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the bookings without the rows that loads have repeated, and return the new table."""
-    table = compact(read_table(spark, data_dir, "bookings"), new_folder(spark, "compacted"))
+    table = compact(spark, table_path(data_dir, "bookings"), new_folder(spark, "compacted"))
     return table.read().select(*BOOKING_RECORD.names, "arrival_date", LOAD_TIME, "copies")
