@@ -1,5 +1,7 @@
 """Small folder and file operations on whichever file system Spark resolves a path to."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named as `DataFrame.inputFiles` names it."""
+    system, location = resolve(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = resolve(spark, path)
     if not system.mkdirs(location):

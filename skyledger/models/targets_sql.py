@@ -40,7 +40,7 @@ FROM leads WHERE booking_status = 'CONFIRMED' AND passenger_uci IS NOT NULL AND
 GROUP BY ALL
 """
 
-VISITS_BEFORE_AND_FROM_JULY_2019 = f"""
+VISITS_AROUND_JULY_2019 = f"""
 WITH {STATE}
 SELECT DISTINCT passenger_uci, destination_airport, departs < TIMESTAMP '2019-07-01' AS is_past
 FROM legs WHERE passenger_uci IS NOT NULL AND destination_airport IS NOT NULL AND departs IS NOT NULL
@@ -65,3 +65,27 @@ line AS (
 SELECT *, (SELECT mean_minutes + slope * (distance_km - mean_km) FROM line) AS estimated_minutes
 FROM (SELECT DISTINCT {FLIGHT}, distance_km FROM flights WHERE minutes IS NULL)
 """
+
+BOOKING_HABITS = f"""
+WITH {STATE},
+named AS (SELECT * FROM state WHERE list_count([{PASSENGER_FLIGHT}]) = 5),
+flown AS (SELECT * FROM named WHERE booking_status = 'CONFIRMED' AND departs < arrives),
+dropped AS (
+    SELECT DISTINCT {PASSENGER_FLIGHT}, true AS was_cancelled FROM history
+    WHERE booking_status = 'CANCELLED'
+),
+clashing AS (
+    SELECT {PASSENGER_FLIGHT}, (
+        SELECT count(*) > 1 FROM flown AS other
+        WHERE other.passenger_uci = own.passenger_uci
+            AND other.departs < own.arrives AND own.departs < other.arrives) AS clashes
+    FROM flown AS own
+)
+SELECT passenger_uci, count(*) AS passenger_flights,
+    count(*) FILTER (booking_status = 'CANCELLED') AS cancelled,
+    count(*) FILTER (booking_status = 'CONFIRMED' AND was_cancelled) AS reinstated,
+    count(*) FILTER (clashes) AS overlapping
+FROM named
+LEFT JOIN dropped USING ({PASSENGER_FLIGHT}) LEFT JOIN clashing USING ({PASSENGER_FLIGHT})
+GROUP BY passenger_uci
+"""

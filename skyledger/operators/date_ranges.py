@@ -1,20 +1,24 @@
-"""Date ranges that come from a table: validation, partition pruning and range joins.
+"""Dates and date ranges that come from a table: validation, partition pruning and range joins.
 
-A range is a row with the dates `start_date` and `end_date`, both included.
+A range is a row with the dates `start_date` and `end_date`, both included. Spark skips partitions
+only for conditions made of constants, so a bounded number of dates is fetched to build one. With
+more than that the condition is merely wider: it saves reading, and never decides a result.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.basic import as_column
 from skyledger.functions.calendar import month_number
 from skyledger.functions.times import exact_date
 from skyledger.workspace import materialize
 
 BOUNDS = ["start_date", "end_date"]
 
-MAX_FETCHED_RANGES = 20_000
+MAX_FETCHED = 20_000
 MAX_FILTER_RANGES = 64
+MAX_BROADCAST_DAYS = 10_000_000
+
+Span = tuple[int, int]
 
 
 def check_ranges(requests: DataFrame) -> DataFrame:
@@ -30,23 +34,34 @@ def check_ranges(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"start_date": start, "end_date": end, "reason": reason})
 
 
-def covering_filter(day: Column | str, ranges: DataFrame) -> Column:
-    """A condition of constants that holds for every date in `ranges`, so it prunes partitions.
+def join_ranges(rows: DataFrame, day: str, ranges: DataFrame) -> DataFrame:
+    """Repeat each row for every distinct range that holds its date, adding the range's bounds.
 
-    It holds for no other date while there are few separate ranges. With more, the narrowest
-    gaps between them are read too, which keeps the condition short.
+    Ranges are listed once per month that they touch, which makes this an equi-join. The list is
+    broadcast if the ranges are few and short enough. Only dates in some range are read.
     """
-    days = ranges.dropna(subset=BOUNDS).select(*(F.unix_date(name).alias(name) for name in BOUNDS))
-    spans = days.distinct().take(MAX_FETCHED_RANGES + 1)
-    if len(spans) > MAX_FETCHED_RANGES:
-        spans = days.agg(F.min("start_date"), F.max("end_date")).take(1)
+    ranges = ranges.select(BOUNDS).distinct()
+    first, last = map(F.unix_date, BOUNDS)
+    spans = ranges.select(first, last).take(MAX_FETCHED + 1)
+    are_few = len(spans) <= MAX_FETCHED
+    if not are_few:
+        spans = ranges.select(F.min(first), F.max(last)).take(1)
+
+    by_month = ranges.withColumn("_month", F.explode(F.sequence(*map(month_number, BOUNDS))))
+    is_small = are_few and sum(end - start for start, end in spans) <= MAX_BROADCAST_DAYS
+    by_month = F.broadcast(by_month) if is_small else materialize(by_month)
+    inside = (month_number(day) == F.col("_month")) & F.col(day).between(*map(F.col, BOUNDS))
+    return rows.where(_covers(day, spans)).join(by_month, inside).drop("_month")
+
+
+def _covers(day: str, spans: list[Span]) -> Column:
     condition = F.lit(False)
-    for span in _bridge(sorted(map(tuple, spans))):
-        condition |= as_column(day).between(*(F.date_from_unix_date(F.lit(end)) for end in span))
+    for span in _bridge(sorted(spans)):
+        condition |= F.col(day).between(*(F.date_from_unix_date(F.lit(end)) for end in span))
     return condition
 
 
-def _bridge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _bridge(spans: list[Span]) -> list[Span]:
     """Cover sorted spans of days by at most `MAX_FILTER_RANGES`, leaving out the widest gaps."""
     if not spans:
         return []
@@ -60,18 +75,14 @@ def _bridge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return list(zip(starts, [*(before for before, _ in widest), reached]))
 
 
-def on_dates_of(day: Column, rows: DataFrame) -> Column:
-    """A pruning condition that holds where `day` is null or has a value that it has in `rows`."""
-    return day.isNull() | covering_filter(day, rows.select(*(day.alias(name) for name in BOUNDS)))
-
-
-def join_ranges(rows: DataFrame, day: str, ranges: DataFrame) -> DataFrame:
-    """Repeat each row for every distinct range that holds its date, adding the range's bounds.
-
-    Ranges are listed once per month that they touch, which makes this an equi-join. The list is
-    stored first, so Spark sees its real size. Only dates in some range are read.
-    """
-    months = F.explode(F.sequence(*map(month_number, BOUNDS)))
-    by_month = materialize(ranges.select(BOUNDS).distinct().withColumn("_month", months))
-    inside = (month_number(day) == F.col("_month")) & F.col(day).between(*map(F.col, BOUNDS))
-    return rows.where(covering_filter(day, ranges)).join(by_month, inside).drop("_month")
+def narrow_to_dates(rows: DataFrame, day: Column, others: DataFrame) -> DataFrame:
+    """Leave out rows whose date `day` does not occur in `others`. Rows without a date stay."""
+    number = F.unix_date(day).alias("_day")
+    days = others.select(number).distinct().dropna().take(MAX_FETCHED + 1)
+    if len(days) > MAX_FETCHED:
+        return rows
+    if not days:
+        return rows.where(day.isNull())
+    # One set test evaluates `day` once per row, where a list of ranges would for each bound.
+    listed = ", ".join(str(value) for (value,) in days)
+    return rows.select("*", number).where(f"coalesce(_day IN ({listed}), true)").drop("_day")

@@ -52,7 +52,7 @@ def _admissions(applications: DataFrame, chance: float) -> DataFrame:
     place = grade * _GRADES + F.pmod(F.xxhash64("node"), F.lit(_GRADES))
     queued = applications.join(moving, "leader", "left_anti").withColumn("place", place)
     queue = Timeline.sized_on(applications, ["leader"], "place", slice_width=1)
-    grown = F.col("other") + F.col("so_far") - F.col("own")
+    grown = F.col("other") + (F.col("so_far") - F.col("own"))
     return (
         queue.scan(queued, ["node"], so_far=sum_so_far("own"))
         .where(F.col("weight") > chance * F.col("own") * grown)
@@ -73,11 +73,12 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0) -> DataFra
         chance = resolution / (total or 1)
         steps = []
         while True:
-            applications = scratch.store(_applications(edges, volumes, chance))
-            admitted = _admissions(applications, chance)
-            leaders, mergers = scratch.store_and_measure(admitted, F.count("*"))
-            if not mergers:
-                return name_groups(nodes, steps, scratch)
+            applications = _applications(edges, volumes, chance)
+            applications, applicants = scratch.store_and_measure(applications, F.count("*"))
+            if not applicants:
+                return name_groups(nodes, steps)
+            everyone = volumes.select("node", F.col("node").alias("leader"))
+            leaders = scratch.store(follow(everyone, _admissions(applications, chance), "leader"))
             steps.append(leaders)
             edges = scratch.store(_summed(follow(edges, leaders, "source", "target")))
             volumes = scratch.store(_volumes(edges))

@@ -1,8 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020).
 
-In each step every node is replaced by the node with the least hash among itself and its
-neighbours. That removes a constant share of the nodes whatever the graph's shape, so even a long
-chain takes a logarithmic number of steps, each on a smaller graph than the one before.
+In each step every node points to its neighbour with the least hash. It is then replaced by that
+neighbour or by the one that this points to, whichever has the lesser hash. A star collapses at
+once, and any other shape loses a constant share of its nodes, so even a long chain takes a
+logarithmic number of steps, each on a smaller graph than the one before.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +20,16 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(*ends).toDF("source", "target").distinct()
 
 
-def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+def _choose_leaders(edges: DataFrame, step: int, scratch: Scratch) -> DataFrame:
     def draw(node: str) -> Column:
         return F.xxhash64(F.lit(step), node)
 
-    winner = F.when(draw("source") <= draw("target"), F.col("source")).otherwise(F.col("target"))
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), winner.alias("to"))
-    return offers.groupBy("node").agg(F.min_by("to", draw("to")).alias("leader"))
+    both_ways = edges.union(edges.select("target", "source")).toDF("node", "neighbour")
+    choice = F.min_by("neighbour", draw("neighbour")).alias("leader")
+    choices = scratch.store(both_ways.groupBy("node").agg(choice))
+    chained = follow(choices.withColumn("next", F.col("leader")), choices, "next")
+    lesser = F.when(draw("next") < draw("leader"), F.col("next")).otherwise(F.col("leader"))
+    return scratch.store(chained.select("node", lesser.alias("leader")))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -38,6 +42,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         while True:
             edges, remaining = scratch.store_and_measure(_simple(edges), F.count("*"))
             if not remaining:
-                return name_groups(nodes.toDF("node"), steps, scratch)
-            steps.append(scratch.store(_choose_leaders(edges, len(steps))))
+                return name_groups(nodes.toDF("node"), steps)
+            steps.append(_choose_leaders(edges, len(steps), scratch))
             edges = follow(edges, steps[-1], "source", "target")

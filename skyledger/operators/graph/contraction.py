@@ -1,6 +1,7 @@
 """Steps shared by algorithms that shrink a graph by merging nodes.
 
-One merge step is a table of `node` and `leader`. A node that it does not list stays as it is.
+One merge step is a stored table that gives each `node` still in the graph its `leader`. The
+leaders are the nodes of the next step.
 """
 
 from collections.abc import Sequence
@@ -8,28 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import look_up
-from skyledger.workspace import Scratch, materialize
+from skyledger.workspace import materialize
 
 
 def follow(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
-    """Replace the node in each of the columns by its leader."""
+    """Replace the node in each of the columns by its leader, if it has one."""
+    leaders = leaders.select("node", "leader").toDF("_node", "_leader")
     for column in columns:
-        found = look_up(rows, column, leaders, "node", _leader="leader")
-        rows = found.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+        found = rows.join(leaders, F.col(column) == F.col("_node"), "left")
+        rows = found.withColumn(column, F.coalesce("_leader", column)).drop("_node", "_leader")
     return rows
 
 
-def name_groups(nodes: DataFrame, steps: Sequence[DataFrame], scratch: Scratch) -> DataFrame:
+def name_groups(nodes: DataFrame, steps: Sequence[DataFrame]) -> DataFrame:
     """Add to each `node` its `group` after all steps, named by its least node, and its `size`."""
-    labels = nodes.withColumn("leader", F.col("node"))
-    if steps:
-        # Later steps are smaller, so they are folded together first.
-        merged = steps[-1]
-        for earlier in reversed(steps[:-1]):
-            unmoved = merged.join(earlier, "node", "left_anti")
-            merged = scratch.store(follow(earlier, merged, "leader").unionByName(unmoved))
-        labels = follow(labels, merged, "leader")
+    *earlier, labels = nodes.withColumn("leader", F.col("node")), *steps
+    # Later steps are smaller, so they are folded together first.
+    for step in reversed(earlier):
+        labels = follow(step, labels, "leader")
     labels = materialize(labels)
     names = labels.groupBy("leader").agg(F.min("node").alias("group"), F.count("*").alias("size"))
     return labels.join(materialize(names), "leader").drop("leader")

@@ -8,10 +8,10 @@ between hub and spokes. So after a few steps the iterates are mixed into the com
 least residual (reduced rank extrapolation; Sidi, 2008), which takes only a few sums of products.
 """
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.workspace import Scratch, materialize
@@ -31,18 +31,26 @@ def _moves(edges: DataFrame, damping: float, scratch: Scratch) -> DataFrame:
     return scratch.store(flows.union(nodes.select("node", "node", F.lit(None))))
 
 
-def _iterate(scores: DataFrame, moves: DataFrame) -> DataFrame:
-    """From `y0`, the columns `y0` to `y<STEPS_PER_CYCLE>` of successive iterates."""
-    is_loop = F.col("share").isNull()
-    for step in range(STEPS_PER_CYCLE):
-        kept = [F.max(F.when(is_loop, F.col(f"y{i}"))).alias(f"y{i}") for i in range(step + 1)]
-        inflow = F.sum(F.when(is_loop, 1.0).otherwise(F.col("share") * F.col(f"y{step}")))
-        scores = (
-            moves.join(scores.withColumnRenamed("node", "source"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(*kept, inflow.alias(f"y{step + 1}"))
-        )
-    return scores
+def _steps(iterates: list[Column]) -> list[list[Column]]:
+    """For each step of a cycle, the aggregates that keep the earlier iterates and add the next."""
+    share = F.col("share")
+    is_loop = share.isNull()
+    kept = [F.max(F.when(is_loop, y)).alias(f"y{step}") for step, y in enumerate(iterates)]
+    return [
+        [*kept[:step], F.sum(F.when(is_loop, 1.0).otherwise(share * y)).alias(f"y{step}")]
+        for step, y in enumerate(iterates[:-1], 1)
+    ]
+
+
+def _progress(iterates: list[Column]) -> Column:
+    """The greatest relative change of the last step, the total score and the residuals' products."""
+    residuals = [after - before for before, after in pairwise(iterates)]
+    products = [F.sum(a * b) for a, b in combinations_with_replacement(residuals, 2)]
+    return F.struct(
+        F.max(F.abs(residuals[-1]) / F.greatest(iterates[-1], F.lit(1.0))).alias("change"),
+        F.sum(iterates[-1]).alias("total"),
+        F.array(*products).alias("products"),
+    )
 
 
 def _mixing_weights(products: list[float]) -> np.ndarray:
@@ -64,25 +72,23 @@ def pagerank(
     Stops once a further step would change no score by more than `tolerance` of its value.
     """
     iterates = [F.col(f"y{step}") for step in range(STEPS_PER_CYCLE + 1)]
-    residuals = [after - before for before, after in zip(iterates, iterates[1:])]
-    progress = F.struct(
-        F.max(F.abs(residuals[-1]) / F.greatest(iterates[-1], F.lit(1.0))).alias("change"),
-        F.sum(iterates[-1]).alias("total"),
-        F.array(*(F.sum(a * b) for a, b in combinations_with_replacement(residuals, 2))).alias("products"),
-    )
+    steps, progress = _steps(iterates), _progress(iterates)
     with Scratch(edges.sparkSession) as scratch:
         moves = _moves(scratch.store(edges), damping, scratch)
-        loops = moves.where(F.col("share").isNull())
-        scores = loops.select(F.col("source").alias("node"), F.lit(1 / (1 - damping)).alias("y0"))
+        scores, start = moves.where(F.col("share").isNull()), F.lit(1 / (1 - damping))
         least_change = np.inf
         for _ in range(max_cycles):
-            stored, (change, total, products) = scratch.store_and_measure(_iterate(scores, moves), progress)
+            scores = scores.select("source", start.alias("y0"))
+            for step in steps:
+                arriving = moves.join(scores, "source").groupBy("target")
+                scores = arriving.agg(*step).withColumnRenamed("target", "source")
+            scores, (change, total, products) = scratch.store_and_measure(scores, progress)
             if change is None or change <= tolerance:
-                return materialize(stored.select("node", (iterates[-1] / F.lit(total)).alias("score")))
+                scaled = scores.select("source", iterates[-1] / F.lit(total))
+                return materialize(scaled.toDF("node", "score"))
             # Mixing can stall on unusual graphs, whereas plain steps always converge.
             start = iterates[-1]
             if change < least_change * damping**STEPS_PER_CYCLE:
                 start = sum(float(w) * y for w, y in zip(_mixing_weights(products), iterates[1:]))
             least_change = min(least_change, change)
-            scores = stored.select("node", start.alias("y0"))
     raise RuntimeError(f"PageRank did not converge in {max_cycles * STEPS_PER_CYCLE} steps")

@@ -1,7 +1,8 @@
-"""Joins to lookup tables.
+"""Joins of a large table, in which one key may hold a third of the rows, to a lookup table.
 
-None of them forces a broadcast. Spark broadcasts a side only while its size stays under
-`spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles and splits skewed partitions.
+A lookup table is broadcast only after the size of its files has been checked. A larger one, or
+one of unknown size, is stored first. Both sides of the join are then plain shuffles, which is
+the one case in which Spark splits the partition of a hot key over several tasks.
 """
 
 from collections.abc import Sequence
@@ -9,13 +10,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.filesystem import file_size
+from skyledger.workspace import materialize
+
+BROADCAST_BYTES_SETTING = "spark.skyledger.broadcastFileBytes"
+DEFAULT_BROADCAST_BYTES = 10 * 2**20
+MAX_MEASURED_FILES = 200
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table, which must not outgrow the files it is read from, may be broadcast."""
+    spark, files = table.sparkSession, table.inputFiles()
+    if not 0 < len(files) <= MAX_MEASURED_FILES:
+        return False
+    limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return sum(file_size(spark, file) for file in files) <= limit
+
+
+def _lookup_side(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if is_small(table) else materialize(table)
+
 
 def keep_members(rows: DataFrame, column: str, members: DataFrame) -> DataFrame:
     """The rows whose `column` occurs in the one-column table `members`.
 
     Null never matches, and a member that is listed twice does not repeat a row.
     """
-    return rows.join(members.toDF("_member"), F.col(column) == F.col("_member"), "left_semi")
+    lookup = _lookup_side(members.toDF("_member"))
+    return rows.join(lookup, F.col(column) == F.col("_member"), "left_semi")
 
 
 def look_up(rows: DataFrame, column: str, table: DataFrame, key: str, **fields: str) -> DataFrame:
@@ -24,7 +46,7 @@ def look_up(rows: DataFrame, column: str, table: DataFrame, key: str, **fields:
     A row without a match stays once, with nulls; one with several matches is repeated.
     """
     wanted = [F.col(source).alias(name) for name, source in fields.items()]
-    lookup = table.select(F.col(key).alias("_key"), *wanted)
+    lookup = _lookup_side(table.select(F.col(key).alias("_key"), *wanted))
     return rows.join(lookup, F.col(column) == F.col("_key"), "left").drop("_key")
 
 

@@ -16,7 +16,10 @@ def _interleave(
     timeline: Timeline, probes: DataFrame, candidates: DataFrame, labels: Sequence[str] = ()
 ) -> DataFrame:
     """Both inputs in one table. Probes have a null `_offer`, so they sort first at equal times."""
-    offers = candidates.select(*timeline.keys, timeline.at, *labels).distinct()
+    offers = candidates.select(*timeline.keys, timeline.at, *labels)
+    if timeline.hot is not None:
+        # Copies change no match, but those of a hot key could all fall in one slice.
+        offers = offers.distinct()
     offers = offers.withColumn("_offer", F.struct(timeline.at, *labels)).drop(*labels)
     return probes.unionByName(offers, allowMissingColumns=True)
 
@@ -64,7 +67,7 @@ def value_periods(timeline: Timeline, rows: DataFrame, value: str) -> DataFrame:
     Rows at one time count as one, with their least value. A period has the time at which it
     begins, `period_no` from 1, and `successor`: the time and value of the next period, or null.
     """
-    points = rows.groupBy(*timeline.keys, timeline.at).agg(F.min(value).alias(value))
+    points = timeline.points(rows).agg(F.min(value).alias(value))
     point = F.struct(timeline.at, value)
     previous = F.col("_previous")
     starts = timeline.scan(points, _previous=max_before(point)).where(

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.basic import floor_div
@@ -52,11 +52,6 @@ def max_before(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def min_before(value: Column | str) -> Running:
-    """The least earlier value."""
-    return Running(value, F.min, F.least)
-
-
 def min_after(value: Column | str) -> Running:
     """The least later value. For a struct that starts with the order, the next one."""
     return Running(value, F.min, F.least, looks_ahead=True)
@@ -64,19 +59,31 @@ def min_after(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by `keys`, nulls being equal, and ordered by the whole number `at`."""
+    """Rows grouped by `keys`, nulls being equal, and ordered by the whole number `at`.
+
+    `hot` holds for the keys to be sliced, if there are any. `store` writes their slice totals.
+    """
 
     keys: Sequence[str]
     at: str
     hot: Column | None
     slice_width: int = HOUR
+    store: Callable[[DataFrame], DataFrame] = materialize
 
     @classmethod
-    def sized_on(
-        cls, source: DataFrame, keys: Sequence[str], at: str, slice_width: int = HOUR
-    ) -> Self:
+    def sized_on(cls, source: DataFrame, keys: Sequence[str], at: str, **options) -> Self:
         """Find the hot keys in `source`, best the stored table that the rows will come from."""
-        return cls(keys, at, hot_key_test(source, keys), slice_width)
+        return cls(keys, at, hot_key_test(source, keys), **options)
+
+    def points(self, rows: DataFrame, *more: str) -> GroupedData:
+        """Group the rows by key, time and `more`, ahead of a scan.
+
+        While no key is hot, one shuffle by key serves both. A hot key could be a pile of copies
+        at one time, which no slicing divides, so then rows are folded before they are shuffled.
+        """
+        if self.hot is None:
+            rows = rows.repartition(*self.keys)
+        return rows.groupBy(*self.keys, self.at, *more)
 
     def scan(self, rows: DataFrame, ties: Sequence[str] = (), **measures: Running) -> DataFrame:
         """Add one column per measure. Rows at the same time are ordered by `ties`.
@@ -115,4 +122,4 @@ class Timeline:
             measure.over(name, self.keys, [part], last=-1).alias(f"_carried_{name}")
             for name, measure in measures.items()
         ]
-        return materialize(totals.select(*self.keys, part, *carried))
+        return self.store(totals.select(*self.keys, part, *carried))

@@ -7,6 +7,7 @@ from skyledger.domain.airports import with_destination_country
 from skyledger.domain.bookings import ADULT, CHILD, INFANT, MAX_AGE, dated_legs
 from skyledger.functions.basic import all_present
 from skyledger.functions.calendar import season, season_and_weekday
+from skyledger.operators.distinct import distinct_cube, rolling_distinct
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import materialize
 
@@ -31,44 +32,21 @@ def passenger_cube(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     `total_level` adds 4, 2 and 1 for the dimensions that are left out, in that order, which
     tells a subtotal from an unknown country.
     """
-    dimensions = ["destination_country", "season", "day_of_week"]
     legs = with_destination_country(dated_legs(bookings), airports)
-    cube = (
-        legs.withColumns(season_and_weekday("arrival_date"))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            F.count("*").alias("legs"),
-            F.count_distinct("passenger_uci").alias("passengers"),
-        )
+    cube = distinct_cube(
+        legs.withColumns(season_and_weekday("arrival_date")),
+        ["destination_country", "season", "day_of_week"],
+        "passenger_uci",
     )
-    return cube.select("total_level", *dimensions, "legs", "passengers")
+    return cube.withColumnsRenamed({"rows": "legs", "members": "passengers"})
 
 
 def rolling_visitors(bookings: DataFrame, airports: DataFrame, days: int = 28) -> DataFrame:
-    """Per country and day with arrivals, the distinct passengers of that day and the last `days`.
-
-    A visit counts from its day until it expires or the passenger's next visit takes over. The
-    distinct count is then a running sum, and no visit is repeated for each day that it covers.
-    Both windows hold at most one row per calendar day.
-    """
+    """Per country and day with arrivals, the distinct passengers of that day and the last `days`."""
     legs = dated_legs(bookings.where(all_present("passenger_uci")))
-    visitor = ["destination_country", "passenger_uci"]
-    visits = with_destination_country(legs, airports).select(*visitor, "arrival_date").distinct()
-    next_visit = F.lead("arrival_date").over(Window.partitionBy(visitor).orderBy("arrival_date"))
-    spans = visits.withColumn("until", F.least(next_visit, F.date_add("arrival_date", days)))
-    steps = F.array(
-        F.struct("arrival_date", F.lit(1).alias("step")),
-        F.struct(F.col("until").alias("arrival_date"), F.lit(-1).alias("step")),
-    )
-    daily = (
-        spans.select("destination_country", F.inline(steps))
-        .groupBy("destination_country", "arrival_date")
-        .agg(F.count_if(F.col("step") == 1).alias("passengers"), F.sum("step").alias("change"))
-    )
-    so_far = Window.partitionBy("destination_country").orderBy("arrival_date")
-    rolling = daily.withColumn(f"passengers_{days}d", F.sum("change").over(so_far))
-    return rolling.where(F.col("passengers") > 0).drop("change")
+    arrivals = with_destination_country(legs, airports)
+    counts = rolling_distinct(arrivals, "destination_country", "arrival_date", "passenger_uci", days)
+    return counts.withColumnsRenamed({"on_day": "passengers", "trailing": f"passengers_{days}d"})
 
 
 def spikes(

@@ -25,6 +25,7 @@ from skyledger.operators.sequences import match_next
 from skyledger.operators.timeline import Timeline
 from skyledger.schemas import FLIGHT, PASSENGER_FLIGHT, ROUTE
 from skyledger.sources.tables import read_table, read_tables
+from skyledger.workspace import materialize
 
 LEAD_BANDS = (0, 7, 30, 90)
 CURVE_DAYS = (180, 90, 60, 30, 14, 7, 3, 1, 0)
@@ -77,15 +78,14 @@ def confirmed_before_departure(bookings: DataFrame, days: Sequence[int] = CURVE_
     events = with_instants(bookings, event_at="event_timestamp", departs="departure_datetime")
     ahead = F.col("departs") - F.col("event_at")
     points = {f"_{count}": count for count in days}
+    flags = [
+        newest_equals("event_at", "booking_status", CONFIRMED, ahead >= count * DAY).alias(name)
+        for name, count in points.items()
+    ]
     states = (
         events.where(all_present("event_at", "departs"))
         .groupBy(*PASSENGER_FLIGHT, month_start(utc_date("departs")).alias("departure_month"))
-        .agg(
-            *(
-                newest_equals("event_at", "booking_status", CONFIRMED, ahead >= count * DAY).alias(name)
-                for name, count in points.items()
-            )
-        )
+        .agg(*flags)
     )
     curve = [
         F.struct(F.lit(count).alias("days_before"), F.count_if(name).alias("confirmed"))
@@ -118,16 +118,23 @@ def rebookings(bookings: DataFrame, within_days: int = 14) -> DataFrame:
     )
 
 
+def _announcements(bookings: DataFrame) -> DataFrame:
+    """The rows that give a whole flight a readable arrival, `arrives`, at a readable `event_at`."""
+    flights = bookings.where(all_present(*FLIGHT))
+    timed = with_instants(flights, event_at="event_timestamp", arrives="arrival_datetime")
+    return timed.where(all_present("event_at", "arrives"))
+
+
 def retimed_flights(bookings: DataFrame) -> DataFrame:
-    """Flights announced with several arrival instants: the first, the last and who was booked."""
-    rows = with_instants(
-        bookings.where(all_present(*FLIGHT)), event_at="event_timestamp", arrives="arrival_datetime"
-    ).where(all_present("event_at", "arrives"))
-    versions = rows.groupBy(*FLIGHT, "arrives").agg(
-        F.min("event_at").alias("first_said"), F.max("event_at").alias("last_said")
-    )
-    retimed = (
-        versions.groupBy(FLIGHT)
+    """Flights announced with several arrival instants: the first, the last and who was booked.
+
+    The flights are found first, so only the passengers of those few are counted.
+    """
+    retimed = materialize(
+        _announcements(bookings)
+        .groupBy(*FLIGHT, "arrives")
+        .agg(F.min("event_at").alias("first_said"), F.max("event_at").alias("last_said"))
+        .groupBy(FLIGHT)
         .agg(
             F.count("*").alias("arrival_versions"),
             F.min(F.struct("first_said", "arrives"))["arrives"].alias("first"),
@@ -135,8 +142,8 @@ def retimed_flights(bookings: DataFrame) -> DataFrame:
         )
         .where(F.col("arrival_versions") > 1)
     )
-    booked = rows.groupBy(FLIGHT).agg(F.count_distinct("passenger_uci").alias("passengers"))
-    return retimed.join(booked, FLIGHT).select(
+    booked = _announcements(bookings.join(retimed, FLIGHT)).groupBy(retimed.columns)
+    return booked.agg(F.count_distinct("passenger_uci").alias("passengers")).select(
         *FLIGHT,
         "arrival_versions",
         utc_time("first").alias("first_arrival"),

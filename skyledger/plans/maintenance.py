@@ -13,7 +13,7 @@ from skyledger.filesystem import exists
 from skyledger.functions.basic import all_present
 from skyledger.functions.times import now, stored_instant, utc_time, written_date
 from skyledger.operators.cleaning import LOAD_TIME, new_rows, null_out, stamp_load
-from skyledger.operators.date_ranges import on_dates_of
+from skyledger.operators.date_ranges import narrow_to_dates
 from skyledger.operators.joins import join_nulls_equal
 from skyledger.operators.latest import latest_per_key
 from skyledger.operators.ranking import top_per_group
@@ -71,10 +71,11 @@ def append_records(records: DataFrame, table: str, dates_are_derived: bool = Fal
     spark, loaded_at = records.sparkSession, now()
     records = records.select(BOOKING_RECORD.names)
     if exists(spark, table):
-        relevant = on_dates_of(written_date("event_timestamp"), records)
+        stored = read_bookings(spark, table)
         if dates_are_derived:
-            relevant &= on_dates_of(F.col("arrival_date"), with_arrival_date(records))
-        missing = new_rows(records, read_bookings(spark, table).where(relevant))
+            stored = narrow_to_dates(stored, F.col("arrival_date"), with_arrival_date(records))
+        stored = narrow_to_dates(stored, written_date("event_timestamp"), records)
+        missing = new_rows(records, stored)
     else:
         missing = records.distinct()
     rows = stamp_load(with_arrival_date(missing), loaded_at)
@@ -125,8 +126,7 @@ def merge_into_state(table: VersionedTable, records: DataFrame) -> int:
         return table.replace(delivered.withColumn("event_time", utc_time("event_at")), version)
     with Scratch(table.spark) as scratch:
         delivered = scratch.store(delivered)
-        keys = delivered.select(PASSENGER_FLIGHT)
-        stored = join_nulls_equal(table.read(), keys, PASSENGER_FLIGHT, "left_semi")
+        stored = table.read(among=delivered.select(PASSENGER_FLIGHT))
         stored = stored.withColumn("event_at", stored_instant("event_time")).drop("event_time")
         # The last tie-break lets a stored row win against a delivered one that says the same.
         winners = latest_per_key(

@@ -1,6 +1,6 @@
 """The passenger analyses, stated in DuckDB SQL."""
 
-from skyledger.domain.rules_sql import EVENTS, PLACES, STATE
+from skyledger.domain.rules_sql import EVENTS, PASSENGER_FLIGHT, PLACES, STATE
 
 FLYER_RANKING = f"""
 WITH {STATE}
@@ -64,3 +64,17 @@ SELECT date_trunc('month', event_time)::DATE AS event_month,
     count(*) AS event_count, sum(size)::BIGINT AS travellers, max(size)::INT AS largest_party
 FROM parties WHERE size > 0 GROUP BY ALL
 """
+
+PARTIES = f"""
+WITH {EVENTS}
+SELECT [passenger.uci FOR passenger IN passengers IF passenger.uci IS NOT NULL] AS members
+FROM opened WHERE passengers IS NOT NULL
+"""
+
+LINKED_EVENTS = f"""
+WITH {EVENTS}
+SELECT list(event_id) AS members FROM pairs
+WHERE list_count([{PASSENGER_FLIGHT}]) = 5 GROUP BY {PASSENGER_FLIGHT}
+UNION ALL
+SELECT [event_id] FROM opened
+"""

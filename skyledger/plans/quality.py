@@ -17,15 +17,19 @@ from skyledger.functions.times import DAY, stored_instant, utc_time
 from skyledger.functions.zones import valid_zone
 from skyledger.operators.cleaning import LOAD_TIME
 from skyledger.operators.joins import look_up
-from skyledger.operators.latest import newest
+from skyledger.operators.latest import group_by_key, newest
 from skyledger.operators.timeline import Timeline, max_before, min_after
 from skyledger.parameters import REPORT_WINDOW, DateWindow
 from skyledger.schemas import PASSENGER_FLIGHT, ROUTE
+from skyledger.session import unless_configured
 from skyledger.sources.tables import read_parquet, read_table, read_tables
 from skyledger.workspace import new_folder
 
 RULES = ["no_passenger", "bad_age", "bad_time", "bad_duration", "unknown_airport", "same_airport"]
 
+# A task that may keep a file open for each verdict does not have to sort its rows first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def profile_text(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per text column: nulls, blanks, distinct values, greatest length and most frequent value.
@@ -71,8 +75,8 @@ def check_rules(bookings: DataFrame, airports: DataFrame) -> DataFrame:
         "unknown_airport": ~all_present("listed_origin", "listed_destination"),
         "same_airport": F.col("origin_airport") == F.col("destination_airport"),
     }
-    broken = F.array_compact(F.array(*(F.when(breaks[rule], rule) for rule in RULES)))
-    return rows.select(*bookings.columns, broken.alias("broken_rules"))
+    names = F.array(*(F.when(breaks[rule], rule).otherwise("") for rule in RULES))
+    return rows.select(*bookings.columns, F.array_remove(names, "").alias("broken_rules"))
 
 
 def write_validated(bookings: DataFrame, airports: DataFrame, output: str) -> DataFrame:
@@ -83,7 +87,8 @@ def write_validated(bookings: DataFrame, airports: DataFrame, output: str) -> Da
     verdict = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
     checked = check_rules(bookings, airports).withColumn("verdict", verdict)
     writer = checked.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("verdict").parquet(output)
+    with unless_configured(bookings.sparkSession, _UNSORTED_WRITE):
+        writer.partitionBy("verdict").parquet(output)
     return (
         read_parquet(bookings.sparkSession, output, checked.schema)
         .groupBy(LOAD_TIME)
@@ -124,12 +129,9 @@ def audit_codes(bookings: DataFrame, airports: DataFrame) -> DataFrame:
 
 def status_conflicts(bookings: DataFrame) -> DataFrame:
     """Instants at which a passenger-flight has several statuses, and whether one is its latest."""
-    per_instant = (
-        dated_events(bookings)
-        .groupBy(*PASSENGER_FLIGHT, "event_at")
-        .agg(F.sort_array(F.collect_set("booking_status")).alias("statuses"))
-    )
     timeline = Timeline.sized_on(bookings, PASSENGER_FLIGHT, "event_at")
+    statuses = F.sort_array(F.collect_set("booking_status")).alias("statuses")
+    per_instant = timeline.points(dated_events(bookings)).agg(statuses)
     return (
         timeline.scan(per_instant, next_at=min_after("event_at"))
         .where(F.size("statuses") > 1)
@@ -145,13 +147,9 @@ def status_conflicts(bookings: DataFrame) -> DataFrame:
 def outdated_in_window(bookings: DataFrame, window: DateWindow) -> DataFrame:
     """Passenger-flights with rows in the window whose latest row lies outside it."""
     ties = ties_through("arrival_date")
-    states = (
-        with_event_instant(bookings)
-        .groupBy(PASSENGER_FLIGHT)
-        .agg(
-            newest("event_at", ties, window.contains("arrival_date")).alias("seen"),
-            newest("event_at", ties).alias("actual"),
-        )
+    states = group_by_key(with_event_instant(bookings), PASSENGER_FLIGHT).agg(
+        newest("event_at", ties, window.contains("arrival_date")).alias("seen"),
+        newest("event_at", ties).alias("actual"),
     )
     outdated = F.col("seen").isNotNull() & ~holds(window.contains("actual.arrival_date"))
     return states.where(outdated).select(
@@ -166,9 +164,9 @@ def outdated_in_window(bookings: DataFrame, window: DateWindow) -> DataFrame:
 def lateness_histogram(bookings: DataFrame) -> DataFrame:
     """Rows per whole day between event and load, and how many a newer event had overtaken."""
     loaded = with_event_instant(bookings).withColumn("loaded_at", stored_instant(LOAD_TIME))
-    arrivals = loaded.groupBy(*PASSENGER_FLIGHT, "loaded_at", "event_at").count()
-    # Within one load older events come first, so only an earlier load can hold a newer one.
     timeline = Timeline.sized_on(bookings, PASSENGER_FLIGHT, "loaded_at")
+    arrivals = timeline.points(loaded, "event_at").count()
+    # Within one load older events come first, so only an earlier load can hold a newer one.
     compared = timeline.scan(arrivals, ["event_at"], known_until=max_before("event_at"))
     overtaken = F.when(F.col("known_until") > F.col("event_at"), F.col("count")).otherwise(0)
     lag_days = floor_div(F.col("loaded_at") - F.col("event_at"), DAY).alias("lag_days")

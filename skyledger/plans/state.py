@@ -18,8 +18,8 @@ from skyledger.domain.bookings import (
 from skyledger.functions.basic import all_present, holds
 from skyledger.functions.times import midnight, utc_time
 from skyledger.operators.cleaning import LOAD_TIME
-from skyledger.operators.latest import newest
-from skyledger.schemas import FLIGHT, PASSENGER_FLIGHT
+from skyledger.operators.latest import group_by_key, newest
+from skyledger.schemas import BOOKING_STATE, FLIGHT, PASSENGER_FLIGHT
 from skyledger.sinks.parquet import write_table
 from skyledger.sources.tables import read_parquet, read_table
 from skyledger.workspace import new_folder
@@ -29,16 +29,9 @@ LAST_SEEN_LOAD = date(2019, 7, 1)
 
 def resolve_state(bookings: DataFrame) -> DataFrame:
     """Each passenger-flight's current status and arrival, and its number of event instants."""
-    ties = ties_through("arrival_datetime")
-    per_instant = (
-        with_event_instant(bookings)
-        .groupBy(*PASSENGER_FLIGHT, "event_at")
-        .agg(newest("event_at", ties).alias("version"))
-        .select(*PASSENGER_FLIGHT, "version.*")
-    )
-    state = current_state(per_instant, "arrival_datetime", versions=F.count("event_at"))
-    event_time = utc_time("event_at").alias("event_time")
-    return state.select(*PASSENGER_FLIGHT, event_time, *ties, "versions")
+    state = current_state(bookings, "arrival_datetime", versions=F.count_distinct("event_at"))
+    timed = state.withColumn("event_time", utc_time("event_at"))
+    return timed.select(*BOOKING_STATE.names, "versions")
 
 
 def status_history(bookings: DataFrame) -> DataFrame:
@@ -59,10 +52,8 @@ def changes_since(bookings: DataFrame, loaded_before: int) -> DataFrame:
     """
     ties = ties_through("arrival_datetime")
     seen = F.col(LOAD_TIME) < utc_time(F.lit(loaded_before))
-    states = (
-        with_event_instant(bookings)
-        .groupBy(PASSENGER_FLIGHT)
-        .agg(newest("event_at", ties, seen).alias("old"), newest("event_at", ties).alias("new"))
+    states = group_by_key(with_event_instant(bookings), PASSENGER_FLIGHT).agg(
+        newest("event_at", ties, seen).alias("old"), newest("event_at", ties).alias("new")
     )
     old, new = F.col("old"), F.col("new")
     differs = ~old.dropFields("event_at").eqNullSafe(new.dropFields("event_at"))

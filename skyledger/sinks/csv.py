@@ -1,15 +1,20 @@
 """CSV with a header, for reports and quarantines.
 
 Quoting follows RFC 4180. Nothing is trimmed, null is an empty field and empty text is `""`, so
-what is written reads back unchanged.
+what is written reads back unchanged. Only in a result of one column is null written as `\\N`.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.operators.cleaning import stamp_load
 from skyledger.schemas import QUARANTINE
+from skyledger.sinks.parquet import counted
+
+log = logging.getLogger(__name__)
 
 _DIALECT = {
     "header": "true",
@@ -25,23 +30,32 @@ _DIALECT = {
 _UNUSED_TEXT = "\ufdd0\ufdd1"
 
 
+def _options(columns: list[str]) -> dict[str, str]:
+    # A lone null would be an empty line, which Spark neither writes nor reads.
+    return _DIALECT | {"nullValue": "\\N"} if len(columns) == 1 else _DIALECT
+
+
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite a folder with the rows, in their order if they have one."""
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **_DIALECT)
-    (writer.partitionBy(partition_by) if partition_by else writer).csv(path)
+    writer = rows.write.options(partitionOverwriteMode="static", **_options(rows.columns))
+    (writer.partitionBy(partition_by) if partition_by else writer).csv(path, mode="overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote."""
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    rows = reader.csv(path, multiLine=True, nullValue=_UNUSED_TEXT, mode="FAILFAST")
+    reader = spark.read.option("nullValue", _UNUSED_TEXT).options(**_options(schema.names))
+    rows = reader.csv(path, schema, multiLine=True, mode="FAILFAST")
     return rows.select(*(f"`{name}`" for name in schema.names))
 
 
-def write_quarantine(lines: DataFrame, path: str, quarantined_at: int) -> None:
-    """Overwrite a quarantine with those of the lines that have a `reason`."""
-    rejected = stamp_load(lines.where(F.col("reason").isNotNull()), quarantined_at, "quarantined_at")
-    write_csv(rejected.select(QUARANTINE.names), path)
+def write_quarantine(lines: DataFrame, path: str, quarantined_at: int) -> int:
+    """Overwrite a quarantine with those of the lines that have a `reason`; return their number."""
+    rejected = lines.where(F.col("reason").isNotNull())
+    stamped = stamp_load(rejected, quarantined_at, "quarantined_at")
+    rows, written = counted(stamped.select(QUARANTINE.names))
+    write_csv(rows, path)
+    log.info("set %d lines aside in %s", written.get["rows"], path)
+    return written.get["rows"]
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:

@@ -14,14 +14,15 @@ Mode = Literal["overwrite", "append", "replace_partitions"]
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that has their number as `rows` once they are written."""
     observation = Observation()
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
 def write_table(rows: DataFrame, path: str) -> int:
     """Overwrite an unpartitioned table."""
-    rows, written = _counted(rows)
+    rows, written = counted(rows)
     rows.write.mode("overwrite").parquet(path)
     return written.get["rows"]
 
@@ -33,7 +34,7 @@ def write_partitioned(rows: DataFrame, path: str, column: str, mode: Mode = "ove
     one is split over several tasks. `replace_partitions` overwrites only the partitions that
     `rows` has and leaves the files of all others alone.
     """
-    rows, written = _counted(rows.hint("rebalance", column))
+    rows, written = counted(rows.hint("rebalance", column))
     options = {
         "partitionOverwriteMode": "dynamic" if mode == "replace_partitions" else "static",
         # Under the default attempt number, a write also publishes what a killed one left behind.

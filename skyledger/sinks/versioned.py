@@ -46,16 +46,29 @@ class VersionedTable:
         snapshot, changes = self._live()
         return max([snapshot, *changes])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows as of the newest version, or the newest one below `before`."""
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of the newest version, or the newest one below `before`.
+
+        `among` is a stored table of distinct values of some key columns. Only rows with those
+        are read, and they are picked before versions are merged, so no others are shuffled.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if among is None:
+                return rows
+            return join_nulls_equal(rows, among, among.columns, "left_semi")
+
         snapshot, changes = self._live(before)
         if snapshot < 0:
             rows = self.spark.createDataFrame([], self.schema).where(F.lit(False))
         else:
-            rows = read_parquet(self.spark, self.folder(snapshot), self.schema)
+            rows = wanted(read_parquet(self.spark, self.folder(snapshot), self.schema))
         if changes:
-            changed = self._last_changes(changes)
+            parts = [self.changes(each).withColumn("_version", F.lit(each)) for each in changes]
+            changed = wanted(reduce(DataFrame.union, parts))
             untouched = join_nulls_equal(rows, changed.select(*self.keys), self.keys, "left_anti")
+            if len(changes) > 1:
+                changed = top_per_group(changed, self.keys, "_version", [], rank="_rank")
             rows = untouched.unionByName(changed.where(~F.col(DELETED)).select(self.schema.names))
         return rows.select(self.schema.names)
 
@@ -102,13 +115,6 @@ class VersionedTable:
                 changes.append(version)
         return -1, changes
 
-    def _last_changes(self, versions: list[int]) -> DataFrame:
-        parts = [self.changes(number).withColumn("_version", F.lit(number)) for number in versions]
-        if len(parts) == 1:
-            return parts[0]
-        every_change = reduce(DataFrame.union, parts)
-        return top_per_group(every_change, self.keys, "_version", [], rank="_rank")
-
 
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The upsert that turns the `old` rows into the `new` ones. Equal rows are left out."""

@@ -1,29 +1,16 @@
-"""The current state of bookings, and the top destinations report, kept up to date."""
+"""The current state of every passenger-flight, kept up to date from the live event feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType
 
-from skyledger.domain.bookings import CONFIRMED, current_state, has_status
+from skyledger.domain.bookings import current_state
 from skyledger.domain.events import open_events, passenger_products
-from skyledger.functions.basic import holds
 from skyledger.functions.times import utc_time
-from skyledger.operators.joins import join_nulls_equal
-from skyledger.parameters import HOME_MARKET, REPORT_WINDOW, DateWindow, Market
-from skyledger.plans.destinations import (
-    CELL,
-    REPORT,
-    in_market,
-    leading_countries,
-    local_arrivals,
-    publish_report,
-)
-from skyledger.schemas import BOOKING_STATE, PASSENGER_FLIGHT, PASSENGER_FLIGHT_KEY, TEXT, record
-from skyledger.sinks.versioned import DELETED, VersionedTable
-from skyledger.sources.tables import read_table, stream_table
+from skyledger.schemas import BOOKING_STATE, PASSENGER_FLIGHT
+from skyledger.sinks.versioned import VersionedTable
+from skyledger.sources.tables import stream_table
 from skyledger.streaming.runner import start_batches
-from skyledger.workspace import Scratch, new_folder
+from skyledger.workspace import new_folder
 
 
 def current_bookings_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -40,81 +27,9 @@ def start_current_bookings(
     return start_batches(changes, folder, table.upsert, every)
 
 
-def _legs_table(spark: SparkSession, folder: str) -> VersionedTable:
-    schema = record(PASSENGER_FLIGHT_KEY, arrival_datetime=TEXT, arrival_date=DateType())
-    return VersionedTable(spark, f"{folder}/legs", schema, PASSENGER_FLIGHT)
-
-
-def _counts_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/counts", record(REPORT, legs=LongType()))
-
-
-def _tally(legs: DataFrame, passengers: DataFrame, airports: DataFrame, sign: int) -> DataFrame:
-    """What the legs of some passengers add to, or take from, each country, season and weekday."""
-    theirs = join_nulls_equal(legs, passengers, ["passenger_uci"], "left_semi")
-    return (
-        local_arrivals(theirs, airports)
-        .groupBy(CELL)
-        .agg(
-            (sign * F.count_distinct("passenger_uci")).alias("no_of_passengers"),
-            (sign * F.count("*")).alias("legs"),
-        )
-    )
-
-
-def start_top_destinations(
-    bookings: DataFrame,
-    airports: DataFrame,
-    folder: str,
-    window: DateWindow = REPORT_WINDOW,
-    market: Market = HOME_MARKET,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Publish the report as CSV in `report` after each batch of booking rows.
-
-    Distinct counts add up over disjoint sets of passengers. So a batch takes out what its
-    passengers counted before and puts in what they count now, and nobody else is counted again.
-    `airports` must stay the same for as long as the folder is used.
-    """
-    spark = bookings.sparkSession
-    legs, counts = _legs_table(spark, folder), _counts_table(spark, folder)
-
-    def refresh(changes: DataFrame, number: int) -> None:
-        legs.upsert(changes.withColumn(DELETED, ~holds(has_status(CONFIRMED))), number)
-        with Scratch(spark) as scratch:
-            touched = scratch.store(legs.changes(number).select("passenger_uci").distinct())
-            entries = (
-                counts.read(before=number)
-                .unionByName(_tally(legs.read(before=number), touched, airports, -1))
-                .unionByName(_tally(legs.read(), touched, airports, +1))
-            )
-            totals = entries.groupBy(CELL).agg(
-                F.sum("no_of_passengers").alias("no_of_passengers"), F.sum("legs").alias("legs")
-            )
-            counts.replace(totals.where(F.col("legs") > 0), number)
-        publish_report(current_report(spark, folder), f"{folder}/report")
-
-    relevant = in_market(bookings.where(window.contains("arrival_date")), airports, market)
-    return start_batches(current_state(relevant, "arrival_date"), folder, refresh, every)
-
-
-def current_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The report as of the last finished batch, also while the next is being published."""
-    return leading_countries(_counts_table(spark, folder).read()).select(REPORT.names)
-
-
 def stream_current_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the booking events into a state table of passenger-flights and return it."""
     folder = new_folder(spark, "stream-current")
     events = stream_table(spark, data_dir, "booking_events")
     start_current_bookings(events, folder).awaitTermination()
     return current_bookings_table(spark, folder).read()
-
-
-def stream_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the bookings, keeping the standard report current, and return its last version."""
-    folder = new_folder(spark, "stream-report")
-    bookings = stream_table(spark, data_dir, "bookings")
-    airports = read_table(spark, data_dir, "airports")
-    start_top_destinations(bookings, airports, folder).awaitTermination()
-    return current_report(spark, folder)

@@ -23,7 +23,7 @@ from skyledger.schemas import PASSENGER_FLIGHT, PASSENGER_FLIGHT_KEY, TEXT, reco
 from skyledger.sinks.versioned import DELETED, VersionedTable
 from skyledger.sources.tables import stream_table
 from skyledger.streaming.runner import await_all, start_batches
-from skyledger.workspace import new_folder
+from skyledger.workspace import Scratch, new_folder
 
 QUICK_CANCELLATION = 24 * HOUR
 ANSWER_TIME = 72 * HOUR
@@ -55,23 +55,25 @@ def start_quick_cancellations(
     def rematch(batch: DataFrame, number: int) -> None:
         decisions.upsert(batch.distinct(), number)
         fresh = decisions.changes(number).drop(DELETED)
-        low, high = fresh.select(F.min(at), F.max(at)).first()
-        if low is None:
-            return
-        nearby = (
-            decisions.read(before=number)
-            .where(at.between(low - QUICK_CANCELLATION, high + QUICK_CANCELLATION))
-            .join(fresh, PASSENGER_FLIGHT, "left_semi")
-            .unionByName(fresh)
-        )
-        matched = match_previous(
-            Timeline.sized_on(nearby, PASSENGER_FLIGHT, "event_at"),
-            probes=nearby.where(has_status(CANCELLED) & (at >= low)).distinct(),
-            candidates=nearby.where(has_status(CONFIRMED)),
-            within=QUICK_CANCELLATION,
-        )
-        found = matched.where(all_present("match")).withColumn("confirmed", F.col("match.event_at"))
-        matches.upsert(found, number)
+        spans = fresh.groupBy(PASSENGER_FLIGHT).agg(F.min(at).alias("low"), F.max(at).alias("high"))
+        with Scratch(spark) as scratch:
+            extent = F.array(F.min("low"), F.max("high"))
+            touched, (low, high) = scratch.store_and_measure(spans, extent)
+            if low is None:
+                return
+            nearby = (
+                decisions.read(before=number, among=touched.select(PASSENGER_FLIGHT))
+                .where(at.between(low - QUICK_CANCELLATION, high + QUICK_CANCELLATION))
+                .unionByName(fresh)
+            )
+            matched = match_previous(
+                Timeline.sized_on(nearby, PASSENGER_FLIGHT, "event_at", store=scratch.store),
+                probes=nearby.where(has_status(CANCELLED) & (at >= low)).distinct(),
+                candidates=nearby.where(has_status(CONFIRMED)),
+                within=QUICK_CANCELLATION,
+            )
+            found = matched.where(all_present("match"))
+            matches.upsert(found.withColumn("confirmed", F.col("match.event_at")), number)
 
     decided = named_passenger_flights(dated_events(events)).where(has_status(CONFIRMED, CANCELLED))
     return start_batches(decided.select(decisions.schema.names), folder, rematch, every)

@@ -26,6 +26,12 @@ FROM booked LEFT JOIN places ON iata = product.flight.destinationairport
 WHERE product IS NOT NULL GROUP BY ALL
 """
 
+EVENTS_SET_ASIDE = f"""
+WITH {EVENTS}
+SELECT event_id, CASE WHEN event_time IS NULL THEN 'unreadable time' ELSE 'late' END AS reason
+FROM opened WHERE event_time IS NULL OR received_at > event_time + INTERVAL 24 HOUR
+"""
+
 BOOKING_SESSIONS = f"""
 WITH {EVENTS},
 activities AS (

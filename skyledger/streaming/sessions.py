@@ -31,6 +31,24 @@ def _sessions_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/sessions", schema, key.names)
 
 
+def _new_activities(events: DataFrame) -> DataFrame:
+    """Each passenger and `event_at`, in the first batch that has it.
+
+    `dropDuplicates` would send all copies to one task, whereas an aggregation folds them first.
+    In a stream, `current_timestamp` is the batch's own time, also when the batch is repeated.
+    """
+    return (
+        dated_events(open_events(events))
+        .select(F.explode("passengers.uci").alias("passenger_uci"), "event_at")
+        .where(all_present("passenger_uci"))
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("passenger_uci", "event_at")
+        .agg((F.min("batch") == F.max("batch")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def start_sessions(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the sessions of distinct event instants; a late one may extend or join sessions."""
     spark = events.sparkSession
@@ -39,26 +57,19 @@ def start_sessions(events: DataFrame, folder: str, every: str | None = None) ->
 
     def absorb(activities: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
-            fresh, (low, high) = scratch.store_and_measure(activities, F.array(F.min(at), F.max(at)))
+            extent = F.array(F.min(at) - SESSION_GAP, F.max(at) + SESSION_GAP)
+            fresh, (low, high) = scratch.store_and_measure(activities, extent)
             if low is None:
                 return
-            nearby = (
-                table.read(before=number)
-                .where(F.col("last_at") >= low - SESSION_GAP)
-                .where(F.col("first_at") <= high + SESSION_GAP)
-                .join(fresh, "passenger_uci", "left_semi")
-            )
+            active = scratch.store(fresh.select("passenger_uci").distinct())
+            stored = table.read(before=number, among=active)
+            nearby = stored.where((F.col("last_at") >= low) & (F.col("first_at") <= high))
             spans = nearby.union(fresh.select("passenger_uci", at, at, F.lit(1)))
-            timeline = Timeline.sized_on(spans, ["passenger_uci"], "first_at")
+            timeline = Timeline.sized_on(spans, ["passenger_uci"], "first_at", store=scratch.store)
             merged = merge_spans(timeline, spans, "last_at", "activities", SESSION_GAP)
             table.upsert(changes_between(nearby, merged, table.keys), number)
 
-    activities = (
-        dated_events(open_events(events))
-        .select(F.explode("passengers.uci").alias("passenger_uci"), at)
-        .where(all_present("passenger_uci"))
-    )
-    return start_batches(activities.dropDuplicates(), folder, absorb, every)
+    return start_batches(_new_activities(events), folder, absorb, every)
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
