@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -107,6 +108,11 @@ def stored_event(event_id: int, content: dict, received_at: datetime = LOADED) -
     }
 
 
+def event_about(**changes: object) -> dict:
+    """The row of the nested events table that yields exactly `booking(**changes)`."""
+    return stored_event(1, json.loads(feed_line(**changes)))
+
+
 def numbered(lines: Iterable[str]) -> list[dict]:
     return [
         {"line_id": number, "received_at": LOADED, "source_file": "feed.json", "raw_line": line}
@@ -129,6 +135,10 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def local_files(table: DataFrame) -> list[Path]:
+    return [Path(urlparse(uri).path) for uri in table.inputFiles()]
+
+
 def write_lines(file: Path, lines: Iterable[str]) -> str:
     file.parent.mkdir(parents=True, exist_ok=True)
     file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
