@@ -15,7 +15,7 @@ from skyledger.functions.basic import all_present
 from skyledger.functions.times import HOUR, MINUTE, instant
 from skyledger.operators.latest import latest_per_key, newest_equals
 from skyledger.operators.sequences import value_periods
-from skyledger.operators.timeline import Timeline
+from skyledger.operators.timeline import Timeline, sweep
 from skyledger.schemas import PASSENGER_FLIGHT, ROUTE
 
 # The feed's booking statuses.
@@ -104,13 +104,18 @@ def dated_legs(bookings: DataFrame, through: str = "arrival_date") -> DataFrame:
     return confirmed_legs(bookings, through).where(all_present("arrival_date"))
 
 
-def timed_legs(bookings: DataFrame, required: Sequence[str] = tuple(ROUTE)) -> DataFrame:
-    """The legs that have the `required` key columns and an instant `departs` before `arrives`."""
-    legs = confirmed_legs(bookings.where(all_present(*required)), "arrival_datetime")
+def with_flight_times(legs: DataFrame) -> DataFrame:
+    """The rows that have an instant `departs` before an instant `arrives`, with those two."""
     timed = with_instants(legs, departs="departure_datetime", arrives="arrival_datetime")
     return timed.where(F.col("departs") < F.col("arrives"))
 
 
+def timed_legs(bookings: DataFrame, required: Sequence[str] = tuple(ROUTE)) -> DataFrame:
+    """The legs that have the `required` key columns and an instant `departs` before `arrives`."""
+    keyed = bookings.where(all_present(*required))
+    return with_flight_times(confirmed_legs(keyed, "arrival_datetime"))
+
+
 def state_with_lead(bookings: DataFrame, status: str) -> DataFrame:
     """`status_flags` with `departs` and `lead`, the time from the first event to the departure."""
     state = status_flags(bookings, status, booked_at=F.min("event_at"))
@@ -120,5 +125,8 @@ def state_with_lead(bookings: DataFrame, status: str) -> DataFrame:
 
 def status_periods(bookings: DataFrame) -> DataFrame:
     """Each run of one status of a passenger-flight: its first `event_at` and its `successor`."""
-    timeline = Timeline.sized_on(bookings, PASSENGER_FLIGHT, "event_at")
-    return value_periods(timeline, dated_events(bookings), "booking_status")
+
+    def periods(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return value_periods(timeline, dated_events(rows), "booking_status")
+
+    return sweep(bookings, PASSENGER_FLIGHT, "event_at", periods)

@@ -19,11 +19,11 @@ from skyledger.domain.bookings import (
     CONFIRMED,
     current_state,
     has_status,
-    with_instants,
+    with_flight_times,
 )
 from skyledger.functions.basic import all_present, holds
 from skyledger.operators.sequences import count_overlaps
-from skyledger.operators.timeline import Timeline
+from skyledger.operators.timeline import Timeline, sweep
 from skyledger.schemas import PASSENGER_FLIGHT
 from skyledger.sources.tables import read_table
 from skyledger.workspace import materialize
@@ -32,6 +32,11 @@ from skyledger.workspace import materialize
 HABIT_COUNTS = {"cancelling": "cancelled", "churning": "reinstated", "hoarding": "overlapping"}
 
 
+def _overlaps(timeline: Timeline, state: DataFrame) -> DataFrame:
+    legs = with_flight_times(state.where(has_status(CONFIRMED)))
+    return count_overlaps(timeline, legs, PASSENGER_FLIGHT, "departs", "arrives")
+
+
 def booking_behaviour(bookings: DataFrame) -> DataFrame:
     """Per passenger, the number of passenger-flights and how many of them show each habit."""
     flights = bookings.where(all_present(*PASSENGER_FLIGHT))
@@ -39,12 +44,8 @@ def booking_behaviour(bookings: DataFrame) -> DataFrame:
     state = materialize(
         current_state(flights, "arrival_datetime", was_cancelled=F.max(is_cancelled))
     )
-    legs = with_instants(
-        state.where(has_status(CONFIRMED)), departs="departure_datetime", arrives="arrival_datetime"
-    ).where(F.col("departs") < F.col("arrives"))
-    timeline = Timeline.sized_on(state, ["passenger_uci"], "at")
     clashing = (
-        count_overlaps(timeline, legs, PASSENGER_FLIGHT, "departs", "arrives")
+        sweep(state, ["passenger_uci"], "at", _overlaps)
         .groupBy("passenger_uci")
         .agg(F.count_if(F.col("overlaps") > 0).alias("overlapping"))
     )

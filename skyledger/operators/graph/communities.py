@@ -13,12 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.graph.contraction import follow, name_groups
-from skyledger.operators.timeline import Timeline, sum_so_far
+from skyledger.operators.timeline import Timeline, sum_so_far, sweep
 from skyledger.workspace import Scratch
 
-# Attachment is a share from 0 to 1. Applicants are ordered by it in this many grades.
-_GRADES = 1_000
-
 
 def _summed(edges: DataFrame) -> DataFrame:
     return edges.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
@@ -45,19 +42,18 @@ def _applications(edges: DataFrame, volumes: DataFrame, chance: float) -> DataFr
     return best.where((other > own) | ((other == own) & (F.col("leader") > F.col("node"))))
 
 
-def _admissions(applications: DataFrame, chance: float) -> DataFrame:
+def _admissions(applications: DataFrame, chance: float, scratch: Scratch) -> DataFrame:
+    """The applicants who still gain once the leader has grown by those more attached to it."""
     moving = applications.select(F.col("node").alias("leader"))
-    grade = F.floor(_GRADES * (1 - F.col("weight") / F.col("own")))
-    # The hash spreads applicants of one grade, such as all pure spokes, over many slices.
-    place = grade * _GRADES + F.pmod(F.xxhash64("node"), F.lit(_GRADES))
-    queued = applications.join(moving, "leader", "left_anti").withColumn("place", place)
-    queue = Timeline.sized_on(applications, ["leader"], "place", slice_width=1)
+
+    def queue_up(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        waiting = rows.join(moving, "leader", "left_anti")
+        return timeline.scan(waiting, ["node"], so_far=sum_so_far("own"))
+
+    placed = applications.withColumn("looseness", F.col("own") / F.col("weight"))
     grown = F.col("other") + (F.col("so_far") - F.col("own"))
-    return (
-        queue.scan(queued, ["node"], so_far=sum_so_far("own"))
-        .where(F.col("weight") > chance * F.col("own") * grown)
-        .select("node", "leader")
-    )
+    queued = sweep(placed, ["leader"], "looseness", queue_up, scratch.store)
+    return queued.where(F.col("weight") > chance * F.col("own") * grown).select("node", "leader")
 
 
 def modularity_communities(edges: DataFrame, resolution: float = 1.0) -> DataFrame:
@@ -78,7 +74,8 @@ def modularity_communities(edges: DataFrame, resolution: float = 1.0) -> DataFra
             if not applicants:
                 return name_groups(nodes, steps)
             everyone = volumes.select("node", F.col("node").alias("leader"))
-            leaders = scratch.store(follow(everyone, _admissions(applications, chance), "leader"))
+            admitted = _admissions(applications, chance, scratch)
+            leaders = scratch.store(follow(everyone, admitted, "leader"))
             steps.append(leaders)
             edges = scratch.store(_summed(follow(edges, leaders, "source", "target")))
             volumes = scratch.store(_volumes(edges))

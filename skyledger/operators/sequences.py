@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.basic import holds
-from skyledger.operators.timeline import Timeline, max_before, min_after, sum_so_far
+from skyledger.operators.timeline import (
+    SlicedTimeline,
+    Timeline,
+    max_before,
+    min_after,
+    sum_so_far,
+)
 
 
 def _interleave(
@@ -17,8 +23,8 @@ def _interleave(
 ) -> DataFrame:
     """Both inputs in one table. Probes have a null `_offer`, so they sort first at equal times."""
     offers = candidates.select(*timeline.keys, timeline.at, *labels)
-    if timeline.hot is not None:
-        # Copies change no match, but those of a hot key could all fall in one slice.
+    if isinstance(timeline, SlicedTimeline):
+        # Copies change no match, but would all fall in one slice.
         offers = offers.distinct()
     offers = offers.withColumn("_offer", F.struct(timeline.at, *labels)).drop(*labels)
     return probes.unionByName(offers, allowMissingColumns=True)

@@ -1,6 +1,6 @@
 """Keys that hold too many rows for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,11 @@ HOT_KEY_ROWS_SETTING = "spark.skyledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 MAX_LISTED_KEYS = 10_000
 
+# The sample is as thin as it can be for a hot key to turn up about this often.
 _SIGHTINGS = 50
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on `keys` that holds for the keys with many rows; None if there are none.
@@ -35,15 +38,23 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in found)})")
 
 
+def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
+    """Put every row through one of two steps with the same result, by the size of its key."""
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return ordinary(rows)
+    usual = ordinary(rows.where(~is_hot))
+    return usual.union(hot(rows.where(is_hot)).select(usual.columns))
+
+
 def min_per_key(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
-    """Add the least value of `column` among the rows of the same key, as `name`.
+    """Add the least value of `column` among the rows of the same key, as `name`."""
 
-    Ordinary keys take one window. Hot keys are aggregated instead and joined to their result.
-    """
-    least = F.min(column).over(Window.partitionBy(*keys))
-    hot = hot_key_test(rows, keys)
-    if hot is None:
-        return rows.withColumn(name, least)
-    minima = materialize(rows.where(hot).groupBy(*keys).agg(F.min(column).alias(name)))
-    large = join_nulls_equal(rows.where(hot), minima, keys, "left")
-    return rows.where(~hot).withColumn(name, least).unionByName(large)
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumn(name, F.min(column).over(Window.partitionBy(*keys)))
+
+    def by_join(part: DataFrame) -> DataFrame:
+        minima = materialize(part.groupBy(*keys).agg(F.min(column).alias(name)))
+        return join_nulls_equal(part, minima, keys, "left")
+
+    return by_key_size(rows, keys, by_window, by_join)

@@ -1,24 +1,24 @@
 """Running totals along each key's rows in time order, without one task per key.
 
 A window partitioned by passenger would send all rows of a shared agency profile to one task.
-Here the rows of such a hot key are cut into slices of time. Each slice is scanned by itself and
-then corrected by the totals of the key's other slices, of which there are only as many as the
-calendar has hours. Ordinary keys stay whole and cost a single window. Results are exact.
+So `sweep` runs a job twice. Ordinary keys get a `Timeline`, which is a plain window. Hot keys get
+a `SlicedTimeline`, which cuts their rows into ranges of equal size, scans each by itself and then
+corrects it by the totals of the key's other slices. Both give the same, exact results.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Self
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.basic import floor_div
-from skyledger.functions.times import HOUR
 from skyledger.operators.joins import join_nulls_equal
-from skyledger.operators.skew import hot_key_test
+from skyledger.operators.skew import by_key_size
 from skyledger.workspace import materialize
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Running:
@@ -59,67 +59,73 @@ def min_after(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by `keys`, nulls being equal, and ordered by the whole number `at`.
-
-    `hot` holds for the keys to be sliced, if there are any. `store` writes their slice totals.
-    """
+    """Rows grouped by `keys`, nulls being equal, and ordered by `at`. Each key fits in a task."""
 
     keys: Sequence[str]
     at: str
-    hot: Column | None
-    slice_width: int = HOUR
-    store: Callable[[DataFrame], DataFrame] = materialize
-
-    @classmethod
-    def sized_on(cls, source: DataFrame, keys: Sequence[str], at: str, **options) -> Self:
-        """Find the hot keys in `source`, best the stored table that the rows will come from."""
-        return cls(keys, at, hot_key_test(source, keys), **options)
 
     def points(self, rows: DataFrame, *more: str) -> GroupedData:
-        """Group the rows by key, time and `more`, ahead of a scan.
+        """Group the rows by key, time and `more`. One shuffle serves this and the scans after."""
+        return rows.repartition(*self.keys).groupBy(*self.keys, self.at, *more)
+
+    def scan(self, rows: DataFrame, ties: Sequence[str] = (), **measures: Running) -> DataFrame:
+        """Add one column per measure. Rows at the same time are ordered by `ties`."""
+        order = [self.at, *ties]
+        return rows.withColumns(
+            {name: measure.within(self.keys, order) for name, measure in measures.items()}
+        )
+
+
+@dataclass(frozen=True)
+class SlicedTimeline(Timeline):
+    """A timeline whose keys are too large for a task. `store` fixes the slices in a table."""
 
-        While no key is hot, one shuffle by key serves both. A hot key could be a pile of copies
-        at one time, which no slicing divides, so then rows are folded before they are shuffled.
-        """
-        if self.hot is None:
-            rows = rows.repartition(*self.keys)
+    store: Store = materialize
+
+    def points(self, rows: DataFrame, *more: str) -> GroupedData:
+        """No slicing divides a pile of copies, so here rows are folded before any shuffle."""
         return rows.groupBy(*self.keys, self.at, *more)
 
     def scan(self, rows: DataFrame, ties: Sequence[str] = (), **measures: Running) -> DataFrame:
-        """Add one column per measure. Rows at the same time are ordered by `ties`.
-
-        With hot keys the result keeps a helper column for the slice, which lets a further scan
-        reuse the partitioning.
-        """
+        """The result keeps a column for the slice, which a further scan in that order reuses."""
         order = [self.at, *ties]
-        if self.hot is None:
-            return rows.withColumns(
-                {name: measure.within(self.keys, order) for name, measure in measures.items()}
-            )
-        part = f"_slice_of_{self.at}"
+        part = "_".join(["_slice_by", *order])
         if part not in rows.columns:
-            rows = rows.withColumn(part, F.when(self.hot, floor_div(self.at, self.slice_width)))
+            ranges = rows.repartitionByRange(*self.keys, *order)
+            rows = self.store(ranges.withColumn(part, F.spark_partition_id()))
         slice_key = [*self.keys, part]
-        local = rows.withColumns(
-            {name: measure.within(slice_key, order) for name, measure in measures.items()}
-        )
+        local = Timeline(slice_key, self.at).scan(rows, ties, **measures)
         joined = join_nulls_equal(local, self._carried(rows, part, measures), slice_key, "left")
-        return joined.withColumns(
-            {
-                name: measure.combine(F.col(f"_carried_{name}"), F.col(name))
-                for name, measure in measures.items()
-            }
-        ).drop(*(f"_carried_{name}" for name in measures))
+        corrected = {
+            name: measure.combine(F.col(f"_carried.{name}"), F.col(name))
+            for name, measure in measures.items()
+        }
+        return joined.withColumns(corrected).drop("_carried")
 
     def _carried(self, rows: DataFrame, part: str, measures: dict[str, Running]) -> DataFrame:
-        """For each slice of a hot key, the measures over the slices before (or after) it."""
-        totals = (
-            rows.where(self.hot)
-            .groupBy(*self.keys, part)
-            .agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))
+        """For each slice of a divided key, the measures over the slices before (or after) it."""
+        totals = [each.aggregate(each.value).alias(name) for name, each in measures.items()]
+        others = [each.over(name, self.keys, [part], -1).alias(name) for name, each in measures.items()]
+        slices = F.count("*").over(Window.partitionBy(*self.keys))
+        carried = (
+            rows.groupBy(*self.keys, part)
+            .agg(*totals)
+            .select(*self.keys, part, F.struct(*others).alias("_carried"), slices.alias("_slices"))
         )
-        carried = [
-            measure.over(name, self.keys, [part], last=-1).alias(f"_carried_{name}")
-            for name, measure in measures.items()
-        ]
-        return self.store(totals.select(*self.keys, part, *carried))
+        # Each cut divides one key, so this has fewer than two rows per shuffle partition.
+        return F.broadcast(carried.where(F.col("_slices") > 1).drop("_slices"))
+
+
+def sweep(
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    job: Callable[[Timeline, DataFrame], DataFrame],
+    store: Store = materialize,
+) -> DataFrame:
+    """Run a job that treats each key on its own, on the timeline that suits the key's size.
+
+    `rows` is read more than once, so it should be a stored table. The job may derive `at`.
+    """
+    whole, sliced = Timeline(keys, at), SlicedTimeline(keys, at, store)
+    return by_key_size(rows, keys, partial(job, whole), partial(job, sliced))

@@ -1,5 +1,8 @@
 """How a passenger's flights fit together: connections, journeys, returns and clashes."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +13,19 @@ from skyledger.functions.basic import all_present
 from skyledger.functions.times import DAY, HOUR, MINUTE, utc_time
 from skyledger.operators.joins import keep_members
 from skyledger.operators.sequences import count_overlaps, match_next
-from skyledger.operators.timeline import Timeline, max_before, sum_so_far
+from skyledger.operators.timeline import Timeline, max_before, sum_so_far, sweep
 from skyledger.parameters import HOME_MARKET
-from skyledger.schemas import PASSENGER_FLIGHT, ROUTE
+from skyledger.schemas import PASSENGER_FLIGHT, PASSENGER_ROUTE, ROUTE
 from skyledger.sources.tables import read_table, read_tables
 
-_TRAVELLER_ROUTE = ["passenger_uci", *ROUTE]
 # Legs that depart together are ordered by these. The last two only make the order total.
 _LEG_ORDER = ["arrives", *ROUTE, "operating_airline", "departure_datetime"]
 
 
-def _passenger_timeline(bookings: DataFrame, at: str) -> Timeline:
-    return Timeline.sized_on(bookings.where(all_present("passenger_uci")), ["passenger_uci"], at)
+def _per_passenger(
+    bookings: DataFrame, at: str, job: Callable[[Timeline, DataFrame], DataFrame]
+) -> DataFrame:
+    return sweep(bookings.where(all_present("passenger_uci")), ["passenger_uci"], at, job)
 
 
 def _with_layover(timeline: Timeline, bookings: DataFrame) -> DataFrame:
@@ -29,7 +33,6 @@ def _with_layover(timeline: Timeline, bookings: DataFrame) -> DataFrame:
 
     A leg connects if it leaves where the previous one landed, within a day, and not straight back.
     """
-    legs = timed_legs(bookings, _TRAVELLER_ROUTE)
     leg = F.struct("departs", "arrives", *ROUTE)
     layover = F.col("departs") - F.col("previous.arrives")
     connects = (
@@ -37,13 +40,13 @@ def _with_layover(timeline: Timeline, bookings: DataFrame) -> DataFrame:
         & (F.col("destination_airport") != F.col("previous.origin_airport"))
         & layover.between(0, MAX_LAYOVER)
     )
-    ordered = timeline.scan(legs, _LEG_ORDER, previous=max_before(leg))
+    ordered = timeline.scan(timed_legs(bookings), _LEG_ORDER, previous=max_before(leg))
     return ordered.withColumn("layover", F.when(connects, layover))
 
 
 def transfers(bookings: DataFrame) -> DataFrame:
     """Connections per first origin, hub and onward destination, with their layovers."""
-    legs = _with_layover(_passenger_timeline(bookings, "departs"), bookings)
+    legs = _per_passenger(bookings, "departs", _with_layover)
     connections = legs.where(all_present("layover")).select(
         F.col("previous.origin_airport"),
         F.col("origin_airport").alias("hub_airport"),
@@ -59,16 +62,19 @@ def transfers(bookings: DataFrame) -> DataFrame:
 
 def journeys(bookings: DataFrame) -> DataFrame:
     """Each longest run of a passenger's connecting legs, numbered in time order."""
-    timeline = _passenger_timeline(bookings, "departs")
-    begins = sum_so_far(F.col("layover").isNull().cast("int"))
-    legs = timeline.scan(_with_layover(timeline, bookings), _LEG_ORDER, journey_no=begins)
-    return legs.groupBy("passenger_uci", "journey_no").agg(
-        F.min_by("origin_airport", "departs").alias("origin_airport"),
-        F.max_by("destination_airport", "departs").alias("destination_airport"),
-        utc_time(F.min("departs")).alias("departs_at"),
-        utc_time(F.max("arrives")).alias("arrives_at"),
-        F.count("*").alias("legs"),
-    )
+
+    def join_legs(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        begins = sum_so_far(F.col("layover").isNull().cast("int"))
+        legs = timeline.scan(_with_layover(timeline, rows), _LEG_ORDER, journey_no=begins)
+        return legs.groupBy("passenger_uci", "journey_no").agg(
+            F.min_by("origin_airport", "departs").alias("origin_airport"),
+            F.max_by("destination_airport", "departs").alias("destination_airport"),
+            utc_time(F.min("departs")).alias("departs_at"),
+            utc_time(F.max("arrives")).alias("arrives_at"),
+            F.count("*").alias("legs"),
+        )
+
+    return _per_passenger(bookings, "departs", join_legs)
 
 
 def stays(
@@ -80,22 +86,19 @@ def stays(
     """Per country, the legs from home, how many have a flight back, and the mean stay until it."""
     home = airport_facts(airports).where(F.col("country") == home_country).select("iata")
 
-    def legs_at_home(end: str) -> DataFrame:
-        return timed_legs(keep_members(bookings, end, home), _TRAVELLER_ROUTE)
+    def match_returns(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        outbound, inbound = (timed_legs(keep_members(rows, end, home)) for end in ROUTE)
+        returns = inbound.select("passenger_uci", *reversed(ROUTE), "departs")
+        return match_next(
+            replace(timeline, keys=PASSENGER_ROUTE),
+            probes=outbound.select(*PASSENGER_ROUTE, F.col("arrives").alias("at")),
+            candidates=returns.toDF(*PASSENGER_ROUTE, "at"),
+            within=max_days * DAY,
+        )
 
-    outbound = legs_at_home("origin_airport").select(*_TRAVELLER_ROUTE, "arrives")
-    inbound = legs_at_home("destination_airport").select(
-        "passenger_uci", *reversed(ROUTE), "departs"
-    )
-    matched = match_next(
-        Timeline(_TRAVELLER_ROUTE, "at", _passenger_timeline(bookings, "at").hot),
-        probes=outbound.toDF(*_TRAVELLER_ROUTE, "at"),
-        candidates=inbound.toDF(*_TRAVELLER_ROUTE, "at"),
-        within=max_days * DAY,
-    )
     hours = (F.col("match.at") - F.col("at")) / HOUR
     return (
-        with_destination_country(matched, airports)
+        with_destination_country(_per_passenger(bookings, "at", match_returns), airports)
         .groupBy("destination_country")
         .agg(
             F.count("*").alias("outbound_legs"),
@@ -107,9 +110,11 @@ def stays(
 
 def clashes(bookings: DataFrame) -> DataFrame:
     """The legs during which the passenger is booked on others too, with the number of those."""
-    legs = timed_legs(bookings, _TRAVELLER_ROUTE)
-    timeline = _passenger_timeline(bookings, "at")
-    counted = count_overlaps(timeline, legs, PASSENGER_FLIGHT, "departs", "arrives")
+
+    def count(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return count_overlaps(timeline, timed_legs(rows), PASSENGER_FLIGHT, "departs", "arrives")
+
+    counted = _per_passenger(bookings, "at", count)
     return counted.where(F.col("overlaps") > 0).withColumnRenamed("overlaps", "overlapping_legs")
 
 

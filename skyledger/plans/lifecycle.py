@@ -22,8 +22,8 @@ from skyledger.functions.times import DAY, HOUR, MINUTE, utc_date, utc_time
 from skyledger.operators.latest import newest_equals
 from skyledger.operators.ranking import exact_percentiles
 from skyledger.operators.sequences import match_next
-from skyledger.operators.timeline import Timeline
-from skyledger.schemas import FLIGHT, PASSENGER_FLIGHT, ROUTE
+from skyledger.operators.timeline import Timeline, sweep
+from skyledger.schemas import FLIGHT, PASSENGER_FLIGHT, PASSENGER_ROUTE
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.workspace import materialize
 
@@ -100,16 +100,19 @@ def rebookings(bookings: DataFrame, within_days: int = 14) -> DataFrame:
 
     It must be for another departure time, on any carrier, and may have been superseded since.
     """
-    traveller_route = ["passenger_uci", *ROUTE]
-    usable = bookings.where(all_present(*traveller_route, "departure_datetime"))
-    events = dated_events(usable)
-    matched = match_next(
-        Timeline.sized_on(usable, traveller_route, "event_at"),
-        probes=current_state(events).where(has_status(CANCELLED)).drop("booking_status"),
-        candidates=events.where(has_status(CONFIRMED)),
-        within=within_days * DAY,
-        differing="departure_datetime",
-    )
+
+    def match(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        events = dated_events(rows)
+        return match_next(
+            timeline,
+            probes=current_state(events).where(has_status(CANCELLED)).drop("booking_status"),
+            candidates=events.where(has_status(CONFIRMED)),
+            within=within_days * DAY,
+            differing="departure_datetime",
+        )
+
+    usable = bookings.where(all_present(*PASSENGER_ROUTE, "departure_datetime"))
+    matched = sweep(usable, PASSENGER_ROUTE, "event_at", match)
     return matched.select(
         *PASSENGER_FLIGHT,
         utc_time("event_at").alias("cancelled_at"),

@@ -18,7 +18,7 @@ from skyledger.functions.zones import valid_zone
 from skyledger.operators.cleaning import LOAD_TIME
 from skyledger.operators.joins import look_up
 from skyledger.operators.latest import group_by_key, newest
-from skyledger.operators.timeline import Timeline, max_before, min_after
+from skyledger.operators.timeline import Timeline, min_after, sweep
 from skyledger.parameters import REPORT_WINDOW, DateWindow
 from skyledger.schemas import PASSENGER_FLIGHT, ROUTE
 from skyledger.session import unless_configured
@@ -127,20 +127,20 @@ def audit_codes(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     return usage.join(listed, "code", "left").fillna(0).withColumn("finding", finding)
 
 
+def _statuses_per_instant(timeline: Timeline, bookings: DataFrame) -> DataFrame:
+    statuses = F.sort_array(F.collect_set("booking_status")).alias("statuses")
+    instants = timeline.points(dated_events(bookings)).agg(statuses)
+    return timeline.scan(instants, next_at=min_after("event_at"))
+
+
 def status_conflicts(bookings: DataFrame) -> DataFrame:
     """Instants at which a passenger-flight has several statuses, and whether one is its latest."""
-    timeline = Timeline.sized_on(bookings, PASSENGER_FLIGHT, "event_at")
-    statuses = F.sort_array(F.collect_set("booking_status")).alias("statuses")
-    per_instant = timeline.points(dated_events(bookings)).agg(statuses)
-    return (
-        timeline.scan(per_instant, next_at=min_after("event_at"))
-        .where(F.size("statuses") > 1)
-        .select(
-            *PASSENGER_FLIGHT,
-            utc_time("event_at").alias("event_time"),
-            "statuses",
-            F.col("next_at").isNull().alias("is_latest"),
-        )
+    instants = sweep(bookings, PASSENGER_FLIGHT, "event_at", _statuses_per_instant)
+    return instants.where(F.size("statuses") > 1).select(
+        *PASSENGER_FLIGHT,
+        utc_time("event_at").alias("event_time"),
+        "statuses",
+        F.col("next_at").isNull().alias("is_latest"),
     )
 
 
@@ -161,14 +161,21 @@ def outdated_in_window(bookings: DataFrame, window: DateWindow) -> DataFrame:
     )
 
 
+def _with_next_load(timeline: Timeline, bookings: DataFrame) -> DataFrame:
+    """The `count` of rows per event and load, with the first load among the rows after them.
+
+    An event's loads are in ascending order, so only a newer event can supply an earlier load.
+    """
+    loaded = with_event_instant(bookings).withColumn("loaded_at", stored_instant(LOAD_TIME))
+    arrivals = timeline.points(loaded, "loaded_at").count()
+    return timeline.scan(arrivals, ["loaded_at"], next_load=min_after("loaded_at"))
+
+
 def lateness_histogram(bookings: DataFrame) -> DataFrame:
     """Rows per whole day between event and load, and how many a newer event had overtaken."""
-    loaded = with_event_instant(bookings).withColumn("loaded_at", stored_instant(LOAD_TIME))
-    timeline = Timeline.sized_on(bookings, PASSENGER_FLIGHT, "loaded_at")
-    arrivals = timeline.points(loaded, "event_at").count()
-    # Within one load older events come first, so only an earlier load can hold a newer one.
-    compared = timeline.scan(arrivals, ["event_at"], known_until=max_before("event_at"))
-    overtaken = F.when(F.col("known_until") > F.col("event_at"), F.col("count")).otherwise(0)
+    compared = sweep(bookings, PASSENGER_FLIGHT, "event_at", _with_next_load)
+    is_overtaken = all_present("event_at") & (F.col("next_load") < F.col("loaded_at"))
+    overtaken = F.when(is_overtaken, F.col("count")).otherwise(0)
     lag_days = floor_div(F.col("loaded_at") - F.col("event_at"), DAY).alias("lag_days")
     return compared.groupBy(lag_days).agg(
         F.sum("count").alias("row_count"), F.sum(overtaken).alias("overtaken_rows")

@@ -16,7 +16,7 @@ from skyledger.functions.calendar import month_number, month_start, weekday_name
 from skyledger.functions.times import DAY, instant, local_time, utc_date, utc_time
 from skyledger.operators.proximity import sum_within
 from skyledger.operators.ranking import top_per_group
-from skyledger.operators.timeline import Timeline, sum_so_far
+from skyledger.operators.timeline import Timeline, sum_so_far, sweep
 from skyledger.schemas import ROUTE
 from skyledger.sources.tables import read_table, read_tables
 from skyledger.workspace import materialize
@@ -110,10 +110,14 @@ def airborne_peaks(bookings: DataFrame) -> DataFrame:
         .groupBy("operating_airline", "at")
         .agg(F.sum("step").alias("change"), F.max(F.col("step") == 1).alias("is_departure"))
     )
-    timeline = Timeline.sized_on(changes, ["operating_airline"], "at", slice_width=DAY)
-    airborne = timeline.scan(changes, peak_legs=sum_so_far("change")).where("is_departure")
+
+    def add_up(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        return timeline.scan(rows, peak_legs=sum_so_far("change")).where("is_departure")
+
+    airborne = sweep(changes, ["operating_airline"], "at", add_up)
+    airborne = airborne.withColumn("flight_day", utc_date("at"))
     day = ["operating_airline", "flight_day"]
-    peaks = top_per_group(airborne.withColumn("flight_day", utc_date("at")), day, "peak_legs", ["at"])
+    peaks = top_per_group(airborne, day, "peak_legs", ["at"])
     return peaks.select(*day, "peak_legs", utc_time("at").alias("peak_at"))
 
 

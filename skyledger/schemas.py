@@ -125,6 +125,7 @@ QUARANTINE = record(
 FLIGHT = ["operating_airline", "origin_airport", "destination_airport", "departure_datetime"]
 PASSENGER_FLIGHT = ["passenger_uci", *FLIGHT]
 ROUTE = ["origin_airport", "destination_airport"]
+PASSENGER_ROUTE = ["passenger_uci", *ROUTE]
 
 PASSENGER_FLIGHT_KEY = record(**dict.fromkeys(PASSENGER_FLIGHT, TEXT))
 

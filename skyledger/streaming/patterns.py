@@ -18,7 +18,7 @@ from skyledger.domain.events import named_passenger_flights
 from skyledger.functions.basic import all_present, floor_div, holds
 from skyledger.functions.times import HOUR, utc_time
 from skyledger.operators.sequences import match_previous
-from skyledger.operators.timeline import Timeline
+from skyledger.operators.timeline import Timeline, sweep
 from skyledger.schemas import PASSENGER_FLIGHT, PASSENGER_FLIGHT_KEY, TEXT, record
 from skyledger.sinks.versioned import DELETED, VersionedTable
 from skyledger.sources.tables import stream_table
@@ -39,6 +39,16 @@ def _matches_table(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/matches", record(key, confirmed=LongType()), key.names)
 
 
+def _match_decisions(timeline: Timeline, decisions: DataFrame) -> DataFrame:
+    matched = match_previous(
+        timeline,
+        probes=decisions.where(has_status(CANCELLED)).distinct(),
+        candidates=decisions.where(has_status(CONFIRMED)),
+        within=QUICK_CANCELLATION,
+    )
+    return matched.where(all_present("match")).withColumn("confirmed", F.col("match.event_at"))
+
+
 def start_quick_cancellations(
     events: DataFrame, folder: str, every: str | None = None
 ) -> StreamingQuery:
@@ -66,14 +76,8 @@ def start_quick_cancellations(
                 .where(at.between(low - QUICK_CANCELLATION, high + QUICK_CANCELLATION))
                 .unionByName(fresh)
             )
-            matched = match_previous(
-                Timeline.sized_on(nearby, PASSENGER_FLIGHT, "event_at", store=scratch.store),
-                probes=nearby.where(has_status(CANCELLED) & (at >= low)).distinct(),
-                candidates=nearby.where(has_status(CONFIRMED)),
-                within=QUICK_CANCELLATION,
-            )
-            found = matched.where(all_present("match"))
-            matches.upsert(found.withColumn("confirmed", F.col("match.event_at")), number)
+            found = sweep(nearby, PASSENGER_FLIGHT, "event_at", _match_decisions, scratch.store)
+            matches.upsert(found.where(at >= low), number)
 
     decided = named_passenger_flights(dated_events(events)).where(has_status(CONFIRMED, CANCELLED))
     return start_batches(decided.select(decisions.schema.names), folder, rematch, every)

@@ -5,6 +5,8 @@ of a passenger in one task. Here a batch's new activities are merged with the st
 them instead, by an operator that splits busy passengers.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from skyledger.domain.events import open_events
 from skyledger.functions.basic import all_present
 from skyledger.functions.times import MINUTE, utc_time
 from skyledger.operators.sequences import merge_spans
-from skyledger.operators.timeline import Timeline
+from skyledger.operators.timeline import sweep
 from skyledger.schemas import TEXT, record
 from skyledger.sinks.versioned import VersionedTable, changes_between
 from skyledger.sources.tables import stream_table
@@ -54,6 +56,7 @@ def start_sessions(events: DataFrame, folder: str, every: str | None = None) ->
     spark = events.sparkSession
     table = _sessions_table(spark, folder)
     at = F.col("event_at")
+    merge = partial(merge_spans, end="last_at", weight="activities", gap=SESSION_GAP)
 
     def absorb(activities: DataFrame, number: int) -> None:
         with Scratch(spark) as scratch:
@@ -65,8 +68,7 @@ def start_sessions(events: DataFrame, folder: str, every: str | None = None) ->
             stored = table.read(before=number, among=active)
             nearby = stored.where((F.col("last_at") >= low) & (F.col("first_at") <= high))
             spans = nearby.union(fresh.select("passenger_uci", at, at, F.lit(1)))
-            timeline = Timeline.sized_on(spans, ["passenger_uci"], "first_at", store=scratch.store)
-            merged = merge_spans(timeline, spans, "last_at", "activities", SESSION_GAP)
+            merged = sweep(spans, ["passenger_uci"], "first_at", merge, scratch.store)
             table.upsert(changes_between(nearby, merged, table.keys), number)
 
     return start_batches(_new_activities(events), folder, absorb, every)

@@ -48,5 +48,6 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def hot_keys(spark: SparkSession) -> Iterator[None]:
     """Treat a key with three rows as hot, so that small inputs take the path for skew."""
-    with configured(spark, {HOT_KEY_ROWS_SETTING: "3"}):
+    settings = {HOT_KEY_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with configured(spark, settings):
         yield

@@ -1,5 +1,6 @@
 """Sweeps along a timeline against comparing every row with every other."""
 
+from collections.abc import Iterator
 from itertools import groupby
 from random import Random
 
@@ -13,17 +14,30 @@ from skyledger.operators.sequences import (
     merge_spans,
     value_periods,
 )
-from skyledger.operators.timeline import Timeline, max_before, min_after, sum_so_far
+from skyledger.operators.timeline import (
+    SlicedTimeline,
+    Timeline,
+    max_before,
+    min_after,
+    sum_so_far,
+    sweep,
+)
+from skyledger.workspace import materialize
 from tests.builders import configured
 from tests.compare import assert_rows
 
 KEYS = ["busy", None, "quiet"]
 
 
-@pytest.fixture(params=["whole", "sliced"])
-def timeline(spark, request) -> Timeline:
-    hot = ~F.col("key").eqNullSafe("quiet") if request.param == "sliced" else None
-    return Timeline(["key"], "at", hot, slice_width=7)
+@pytest.fixture(autouse=True)
+def small_partitions_stay_apart(spark) -> Iterator[None]:
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture(params=[Timeline, SlicedTimeline])
+def timeline(request) -> Timeline:
+    return request.param(["key"], "at")
 
 
 def points(seed: int, values: list, count: int = 120) -> list[tuple]:
@@ -108,12 +122,21 @@ def test_overlaps_do_not_include_touching(spark, timeline):
     assert_rows(count_overlaps(timeline, table, ["key", "name"], "start", "end"), expected)
 
 
-def test_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
+def test_only_a_hot_key_is_sliced_and_evenly_although_its_rows_share_one_time(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
-    rows = spark.range(600_000).select(key.alias("key"), F.col("id").alias("at"))
-    timeline = Timeline.sized_on(rows, ["key"], "at", slice_width=1000)
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = timeline.scan(rows, number=sum_so_far(F.lit(1)))
-        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")).collect()
-    assert max(count for _, count, _ in tasks) < 1.3 * 600_000 / len(tasks)
-    assert max(number for *_, number in tasks) == 200_000
+    rows = spark.range(600_000).select("id", key.alias("key"), F.lit(0).alias("at"))
+    stored = []
+
+    def store(slices):
+        stored.append(materialize(slices))
+        return stored[-1]
+
+    def number(timeline, part):
+        return timeline.scan(part, ["id"], number=sum_so_far(F.lit(1)))
+
+    numbered = sweep(rows, ["key"], "at", number, store)
+    assert numbered.count() == 600_000
+    assert numbered.where("key = -1 AND number = id / 3 + 1").count() == 200_000
+    (slices,) = stored
+    sizes = [size for _, size in slices.groupBy(slices.columns[-1]).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 200_000 / 5
