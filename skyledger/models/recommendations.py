@@ -6,14 +6,16 @@ than their popularity explains. A destination's score for a passenger is its sha
 plus its mean affinity with the passenger's own destinations.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyledger.domain.bookings import confirmed_legs, with_instants
+from skyledger.domain.bookings import CONFIRMED, status_flags, with_instants
 from skyledger.functions.basic import all_present
 from skyledger.functions.times import midnight
+from skyledger.operators.joins import keep_members
 from skyledger.operators.ranking import top_per_group
 from skyledger.sources.tables import read_table
 from skyledger.workspace import materialize
@@ -30,9 +32,8 @@ _VISIT = ["passenger_uci", "destination_airport"]
 
 def _first_visits(bookings: DataFrame, before: int) -> DataFrame:
     rows = with_instants(bookings.where(all_present(*_VISIT)), departs="departure_datetime")
-    legs = confirmed_legs(rows.where(F.col("departs") < before))
-    timed = with_instants(legs, departs="departure_datetime")
-    return timed.groupBy(_VISIT).agg(F.min("departs").alias("departs"))
+    past = status_flags(rows.where(F.col("departs") < before), CONFIRMED, departs=F.min("departs"))
+    return past.where("in_status").groupBy(_VISIT).agg(F.min("departs").alias("departs"))
 
 
 def _candidates(visits: DataFrame) -> DataFrame:
@@ -44,14 +45,26 @@ def _candidates(visits: DataFrame) -> DataFrame:
     return ranked.select("destination_airport", "place", share.alias("share"))
 
 
+def _chains(visits: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each visit to a candidate, with the passenger's `previous` one and their number, `known`."""
+    passenger = Window.partitionBy("passenger_uci")
+    in_order = passenger.orderBy("departs", "destination_airport")
+    airports = candidates.select("destination_airport")
+    return keep_members(visits, "destination_airport", airports).select(
+        *_VISIT,
+        F.lag("destination_airport").over(in_order).alias("previous"),
+        F.count("*").over(passenger).alias("known"),
+    )
+
+
 def _affinities(chains: DataFrame, candidates: DataFrame) -> DataFrame:
     """How much a `visited` airport speaks for another, where that is beyond chance."""
-    ends = ["destination_airport", "previous"]
-    both_ways = F.array(*(F.named_struct(F.lit("visited"), a, F.lit("to"), b) for a, b in (ends, ends[::-1])))
+    steps = chains.where(all_present("previous")).withColumnRenamed("previous", "visited")
+    ends = ["visited", "destination_airport"]
     links = (
-        chains.where(all_present("previous"))
-        .select(F.inline(both_ways))
-        .groupBy("visited", F.col("to").alias("destination_airport"))
+        steps.select(ends)
+        .union(steps.select(ends[::-1]))
+        .groupBy(ends)
         .count()
         .withColumn("all_links", F.sum("count").over(Window.partitionBy("visited")))
     )
@@ -60,45 +73,45 @@ def _affinities(chains: DataFrame, candidates: DataFrame) -> DataFrame:
     return (
         links.join(candidates, "destination_airport")
         .where(excess > 2 * F.sqrt(expected))
-        .select("visited", "destination_airport", (excess / (F.col("all_links") + SHRINKAGE)).alias("affinity"))
+        .select(*ends, (excess / (F.col("all_links") + SHRINKAGE)).alias("affinity"))
     )
 
 
-def recommend(bookings: DataFrame, history_before: int, choices: int = 5) -> DataFrame:
-    """The best-scoring airports that each passenger has not flown to, numbered by `choice_no`.
+def _unvisited_bonuses(
+    chains: DataFrame, affinities: DataFrame, candidates: DataFrame, choices: int
+) -> DataFrame:
+    """Each passenger's mean affinity with the new airports that can be among their best.
 
     An airport without affinity scores by its share alone, so the best are all among those with
-    an affinity and the most popular ones. Windows here hold at most one row per airport.
+    an affinity and the most popular ones. Visits are shuffled before they fan out to those.
     """
-    visits = materialize(_first_visits(bookings, history_before))
-    candidates = materialize(_candidates(visits))
-    passenger = Window.partitionBy("passenger_uci")
-    previous = F.lag("destination_airport").over(passenger.orderBy("departs", "destination_airport"))
-    chains = materialize(
-        visits.join(candidates, "destination_airport", "left_semi").select(
-            *_VISIT, previous.alias("previous"), F.count("*").over(passenger).alias("known")
-        )
-    )
-    related = (
-        chains.withColumnRenamed("destination_airport", "visited")
-        .join(materialize(_affinities(chains, candidates)), "visited")
-        .select(*_VISIT, (F.col("affinity") / F.col("known")).alias("bonus"))
+    visits = chains.repartition("passenger_uci").withColumnRenamed("destination_airport", "visited")
+    related = visits.join(affinities, "visited").select(
+        *_VISIT, (F.col("affinity") / F.col("known")).alias("bonus")
     )
     popular = (
-        chains.where(F.col("previous").isNull())
-        .select("passenger_uci", F.explode(F.sequence(F.lit(1), F.col("known") + choices)).alias("place"))
+        visits.where(F.col("previous").isNull())
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + choices)))
         .join(candidates, "place")
-        .select(*_VISIT, F.lit(0.0).alias("bonus"))
-    )
-    scored = (
-        related.union(popular)
-        .unionByName(chains.select(*_VISIT, F.lit(True).alias("been")), allowMissingColumns=True)
-        .groupBy(_VISIT)
-        .agg(F.sum("bonus").alias("bonus"), F.max("been").alias("been"))
-        .where(F.col("been").isNull())
-        .join(candidates, "destination_airport")
-        .withColumn("score", F.col("share") + F.col("bonus"))
+        .select(*_VISIT, F.lit(0.0))
     )
+    barred = visits.select("passenger_uci", "visited", F.lit(-math.inf))
+    bonuses = related.union(popular).union(barred).groupBy(_VISIT).agg(F.sum("bonus").alias("bonus"))
+    return bonuses.where(F.col("bonus") >= 0)
+
+
+def recommend(bookings: DataFrame, history_before: int, choices: int = 5) -> DataFrame:
+    """The best-scoring airports that each passenger has not flown to, numbered by `choice_no`.
+
+    Every window here holds at most one row per airport, however often a passenger flies.
+    """
+    visits = materialize(_first_visits(bookings, history_before))
+    candidates = materialize(_candidates(visits))
+    chains = materialize(_chains(visits, candidates))
+    affinities = materialize(_affinities(chains, candidates))
+    bonuses = _unvisited_bonuses(chains, affinities, candidates, choices)
+    offers = bonuses.join(candidates, "destination_airport")
+    scored = offers.withColumn("score", F.col("share") + F.col("bonus"))
     best = top_per_group(scored, ["passenger_uci"], "score", ["place"], choices, "choice_no")
     return best.select("passenger_uci", "choice_no", "destination_airport")
 

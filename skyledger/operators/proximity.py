@@ -1,4 +1,10 @@
-"""Distance joins on the globe."""
+"""Distance joins on the globe, between tables with a non-null `position`.
+
+Rows at one position are folded first, so a pile of them costs no more than one. Space is cut into
+cubes as wide as the radius, and a position is compared only with those in its own and the
+adjoining cubes, by an equi-join. That finds every neighbour, also across the poles and the date
+line.
+"""
 
 import math
 
@@ -10,26 +16,38 @@ from skyledger.functions.geo import cartesian_km, great_circle_km
 _AXES = ["_x", "_y", "_z"]
 
 
-def sum_within(places: DataFrame, position: str, radius_km: float, **totals: str) -> DataFrame:
-    """Add `totals` (new name = column): sums over all places within the radius, itself included.
-
-    Places at one position are added up first, so a pile of them costs no more than one. Space is
-    cut into cubes as wide as the radius, and a position is compared only with those in its own
-    and the adjoining cubes, by an equi-join.
-    """
+def _within(places: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
+    """Each distinct `position` of `places` with every row of `others` near it, and `distance_km`."""
     if not 0 < radius_km < math.inf:
         raise ValueError(f"the radius must be positive, not {radius_km}")
-    sums = [F.sum(source).alias(name) for name, source in totals.items()]
-    cube = {name: F.floor(axis / radius_km) for name, axis in zip(_AXES, cartesian_km(position))}
-    spots = places.groupBy(position).agg(*sums).withColumns(cube)
-    offered = spots.withColumnRenamed(position, "_other")
+    cube = {name: F.floor(axis / radius_km) for name, axis in zip(_AXES, cartesian_km("position"))}
+    offered = others.withColumns(cube).withColumnRenamed("position", "_other")
     for axis in _AXES:
         offered = offered.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    nearby = (
-        spots.select(position, *_AXES)
+    return (
+        places.select("position")
+        .distinct()
+        .withColumns(cube)
         .join(offered, _AXES)
-        .where(great_circle_km(position, "_other") <= radius_km)
-        .groupBy(position)
-        .agg(*(F.sum(name).alias(name) for name in totals))
+        .withColumn("distance_km", great_circle_km("position", "_other"))
+        .where(F.col("distance_km") <= radius_km)
     )
-    return places.join(nearby, position)
+
+
+def sum_within(places: DataFrame, radius_km: float, **totals: str) -> DataFrame:
+    """Add `totals` (new name = column): sums over all places within the radius, itself included."""
+    own = (F.sum(source).alias(name) for name, source in totals.items())
+    nearby = _within(places, places.groupBy("position").agg(*own), radius_km)
+    sums = nearby.groupBy("position").agg(*(F.sum(name).alias(name) for name in totals))
+    return places.join(sums, "position")
+
+
+def nearest_within(places: DataFrame, others: DataFrame, value: str, radius_km: float) -> DataFrame:
+    """Add `distance_km` and `value` of the nearest of `others`; null if none is within the radius.
+
+    Of equally near ones, the least value is taken.
+    """
+    spots = others.groupBy("position").agg(F.min(value).alias(value))
+    best = F.min(F.struct("distance_km", value)).alias("_best")
+    nearest = _within(places, spots, radius_km).groupBy("position").agg(best)
+    return places.join(nearest.select("position", "_best.*"), "position", "left")

@@ -45,3 +45,21 @@ def exact_percentiles(
             for name, percent in percents.items()
         ),
     )
+
+
+def with_weekday_median(
+    daily: DataFrame, groups: Sequence[str], day: str, count: str, weeks: int, name: str
+) -> DataFrame:
+    """Add `name`, the group's median `count` on the same weekday of the `weeks` before.
+
+    `daily` has at most one row per group and day, and a day without one counts as 0.
+    """
+    earlier_weeks = (
+        Window.partitionBy(*groups, F.weekday(day))
+        .orderBy(F.unix_date(day))
+        .rangeBetween(-7 * weeks, -7)
+    )
+    quiet_days = F.array_repeat(F.lit(0).cast("bigint"), weeks - F.size(name))
+    ordered = F.concat(quiet_days, F.sort_array(name))
+    history = daily.withColumn(name, F.collect_list(count).over(earlier_weeks))
+    return history.withColumn(name, (ordered[(weeks - 1) // 2] + ordered[weeks // 2]) / 2)

@@ -1,6 +1,6 @@
 """Demand for destination countries: who goes there, when, and what is out of the ordinary."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.domain.airports import with_destination_country
@@ -8,6 +8,7 @@ from skyledger.domain.bookings import ADULT, CHILD, INFANT, MAX_AGE, dated_legs
 from skyledger.functions.basic import all_present
 from skyledger.functions.calendar import season, season_and_weekday
 from skyledger.operators.distinct import distinct_cube, rolling_distinct
+from skyledger.operators.ranking import with_weekday_median
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import materialize
 
@@ -60,18 +61,10 @@ def spikes(
     daily = materialize(
         legs.groupBy("destination_country", "arrival_date").agg(F.count("*").alias("legs"))
     )
-    earlier_weeks = (
-        Window.partitionBy("destination_country", F.weekday("arrival_date"))
-        .orderBy(F.unix_date("arrival_date"))
-        .rangeBetween(-7 * weeks, -7)
-    )
-    quiet_days = F.array_repeat(F.lit(0).cast("bigint"), weeks - F.size("history"))
-    ordered = F.concat(quiet_days, F.sort_array("history"))
-    median = (ordered[(weeks - 1) // 2] + ordered[weeks // 2]) / 2
     first_judged = daily.select(F.date_add(F.min("arrival_date"), 7 * weeks)).scalar()
+    country = ["destination_country"]
     return (
-        daily.withColumn("history", F.collect_list("legs").over(earlier_weeks))
-        .select("destination_country", "arrival_date", "legs", median.alias("usual_legs"))
+        with_weekday_median(daily, country, "arrival_date", "legs", weeks, "usual_legs")
         .where((F.col("legs") >= min_legs) & (F.col("legs") > factor * F.col("usual_legs")))
         .where(F.col("arrival_date") >= first_judged)
     )

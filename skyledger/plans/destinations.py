@@ -70,10 +70,17 @@ def local_arrivals(legs: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def count_passengers(arrivals: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The exact number of distinct, non-null passengers per country, season and weekday."""
     passengers = F.count_distinct("passenger_uci").alias("no_of_passengers")
     return arrivals.groupBy(*within, *CELL).agg(passengers)
 
 
+def market_counts(bookings: DataFrame, airports: DataFrame, market: Market) -> DataFrame:
+    """The market's confirmed passengers per destination country, season and local weekday."""
+    legs = confirmed_legs(in_market(bookings, airports, market), "arrival_date")
+    return count_passengers(local_arrivals(legs, airports))
+
+
 def leading_countries(counts: DataFrame, within: Sequence[str] = (), places: int = 1) -> DataFrame:
     """The first countries of each season and weekday. The unknown one competes but loses ties."""
     ties = ["destination_country"]
@@ -84,8 +91,7 @@ def top_destinations(
     bookings: DataFrame, airports: DataFrame, market: Market = HOME_MARKET
 ) -> DataFrame:
     """The report over all given bookings: at most one row per season and weekday."""
-    legs = confirmed_legs(in_market(bookings, airports, market), "arrival_date")
-    return leading_countries(count_passengers(local_arrivals(legs, airports))).select(REPORT.names)
+    return leading_countries(market_counts(bookings, airports, market)).select(REPORT.names)
 
 
 def publish_report(report: DataFrame, output: str) -> None:

@@ -17,25 +17,29 @@ from skyledger.domain.rules_sql import (
 _LOCAL_DATE = f"coalesce({local_time('arrives', 'zone')}::DATE, arrival_date)"
 
 
-def report_per_run(bookings_of_runs: str, airports: str) -> str:
-    """The report over booking rows that carry a `run_id`. Needs the subquery `zones`."""
+def ranked_countries(bookings_of_runs: str, airports: str) -> str:
+    """Each country's count and `place` among rows with a `run_id`. Needs the subquery `zones`."""
     return f"""
     SELECT run_id, listed.country AS destination_country, {season(_LOCAL_DATE)} AS season,
-        dayname({_LOCAL_DATE}) AS day_of_week, count(DISTINCT passenger_uci) AS no_of_passengers
+        dayname({_LOCAL_DATE}) AS day_of_week, count(DISTINCT passenger_uci) AS no_of_passengers,
+        row_number() OVER (
+            PARTITION BY run_id, season, day_of_week
+            ORDER BY no_of_passengers DESC, destination_country NULLS LAST) AS place
     FROM ({latest(f"({with_times(bookings_of_runs)})", f"run_id, {PASSENGER_FLIGHT}")})
     SEMI JOIN {airports} AS home ON home.iata = origin_airport AND home.country = 'Netherlands'
     LEFT JOIN {airports} AS listed ON listed.iata = destination_airport
     LEFT JOIN zones ON zone = listed.timezone_tz
     WHERE operating_airline = 'KL' AND booking_status = 'CONFIRMED'
-    GROUP BY 1, 2, 3, 4
-    QUALIFY row_number() OVER (
-        PARTITION BY run_id, season, day_of_week
-        ORDER BY no_of_passengers DESC, destination_country NULLS LAST) = 1"""
+    GROUP BY 1, 2, 3, 4"""
+
+
+def in_standard_window(bookings: str) -> str:
+    return f"(SELECT 0 AS run_id, * FROM {bookings} WHERE {IN_REPORT_WINDOW})"
 
 
 def standard_report(bookings: str, airports: str) -> str:
-    rows = f"(SELECT 0 AS run_id, * FROM {bookings} WHERE {IN_REPORT_WINDOW})"
-    return f"SELECT * EXCLUDE (run_id) FROM ({report_per_run(rows, airports)})"
+    ranked = ranked_countries(in_standard_window(bookings), airports)
+    return f"SELECT * EXCLUDE (run_id, place) FROM ({ranked}) WHERE place = 1"
 
 
 TOP_DESTINATIONS = f"WITH {ZONES} {standard_report('bookings', 'airports')}"
@@ -43,7 +47,7 @@ TOP_DESTINATIONS = f"WITH {ZONES} {standard_report('bookings', 'airports')}"
 TOP_DESTINATIONS_PER_RUN = f"""
 WITH {ZONES}, {WINDOWS},
 seen AS (SELECT * FROM windows JOIN bookings ON arrival_date BETWEEN first_day AND last_day)
-{report_per_run("seen", "airports")}
+SELECT * EXCLUDE (place) FROM ({ranked_countries("seen", "airports")}) WHERE place = 1
 """
 
 LEADERS_OF_ALL_MARKETS = f"""

@@ -10,7 +10,7 @@ from skyledger.domain.airports import airport_facts, with_destination_country
 from skyledger.domain.bookings import MAX_LAYOVER, MIN_CONNECTING_TIME, timed_legs
 from skyledger.domain.events import open_events
 from skyledger.functions.basic import all_present
-from skyledger.functions.times import DAY, HOUR, MINUTE, utc_time
+from skyledger.functions.times import DAY, HOUR, MINUTE, stored_instant, utc_time
 from skyledger.operators.joins import keep_members
 from skyledger.operators.sequences import count_overlaps, match_next
 from skyledger.operators.timeline import Timeline, max_before, sum_so_far, sweep
@@ -77,6 +77,23 @@ def journeys(bookings: DataFrame) -> DataFrame:
     return _per_passenger(bookings, "departs", join_legs)
 
 
+def markets_without_nonstop(bookings: DataFrame) -> DataFrame:
+    """Pairs of airports that passengers travel between although no booking shows a direct flight."""
+    hours = (stored_instant("arrives_at") - stored_instant("departs_at")) / HOUR
+    markets = (
+        journeys(bookings)
+        .where((F.col("legs") > 1) & (F.col("origin_airport") != F.col("destination_airport")))
+        .groupBy(ROUTE)
+        .agg(
+            F.count("*").alias("journeys"),
+            F.count_distinct("passenger_uci").alias("passengers"),
+            F.avg("legs").alias("mean_legs"),
+            F.avg(hours).alias("mean_hours"),
+        )
+    )
+    return markets.join(bookings.select(ROUTE).distinct(), ROUTE, "left_anti")
+
+
 def stays(
     bookings: DataFrame,
     airports: DataFrame,
@@ -155,6 +172,11 @@ def passenger_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys(read_table(spark, data_dir, "bookings"))
 
 
+def unserved_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand that has to change planes for want of a direct flight, to plan new routes."""
+    return markets_without_nonstop(read_table(spark, data_dir, "bookings"))
+
+
 def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long passengers from the home country stay in each country before flying back."""
     return stays(*read_tables(spark, data_dir, "bookings", "airports"))

@@ -36,6 +36,14 @@ SELECT passenger_uci, journey_no, arg_min(origin_airport, leg_no) AS origin_airp
 FROM numbered GROUP BY 1, 2
 """
 
+MARKETS_WITHOUT_NONSTOP = f"""
+SELECT origin_airport, destination_airport, count(*) AS journeys,
+    count(DISTINCT passenger_uci) AS passengers, avg(legs) AS mean_legs,
+    avg({micros("arrives_at", "departs_at")} / 3600e6) AS mean_hours
+FROM ({JOURNEYS}) ANTI JOIN bookings USING (origin_airport, destination_airport)
+WHERE origin_airport <> destination_airport GROUP BY ALL
+"""
+
 STAYS = f"""
 WITH {_FLOWN}, {PLACES},
 outbound AS (

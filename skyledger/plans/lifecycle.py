@@ -13,12 +13,14 @@ from skyledger.domain.bookings import (
     dated_events,
     has_status,
     state_with_lead,
+    status_flags,
     status_periods,
     with_instants,
 )
 from skyledger.functions.basic import all_present, floor_div
 from skyledger.functions.calendar import month_start
-from skyledger.functions.times import DAY, HOUR, MINUTE, utc_date, utc_time
+from skyledger.functions.times import DAY, HOUR, MINUTE, stored_instant, utc_date, utc_time
+from skyledger.operators.cleaning import LOAD_TIME
 from skyledger.operators.latest import newest_equals
 from skyledger.operators.ranking import exact_percentiles
 from skyledger.operators.sequences import match_next
@@ -42,6 +44,36 @@ def cancellations_by_lead(bookings: DataFrame, bands: Sequence[int] = LEAD_BANDS
     )
 
 
+def survival_curves(bookings: DataFrame) -> DataFrame:
+    """Per carrier, the chance that a booking still stands so many whole days after it was made.
+
+    This is the Kaplan-Meier estimate. A passenger-flight is `at_risk` from its first event until
+    it is cancelled for good, departs, or the table's last load ends the observation. So recent
+    bookings count for the days that they were seen and do not make cancelling look rare. There
+    is a row for each day with a cancellation.
+    """
+    state = status_flags(bookings, CANCELLED, first=F.min("event_at"), last=F.max("event_at"))
+    last_load = bookings.select(stored_instant(F.max(LOAD_TIME))).scalar()
+    is_lost = F.col("in_status") & (F.col("last") <= F.col("seen_until"))
+    held = F.when(is_lost, F.col("last")).otherwise(F.col("seen_until")) - F.col("first")
+    exits = (
+        with_instants(state, departs="departure_datetime")
+        .where(all_present("departs"))
+        .withColumn("seen_until", F.least("departs", last_load))
+        .where(held >= 0)
+        .groupBy("operating_airline", floor_div(held, DAY).alias("days_held"))
+        .agg(F.count("*").alias("exits"), F.count_if(is_lost).alias("cancelled"))
+    )
+    carrier = Window.partitionBy("operating_airline")
+    at_risk = F.sum("exits").over(carrier.orderBy(F.desc("days_held")))
+    spared = 1 - F.col("cancelled") / F.col("at_risk")
+    return (
+        exits.select("operating_airline", "days_held", at_risk.alias("at_risk"), "cancelled")
+        .where(F.col("cancelled") > 0)
+        .withColumn("survival", F.product(spared).over(carrier.orderBy("days_held")))
+    )
+
+
 def transitions(bookings: DataFrame) -> DataFrame:
     """Per carrier, how often one status gives way to another and after how many hours."""
     periods = status_periods(bookings.where(all_present("booking_status")))
@@ -161,6 +193,11 @@ def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations_by_lead(read_table(spark, data_dir, "bookings"))
 
 
+def cancellation_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each carrier's bookings melt away in the days after they are made, for overbooking."""
+    return survival_curves(read_table(spark, data_dir, "bookings"))
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How bookings move between statuses, and how long that takes."""
     return transitions(read_table(spark, data_dir, "bookings"))

@@ -19,6 +19,34 @@ SELECT operating_airline,
 FROM leads GROUP BY 1, 2
 """
 
+SURVIVAL_CURVES = f"""
+WITH {STATE},
+observed AS (
+    SELECT *, {_FIRST_EVENT} AS booked_at,
+        least(departs, (SELECT max(execution_datetime) FROM bookings)) AS seen_until
+    FROM history WHERE departs IS NOT NULL
+),
+spells AS (
+    SELECT operating_airline, booking_status = 'CANCELLED' AND event_time <= seen_until AS lost,
+        {micros("CASE WHEN lost THEN event_time ELSE seen_until END", "booked_at")} // 86400000000
+            AS days_held
+    FROM ({latest("observed")}) WHERE booked_at <= seen_until
+),
+losses AS (
+    SELECT operating_airline, days_held, count(*) AS cancelled FROM spells WHERE lost GROUP BY ALL
+),
+risks AS (
+    SELECT operating_airline, days_held, (
+        SELECT count(*) FROM spells
+        WHERE spells.operating_airline IS NOT DISTINCT FROM losses.operating_airline
+            AND spells.days_held >= losses.days_held) AS at_risk, cancelled
+    FROM losses
+)
+SELECT *, product(1 - cancelled / at_risk) OVER (PARTITION BY operating_airline ORDER BY days_held)
+    AS survival
+FROM risks
+"""
+
 TRANSITIONS = f"""
 WITH {STATE},
 moves AS (

@@ -10,12 +10,13 @@ from skyledger.domain.airports import (
     with_distance,
     with_origin_country,
 )
-from skyledger.domain.bookings import confirmed_legs, dated_legs, timed_legs
-from skyledger.functions.basic import all_present
+from skyledger.domain.bookings import confirmed_legs, dated_legs, timed_legs, with_instants
+from skyledger.functions.basic import all_present, floor_div
 from skyledger.functions.calendar import month_number, month_start, weekday_name
 from skyledger.functions.times import DAY, instant, local_time, utc_date, utc_time
 from skyledger.operators.proximity import sum_within
 from skyledger.operators.ranking import top_per_group
+from skyledger.operators.sequences import merge_spans
 from skyledger.operators.timeline import Timeline, sum_so_far, sweep
 from skyledger.schemas import ROUTE
 from skyledger.sources.tables import read_table, read_tables
@@ -35,6 +36,26 @@ def monthly_growth(bookings: DataFrame) -> DataFrame:
     return compared.withColumn("growth_factor", F.try_divide("legs", "legs_year_before"))
 
 
+def service_periods(bookings: DataFrame, max_pause_days: int = 56) -> DataFrame:
+    """The periods in which each carrier flew each route, by UTC day of departure.
+
+    A longer pause between two days with legs ends a period, so a seasonal route has one a year.
+    Legs are counted per day first, which leaves even the busiest route few rows.
+    """
+    service = ["operating_airline", *ROUTE]
+    legs = confirmed_legs(bookings.where(all_present(*service)))
+    days = (
+        with_instants(legs, departs="departure_datetime")
+        .where(all_present("departs"))
+        .groupBy(*service, floor_div("departs", DAY).alias("first"))
+        .agg(F.count("*").alias("legs"))
+        .withColumn("last", F.col("first"))
+    )
+    periods = merge_spans(Timeline(service, "first"), days, "last", "legs", max_pause_days)
+    bounds = (utc_date(F.col(end) * DAY).alias(f"{end}_day") for end in ("first", "last"))
+    return periods.select(*service, *bounds, "legs")
+
+
 def market_shares(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """Per pair of countries and year: each carrier's share and rank, and the Herfindahl index."""
     legs = dated_legs(bookings.where(all_present("operating_airline")))
@@ -93,7 +114,7 @@ def catchment_demand(bookings: DataFrame, airports: DataFrame, radius_km: float
     located = airport_facts(airports).where(all_present("position")).select("iata", "position")
     places = located.join(arrivals.agg(F.count("*").alias("own_legs")), "iata", "left")
     places = materialize(places.fillna({"own_legs": 0}).withColumn("one", F.lit(1)))
-    areas = sum_within(places, "position", radius_km, members="one", catchment_legs="own_legs")
+    areas = sum_within(places, radius_km, members="one", catchment_legs="own_legs")
     neighbours = (F.col("members") - 1).alias("neighbours")
     return areas.select("iata", neighbours, "own_legs", "catchment_legs")
 
@@ -126,6 +147,11 @@ def route_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_growth(read_table(spark, data_dir, "bookings"))
 
 
+def route_service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each carrier opened, paused and closed each route, as far as bookings show it."""
+    return service_periods(read_table(spark, data_dir, "bookings"))
+
+
 def carrier_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's share of every country-to-country market per year."""
     return market_shares(*read_tables(spark, data_dir, "bookings", "airports"))

@@ -17,6 +17,28 @@ LEFT JOIN monthly AS earlier ON earlier.origin_airport = own.origin_airport
     AND earlier.arrival_month + INTERVAL 12 MONTH = own.arrival_month
 """
 
+SERVICE_PERIODS = f"""
+WITH {STATE},
+days AS (
+    SELECT operating_airline, origin_airport, destination_airport, departs::DATE AS day,
+        count(*) AS legs
+    FROM legs
+    WHERE list_count([operating_airline, origin_airport, destination_airport]) = 3
+        AND departs IS NOT NULL
+    GROUP BY ALL
+),
+openings AS (
+    SELECT * EXCLUDE (legs), day AS first_day FROM days
+    QUALIFY (day - lag(day) OVER (
+        PARTITION BY operating_airline, origin_airport, destination_airport ORDER BY day) <= 56)
+        IS NOT TRUE
+)
+SELECT operating_airline, origin_airport, destination_airport, first_day,
+    max(days.day) AS last_day, sum(legs)::BIGINT AS legs
+FROM days ASOF JOIN openings USING (operating_airline, origin_airport, destination_airport, day)
+GROUP BY ALL
+"""
+
 MARKET_SHARES = f"""
 WITH {STATE}, {PLACES},
 shares AS (

@@ -137,7 +137,7 @@ def test_neighbours_are_found_across_the_date_line_and_the_pole(spark):
         [(place, 2**number) for number, place in enumerate(places)],
         "position struct<lat double, lon double>, bit long",
     )
-    sums = sum_within(table, "position", 150, bits="bit").select("bit", "bits")
+    sums = sum_within(table, 150, bits="bit").select("bit", "bits")
     assert_rows(sums, [(1, 7), (2, 15), (4, 15), (8, 14), (16, 48), (32, 48)])
 
 

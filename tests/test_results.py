@@ -8,6 +8,8 @@ from skyledger.plans import (
     analyst_sql,
     application,
     application_sql,
+    deliveries,
+    deliveries_sql,
     demand,
     demand_sql,
     destinations,
@@ -26,6 +28,8 @@ from skyledger.plans import (
     passengers_sql,
     quality,
     quality_sql,
+    report_checks,
+    report_checks_sql,
     state,
     state_sql,
     traffic,
@@ -92,6 +96,14 @@ STATED = SEQUENTIAL | {
     passengers.passenger_cohort_retention: passengers_sql.COHORT_RETENTION,
     passengers.destination_association_rules: passengers_sql.COUNTRY_RULES,
     passengers.party_composition: passengers_sql.PARTY_MIX,
+    report_checks.top_destination_margins: report_checks_sql.LEADER_MARGINS,
+    report_checks.report_funnel: report_checks_sql.ROW_FATES,
+    report_checks.suggest_airport_zones: report_checks_sql.ZONE_SUGGESTIONS,
+    deliveries.load_volume_checks: deliveries_sql.DAILY_VOLUMES,
+    deliveries.resent_booking_lines: deliveries_sql.REPEATS_PER_FILE,
+    traffic.route_service_periods: traffic_sql.SERVICE_PERIODS,
+    journeys.unserved_markets: journeys_sql.MARKETS_WITHOUT_NONSTOP,
+    lifecycle.cancellation_survival: lifecycle_sql.SURVIVAL_CURVES,
     flight_times.estimate_missing_flight_times: targets_sql.ESTIMATED_FLIGHT_TIMES,
 }
 
