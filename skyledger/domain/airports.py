@@ -48,10 +48,12 @@ def with_airport(rows: DataFrame, code: str, airports: DataFrame, **facts: str)
 
 
 def with_destination_country(rows: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add `destination_country`, null for a code that is unlisted or has no country."""
     return with_airport(rows, "destination_airport", airports, destination_country="country")
 
 
 def with_origin_country(rows: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add `origin_country`, null for a code that is unlisted or has no country."""
     return with_airport(rows, "origin_airport", airports, origin_country="country")
 
 

@@ -50,6 +50,7 @@ def ties_through(column: str) -> Sequence[str]:
 
 
 def has_status(*statuses: str) -> Column:
+    """Whether `booking_status` is exactly one of these; null for a null status."""
     return F.col("booking_status").isin(*statuses)
 
 

@@ -46,7 +46,8 @@ def season(day: str) -> str:
 def distance_km(a: str, b: str) -> str:
     """The great-circle distance between two rows with `lat` and `lon`."""
     haversine = f"""(sin(radians({b}.lat - {a}.lat) / 2) ** 2
-        + cos(radians({a}.lat)) * cos(radians({b}.lat)) * sin(radians({b}.lon - {a}.lon) / 2) ** 2)"""
+        + cos(radians({a}.lat)) * cos(radians({b}.lat))
+        * sin(radians({b}.lon - {a}.lon) / 2) ** 2)"""
     return f"2 * 6371 * atan2(sqrt({haversine}), sqrt(abs(1 - {haversine})))"
 
 
@@ -87,7 +88,8 @@ ZONES = """
 zones AS (
     SELECT name AS zone FROM pg_timezone_names()
     WHERE name NOT LIKE 'SystemV/%' AND (length(name) > 3 OR name IN (
-        'CET', 'EET', 'EST', 'GB', 'GMT', 'HST', 'MET', 'MST', 'NZ', 'PRC', 'ROK', 'UCT', 'UTC', 'WET'))
+        'CET', 'EET', 'EST', 'GB', 'GMT', 'HST', 'MET', 'MST', 'NZ', 'PRC', 'ROK',
+        'UCT', 'UTC', 'WET'))
 )"""
 
 PLACES = f"""{ZONES},
@@ -178,7 +180,13 @@ delivered AS (
     JOIN (SELECT line_id, unnest(products) AS product FROM lines) USING (line_id)
 )"""
 
-_NUMBER_TYPES = {"airport_id": "INT", "lat": "FLOAT", "lon": "FLOAT", "alt": "INT", "utc_offset": "FLOAT"}
+_NUMBER_TYPES = {
+    "airport_id": "INT",
+    "lat": "FLOAT",
+    "lon": "FLOAT",
+    "alt": "INT",
+    "utc_offset": "FLOAT",
+}
 _AIRPORT_NAMES = AIRPORT_FIELDS.replace(",", " ").split()
 _TYPED_CELLS = ", ".join(
     f"try_cast(cells[{position}] AS {_NUMBER_TYPES.get(name, 'VARCHAR')}) AS {name}"

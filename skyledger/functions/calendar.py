@@ -15,11 +15,13 @@ WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 
 def season(day: Column | str) -> Column:
+    """The name of the season that the date's month belongs to."""
     of_month = {month: name for name, months in SEASON_MONTHS.items() for month in months}
     return F.get(F.lit([of_month[month] for month in range(1, 13)]), F.month(day) - 1)
 
 
 def weekday_name(day: Column | str) -> Column:
+    """The full English name, whatever the locale."""
     return F.get(F.lit(WEEKDAYS), F.weekday(day))
 
 
@@ -29,6 +31,7 @@ def season_and_weekday(day: Column | str) -> dict[str, Column]:
 
 
 def month_start(day: Column | str) -> Column:
+    """The first day of the date's month."""
     return F.trunc(day, "month")
 
 

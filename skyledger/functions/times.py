@@ -52,6 +52,7 @@ def utc_time(at: Column | str) -> Column:
 
 
 def utc_date(at: Column | str) -> Column:
+    """The day on which an instant falls in UTC."""
     return F.date_from_unix_date(floor_div(at, DAY).cast("int"))
 
 

@@ -79,19 +79,24 @@ def score_passengers(bookings: DataFrame) -> DataFrame:
         F.stddev_pop(F.log(size)).alias("spread"),
         *(F.avg(F.col(count) / size).alias(habit) for habit, count in HABIT_COUNTS.items()),
     ).first()
-    signals = {habit: _excess(F.col(count), size, usual[habit]) for habit, count in HABIT_COUNTS.items()}
+    signals = {
+        habit: _excess(F.col(count), size, usual[habit]) for habit, count in HABIT_COUNTS.items()
+    }
     above_usual = F.try_divide(F.log(size) - F.lit(usual.log_size), F.lit(usual.spread))
     signals["volume"] = F.greatest(above_usual, F.lit(0.0))
 
     score = F.sqrt(sum(F.col(name) ** 2 for name in signals))
-    ranked = F.array(*(F.struct(F.col(name).alias("z"), F.lit(name).alias("name")) for name in signals))
+    named = [F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in signals]
     return behaviour.withColumns(signals).select(
         *behaviour.columns,
         score.alias("score"),
-        F.when(score > 0, F.array_max(ranked)["name"]).alias("main_reason"),
+        F.when(score > 0, F.greatest(*named)["name"]).alias("main_reason"),
     )
 
 
 def unusual_booking_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each passenger scored for seat hoarding, churning, cancelling and sheer volume."""
+    """Each passenger scored for seat hoarding, churning, cancelling and sheer volume.
+
+    A high score is a reason to look, not a finding: agencies and crews score high too.
+    """
     return score_passengers(read_table(spark, data_dir, "bookings"))

@@ -68,7 +68,11 @@ def cancellation_risks(bookings: DataFrame, scored_from: int, model_path: str) -
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cancellation risk of each booking that departs from July 2019, beside its outcome."""
+    """The cancellation risk of each booking that departs from July 2019, beside its outcome.
+
+    The model learns from earlier departures only. A flight's risks add up to the seats that can be
+    sold twice.
+    """
     bookings = read_table(spark, data_dir, "bookings")
     model_path = new_folder(spark, "cancellation-model")
     return cancellation_risks(bookings, midnight(FIRST_SCORED_DEPARTURE), model_path)

@@ -44,5 +44,8 @@ def estimate_durations(bookings: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def estimate_missing_flight_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flight times estimated from distance where the arrival time cannot be read."""
+    """Flight times estimated from distance where the arrival time cannot be read.
+
+    Departure plus this estimate dates a booking that reports would otherwise drop.
+    """
     return estimate_durations(*read_tables(spark, data_dir, "bookings", "airports"))

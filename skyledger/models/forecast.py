@@ -65,6 +65,9 @@ def forecast_arrivals(
 
 
 def destination_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twelve weeks of arrivals per country from December 2019: forecast and outcome."""
+    """Twelve weeks of arrivals per country from December 2019: forecast and outcome.
+
+    The forecast knows only earlier weeks, so the two columns show how far it can be trusted.
+    """
     bookings, airports = read_tables(spark, data_dir, "bookings", "airports")
     return forecast_arrivals(bookings, airports, FIRST_FORECAST_WEEK)

@@ -1,9 +1,9 @@
 """Destinations to suggest to a passenger, learned from where others went before and after.
 
-A passenger's destinations, in order of first visit, form a chain, so n destinations give n - 1
-links and not all pairs. Two destinations have an affinity if they are linked clearly more often
-than their popularity explains. A destination's score for a passenger is its share of all visits
-plus its mean affinity with the passenger's own destinations.
+Each of a passenger's destinations, in order of first visit, is linked to the two before it, so
+links grow with the visits and not with their pairs. Two destinations have an affinity if they are
+linked clearly more often than their popularity explains. A destination's score for a passenger is
+its share of all visits plus its mean affinity with the passenger's own destinations.
 """
 
 import math
@@ -25,7 +25,7 @@ END_OF_HISTORY = date(2019, 7, 1)
 # The most visited airports are mostly hubs, where passengers only change planes.
 HUBS = 10
 # An affinity is halved when its destination has no more links than this.
-SHRINKAGE = 200
+SHRINKAGE = 400
 
 _VISIT = ["passenger_uci", "destination_airport"]
 
@@ -46,20 +46,21 @@ def _candidates(visits: DataFrame) -> DataFrame:
 
 
 def _chains(visits: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each visit to a candidate, with the passenger's `previous` one and their number, `known`."""
+    """Each visit to a candidate, with up to two `previous` ones and the number of all, `known`."""
     passenger = Window.partitionBy("passenger_uci")
     in_order = passenger.orderBy("departs", "destination_airport")
+    previous = F.array(*(F.lag("destination_airport", back).over(in_order) for back in (1, 2)))
     airports = candidates.select("destination_airport")
     return keep_members(visits, "destination_airport", airports).select(
         *_VISIT,
-        F.lag("destination_airport").over(in_order).alias("previous"),
+        F.array_compact(previous).alias("previous"),
         F.count("*").over(passenger).alias("known"),
     )
 
 
 def _affinities(chains: DataFrame, candidates: DataFrame) -> DataFrame:
     """How much a `visited` airport speaks for another, where that is beyond chance."""
-    steps = chains.where(all_present("previous")).withColumnRenamed("previous", "visited")
+    steps = chains.withColumn("visited", F.explode("previous"))
     ends = ["visited", "destination_airport"]
     links = (
         steps.select(ends)
@@ -90,14 +91,14 @@ def _unvisited_bonuses(
         *_VISIT, (F.col("affinity") / F.col("known")).alias("bonus")
     )
     popular = (
-        visits.where(F.col("previous").isNull())
+        visits.where(F.size("previous") == 0)
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + choices)))
         .join(candidates, "place")
         .select(*_VISIT, F.lit(0.0))
     )
     barred = visits.select("passenger_uci", "visited", F.lit(-math.inf))
-    bonuses = related.union(popular).union(barred).groupBy(_VISIT).agg(F.sum("bonus").alias("bonus"))
-    return bonuses.where(F.col("bonus") >= 0)
+    offers = related.union(popular).union(barred).groupBy(_VISIT)
+    return offers.agg(F.sum("bonus").alias("bonus")).where(F.col("bonus") >= 0)
 
 
 def recommend(bookings: DataFrame, history_before: int, choices: int = 5) -> DataFrame:
@@ -117,5 +118,8 @@ def recommend(bookings: DataFrame, history_before: int, choices: int = 5) -> Dat
 
 
 def next_destination_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five new destinations for each passenger, learned from the trips before July 2019."""
+    """Five new destinations for each passenger, learned from the trips before July 2019.
+
+    Hubs are never suggested, and a passenger who has flown only to hubs gets no suggestion.
+    """
     return recommend(read_table(spark, data_dir, "bookings"), midnight(END_OF_HISTORY))

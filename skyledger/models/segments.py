@@ -52,5 +52,8 @@ def segment_passengers(bookings: DataFrame, segments: int = 5, starts: int = 3)
 
 
 def passenger_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passengers in five segments of similar travel habits."""
+    """Passengers in five segments of similar travel habits.
+
+    The numbers mean nothing by themselves; average the three habits per segment to name them.
+    """
     return segment_passengers(read_table(spark, data_dir, "bookings"))

@@ -43,7 +43,8 @@ GROUP BY ALL
 VISITS_AROUND_JULY_2019 = f"""
 WITH {STATE}
 SELECT DISTINCT passenger_uci, destination_airport, departs < TIMESTAMP '2019-07-01' AS is_past
-FROM legs WHERE passenger_uci IS NOT NULL AND destination_airport IS NOT NULL AND departs IS NOT NULL
+FROM legs
+WHERE passenger_uci IS NOT NULL AND destination_airport IS NOT NULL AND departs IS NOT NULL
 """
 
 ESTIMATED_FLIGHT_TIMES = f"""

@@ -43,7 +43,7 @@ def _steps(iterates: list[Column]) -> list[list[Column]]:
 
 
 def _progress(iterates: list[Column]) -> Column:
-    """The greatest relative change of the last step, the total score and the residuals' products."""
+    """The last step's greatest relative change, the total score and the residuals' products."""
     residuals = [after - before for before, after in pairwise(iterates)]
     products = [F.sum(a * b) for a, b in combinations_with_replacement(residuals, 2)]
     return F.struct(

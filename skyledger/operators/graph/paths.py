@@ -27,6 +27,8 @@ def least_labels(
         or_, (~F.min(label).eqNullSafe(F.min(F.when(was_known, F.col(label)))) for label in labels)
     )
     follows = F.col("node") == F.col("source")
+    if usable is not None:
+        follows &= usable
     offers = starts.select("node", *labels, F.lit(False).alias("known"))
     with Scratch(edges.sparkSession) as scratch:
         while True:
@@ -34,7 +36,7 @@ def least_labels(
             best, changes = scratch.store_and_measure(merged, F.count_if("improved"))
             if not changes:
                 return materialize(best.drop("improved"))
-            steps = edges.join(best.where("improved"), follows if usable is None else follows & usable)
+            steps = edges.join(best.where("improved"), follows)
             offers = best.select("node", *labels, F.lit(True).alias("known")).union(
                 steps.select("target", *extend.values(), F.lit(False))
             )

@@ -27,7 +27,7 @@ def _extend(prefixes: DataFrame) -> DataFrame:
 def frequent_itemsets(
     rows: DataFrame, basket: str, item: str, min_share: Fraction, min_count: int, max_size: int
 ) -> tuple[DataFrame, int]:
-    """The sorted `itemset`s that enough baskets hold, with their `baskets`; and all baskets' number.
+    """Each sorted `itemset` that enough `baskets` hold, and the number of non-empty baskets.
 
     Items must come from a short list, such as countries: a basket is held as one array of them.
     """
@@ -57,7 +57,8 @@ def association_rules(
     max_antecedent: int = 2,
 ) -> DataFrame:
     """Rules `antecedent` => `consequent` with their `baskets`, `confidence` and `lift`."""
-    itemsets, total = frequent_itemsets(rows, basket, item, min_share, min_count, max_antecedent + 1)
+    max_size = max_antecedent + 1
+    itemsets, total = frequent_itemsets(rows, basket, item, min_share, min_count, max_size)
     rules = (
         itemsets.where(F.size("itemset") > 1)
         .withColumn("consequent", F.explode("itemset"))

@@ -17,7 +17,7 @@ _AXES = ["_x", "_y", "_z"]
 
 
 def _within(places: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
-    """Each distinct `position` of `places` with every row of `others` near it, and `distance_km`."""
+    """Each distinct `position` of `places` with each of `others` near it, and `distance_km`."""
     if not 0 < radius_km < math.inf:
         raise ValueError(f"the radius must be positive, not {radius_km}")
     cube = {name: F.floor(axis / radius_km) for name, axis in zip(_AXES, cartesian_km("position"))}

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,9 +19,8 @@ def top_per_group(
     Equal scores go to the least `ties`, nulls last. Spark cuts each task's rows down to
     `places` per group before the shuffle, so a large group is never gathered in one task.
     """
-    order = [F.desc(score), *map(F.asc_nulls_last, ties)]
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(order)))
-    return numbered.where(F.col(rank) <= places)
+    best_first = Window.partitionBy(*groups).orderBy(F.desc(score), *map(F.asc_nulls_last, ties))
+    return rows.withColumn(rank, F.row_number().over(best_first)).where(F.col(rank) <= places)
 
 
 def exact_percentiles(
@@ -37,13 +36,14 @@ def exact_percentiles(
     cumulative = histogram.withColumns(
         {"_so_far": F.sum("_rows").over(group.orderBy(value)), "_all": F.sum("_rows").over(group)}
     )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(F.col("_so_far") * 100 >= F.col("_all") * percent, F.col(value)))
+
     return cumulative.groupBy(*groups).agg(
         F.sum("_rows").alias("count"),
         (F.sum(F.col(value) * F.col("_rows")) / F.sum("_rows")).alias("mean"),
-        *(
-            F.min(F.when(F.col("_so_far") * 100 >= F.col("_all") * percent, F.col(value))).alias(name)
-            for name, percent in percents.items()
-        ),
+        *(percentile(percent).alias(name) for name, percent in percents.items()),
     )
 
 

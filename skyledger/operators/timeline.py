@@ -33,12 +33,14 @@ class Running:
     def over(
         self, value: Column | str, partition: Sequence[str], order: Sequence[str], last: int
     ) -> Column:
+        """The aggregate of `value` up to `last` rows from the current one, in its direction."""
         # Spark evaluates a frame that runs to the end in quadratic time, so the order is reversed.
         direction = F.desc if self.looks_ahead else F.asc
         window = Window.partitionBy(*partition).orderBy(*map(direction, order))
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last))
 
     def within(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The measure among the rows of one partition."""
         return self.over(self.value, partition, order, 0 if self.includes_row else -1)
 
 
@@ -105,7 +107,10 @@ class SlicedTimeline(Timeline):
     def _carried(self, rows: DataFrame, part: str, measures: dict[str, Running]) -> DataFrame:
         """For each slice of a divided key, the measures over the slices before (or after) it."""
         totals = [each.aggregate(each.value).alias(name) for name, each in measures.items()]
-        others = [each.over(name, self.keys, [part], -1).alias(name) for name, each in measures.items()]
+        others = [
+            measure.over(name, self.keys, [part], last=-1).alias(name)
+            for name, measure in measures.items()
+        ]
         slices = F.count("*").over(Window.partitionBy(*self.keys))
         carried = (
             rows.groupBy(*self.keys, part)

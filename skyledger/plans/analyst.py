@@ -97,10 +97,16 @@ def _run_bundled(spark: SparkSession, data_dir: str, name: str, **arguments: obj
 
 
 def sql_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the bundled SQL file that counts rows and passengers per country and status."""
+    """Run the bundled SQL file that counts rows and passengers per country and status.
+
+    It shows how a new report needs only a file and no code.
+    """
     return _run_bundled(spark, data_dir, "status_by_country.sql")
 
 
 def top_destinations_from_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the standard top destinations report from its bundled, parameterised SQL file."""
+    """Run the standard top destinations report from its bundled, parameterised SQL file.
+
+    The result is that of `top_destinations_report`. Copy the file to try another definition.
+    """
     return _run_bundled(spark, data_dir, "leading_countries.sql", **vars(HOME_MARKET))

@@ -16,6 +16,8 @@ from skyledger.workspace import new_folder
 
 @dataclass(frozen=True)
 class RunSummary:
+    """The rows that a run stored, and the folder of its report."""
+
     airport_rows: int
     booking_rows: int
     report: str
@@ -40,7 +42,11 @@ def run_application(
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the application on the archived deliveries and return the standard report."""
+    """Run the application on the archived deliveries and return the standard report.
+
+    The stored tables of the data folder play no part, so this proves the way from raw files to
+    result.
+    """
     folder = new_folder(spark, "run")
     airports_source = restore_delivery(spark, data_dir, "airport_lines", folder)
     parameters = {

@@ -43,10 +43,12 @@ def passenger_cube(bookings: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def rolling_visitors(bookings: DataFrame, airports: DataFrame, days: int = 28) -> DataFrame:
-    """Per country and day with arrivals, the distinct passengers of that day and the last `days`."""
+    """Per country and day with arrivals, the distinct passengers of it and of the last `days`."""
     legs = dated_legs(bookings.where(all_present("passenger_uci")))
     arrivals = with_destination_country(legs, airports)
-    counts = rolling_distinct(arrivals, "destination_country", "arrival_date", "passenger_uci", days)
+    counts = rolling_distinct(
+        arrivals, group="destination_country", day="arrival_date", member="passenger_uci", days=days
+    )
     return counts.withColumnsRenamed({"on_day": "passengers", "trailing": f"passengers_{days}d"})
 
 
@@ -71,20 +73,33 @@ def spikes(
 
 
 def destination_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adults, children, infants and mean age per destination country and season."""
+    """Adults, children, infants and mean age per destination country and season.
+
+    It tells family destinations from business ones. Impossible ages are left out of the mean.
+    """
     return demographics(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def destination_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct passengers by country, season and weekday, with every subtotal."""
+    """Distinct passengers by country, season and weekday, with every subtotal.
+
+    Someone who travels twice counts once in a subtotal, so these cannot be added up from the finer
+    rows.
+    """
     return passenger_cube(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def rolling_destination_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's distinct visitors per day and over the trailing 28 days."""
+    """Each country's distinct visitors per day and over the trailing 28 days.
+
+    Four whole weeks even out the weekday pattern and leave the trend.
+    """
     return rolling_visitors(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a country receives far more passengers than usual for that weekday."""
+    """Days on which a country receives far more passengers than usual for that weekday.
+
+    They point to an event worth extra seats next time, or to a fault in the feed.
+    """
     return spikes(*read_tables(spark, data_dir, "bookings", "airports"))

@@ -100,6 +100,7 @@ def publish_report(report: DataFrame, output: str) -> None:
 
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
+    """Read what `publish_report` wrote."""
     return read_csv(spark, output, REPORT)
 
 
@@ -199,7 +200,11 @@ def measure_windows(runs: DataFrame, bookings: DataFrame) -> DataFrame:
 
 
 def top_destinations_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the standard top destinations report as CSV and return it."""
+    """Write the standard top destinations report as CSV and return it.
+
+    For each season and weekday it names the country that the home carrier takes most passengers to
+    from its home country, which guides scheduling and marketing.
+    """
     output = new_folder(spark, "report")
     bookings, airports = table_path(data_dir, "bookings"), table_path(data_dir, "airports")
     write_top_destinations(spark, bookings, airports, REPORT_WINDOW, output)
@@ -207,7 +212,11 @@ def top_destinations_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_destinations_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report for every requested date window and return them all."""
+    """Write the report for every requested date window and return them all.
+
+    One scan serves all windows. A run with a missing, unreal or reversed bound is listed as refused
+    and does not stop the others.
+    """
     output = new_folder(spark, "reports")
     tables = read_tables(spark, data_dir, "run_parameters", "bookings", "airports")
     write_reports_per_run(*tables, output)
@@ -215,22 +224,36 @@ def top_destinations_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_destinations_all_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three leading destination countries of every carrier and origin country."""
+    """The three leading destination countries of every carrier and origin country.
+
+    This is the report for every market at once and over all dates, for comparing carriers.
+    """
     return leaders_of_all_markets(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def confirmed_home_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passenger-flights now confirmed on the home carrier out of the home country."""
+    """The passenger-flights now confirmed on the home carrier out of the home country.
+
+    These are the bookings behind the report, without its date window. One that was confirmed and
+    later cancelled is absent.
+    """
     return market_departures(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def local_arrival_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The country, local time, season and weekday of each arrival."""
+    """The country, local time, season and weekday of each arrival.
+
+    A night flight often lands on another day than its UTC time says. This shows the day under which
+    the report counts it.
+    """
     return arrival_calendar(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def read_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the bookings by arrival date, and measure what each requested window reads."""
+    """Store the bookings by arrival date, and measure what each requested window reads.
+
+    Use it to vet a batch of requests before running them. Invalid ones have null sizes.
+    """
     runs, bookings = read_tables(spark, data_dir, "run_parameters", "bookings")
     table = new_folder(spark, "bookings")
     write_partitioned(bookings, table, "arrival_date")

@@ -59,8 +59,9 @@ arrivals AS (
     LEFT JOIN (SELECT iata AS code, country AS origin_country FROM places) ON code = origin_airport
 ),
 counts AS (
-    SELECT operating_airline, origin_country, {season("day")} AS season, dayname(day) AS day_of_week,
-        country AS destination_country, count(DISTINCT passenger_uci) AS no_of_passengers
+    SELECT operating_airline, origin_country, {season("day")} AS season,
+        dayname(day) AS day_of_week, country AS destination_country,
+        count(DISTINCT passenger_uci) AS no_of_passengers
     FROM arrivals GROUP BY ALL
 )
 SELECT operating_airline, origin_country, season, day_of_week,

@@ -140,12 +140,19 @@ def shared_customers(bookings: DataFrame) -> DataFrame:
 
 
 def approx_destination_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct passengers per destination country, season and weekday."""
+    """Estimated distinct passengers per destination country, season and weekday.
+
+    For a first look at a very large table: it spares the shuffle of passenger ids that an exact
+    count needs.
+    """
     return estimate_visitors(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def approx_passengers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily summaries, and estimate the passengers of every requested window from them."""
+    """Store daily summaries, and estimate the passengers of every requested window from them.
+
+    Sketches can be merged where distinct counts cannot, so a new window never reads the bookings.
+    """
     runs, bookings = read_tables(spark, data_dir, "run_parameters", "bookings")
     table = new_folder(spark, "daily-summaries")
     write_daily_summaries(bookings, table)
@@ -153,15 +160,24 @@ def approx_passengers_per_window(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of the feed's delivery delay per month."""
+    """Estimated percentiles of the feed's delivery delay per month.
+
+    They say how long a consumer has to wait to have seen a given share of the events.
+    """
     return delay_quantiles(read_table(spark, data_dir, "booking_events"))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passenger ids, carriers and airports that dominate the bookings table."""
+    """The passenger ids, carriers and airports that dominate the bookings table.
+
+    These are the keys that would overload a task in a join or window of your own.
+    """
     return heavy_values(read_table(spark, data_dir, "bookings"), KEY_COLUMNS)
 
 
 def approx_carrier_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many customers each two carriers share."""
+    """An estimate of how many customers each two carriers share.
+
+    A large overlap marks rivals, or good partners for a shared loyalty programme.
+    """
     return shared_customers(read_table(spark, data_dir, "bookings"))

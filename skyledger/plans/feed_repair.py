@@ -139,12 +139,20 @@ def load_salvaged(spark: SparkSession, quarantine: str, table: str) -> int:
 
 
 def discover_booking_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members that the raw feed really has, with their types and first appearance."""
+    """The members that the raw feed really has, with their types and first appearance.
+
+    Loads use a fixed schema and ignore everything else, so run this to learn when the publisher
+    adds a member or changes a type.
+    """
     return describe_json(read_table(spark, data_dir, "booking_lines"))
 
 
 def salvage_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the corrupt booking lines, load what is usable in them and return that."""
+    """Quarantine the corrupt booking lines, load what is usable in them and return that.
+
+    Each row names the line that it came from and why that was rejected, so it can be checked before
+    it joins the main table.
+    """
     folder = new_folder(spark, "salvage")
     lines = read_table(spark, data_dir, "booking_lines")
     write_quarantine(parse_booking_lines(lines), f"{folder}/quarantine", now())

@@ -81,7 +81,11 @@ def flatten_events(events: DataFrame) -> DataFrame:
 
 
 def ingest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived airport delivery and return the clean table, less its load time."""
+    """Load the archived airport delivery and return the clean table, less its load time.
+
+    Every report needs an airport's country and zone, so a damaged field costs that field and not
+    the record. Only records that are equal in all fields are merged.
+    """
     folder = new_folder(spark, "ingest-airports")
     source = restore_delivery(spark, data_dir, "airport_lines", folder)
     load_airports(spark, source, f"{folder}/airports")
@@ -89,7 +93,11 @@ def ingest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived booking delivery and return the flat table, less its load time."""
+    """Load the archived booking delivery and return the flat table, less its load time.
+
+    There is one row per distinct event, passenger and product, so resent lines add nothing. Storing
+    it by arrival date lets reports skip the dates that they do not cover.
+    """
     folder = new_folder(spark, "ingest-bookings")
     source = restore_delivery(spark, data_dir, "booking_lines", folder)
     load_bookings(spark, source, f"{folder}/bookings", f"{folder}/quarantine")
@@ -97,7 +105,10 @@ def ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_booking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the corrupt booking lines aside, intact and with their origin, and return them."""
+    """Set the corrupt booking lines aside, intact and with their origin, and return them.
+
+    Each can then be traced to its file, repaired and delivered again.
+    """
     quarantine = new_folder(spark, "quarantine")
     lines = read_table(spark, data_dir, "booking_lines")
     write_quarantine(parse_booking_lines(lines), quarantine, now())
@@ -105,10 +116,17 @@ def quarantine_booking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every delivered booking line, per source file."""
+    """Account for every delivered booking line, per source file.
+
+    A load skips corrupt lines and events with an empty list without failing. This is where those
+    losses show.
+    """
     return reconcile_lines(read_table(spark, data_dir, "booking_lines"))
 
 
 def flatten_booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested booking events as flat rows that can be traced back to their event."""
+    """The nested booking events as flat rows that can be traced back to their event.
+
+    Nothing is merged, so use it to see where a doubtful booking row came from.
+    """
     return flatten_events(read_table(spark, data_dir, "booking_events"))

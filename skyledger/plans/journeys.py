@@ -78,7 +78,7 @@ def journeys(bookings: DataFrame) -> DataFrame:
 
 
 def markets_without_nonstop(bookings: DataFrame) -> DataFrame:
-    """Pairs of airports that passengers travel between although no booking shows a direct flight."""
+    """Pairs of airports that passengers travel between although no direct flight is booked."""
     hours = (stored_instant("arrives_at") - stored_instant("departs_at")) / HOUR
     markets = (
         journeys(bookings)
@@ -163,7 +163,10 @@ def classify_itineraries(events: DataFrame) -> DataFrame:
 
 
 def hub_connections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfer passengers per origin, hub and onward destination, with layover lengths."""
+    """Transfer passengers per origin, hub and onward destination, with layover lengths.
+
+    Connections of under 45 minutes are counted apart, since they are the ones that get missed.
+    """
     return transfers(read_table(spark, data_dir, "bookings"))
 
 
@@ -178,15 +181,24 @@ def unserved_markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_of_stay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long passengers from the home country stay in each country before flying back."""
+    """How long passengers from the home country stay in each country before flying back.
+
+    Short stays suggest business travel and long ones holidays. Returns count for 60 days.
+    """
     return stays(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def overlapping_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confirmed flights that a passenger cannot all take because they overlap in time."""
+    """Confirmed flights that a passenger cannot all take because they overlap in time.
+
+    Some of these seats will stay empty, and could be sold again.
+    """
     return clashes(read_table(spark, data_dir, "bookings"))
 
 
 def itinerary_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routing of each booking event, classed as one way, there and back, or open jaw."""
+    """The routing of each booking event, classed as one way, there and back, or open jaw.
+
+    An open jaw has a flight that does not leave from where the one before it landed.
+    """
     return classify_itineraries(read_table(spark, data_dir, "booking_events"))

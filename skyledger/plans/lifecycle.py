@@ -189,7 +189,10 @@ def retimed_flights(bookings: DataFrame) -> DataFrame:
 
 
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often bookings end cancelled, by carrier and by how early they were made."""
+    """How often bookings end cancelled, by carrier and by how early they were made.
+
+    A booking that was cancelled and then reinstated does not count as cancelled.
+    """
     return cancellations_by_lead(read_table(spark, data_dir, "bookings"))
 
 
@@ -199,25 +202,40 @@ def cancellation_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How bookings move between statuses, and how long that takes."""
+    """How bookings move between statuses, and how long that takes.
+
+    It tells, for one, what share of a carrier's waitlist is cleared and how soon.
+    """
     return transitions(read_table(spark, data_dir, "bookings"))
 
 
 def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact percentiles of how many days ahead passengers book, per destination country."""
+    """Exact percentiles of how many days ahead passengers book, per destination country.
+
+    They say how early a campaign for a country has to start.
+    """
     return lead_time_percentiles(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seats confirmed at set points before departure, per carrier and departure month."""
+    """The seats confirmed at set points before departure, per carrier and departure month.
+
+    A month still on sale can be held against these curves. Cancellations can make one fall.
+    """
     return confirmed_before_departure(read_table(spark, data_dir, "bookings"))
 
 
 def rebookings_after_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each cancellation was followed by a booking of the same route within 14 days."""
+    """Whether each cancellation was followed by a booking of the same route within 14 days.
+
+    That separates a change of plans from a lost customer.
+    """
     return rebookings(read_table(spark, data_dir, "bookings"))
 
 
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retimed flights, with the shift and the number of passengers concerned."""
+    """Retimed flights, with the shift and the number of passengers concerned.
+
+    The feed does not announce retimings; they show only as differing arrivals of one flight.
+    """
     return retimed_flights(read_table(spark, data_dir, "bookings"))

@@ -50,7 +50,8 @@ FROM risks
 TRANSITIONS = f"""
 WITH {STATE},
 moves AS (
-    SELECT *, lead(booking_status) OVER (PARTITION BY {PASSENGER_FLIGHT} ORDER BY valid_from) AS next
+    SELECT *,
+        lead(booking_status) OVER (PARTITION BY {PASSENGER_FLIGHT} ORDER BY valid_from) AS next
     FROM ({status_periods("booking_status IS NOT NULL")})
 )
 SELECT operating_airline, booking_status AS from_status, next AS to_status, count(*) AS transitions,

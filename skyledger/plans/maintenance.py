@@ -106,7 +106,7 @@ def reload_dates(lines: DataFrame, table: str, quarantine: str, window: DateWind
 
 
 def state_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Each passenger-flight's current state, with the versions that inserted and last changed it."""
+    """Each passenger-flight's state, with the versions that inserted and last changed it."""
     schema = record(BOOKING_STATE, inserted_in=LongType(), changed_in=LongType())
     return VersionedTable(spark, path, schema, PASSENGER_FLIGHT)
 
@@ -172,6 +172,7 @@ def merge_airports(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def merged_airports_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The airports, with one version per merged delivery and what that did to each row."""
     return VersionedTable(spark, path, record(AIRPORTS, outcome=TEXT))
 
 
@@ -223,7 +224,11 @@ def _working_copy(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 
 def append_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the archived delivery to a copy of the bookings and return the rows it added."""
+    """Append the archived delivery to a copy of the bookings and return the rows it added.
+
+    This is the daily load: deliveries overlap, and stored rows must be neither doubled nor
+    rewritten.
+    """
     folder = new_folder(spark, "append")
     table = _working_copy(spark, data_dir, folder)
     lines = read_table(spark, data_dir, "booking_lines")
@@ -232,7 +237,10 @@ def append_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_arrival_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill summer 2019 in a copy of the bookings and describe each date afterwards."""
+    """Backfill summer 2019 in a copy of the bookings and describe each date afterwards.
+
+    A corrected delivery replaces just the dates that it has rows for, which `replaced` marks.
+    """
     folder = new_folder(spark, "reload")
     table = _working_copy(spark, data_dir, folder)
     lines = read_table(spark, data_dir, "booking_lines")
@@ -249,7 +257,11 @@ def reload_arrival_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_current_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the current state of the bookings, merge the archived delivery in and return it."""
+    """Store the current state of the bookings, merge the archived delivery in and return it.
+
+    Readers of such a table need not resolve the history each time. `outcome` says whether the
+    delivery inserted, updated or left each passenger-flight.
+    """
     bookings, lines = read_tables(spark, data_dir, "bookings", "booking_lines")
     table = state_table(spark, new_folder(spark, "current-bookings"))
     start = merge_into_state(table, bookings)
@@ -258,7 +270,10 @@ def upsert_current_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archived airport delivery into the stored airports and return the new table."""
+    """Merge the archived airport delivery into the stored airports and return the new table.
+
+    Unlike a full load, this keeps airports that the delivery omits, which old bookings still name.
+    """
     folder = new_folder(spark, "upsert-airports")
     table = merged_airports_table(spark, f"{folder}/airports")
     stored, lines = read_tables(spark, data_dir, "airports", "airport_lines")
@@ -267,6 +282,9 @@ def upsert_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the bookings without the rows that loads have repeated, and return the new table."""
+    """Rewrite the bookings without the rows that loads have repeated, and return the new table.
+
+    Each row keeps its first load time and its number of `copies`, and small files are merged.
+    """
     table = compact(spark, table_path(data_dir, "bookings"), new_folder(spark, "compacted"))
     return table.read().select(*BOOKING_RECORD.names, "arrival_date", LOAD_TIME, "copies")

@@ -51,7 +51,8 @@ winners AS (
     SELECT {WITHOUT_NULL_TOKENS} FROM airport_records WHERE airport_id IS NOT NULL
     QUALIFY line_id = max(line_id) OVER (PARTITION BY airport_id)
 )
-SELECT DISTINCT {AIRPORT_FIELDS}, 'kept' AS outcome FROM airports ANTI JOIN winners USING (airport_id)
+SELECT DISTINCT {AIRPORT_FIELDS}, 'kept' AS outcome
+FROM airports ANTI JOIN winners USING (airport_id)
 UNION ALL
 SELECT *,
     CASE WHEN EXISTS (FROM airports WHERE {same(AIRPORT_FIELDS, "airports", "winners")})

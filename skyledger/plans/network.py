@@ -91,21 +91,34 @@ def earliest_arrivals(
 
 
 def airport_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airports scored by their importance in the network of passenger flows."""
+    """Airports scored by their importance in the network of passenger flows.
+
+    An airport scores by the importance of those that feed it, and not just by its own traffic.
+    """
     return importance(read_table(spark, data_dir, "bookings"))
 
 
 def airport_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route network split into groups of airports that exchange many passengers."""
+    """The route network split into groups of airports that exchange many passengers.
+
+    A group has more legs within it than its airports' sizes explain, so it is a natural sales
+    region.
+    """
     return regions(read_table(spark, data_dir, "bookings"))
 
 
 def shortest_routes_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest flights and least flying time to each airport from the home country."""
+    """The fewest flights and least flying time to each airport from the home country.
+
+    It shows how well connected the country is. The two figures may come from different paths.
+    """
     return shortest_routes(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def earliest_arrivals_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest arrival at each airport for someone leaving the home country in July 2019."""
+    """The earliest arrival at each airport for someone leaving the home country in July 2019.
+
+    Unlike the shortest routes, this keeps to the timetable and allows 45 minutes for each change.
+    """
     bookings, airports = read_tables(spark, data_dir, "bookings", "airports")
     return earliest_arrivals(bookings, airports, midnight(FIRST_TRAVEL_DAY))

@@ -129,30 +129,49 @@ def travel_records(events: DataFrame) -> DataFrame:
 
 
 def frequent_flyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's hundred most frequent passengers per year."""
+    """Each carrier's hundred most frequent passengers per year.
+
+    Shared ids, such as an agency's, count like any other and usually come first.
+    """
     return rank_flyers(read_table(spark, data_dir, "bookings"))
 
 
 def passenger_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each month's first-time passengers that flies again in later months."""
+    """The share of each month's first-time passengers that flies again in later months.
+
+    Comparing cohorts shows whether new customers are becoming more or less loyal.
+    """
     return cohort_retention(read_table(spark, data_dir, "bookings"))
 
 
 def destination_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which countries the same passengers visit, as rules with support, confidence and lift."""
+    """Which countries the same passengers visit, as rules with support, confidence and lift.
+
+    A lift above 1 means that the antecedent's visitors favour the consequent, which is worth an
+    offer.
+    """
     return country_rules(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def party_composition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly mix of solo travellers, companions, families and groups."""
+    """The monthly mix of solo travellers, companions, families and groups.
+
+    A family has an adult and a child or infant, and a group ten or more passengers.
+    """
     return party_mix(read_table(spark, data_dir, "booking_events"))
 
 
 def travel_companion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of passengers who are linked by travelling on the same bookings."""
+    """Groups of passengers who are linked by travelling on the same bookings.
+
+    They stand for households and teams. A shared id, such as an agency's, joins all that use it.
+    """
     return companion_groups(read_table(spark, data_dir, "booking_events"))
 
 
 def link_events_to_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which events belong to one travel record, since the feed does not name the record."""
+    """Which events belong to one travel record, since the feed does not name the record.
+
+    A record is named after its least event id. An event without links is a record by itself.
+    """
     return travel_records(read_table(spark, data_dir, "booking_events"))

@@ -20,7 +20,9 @@ active AS (
         min(month) OVER (PARTITION BY passenger_uci) AS cohort_month
     FROM dated_legs WHERE passenger_uci IS NOT NULL
 ),
-cohorts AS (SELECT cohort_month, count(DISTINCT passenger_uci) AS cohort_size FROM active GROUP BY 1)
+cohorts AS (
+    SELECT cohort_month, count(DISTINCT passenger_uci) AS cohort_size FROM active GROUP BY 1
+)
 SELECT cohort_month, date_diff('month', cohort_month, month)::INT AS months_later,
     count(DISTINCT passenger_uci) AS active_passengers, cohort_size,
     active_passengers / cohort_size AS retention_rate

@@ -183,31 +183,50 @@ def lateness_histogram(bookings: DataFrame) -> DataFrame:
 
 
 def bookings_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, cardinality, length and skew of the bookings table's text columns."""
+    """Nulls, blanks, cardinality, length and skew of the bookings table's text columns.
+
+    It shows which columns can be trusted as keys, and which value dominates each.
+    """
     return profile_text(read_table(spark, data_dir, "bookings"))
 
 
 def validate_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the bookings into clean and failing rows, and count the failures per load."""
+    """Split the bookings into clean and failing rows, and count the failures per load.
+
+    A load with many failures points to a fault upstream. A failing row lists all rules that it
+    breaks.
+    """
     bookings, airports = read_tables(spark, data_dir, "bookings", "airports")
     return write_validated(bookings, airports, new_folder(spark, "validated"))
 
 
 def airport_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Booked airport codes that are unlisted, ambiguous or incomplete, weighed by traffic."""
+    """Booked airport codes that are unlisted, ambiguous or incomplete, weighed by traffic.
+
+    Sorted by rows, it is the work list for whoever maintains the airport table.
+    """
     return audit_codes(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def conflicting_booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Simultaneous events that disagree on a status, where only a tie-break decides."""
+    """Simultaneous events that disagree on a status, where only a tie-break decides.
+
+    Those marked `is_latest` affect today's reports.
+    """
     return status_conflicts(read_table(spark, data_dir, "bookings"))
 
 
 def window_edge_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Passenger-flights that the standard report sees in an outdated state."""
+    """Passenger-flights that the standard report sees in an outdated state.
+
+    Their newest event moved the arrival out of the report's window, where it is not read.
+    """
     return outdated_in_window(read_table(spark, data_dir, "bookings"), REPORT_WINDOW)
 
 
 def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and how far out of order events reach the bookings table."""
+    """How late and how far out of order events reach the bookings table.
+
+    Use it to choose how long to wait before closing a period, and how far back to reload.
+    """
     return lateness_histogram(read_table(spark, data_dir, "bookings"))

@@ -54,7 +54,9 @@ counted AS (
         (SELECT count(*) FROM bookings WHERE destination_airport = code) AS destination_rows,
         count(iata) AS listed_rows, count(DISTINCT country) AS countries,
         count(DISTINCT zone) AS zones
-    FROM (SELECT origin_airport AS code FROM bookings UNION SELECT destination_airport FROM bookings)
+    FROM (
+        SELECT origin_airport AS code FROM bookings UNION SELECT destination_airport FROM bookings
+    )
     LEFT JOIN airports ON iata = code LEFT JOIN zones ON zone = timezone_tz
     WHERE code IS NOT NULL GROUP BY code
 )
@@ -68,7 +70,8 @@ FROM counted
 STATUS_CONFLICTS = f"""
 WITH {STATE},
 instants AS (
-    SELECT {PASSENGER_FLIGHT}, event_time, list_sort(list_distinct(list(booking_status))) AS statuses
+    SELECT {PASSENGER_FLIGHT}, event_time,
+        list_sort(list_distinct(list(booking_status))) AS statuses
     FROM history WHERE event_time IS NOT NULL GROUP BY ALL
 )
 SELECT *, event_time = max(event_time) OVER (PARTITION BY {PASSENGER_FLIGHT}) AS is_latest

@@ -84,12 +84,19 @@ def manifests(bookings: DataFrame) -> DataFrame:
 
 
 def latest_booking_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current status and arrival time of each passenger-flight."""
+    """The current status and arrival time of each passenger-flight.
+
+    Cancelled ones are included. `versions` tells how often a booking was touched.
+    """
     return resolve_state(read_table(spark, data_dir, "bookings"))
 
 
 def booking_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the table of status periods, for point-in-time questions, and return it."""
+    """Write the table of status periods, for point-in-time questions, and return it.
+
+    The status at a time is that of the row with `valid_from` at or before it and `valid_to` after
+    it or null.
+    """
     history = status_history(read_table(spark, data_dir, "bookings"))
     table = new_folder(spark, "status-history")
     write_table(history, table)
@@ -97,10 +104,17 @@ def booking_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passenger-flights that are new or changed since the loads before July 2019."""
+    """The passenger-flights that are new or changed since the loads before July 2019.
+
+    Each comes with its old and new status and arrival, so a downstream copy can be patched instead
+    of reloaded.
+    """
     return changes_since(read_table(spark, data_dir, "bookings"), midnight(LAST_SEEN_LOAD))
 
 
 def flight_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flight's confirmed passengers and its counts by status."""
+    """Each flight's confirmed passengers and its counts by status.
+
+    This is the list that check-in and catering work from.
+    """
     return manifests(read_table(spark, data_dir, "bookings"))

@@ -143,7 +143,10 @@ def airborne_peaks(bookings: DataFrame) -> DataFrame:
 
 
 def route_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's monthly traffic compared with the same month a year before."""
+    """Each route's monthly traffic compared with the same month a year before.
+
+    That takes out the season. A month without legs a year before has no `growth_factor`.
+    """
     return monthly_growth(read_table(spark, data_dir, "bookings"))
 
 
@@ -153,12 +156,18 @@ def route_service_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's share of every country-to-country market per year."""
+    """Each carrier's share of every country-to-country market per year.
+
+    A `concentration` near 1 marks a market that one carrier has to itself.
+    """
     return market_shares(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def passenger_kilometres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance that each carrier's confirmed passengers fly per month."""
+    """The distance that each carrier's confirmed passengers fly per month.
+
+    This is the usual measure of an airline's size. `measured_legs` says how complete it is.
+    """
     return distance_flown(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
@@ -168,10 +177,17 @@ def airport_hourly_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_catchment_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The demand for each airport and for the airports within 150 km of it."""
+    """The demand for each airport and for the airports within 150 km of it.
+
+    Passengers choose among nearby airports, so the area says more about a new route than the
+    airport does.
+    """
     return catchment_demand(*read_tables(spark, data_dir, "bookings", "airports"))
 
 
 def peak_passengers_airborne(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's daily peak of passengers in the air at once."""
+    """Each carrier's daily peak of passengers in the air at once.
+
+    It is the least number of seats that the fleet needed on that day.
+    """
     return airborne_peaks(read_table(spark, data_dir, "bookings"))

@@ -10,7 +10,8 @@ monthly AS (
     FROM dated_legs WHERE origin_airport IS NOT NULL AND destination_airport IS NOT NULL
     GROUP BY ALL
 )
-SELECT own.*, coalesce(earlier.legs, 0) AS legs_year_before, own.legs / earlier.legs AS growth_factor
+SELECT own.*, coalesce(earlier.legs, 0) AS legs_year_before,
+    own.legs / earlier.legs AS growth_factor
 FROM monthly AS own
 LEFT JOIN monthly AS earlier ON earlier.origin_airport = own.origin_airport
     AND earlier.destination_airport = own.destination_airport

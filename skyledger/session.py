@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session. Without `master`, the one given to `spark-submit` applies.
 
     No job depends on the session's time zone or ANSI mode, so neither is set here.
@@ -14,14 +16,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -
     builder = SparkSession.builder.appName("skyledger").config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings)).getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def single_machine_settings(cores: int) -> dict[str, str]:
-    """Settings that keep a few cores busy on small files instead of scheduling empty tasks."""
+    """Settings for small inputs: keep a few cores busy, and spend less on preparing each query."""
     return {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -59,4 +59,5 @@ def write_quarantine(lines: DataFrame, path: str, quarantined_at: int) -> int:
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that were set aside, with their origin, reason and time of quarantine."""
     return read_csv(spark, path, QUARANTINE)

@@ -33,6 +33,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:
+    """The stored airport table."""
     return read_parquet(spark, path, schemas.AIRPORTS)
 
 
@@ -43,14 +44,17 @@ def read_bookings(spark: SparkSession, path: str, window: DateWindow | None = No
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder."""
     return read_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables of a data folder, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

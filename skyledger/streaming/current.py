@@ -14,6 +14,7 @@ from skyledger.workspace import new_folder
 
 
 def current_bookings_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The state that `start_current_bookings` keeps in `folder`."""
     return VersionedTable(spark, f"{folder}/state", BOOKING_STATE, PASSENGER_FLIGHT)
 
 
@@ -28,7 +29,10 @@ def start_current_bookings(
 
 
 def stream_current_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the booking events into a state table of passenger-flights and return it."""
+    """Stream the booking events into a state table of passenger-flights and return it.
+
+    Order of receipt does not matter, so the table is right even when events come weeks late.
+    """
     folder = new_folder(spark, "stream-current")
     events = stream_table(spark, data_dir, "booking_events")
     start_current_bookings(events, folder).awaitTermination()

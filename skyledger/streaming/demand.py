@@ -1,4 +1,4 @@
-"""Live counts by event time. Their state is one row per hour and group, however many events come."""
+"""Live counts by event time. Their state is one row per hour and group, not per event."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ def _is_late() -> Column:
 
 
 def hourly_demand_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The counts that `start_hourly_demand` keeps in `folder`."""
     key = record(hour_start=TimestampNTZType(), destination_country=TEXT, booking_status=TEXT)
     schema = record(key, on_time_products=LongType(), late_products=LongType())
     return VersionedTable(spark, f"{folder}/demand", schema, key.names)
@@ -72,6 +73,7 @@ def start_setting_aside(events: DataFrame, folder: str, every: str | None = None
 
 
 def burst_alerts_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The standing alerts that `start_burst_alerts` keeps in `folder`."""
     key = record(operating_airline=TEXT, window_start=TimestampNTZType())
     schema = record(key, event_count=LongType(), cancelling_events=LongType())
     return VersionedTable(spark, f"{folder}/alerts", schema, key.names)
@@ -102,7 +104,10 @@ def start_burst_alerts(events: DataFrame, folder: str, every: str | None = None)
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the booking events into hourly product counts, setting late ones aside as well."""
+    """Stream the booking events into hourly product counts, setting late ones aside as well.
+
+    An event is late if it was received more than 24 hours after it happened.
+    """
     folder = new_folder(spark, "stream-demand")
     events = stream_table(spark, data_dir, "booking_events")
     airports = read_table(spark, data_dir, "airports")
@@ -111,7 +116,10 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cancellation_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the booking events and return the six-hour windows dominated by cancellations."""
+    """Stream the booking events and return the six-hour windows dominated by cancellations.
+
+    Such a burst is an early sign of a strike, a storm or another disruption at that carrier.
+    """
     folder = new_folder(spark, "stream-bursts")
     start_burst_alerts(stream_table(spark, data_dir, "booking_events"), folder).awaitTermination()
     return burst_alerts_table(spark, folder).read()

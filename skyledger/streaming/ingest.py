@@ -30,7 +30,10 @@ def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> Str
 
 
 def stream_ingest_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archived booking files into a table and return it, less its load time."""
+    """Stream the archived booking files into a table and return it, less its load time.
+
+    The table ends up with the rows of a full load, but is current after every batch.
+    """
     folder = new_folder(spark, "stream-ingest")
     landing = restore_delivery(spark, data_dir, "booking_lines", folder)
     start_ingest(stream_booking_files(spark, landing), folder).awaitTermination()

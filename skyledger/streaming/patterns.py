@@ -84,6 +84,7 @@ def start_quick_cancellations(
 
 
 def read_quick_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """The matches so far, with the UTC times of cancellation and confirmation."""
     matches = _matches_table(spark, folder).read()
     return matches.select(
         *PASSENGER_FLIGHT,
@@ -154,7 +155,10 @@ def read_unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the booking events and return the cancellations within a day of a confirmation."""
+    """Stream the booking events and return the cancellations within a day of a confirmation.
+
+    These are seats that were only held, such as under a free cancellation rule.
+    """
     folder = new_folder(spark, "stream-cancellations")
     events = stream_table(spark, data_dir, "booking_events")
     start_quick_cancellations(events, folder).awaitTermination()
@@ -162,7 +166,10 @@ def stream_quick_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the booking events and return the requests left unanswered for three days."""
+    """Stream the booking events and return the requests left unanswered for three days.
+
+    Time is that of the feed's latest event, and an answer that is received late withdraws the flag.
+    """
     folder = new_folder(spark, "stream-requests")
     events = stream_table(spark, data_dir, "booking_events")
     await_all(start_request_watch(events, folder), start_event_clock(events, folder))

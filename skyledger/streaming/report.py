@@ -117,7 +117,10 @@ def current_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_top_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the bookings, keeping the standard report current, and return its last version."""
+    """Stream the bookings, keeping the standard report current, and return its last version.
+
+    A later cancellation or retiming withdraws the passenger from where they were counted.
+    """
     folder = new_folder(spark, "stream-report")
     bookings = stream_table(spark, data_dir, "bookings")
     airports = read_table(spark, data_dir, "airports")

@@ -56,7 +56,8 @@ FROM numbered GROUP BY passenger_uci, session_no
 CANCELLATION_BURSTS = f"""
 WITH {_PRODUCTS},
 windowed AS (
-    SELECT *, date_trunc('hour', event_time) - to_hours(unnest(range(6))) AS window_start FROM booked
+    SELECT *, date_trunc('hour', event_time) - to_hours(unnest(range(6))) AS window_start
+    FROM booked
 )
 SELECT product.flight.operatingairline AS operating_airline, window_start,
     count(DISTINCT event_id) AS event_count,

@@ -75,6 +75,7 @@ def start_sessions(events: DataFrame, folder: str, every: str | None = None) ->
 
 
 def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions so far, with their first and last time in UTC."""
     sessions = _sessions_table(spark, folder).read()
     return sessions.select(
         "passenger_uci",
@@ -85,7 +86,10 @@ def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_booking_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the booking events into sessions that end after 30 quiet minutes, and return them."""
+    """Stream the booking events into sessions that end after 30 quiet minutes, and return them.
+
+    Many activities in one session point to a passenger who struggles, or to a script.
+    """
     folder = new_folder(spark, "stream-sessions")
     start_sessions(stream_table(spark, data_dir, "booking_events"), folder).awaitTermination()
     return read_sessions(spark, folder)

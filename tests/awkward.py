@@ -33,7 +33,8 @@ ANCHORS = [
 ]
 STEPS = [timedelta(minutes=minutes) for minutes in (0, 0, 30, 45, 45, 24 * 60, 72 * 60)]
 LEADS = [timedelta(days=days) for days in (0, 0, 1, 7, 14, 30, 90, 180)]
-UNREADABLE = [None, "", "TBD", "2019-02-30T10:00:00Z", "2019-07-01T27:00:00Z", "2019-07-01 10:00:00"]
+UNREADABLE = [None, "", "TBD", "2019-07-01 10:00:00"]
+UNREADABLE += ["2019-02-30T10:00:00Z", "2019-07-01T27:00:00Z"]
 
 # The last two sort one way by code point and the other way in UTF-16.
 PASSENGERS = ["agency"] * 6 + ["A", "A", "a", "B", "C", "", " ", None, "\uff21", "\U0001d4b3"]

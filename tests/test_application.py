@@ -195,8 +195,11 @@ def test_each_run_gets_its_own_report_or_a_reason(spark, output, tmp_path):
 
 
 def test_sql_file_sees_the_window_and_its_parameters(tables, tmp_path):
-    query = "SELECT count(*) AS seats, :end_date AS until FROM bookings WHERE origin_airport = :hub;"
-    file = write_lines(tmp_path / "seats.sql", ["-- Rows leaving a hub.", query])
+    query = [
+        "-- Rows leaving a hub.",
+        "SELECT count(*) AS seats, :end_date AS until FROM bookings WHERE origin_airport = :hub;",
+    ]
+    file = write_lines(tmp_path / "seats.sql", query)
     options = ["--bookings", tables[0], "--airports", tables[1], "--file", file, "--set", "hub=AMS"]
     window = ["--start", "2019-07-01", "--end", "2019-07-31"]
     main(["sql", *options, *window, "--output", str(tmp_path / "seats")])

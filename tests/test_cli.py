@@ -10,6 +10,8 @@ from skyledger.sources.tables import read_airports, read_bookings, read_table
 from tests.builders import feed_line, write_lines
 from tests.compare import assert_matches_sql, assert_rows
 
+REPORT = "report --bookings b --airports a --output o"
+
 
 def test_list_describes_every_query(capsys):
     main(["list"])
@@ -21,8 +23,8 @@ def test_list_describes_every_query(capsys):
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
-        ("report --bookings b --airports a --output o --start 2019-01-01", "--end"),
-        ("report --bookings b --airports a --output o --start 2019-02-01 --end 2019-01-01", "after"),
+        (f"{REPORT} --start 2019-01-01", "--end"),
+        (f"{REPORT} --start 2019-02-01 --end 2019-01-01", "after"),
         ("query no_such_query --data d", "invalid choice"),
         ("sql --set carrier", "NAME=VALUE"),
     ],

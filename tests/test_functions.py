@@ -150,7 +150,7 @@ def test_distance_crosses_the_date_line_and_reaches_the_antipode(spark):
         ((52.3, 4.8), (52.3, 4.8)),
         ((52.3, 4.8), None),
     ]
-    place = "struct<lat double, lon double>"
-    distances = evaluate(spark, great_circle_km("x.a", "x.b"), ends, f"struct<a {place}, b {place}>")
+    kind = "struct<a struct<lat double, lon double>, b struct<lat double, lon double>>"
+    distances = evaluate(spark, great_circle_km("x.a", "x.b"), ends, kind)
     half_circle = math.pi * EARTH_RADIUS_KM
     assert distances == [pytest.approx(half_circle / 180), pytest.approx(half_circle), 0, None]

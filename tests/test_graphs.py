@@ -16,6 +16,8 @@ from skyledger.operators.graph.pagerank import pagerank
 from skyledger.plans import network, network_sql, passengers, passengers_sql
 from tests.compare import assert_rows, rows_of, sql_rows
 
+MINUTE = timedelta(minutes=1)
+
 
 def groups_of(linked: Iterable[Iterable]) -> list[tuple]:
     """Each member with the least member and the size of its group, by merging sets."""
@@ -58,8 +60,8 @@ def test_components_of_a_long_chain_a_star_a_pair_and_loners(spark):
     ids = Random(1).sample(range(1000), 1000)
     edges = [*pairwise(ids[:500]), *((ids[500], leaf) for leaf in ids[501:990])]
     edges += [(ids[990], ids[991]), (ids[991], ids[990]), (ids[992], ids[992])]
-    found = connected_components(spark.range(1000), spark.createDataFrame(edges, ["source", "target"]))
-    assert_rows(found, groups_of([*edges, *zip(ids)]))
+    table = spark.createDataFrame(edges, ["source", "target"])
+    assert_rows(connected_components(spark.range(1000), table), groups_of([*edges, *zip(ids)]))
 
 
 def test_companion_groups(spark, data_dir):
@@ -88,9 +90,9 @@ def test_shortest_routes(spark, data_dir):
     flights = sql_rows(network_sql.TIMETABLE, data_dir)
     home = [code for (code,) in sql_rows(network_sql.HOME_CODES, data_dir)]
     hops = dijkstra(home, ((a, b, 1) for a, b, _, _ in flights))
-    seconds = dijkstra(home, ((a, b, (end - start).total_seconds()) for a, b, start, end in flights))
+    minutes = dijkstra(home, ((a, b, (end - start) / MINUTE) for a, b, start, end in flights))
     expected = [
-        (code, hops[code], seconds[code] / 60) if code in hops else (code, None, None)
+        (code, hops[code], minutes[code]) if code in hops else (code, None, None)
         for code in {code for flight in flights for code in flight[:2]}
     ]
     assert_rows(network.shortest_routes_from_home(spark, data_dir), expected)
@@ -98,7 +100,7 @@ def test_shortest_routes(spark, data_dir):
 
 def test_earliest_arrivals_agree_with_a_pass_through_the_timetable(spark, data_dir):
     home = {code for (code,) in sql_rows(network_sql.HOME_CODES, data_dir)}
-    change = timedelta(minutes=45)
+    change = 45 * MINUTE
     ready = dict.fromkeys(home, datetime(2019, 7, 1))
     for origin, destination, departs, arrives in sql_rows(network_sql.TIMETABLE, data_dir):
         if ready.get(origin, datetime.max) <= departs:
@@ -109,7 +111,8 @@ def test_earliest_arrivals_agree_with_a_pass_through_the_timetable(spark, data_d
 
 def test_planted_regions_are_found_although_their_hubs_are_linked(spark, hot_keys):
     regions = [range(first, first + 6) for first in (0, 10, 20)]
-    edges = [(a, b, 9 if a == region[0] else 2) for region in regions for a, b in combinations(region, 2)]
+    edges = [(a, b, 2) for region in regions for a, b in combinations(region, 2)]
+    edges += [(hub, spoke, 7) for hub, *spokes in regions for spoke in spokes]
     edges += [(0, 10, 5), (10, 20, 5), (20, 0, 5)]
     found = modularity_communities(spark.createDataFrame(edges, ["source", "target", "weight"]))
     assert_rows(found.select("node", "group", "size"), groups_of(regions))

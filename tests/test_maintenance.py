@@ -18,6 +18,7 @@ from tests.builders import LOADED, booking, feed_line, frame, numbered
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 JULY = {"arrival_datetime": "2019-07-01T10:00:00Z"}
+IN_JULY = DateWindow.parse("2019-07-01", "2019-07-31")
 UNDATED = {"arrival_datetime": "TBD", "event_timestamp": None}
 
 STORED = [
@@ -70,10 +71,10 @@ def test_append_does_not_publish_what_a_killed_one_left_behind(spark, table, qua
 
 
 def test_reload_replaces_only_the_delivered_dates_of_the_window(spark, table, quarantine):
-    lines = delivery(spark, feed_line(passenger_uci="new", **JULY), feed_line(passenger_uci="march"))
+    lines = delivery(spark, feed_line(passenger_uci="new", **JULY), feed_line(passenger_uci="M"))
     others = {entry for entry in files_of(table) if "2019-07-01" not in entry[0].parent.name}
     for _ in range(2):
-        maintenance.reload_dates(lines, table, quarantine, DateWindow.parse("2019-07-01", "2019-07-31"))
+        maintenance.reload_dates(lines, table, quarantine, IN_JULY)
     expected = [("new",) if row == ("july",) else row for row in STORED_IDS]
     assert_rows(read_bookings(spark, table).select("passenger_uci"), expected)
     assert others < files_of(table)
@@ -81,7 +82,7 @@ def test_reload_replaces_only_the_delivered_dates_of_the_window(spark, table, qu
 
 def test_reload_without_rows_erases_nothing(spark, table, quarantine):
     before = files_of(table)
-    load = maintenance.reload_dates(delivery(spark, ""), table, quarantine, maintenance.RELOAD_WINDOW)
+    load = maintenance.reload_dates(delivery(spark, ""), table, quarantine, IN_JULY)
     assert load.rows == 0 and files_of(table) == before
 
 

@@ -35,7 +35,6 @@ def test_risk_ranks_better_than_lead_time_alone_and_is_calibrated(spark, large_d
     assert_rows(risks.drop("risk"), [row[:-1] for row in outcomes])
     cancelled, risk = zip(*rows_of(risks.select("cancelled", "risk")))
     by_lead_time = area_under_roc(*zip(*(row[-2:] for row in outcomes)))
-    print(f"area under ROC {area_under_roc(cancelled, risk):.4f}, by lead time {by_lead_time:.4f}")
     assert area_under_roc(cancelled, risk) > by_lead_time
     assert np.mean(risk) == pytest.approx(np.mean(cancelled), abs=0.05)
 
@@ -61,7 +60,6 @@ def test_forecast_beats_last_years_mean(spark, large_dir):
     weeks = sql_rows(targets_sql.WEEKLY_ARRIVALS_AND_YEARLY_MEAN, large_dir)
     assert_rows(forecast.drop("forecast_legs"), [week[:-1] for week in weeks])
     error, of_mean = (sum(abs(a - b) for *_, a, b in rows) for rows in (rows_of(forecast), weeks))
-    print(f"absolute error {error:.0f}, of the mean {of_mean:.0f}")
     assert error < of_mean
 
 
@@ -116,7 +114,6 @@ def test_recommendations_are_new_and_hit_more_often_than_the_most_popular(spark,
         hits += len(codes & later[passenger])
         unvisited = (code for code in popular if code not in past[passenger])
         popular_hits += len(later[passenger].intersection(islice(unvisited, 5)))
-    print(f"{hits} hits for {len(choices)} passengers, {popular_hits} by popularity")
     assert hits > popular_hits
 
 
@@ -157,8 +154,9 @@ def test_planted_offenders_score_highest_each_for_its_own_reason(spark):
     rows += weekly_trips("churner", *[dropped + kept] * 10)
     rows += weekly_trips("hoarder", *[kept] * 10, apart=timedelta(minutes=5))
     for number in range(60):
-        rows += weekly_trips(f"usual {number}", *[kept] * (1 + number % 12), *[dropped] * (number % 2))
-    scores = sorted(score_passengers(frame(spark, "bookings", rows)).collect(), key=lambda r: r.score)
+        histories = [kept] * (1 + number % 12) + [dropped] * (number % 2)
+        rows += weekly_trips(f"usual {number}", *histories)
+    scores = score_passengers(frame(spark, "bookings", rows)).orderBy("score").collect()
     assert {row.passenger_uci: row.main_reason for row in scores[-3:]} == {
         "canceller": "cancelling",
         "churner": "churning",

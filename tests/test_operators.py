@@ -85,7 +85,9 @@ def test_lists_are_combined_with_their_positions(spark):
     assert_rows(explode_lists(rows, x="xs", y="ys"), [(1, "a", 1, 7), (2, None, 1, 7)])
 
 
-@pytest.mark.parametrize("lowered", [None, "MAX_FETCHED", "MAX_FILTER_RANGES", "MAX_BROADCAST_DAYS"])
+@pytest.mark.parametrize(
+    "lowered", [None, "MAX_FETCHED", "MAX_FILTER_RANGES", "MAX_BROADCAST_DAYS"]
+)
 def test_range_join_is_whole_beyond_each_of_its_bounds(spark, monkeypatch, lowered):
     if lowered:
         monkeypatch.setattr(date_ranges, lowered, 2)
@@ -98,7 +100,8 @@ def test_range_join_is_whole_beyond_each_of_its_bounds(spark, monkeypatch, lower
 @pytest.mark.parametrize(("wanted", "kept"), [([], []), (DAYS[:4:2], DAYS[:4:2]), (DAYS[:3], DAYS)])
 def test_narrowing_never_loses_a_wanted_or_missing_date(spark, monkeypatch, wanted, kept):
     monkeypatch.setattr(date_ranges, "MAX_FETCHED", 2)
-    rows, others = (spark.createDataFrame(zip([*days, None]), "day date") for days in (DAYS, wanted))
+    rows = spark.createDataFrame(zip([*DAYS, None]), "day date")
+    others = spark.createDataFrame(zip([*wanted, None]), "day date")
     assert_rows(date_ranges.narrow_to_dates(rows, F.col("day"), others), zip([*kept, None]))
 
 

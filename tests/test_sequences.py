@@ -42,8 +42,8 @@ def timeline(request) -> Timeline:
 
 def points(seed: int, values: list, count: int = 120) -> list[tuple]:
     """Rows of key, time and value, with many ties and some copies."""
-    random = Random(seed)
-    return [(random.choice(KEYS), random.randint(-30, 30), random.choice(values)) for _ in range(count)]
+    choose = Random(seed).choice
+    return [(choose(KEYS), choose(range(-30, 31)), choose(values)) for _ in range(count)]
 
 
 def test_running_totals(spark, timeline):
@@ -87,10 +87,10 @@ def test_previous_match(spark, timeline):
 def test_periods_of_equal_values(spark, timeline):
     rows, expected = points(6, ["a", "a", "b", None]), []
     for key in KEYS:
-        times = sorted({at for k, at, _ in rows if k == key})
+        own = [(at, value) for k, at, value in rows if k == key]
         least = [
-            (at, min((value for *place, value in rows if place == [key, at] and value), default=None))
-            for at in times
+            (at, min((value for t, value in own if t == at and value), default=None))
+            for at in sorted(dict(own))
         ]
         starts = [next(run) for _, run in groupby(least, key=lambda point: point[1])]
         for number, (start, successor) in enumerate(zip(starts, [*starts[1:], None]), 1):

@@ -16,8 +16,8 @@ from tests.compare import assert_rows
 
 ENTRY = record(key=TEXT, value=LongType())
 
-TEXTS = [None, "", " ", " a ", ",", '"', '""', "\\", '\\"', "\\N", "#", "a\nb", "a\r\nb", "\r", "\t"]
-TEXTS += ["\x00", "\ufeffa", "日本\U0001d4b3", "key", "x" * 100_000]
+TEXTS = [None, "", " ", " a ", ",", '"', '""', "\\", '\\"', "\\N", "#", "a\nb", "a\r\nb"]
+TEXTS += ["\r", "\t", "\x00", "\ufeffa", "日本\U0001d4b3", "key", "x" * 100_000]
 
 
 def test_csv_keeps_every_text(spark, tmp_path):

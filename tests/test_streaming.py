@@ -176,7 +176,8 @@ def test_late_events_withdraw_an_alert(spark, tmp_path):
 
     def alerts_after(count: int, status: str) -> DataFrame:
         events = arrow_table("booking_events", [event_about(booking_status=status)] * count)
-        demand.start_burst_alerts(land(tmp_path, "booking_events", events), folder).awaitTermination()
+        stream = land(tmp_path, "booking_events", events)
+        demand.start_burst_alerts(stream, folder).awaitTermination()
         return demand.burst_alerts_table(spark, folder).read()["event_count", "cancelling_events"]
 
     assert_rows(alerts_after(3, "CANCELLED"), [(3, 3)] * demand.BURST_HOURS)
@@ -184,6 +185,15 @@ def test_late_events_withdraw_an_alert(spark, tmp_path):
     assert_rows(alerts_after(1, "CONFIRMED"), [])
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path):
+    events = land(tmp_path, "booking_events", arrow_table("booking_events", [event_about()] * 5))
+    query = current.start_current_bookings(events, str(tmp_path / "job"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 1 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_late_and_undated_events_are_set_aside_once(spark, awkward_dir, tmp_path):
     for rows in shuffled_thirds(awkward_dir, "booking_events"):
         events = land(tmp_path, "booking_events", rows)

@@ -11,8 +11,8 @@ from tests.builders import configured, local_files
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
-    files = local_files(materialize(spark.range(5)))
-    assert files and all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
+    files, folder = local_files(materialize(spark.range(5))), spark.conf.get("spark.checkpoint.dir")
+    assert files and all(file.is_relative_to(folder) for file in files)
 
 
 def test_scratch_removes_its_own_tables_even_after_an_error(spark):
