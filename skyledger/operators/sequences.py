@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.basic import holds
 from skyledger.operators.timeline import (
-    SlicedTimeline,
     Timeline,
     max_before,
     min_after,
+    of_next_row,
+    of_previous_row,
     sum_so_far,
 )
 
@@ -22,11 +23,8 @@ def _interleave(
     timeline: Timeline, probes: DataFrame, candidates: DataFrame, labels: Sequence[str] = ()
 ) -> DataFrame:
     """Both inputs in one table. Probes have a null `_offer`, so they sort first at equal times."""
-    offers = candidates.select(*timeline.keys, timeline.at, *labels)
-    if isinstance(timeline, SlicedTimeline):
-        # Copies change no match, but would all fall in one slice.
-        offers = offers.distinct()
-    offers = offers.withColumn("_offer", F.struct(timeline.at, *labels)).drop(*labels)
+    offers = timeline.fold(candidates.select(*timeline.keys, timeline.at, *labels))
+    offers = offers.withColumn("_offer", F.struct(timeline.at, *labels)).drop("count", *labels)
     return probes.unionByName(offers, allowMissingColumns=True)
 
 
@@ -72,15 +70,20 @@ def value_periods(timeline: Timeline, rows: DataFrame, value: str) -> DataFrame:
 
     Rows at one time count as one, with their least value. A period has the time at which it
     begins, `period_no` from 1, and `successor`: the time and value of the next period, or null.
+    Rows without a time are ignored.
     """
-    points = timeline.points(rows).agg(F.min(value).alias(value))
-    point = F.struct(timeline.at, value)
-    previous = F.col("_previous")
-    starts = timeline.scan(points, _previous=max_before(point)).where(
+    at, ties = timeline.at, ["_is_null", value]
+    points = timeline.fold(rows.select(*timeline.keys, at, value))
+    points = points.withColumn("_is_null", F.col(value).isNull())
+    points = timeline.scan(points, ties, _earlier=of_previous_row(at))
+    points = points.where(~F.col("_earlier").eqNullSafe(F.col(at)))
+
+    point, previous = F.struct(at, value), F.col("_previous")
+    starts = timeline.scan(points, ties, _previous=of_previous_row(point)).where(
         previous.isNull() | ~previous[value].eqNullSafe(F.col(value))
     )
-    periods = timeline.scan(starts, period_no=sum_so_far(F.lit(1)), successor=min_after(point))
-    return periods.select(*timeline.keys, timeline.at, value, "period_no", "successor")
+    measures = {"period_no": sum_so_far(F.lit(1)), "successor": of_next_row(point)}
+    return timeline.scan(starts, ties, **measures).select(*timeline.keys, at, value, *measures)
 
 
 def merge_spans(timeline: Timeline, spans: DataFrame, end: str, weight: str, gap: int) -> DataFrame:

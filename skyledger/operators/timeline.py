@@ -10,14 +10,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_nulls_equal
-from skyledger.operators.skew import by_key_size
+from skyledger.operators.skew import Step, by_key_size
 from skyledger.workspace import materialize
 
-Store = Callable[[DataFrame], DataFrame]
+_HELPER = "_timeline"
 
 
 @dataclass(frozen=True)
@@ -44,21 +44,39 @@ class Running:
         return self.over(self.value, partition, order, 0 if self.includes_row else -1)
 
 
+class Adjacent(Running):
+    """The extreme of values that rise along the order, which is simply the nearest row's."""
+
+    def within(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        nearest = F.lead if self.looks_ahead else F.lag
+        return nearest(self.value).over(Window.partitionBy(*partition).orderBy(*order))
+
+
 def sum_so_far(value: Column | str) -> Running:
     """The sum over the current row and all before it."""
     return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), includes_row=True)
 
 
 def max_before(value: Column | str) -> Running:
-    """The greatest earlier value. For a struct that starts with the order, the previous one."""
+    """The greatest non-null value of the earlier rows."""
     return Running(value, F.max, F.greatest)
 
 
 def min_after(value: Column | str) -> Running:
-    """The least later value. For a struct that starts with the order, the next one."""
+    """The least non-null value of the later rows."""
     return Running(value, F.min, F.least, looks_ahead=True)
 
 
+def of_previous_row(value: Column | str) -> Running:
+    """`value` must sort like the rows: their time, or a struct that begins with their order."""
+    return Adjacent(value, F.max, F.greatest)
+
+
+def of_next_row(value: Column | str) -> Running:
+    """Like `of_previous_row`, looking ahead."""
+    return Adjacent(value, F.min, F.least, looks_ahead=True)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """Rows grouped by `keys`, nulls being equal, and ordered by `at`. Each key fits in a task."""
@@ -66,15 +84,22 @@ class Timeline:
     keys: Sequence[str]
     at: str
 
-    def points(self, rows: DataFrame, *more: str) -> GroupedData:
-        """Group the rows by key, time and `more`. One shuffle serves this and the scans after."""
-        return rows.repartition(*self.keys).groupBy(*self.keys, self.at, *more)
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows that may have many copies. Each then stands for `count` of them."""
+        return rows.withColumn("count", F.lit(1).cast("bigint"))
 
     def scan(self, rows: DataFrame, ties: Sequence[str] = (), **measures: Running) -> DataFrame:
-        """Add one column per measure. Rows at the same time are ordered by `ties`."""
-        order = [self.at, *ties]
+        """Add one column per measure. Rows at the same time are ordered by `ties`.
+
+        The result keeps helper columns, with which further scans need no shuffle of their own.
+        """
+        # Spark sorts fast only where the first eight bytes differ, as they do in a hash.
+        digest = "_".join([_HELPER, "hash", *self.keys])
+        if digest not in rows.columns:
+            rows = rows.repartition(*self.keys).withColumn(digest, F.hash(*self.keys))
+        partition, order = [digest, *self.keys], [self.at, *ties]
         return rows.withColumns(
-            {name: measure.within(self.keys, order) for name, measure in measures.items()}
+            {name: measure.within(partition, order) for name, measure in measures.items()}
         )
 
 
@@ -82,16 +107,15 @@ class Timeline:
 class SlicedTimeline(Timeline):
     """A timeline whose keys are too large for a task. `store` fixes the slices in a table."""
 
-    store: Store = materialize
+    store: Step = materialize
 
-    def points(self, rows: DataFrame, *more: str) -> GroupedData:
-        """No slicing divides a pile of copies, so here rows are folded before any shuffle."""
-        return rows.groupBy(*self.keys, self.at, *more)
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """No slicing divides a pile of copies, so here they are worth a shuffle to merge."""
+        return rows.groupBy(rows.columns).count()
 
     def scan(self, rows: DataFrame, ties: Sequence[str] = (), **measures: Running) -> DataFrame:
-        """The result keeps a column for the slice, which a further scan in that order reuses."""
         order = [self.at, *ties]
-        part = "_".join(["_slice_by", *order])
+        part = "_".join([_HELPER, "slice", *order])
         if part not in rows.columns:
             ranges = rows.repartitionByRange(*self.keys, *order)
             rows = self.store(ranges.withColumn(part, F.spark_partition_id()))
@@ -126,11 +150,16 @@ def sweep(
     keys: Sequence[str],
     at: str,
     job: Callable[[Timeline, DataFrame], DataFrame],
-    store: Store = materialize,
+    store: Step = materialize,
 ) -> DataFrame:
     """Run a job that treats each key on its own, on the timeline that suits the key's size.
 
     `rows` is read more than once, so it should be a stored table. The job may derive `at`.
     """
+
+    def run(timeline: Timeline, part: DataFrame) -> DataFrame:
+        result = job(timeline, part)
+        return result.drop(*(name for name in result.columns if name.startswith(_HELPER)))
+
     whole, sliced = Timeline(keys, at), SlicedTimeline(keys, at, store)
-    return by_key_size(rows, keys, partial(job, whole), partial(job, sliced))
+    return by_key_size(rows, keys, partial(run, whole), partial(run, sliced))

@@ -13,7 +13,7 @@ from skyledger.functions.basic import all_present
 from skyledger.functions.times import DAY, HOUR, MINUTE, stored_instant, utc_time
 from skyledger.operators.joins import keep_members
 from skyledger.operators.sequences import count_overlaps, match_next
-from skyledger.operators.timeline import Timeline, max_before, sum_so_far, sweep
+from skyledger.operators.timeline import Timeline, of_previous_row, sum_so_far, sweep
 from skyledger.parameters import HOME_MARKET
 from skyledger.schemas import PASSENGER_FLIGHT, PASSENGER_ROUTE, ROUTE
 from skyledger.sources.tables import read_table, read_tables
@@ -40,7 +40,7 @@ def _with_layover(timeline: Timeline, bookings: DataFrame) -> DataFrame:
         & (F.col("destination_airport") != F.col("previous.origin_airport"))
         & layover.between(0, MAX_LAYOVER)
     )
-    ordered = timeline.scan(timed_legs(bookings), _LEG_ORDER, previous=max_before(leg))
+    ordered = timeline.scan(timed_legs(bookings), _LEG_ORDER, previous=of_previous_row(leg))
     return ordered.withColumn("layover", F.when(connects, layover))
 
 

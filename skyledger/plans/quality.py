@@ -18,7 +18,7 @@ from skyledger.functions.zones import valid_zone
 from skyledger.operators.cleaning import LOAD_TIME
 from skyledger.operators.joins import look_up
 from skyledger.operators.latest import group_by_key, newest
-from skyledger.operators.timeline import Timeline, min_after, sweep
+from skyledger.operators.timeline import Timeline, min_after, of_next_row, of_previous_row, sweep
 from skyledger.parameters import REPORT_WINDOW, DateWindow
 from skyledger.schemas import PASSENGER_FLIGHT, ROUTE
 from skyledger.session import unless_configured
@@ -127,21 +127,25 @@ def audit_codes(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     return usage.join(listed, "code", "left").fillna(0).withColumn("finding", finding)
 
 
-def _statuses_per_instant(timeline: Timeline, bookings: DataFrame) -> DataFrame:
-    statuses = F.sort_array(F.collect_set("booking_status")).alias("statuses")
-    instants = timeline.points(dated_events(bookings)).agg(statuses)
-    return timeline.scan(instants, next_at=min_after("event_at"))
+def _shared_instants(timeline: Timeline, bookings: DataFrame) -> DataFrame:
+    """The `statuses` of the few instants with several rows, and whether one `is_latest`."""
+    at = F.col("event_at")
+    events = timeline.fold(dated_events(bookings).select(*PASSENGER_FLIGHT, at, "booking_status"))
+    return (
+        timeline.scan(events, before=of_previous_row(at), after=of_next_row(at))
+        .where((F.col("before") == at) | (F.col("after") == at))
+        .groupBy(*PASSENGER_FLIGHT, utc_time(at).alias("event_time"))
+        .agg(
+            F.sort_array(F.collect_set("booking_status")).alias("statuses"),
+            F.bool_or(F.col("after").isNull()).alias("is_latest"),
+        )
+    )
 
 
 def status_conflicts(bookings: DataFrame) -> DataFrame:
     """Instants at which a passenger-flight has several statuses, and whether one is its latest."""
-    instants = sweep(bookings, PASSENGER_FLIGHT, "event_at", _statuses_per_instant)
-    return instants.where(F.size("statuses") > 1).select(
-        *PASSENGER_FLIGHT,
-        utc_time("event_at").alias("event_time"),
-        "statuses",
-        F.col("next_at").isNull().alias("is_latest"),
-    )
+    instants = sweep(bookings, PASSENGER_FLIGHT, "event_at", _shared_instants)
+    return instants.where(F.size("statuses") > 1)
 
 
 def outdated_in_window(bookings: DataFrame, window: DateWindow) -> DataFrame:
@@ -162,12 +166,12 @@ def outdated_in_window(bookings: DataFrame, window: DateWindow) -> DataFrame:
 
 
 def _with_next_load(timeline: Timeline, bookings: DataFrame) -> DataFrame:
-    """The `count` of rows per event and load, with the first load among the rows after them.
+    """Each row with `next_load`, the first load among the passenger-flight's rows after it.
 
     An event's loads are in ascending order, so only a newer event can supply an earlier load.
     """
     loaded = with_event_instant(bookings).withColumn("loaded_at", stored_instant(LOAD_TIME))
-    arrivals = timeline.points(loaded, "loaded_at").count()
+    arrivals = timeline.fold(loaded.select(*PASSENGER_FLIGHT, "event_at", "loaded_at"))
     return timeline.scan(arrivals, ["loaded_at"], next_load=min_after("loaded_at"))
 
 

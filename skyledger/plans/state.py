@@ -1,6 +1,7 @@
 """What each passenger-flight's state is, was, and how it has changed."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from skyledger.functions.basic import all_present, holds
 from skyledger.functions.times import midnight, utc_time
 from skyledger.operators.cleaning import LOAD_TIME
 from skyledger.operators.latest import group_by_key, newest
+from skyledger.operators.skew import by_key_size
 from skyledger.schemas import BOOKING_STATE, FLIGHT, PASSENGER_FLIGHT
 from skyledger.sinks.parquet import write_table
 from skyledger.sources.tables import read_parquet, read_table
@@ -28,8 +30,17 @@ LAST_SEEN_LOAD = date(2019, 7, 1)
 
 
 def resolve_state(bookings: DataFrame) -> DataFrame:
-    """Each passenger-flight's current status and arrival, and its number of event instants."""
-    state = current_state(bookings, "arrival_datetime", versions=F.count_distinct("event_at"))
+    """Each passenger-flight's current status and arrival, and its number of event instants.
+
+    A distinct count takes a second shuffle, which only keys with very many rows need.
+    """
+    resolve = partial(current_state, through="arrival_datetime")
+    state = by_key_size(
+        bookings,
+        PASSENGER_FLIGHT,
+        ordinary=partial(resolve, versions=F.size(F.collect_set("event_at")).cast("bigint")),
+        hot=partial(resolve, versions=F.count_distinct("event_at")),
+    )
     timed = state.withColumn("event_time", utc_time("event_at"))
     return timed.select(*BOOKING_STATE.names, "versions")
 

@@ -75,6 +75,7 @@ def test_lines_are_parsed_once_however_the_result_is_filtered(spark, sample_dir)
         (ingest.flatten_booking_events, 0),
         (journeys.itinerary_shapes, 0),
         (destinations.confirmed_home_departures, 1),
+        (state.latest_booking_state, 1),
         (state.booking_change_feed, 1),
         (quality.window_edge_effects, 1),
         (quality.conflicting_booking_events, 1),

@@ -37,8 +37,9 @@ from skyledger.plans import (
 )
 from tests.compare import assert_matches_sql
 
-# These follow a key's rows through time, which they do in slices where the key is hot.
-SEQUENTIAL = {
+# These take another way for the rows of hot keys.
+SPLITTING = {
+    state.latest_booking_state: state_sql.LATEST_STATE,
     state.booking_status_history: state_sql.STATUS_HISTORY,
     quality.conflicting_booking_events: quality_sql.STATUS_CONFLICTS,
     quality.load_lateness: quality_sql.LATENESS,
@@ -51,7 +52,7 @@ SEQUENTIAL = {
     journeys.overlapping_bookings: journeys_sql.CLASHES,
 }
 
-STATED = SEQUENTIAL | {
+STATED = SPLITTING | {
     ingest.ingest_airports: ingest_sql.CLEAN_AIRPORTS,
     ingest.ingest_bookings: ingest_sql.DELIVERED_BOOKINGS,
     ingest.ingest_reconciliation: ingest_sql.LINES_PER_FILE,
@@ -71,7 +72,6 @@ STATED = SEQUENTIAL | {
     maintenance.upsert_current_bookings: maintenance_sql.STATE_AFTER_MERGE,
     maintenance.upsert_airports: maintenance_sql.AIRPORTS_AFTER_MERGE,
     maintenance.compact_bookings: maintenance_sql.COMPACTED_BOOKINGS,
-    state.latest_booking_state: state_sql.LATEST_STATE,
     state.booking_change_feed: state_sql.CHANGES_SINCE_JULY_2019,
     state.flight_manifests: state_sql.MANIFESTS,
     quality.bookings_column_profile: quality_sql.COLUMN_PROFILE,
@@ -113,9 +113,9 @@ def test_result_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), STATED[query], data_dir)
 
 
-@pytest.mark.parametrize("query", SEQUENTIAL)
+@pytest.mark.parametrize("query", SPLITTING)
 def test_result_is_the_same_when_keys_are_split(spark, awkward_dir, hot_keys, query):
-    assert_matches_sql(query(spark, awkward_dir), SEQUENTIAL[query], awkward_dir)
+    assert_matches_sql(query(spark, awkward_dir), SPLITTING[query], awkward_dir)
 
 
 def test_quarantine_holds_the_corrupt_lines_intact_and_with_a_reason(spark, data_dir):
