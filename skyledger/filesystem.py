@@ -1,5 +1,6 @@
 """Small folder and file operations on whichever file system Spark resolves a path to."""
 
+from collections.abc import Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -12,10 +13,17 @@ def resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     system, location = resolve(spark, path)
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a single file, as opposed to a folder or nothing."""
+    system, location = resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes in a file, named as `DataFrame.inputFiles` names it."""
     system, location = resolve(spark, unquote(uri))
@@ -23,17 +31,18 @@ def file_size(spark: SparkSession, uri: str) -> int:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there."""
     system, location = resolve(spark, path)
     if not system.mkdirs(location):
         raise OSError(f"cannot create the folder {path}")
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """Names directly inside `folder`; none if the folder does not exist."""
     system, location = resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    if system.exists(location):
+        for status in system.listStatus(location):
+            yield status.getPath().getName()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -9,7 +9,7 @@ from skyledger.operators.joins import join_nulls_equal
 from skyledger.workspace import materialize
 
 HOT_KEY_ROWS_SETTING = "spark.skyledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_LISTED_KEYS = 10_000
 
 # The sample is as thin as it can be for a hot key to turn up about this often.
@@ -22,19 +22,17 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on `keys` that holds for the keys with many rows; None if there are none.
 
     Sizes are estimated from a thin sample of the key columns. The answer only steers how work is
-    spread over tasks, so a wrong estimate can cost time but never changes a result. If too many
-    keys are large to list them, the condition holds for all.
+    spread over tasks, so a wrong estimate can cost time but never changes a result. Of very many
+    large keys the largest are listed; no other then holds more than 1/`MAX_LISTED_KEYS` of all.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(_SIGHTINGS, limit)
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     sampled = rows.select(*keys).sample(sightings / limit, seed=1)
     sizes = sampled.groupBy(F.expr(digest).alias("digest")).count()
-    found = sizes.where(F.col("count") >= sightings).take(MAX_LISTED_KEYS + 1)
+    found = sizes.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(MAX_LISTED_KEYS)
     if not found:
         return None
-    if len(found) > MAX_LISTED_KEYS:
-        return F.lit(True)
     return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in found)})")
 
 

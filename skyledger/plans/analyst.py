@@ -10,9 +10,10 @@ The file holds one query over these views:
 """
 
 import logging
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
+from contextlib import ExitStack
 from importlib import resources
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +28,9 @@ from skyledger.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# View names belong to the session, so reports in several threads have to take turns with them.
+_VIEW_NAMES_IN_USE = Lock()
+
 
 def analyst_views(bookings: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
     """The views by name. One that a query does not use costs nothing."""
@@ -44,25 +48,18 @@ def analyst_views(bookings: DataFrame, airports: DataFrame) -> dict[str, DataFra
     }
 
 
-@contextmanager
-def temporary_views(spark: SparkSession, views: Mapping[str, DataFrame]) -> Iterator[None]:
-    """Offer DataFrames by name inside the block, then put back the views that they hid."""
+def query_views(
+    spark: SparkSession, query: str, views: Mapping[str, DataFrame], values: dict[str, object]
+) -> DataFrame:
+    """Resolve a query against DataFrames by name, leaving the session's own views as they were."""
     catalog = spark.catalog
-    hidden = {
-        name: spark.table(name)
-        for name in views
-        if catalog.tableExists(name) and catalog.getTable(name).isTemporary
-    }
-    try:
+    with _VIEW_NAMES_IN_USE, ExitStack() as afterwards:
         for name, rows in views.items():
+            if catalog.tableExists(name) and catalog.getTable(name).isTemporary:
+                afterwards.callback(spark.table(name).createOrReplaceTempView, name)
+            afterwards.callback(catalog.dropTempView, name)
             rows.createOrReplaceTempView(name)
-        yield
-    finally:
-        for name in views:
-            if name in hidden:
-                hidden[name].createOrReplaceTempView(name)
-            else:
-                catalog.dropTempView(name)
+        return spark.sql(query, args=values)
 
 
 def write_sql_report(
@@ -81,9 +78,9 @@ def write_sql_report(
     query = read_text(spark, sql_file)
     values = {"start_date": window.start, "end_date": window.end, **(arguments or {})}
     bookings = read_bookings(spark, bookings_table, window)
-    with temporary_views(spark, analyst_views(bookings, read_airports(spark, airports_table))):
-        result = spark.sql(query, args=values)
-        write_csv(result, output)
+    views = analyst_views(bookings, read_airports(spark, airports_table))
+    result = query_views(spark, query, views, values)
+    write_csv(result, output)
     log.info("wrote the result of %s to %s", sql_file, output)
     return read_csv(spark, output, result.schema)
 

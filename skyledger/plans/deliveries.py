@@ -17,7 +17,7 @@ def daily_volumes(
 
     The usual is the median of the same weekday in earlier `weeks`. A day is `missing`, `low` or
     `high` if it is off by more than `factor` and by at least `min_rows`. Until there are enough
-    weeks to compare with, it is `unjudged`.
+    weeks to compare with, it is `too_early`.
     """
     day, rows, usual = F.col("load_date"), F.col("row_count"), F.col("usual_rows")
     loads = materialize(bookings.groupBy(F.col(LOAD_TIME).cast("date").alias("load_date")).count())
@@ -26,7 +26,7 @@ def daily_volumes(
     )
     daily = calendar.join(loads, "load_date", "left").withColumn("row_count", F.zeroifnull("count"))
     finding = (
-        F.when(F.col("days_before") < 7 * weeks, "unjudged")
+        F.when(F.col("days_before") < 7 * weeks, "too_early")
         .when(F.abs(rows - usual) < min_rows, "ok")
         .when(rows == 0, "missing")
         .when(rows * factor < usual, "low")

@@ -17,7 +17,7 @@ compared AS (
     FROM daily WINDOW days AS (ORDER BY load_date)
 )
 SELECT *,
-    CASE WHEN load_date < (SELECT min(day) + 28 FROM loaded) THEN 'unjudged'
+    CASE WHEN load_date < (SELECT min(day) + 28 FROM loaded) THEN 'too_early'
         WHEN abs(row_count - usual_rows) < 10 THEN 'ok'
         WHEN row_count = 0 THEN 'missing'
         WHEN row_count * 3 < usual_rows THEN 'low'

@@ -11,6 +11,7 @@ from skyledger.domain.events import (
     passenger_products,
     with_arrival_date,
 )
+from skyledger.filesystem import child_names, exists
 from skyledger.functions.basic import is_blank
 from skyledger.functions.times import now
 from skyledger.operators.cleaning import LOAD_TIME, null_out, stamp_load
@@ -26,6 +27,12 @@ from skyledger.workspace import cached, new_folder
 log = logging.getLogger(__name__)
 
 
+def _require_files(spark: SparkSession, source: str) -> None:
+    """Refuse a folder without files, so that a late delivery does not empty a table."""
+    if exists(spark, source) and all(name[0] in "._" for name in child_names(spark, source)):
+        raise FileNotFoundError(f"there are no delivered files in {source}")
+
+
 def clean_airports(records: DataFrame) -> DataFrame:
     """Keep one of each set of equal records, then turn the delivery's null token into null."""
     return null_out(records.distinct(), NULL_TOKEN)
@@ -33,6 +40,7 @@ def clean_airports(records: DataFrame) -> DataFrame:
 
 def load_airports(spark: SparkSession, source: str, table: str) -> int:
     """Replace the airport table by a CSV delivery, and return the number of rows written."""
+    _require_files(spark, source)
     airports = clean_airports(read_airport_files(spark, source))
     written = write_table(stamp_load(airports, now()), table)
     log.info("wrote %d airports to %s", written, table)
@@ -49,6 +57,7 @@ def load_bookings(spark: SparkSession, source: str, table: str, quarantine: str)
 
     The files are read and parsed once, for both the quarantine and the table.
     """
+    _require_files(spark, source)
     loaded_at = now()
     with cached(parse_booking_lines(read_booking_files(spark, source))) as parsed:
         write_quarantine(parsed, quarantine, loaded_at)

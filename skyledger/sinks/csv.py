@@ -50,7 +50,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_quarantine(lines: DataFrame, path: str, quarantined_at: int) -> int:
     """Overwrite a quarantine with those of the lines that have a `reason`; return their number."""
-    rejected = lines.where(F.col("reason").isNotNull())
+    # Without the rebalance, each input task would leave a tiny file.
+    rejected = lines.where(F.col("reason").isNotNull()).hint("rebalance")
     stamped = stamp_load(rejected, quarantined_at, "quarantined_at")
     rows, written = counted(stamped.select(QUARANTINE.names))
     write_csv(rows, path)

@@ -22,7 +22,7 @@ from skyledger.filesystem import child_names, exists
 from skyledger.operators.joins import join_nulls_equal
 from skyledger.operators.ranking import top_per_group
 from skyledger.schemas import record
-from skyledger.sinks.parquet import write_partitioned
+from skyledger.sinks.parquet import write_partitioned, write_table
 from skyledger.sources.tables import read_parquet
 
 DELETED = "is_deleted"
@@ -84,7 +84,7 @@ class VersionedTable:
         if self.partition_by:
             write_partitioned(rows, self.folder(version), self.partition_by)
         else:
-            rows.write.mode("overwrite").parquet(self.folder(version))
+            write_table(rows, self.folder(version))
         return version
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
@@ -94,7 +94,7 @@ class VersionedTable:
         version = self.version() + 1 if version is None else version
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         changes = rows.select(*self.schema.names, deleted.alias(DELETED))
-        changes.write.mode("overwrite").parquet(self.folder(version, "changes"))
+        write_table(changes, self.folder(version, "changes"))
         if len(self._live()[1]) >= self.snapshot_every:
             self.replace(self.read(), version)
         return version

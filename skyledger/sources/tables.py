@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.filesystem import is_file
 from skyledger.parameters import DateWindow
 from skyledger.session import unless_configured
 
@@ -62,7 +63,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream: first the files that it has, then those that are added to it."""
+    path = table_path(data_dir, name)
+    if is_file(spark, path):
+        # A stream cannot start from a single file, but it can from a pattern that matches one.
+        path = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    # A stream cannot start from a single file, but it can from a pattern that matches one.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -36,8 +36,9 @@ def start_batches(
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until the queries have ended. If one has failed, stop the others and raise."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

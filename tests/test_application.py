@@ -2,6 +2,7 @@
 
 import csv
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from skyledger.parameters import REPORT_WINDOW, DateWindow
 from skyledger.plans.analyst import write_sql_report
 from skyledger.plans.application import run_application
 from skyledger.plans.destinations import top_destinations, write_reports_per_run
-from skyledger.plans.ingest import load_bookings
+from skyledger.plans.ingest import load_airports, load_bookings
 from skyledger.sinks.csv import read_quarantine
 from skyledger.sources.tables import read_bookings, read_table, table_path
 from tests.builders import (
@@ -161,6 +162,17 @@ def test_delivery_of_only_corrupt_lines_gives_an_empty_table(spark, tmp_path):
     assert read_quarantine(spark, quarantine).count() == len(CORRUPT_LINES)
 
 
+def test_delivery_that_has_not_come_does_not_erase_the_tables(spark, tmp_path):
+    landing, table = tmp_path / "landing", tmp_path / "table"
+    landing.mkdir()
+    stored = Path(write_lines(table / "part-00000.parquet", ["stands for yesterday's rows"]))
+    with pytest.raises(FileNotFoundError, match="landing"):
+        load_bookings(spark, str(landing), str(table), str(tmp_path / "quarantine"))
+    with pytest.raises(FileNotFoundError, match="landing"):
+        load_airports(spark, str(landing), str(table))
+    assert stored.exists()
+
+
 def test_unknown_country_can_win_but_loses_a_tie(spark):
     airports = [airport("AMS", "Netherlands", None), airport("JFK", "Zembla", None)]
     bookings = [
@@ -221,6 +233,19 @@ def test_bad_sql_file_fails_and_leaves_the_callers_views(spark, tables, tmp_path
     assert spark.catalog.dropTempView("bookings") and not spark.catalog.tableExists("airports")
 
 
+def test_sql_reports_that_run_at_once_each_see_their_own_window(spark, tables, tmp_path):
+    file = write_lines(tmp_path / "days.sql", ["SELECT DISTINCT arrival_date FROM bookings"])
+
+    def days_seen(day: str) -> list[str]:
+        window, output = DateWindow.parse(day, day), str(tmp_path / day)
+        result = write_sql_report(spark, file, *tables, window, output)
+        return [str(row.arrival_date) for row in result.collect()]
+
+    days = ["2019-03-17", "2019-03-18", "2019-07-01", "2019-07-02", "2021-01-01"]
+    with ThreadPoolExecutor() as pool:
+        assert list(pool.map(days_seen, days)) == [[day] for day in days]
+
+
 def test_window_includes_both_bounds(spark, tables):
     inside = read_bookings(spark, tables[0], DateWindow.parse("2019-07-01", "2019-07-02"))
     assert inside.count() == 4

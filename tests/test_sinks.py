@@ -64,6 +64,11 @@ def test_upserts_insert_update_and_delete_and_earlier_versions_stay(table, tmp_p
     assert_rows(table.read(before=3), second)
 
 
+def test_versions_count_although_the_cluster_writes_no_success_markers(spark, table):
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        assert upsert(table, ("a", 2, False)) == table.version() == 1
+
+
 def test_some_keys_can_be_read_alone(spark, table):
     upsert(table, ("a", None, True), ("c", 2, False), ("d", 2, False))
     keys = spark.createDataFrame([("a",), ("c",), (None,)], "key string")

@@ -1,5 +1,6 @@
 """Streams end with the result of the whole input, however it is cut up and whenever they stop."""
 
+import shutil
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.plans import destinations_sql, ingest_sql
 from skyledger.plans.destinations import read_report
 from skyledger.sinks.csv import read_quarantine
+from skyledger.sinks.parquet import write_partitioned
 from skyledger.sources.booking_feed import stream_booking_files
 from skyledger.sources.tables import read_table, stream_table, table_path
 from skyledger.streaming import current, demand, ingest, patterns, report, results_sql, sessions
@@ -171,6 +173,14 @@ def test_passenger_leaves_the_report_with_their_last_leg(spark, tmp_path):
     assert_rows(report_after(retimed), [("Zembla", "Spring", "Monday", 1)])
 
 
+def test_partitioned_table_streams_with_its_dates(spark, awkward_dir, tmp_path):
+    bookings = read_table(spark, awkward_dir, "bookings")
+    write_partitioned(bookings, table_path(str(tmp_path), "bookings"), "arrival_date")
+    shutil.copy(table_path(awkward_dir, "airports"), tmp_path)
+    streamed = report.stream_top_destinations(spark, str(tmp_path))
+    assert_matches_sql(streamed, destinations_sql.TOP_DESTINATIONS, awkward_dir)
+
+
 def test_late_events_withdraw_an_alert(spark, tmp_path):
     folder = str(tmp_path / "job")
 
