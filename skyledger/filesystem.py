@@ -45,6 +45,11 @@ def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield status.getPath().getName()
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds anything but the hidden files and folders that Spark passes over."""
+    return any(not name.startswith((".", "_")) for name in child_names(spark, path))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small control file, such as a parameter file or a query."""
     system, location = resolve(spark, path)

@@ -1,6 +1,6 @@
 """Iterative graph algorithms over DataFrames of edges from `source` to `target`.
 
-Each step is a join and an aggregation whose result is written to the shared folder, so plans stay
-short and a lost executor costs one step. Neighbours are aggregated and never gathered in a list.
-Both sides of a join are stored tables, which lets Spark split the partition of a hub.
+Each step is a join and an aggregation. Results are written to the shared folder after one or a few
+steps, so plans stay short and a lost executor costs little. Neighbours are aggregated in the task
+that finds them and never gathered in a list, however many a hub has.
 """

@@ -67,6 +67,7 @@ class RunParameters:
 
     @classmethod
     def from_json(cls, text: str) -> Self:
+        """Read the source path, the two dates and, optionally, another market."""
         values = json.loads(text)
         if not isinstance(values, dict):
             raise ValueError("the parameter file must hold one JSON object")

@@ -11,7 +11,7 @@ from skyledger.domain.events import (
     passenger_products,
     with_arrival_date,
 )
-from skyledger.filesystem import child_names, exists
+from skyledger.filesystem import exists, has_data
 from skyledger.functions.basic import is_blank
 from skyledger.functions.times import now
 from skyledger.operators.cleaning import LOAD_TIME, null_out, stamp_load
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 def _require_files(spark: SparkSession, source: str) -> None:
     """Refuse a folder without files, so that a late delivery does not empty a table."""
-    if exists(spark, source) and all(name[0] in "._" for name in child_names(spark, source)):
+    if exists(spark, source) and not has_data(spark, source):
         raise FileNotFoundError(f"there are no delivered files in {source}")
 
 

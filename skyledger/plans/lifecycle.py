@@ -9,7 +9,6 @@ from skyledger.domain.airports import with_destination_country
 from skyledger.domain.bookings import (
     CANCELLED,
     CONFIRMED,
-    current_state,
     dated_events,
     has_status,
     state_with_lead,
@@ -135,9 +134,10 @@ def rebookings(bookings: DataFrame, within_days: int = 14) -> DataFrame:
 
     def match(timeline: Timeline, rows: DataFrame) -> DataFrame:
         events = dated_events(rows)
+        state = status_flags(events, CANCELLED, event_at=F.max("event_at"))
         return match_next(
             timeline,
-            probes=current_state(events).where(has_status(CANCELLED)).drop("booking_status"),
+            probes=state.where("in_status").drop("in_status"),
             candidates=events.where(has_status(CONFIRMED)),
             within=within_days * DAY,
             differing="departure_datetime",

@@ -9,12 +9,12 @@ from pyspark.sql.types import LongType
 
 from skyledger.domain.bookings import current_state, ties_through
 from skyledger.domain.events import booking_records, with_arrival_date
-from skyledger.filesystem import exists
+from skyledger.filesystem import has_data
 from skyledger.functions.basic import all_present
 from skyledger.functions.times import now, stored_instant, utc_time, written_date
 from skyledger.operators.cleaning import LOAD_TIME, new_rows, null_out, stamp_load
 from skyledger.operators.date_ranges import narrow_to_dates
-from skyledger.operators.joins import join_nulls_equal
+from skyledger.operators.joins import is_small, join_nulls_equal, keep_members
 from skyledger.operators.latest import latest_per_key
 from skyledger.operators.ranking import top_per_group
 from skyledger.parameters import DateWindow
@@ -60,26 +60,39 @@ class Load:
         return F.col(LOAD_TIME) == utc_time(F.lit(self.loaded_at))
 
 
+def _possible_repeats(stored: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:
+    """Narrow the stored rows, without shuffling them, to those that may equal one of the records.
+
+    Those have an event time of the records. If the times are too many to broadcast, their days
+    serve instead.
+    """
+    digest = F.xxhash64("event_timestamp").alias("digest")
+    times = scratch.store(records.select(digest).distinct())
+    if is_small(times):
+        return keep_members(stored.select("*", digest), "digest", times)
+    return narrow_to_dates(stored, written_date("event_timestamp"), records)
+
+
 def append_records(records: DataFrame, table: str, dates_are_derived: bool = False) -> Load:
     """Add those booking records to the table that it does not hold yet.
 
     The table itself is the record of what was loaded, so a repeated or half-finished load needs
-    no clean-up. Only stored rows from the delivery's event days are shuffled. If each row is
-    known to lie in the partition of its own arrival text, as in any table that only this library
-    has written, `dates_are_derived` also skips the partitions that the delivery does not touch.
+    no clean-up. If each row is known to lie in the partition of its own arrival text, as in any
+    table that only this library has written, `dates_are_derived` skips the partitions that the
+    delivery does not touch.
     """
     spark, loaded_at = records.sparkSession, now()
     records = records.select(BOOKING_RECORD.names)
-    if exists(spark, table):
-        stored = read_bookings(spark, table)
-        if dates_are_derived:
-            stored = narrow_to_dates(stored, F.col("arrival_date"), with_arrival_date(records))
-        stored = narrow_to_dates(stored, written_date("event_timestamp"), records)
-        missing = new_rows(records, stored)
-    else:
-        missing = records.distinct()
-    rows = stamp_load(with_arrival_date(missing), loaded_at)
-    written = write_partitioned(rows, table, "arrival_date", "append")
+    with Scratch(spark) as scratch:
+        if has_data(spark, table):
+            stored = read_bookings(spark, table)
+            if dates_are_derived:
+                stored = narrow_to_dates(stored, F.col("arrival_date"), with_arrival_date(records))
+            missing = new_rows(records, _possible_repeats(stored, records, scratch))
+        else:
+            missing = records.distinct()
+        rows = stamp_load(with_arrival_date(missing), loaded_at)
+        written = write_partitioned(rows, table, "arrival_date", "append")
     log.info("added %d booking rows to %s", written, table)
     return Load(loaded_at, written)
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.domain.airports import airport_facts, codes_in, with_local_calendar
-from skyledger.domain.bookings import CONFIRMED, current_state, has_status
-from skyledger.functions.basic import all_present, holds
+from skyledger.domain.bookings import CONFIRMED, status_flags
+from skyledger.functions.basic import all_present
 from skyledger.operators.joins import keep_members, look_up
 from skyledger.operators.proximity import nearest_within
 from skyledger.parameters import HOME_MARKET, REPORT_WINDOW, DateWindow, Market
@@ -56,12 +56,12 @@ def row_fates(
 
     seen = in_market(bookings.where(window.contains("arrival_date")), airports, market)
     of_latest = (
-        F.when(~holds(has_status(CONFIRMED)), "not_confirmed")
+        F.when(~F.col("in_status"), "not_confirmed")
         .when(F.col("passenger_uci").isNull(), "no_passenger")
         .otherwise("counted")
     )
     rows_by_fate = F.create_map(of_latest, F.lit(1), F.lit("superseded"), F.col("stored") - 1)
-    resolved = current_state(seen, stored=F.count("*")).select(F.explode(rows_by_fate))
+    resolved = status_flags(seen, CONFIRMED, stored=F.count("*")).select(F.explode(rows_by_fate))
 
     fates = filtered.union(resolved).where(all_present("fate") & (F.col("rows") > 0))
     return fates.groupBy("fate").agg(F.sum("rows").alias("row_count"))

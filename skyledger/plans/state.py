@@ -11,15 +11,14 @@ from skyledger.domain.bookings import (
     CONFIRMED,
     WAITLISTED,
     current_state,
-    has_status,
     status_periods,
     ties_through,
     with_event_instant,
 )
-from skyledger.functions.basic import all_present, holds
+from skyledger.functions.basic import all_present
 from skyledger.functions.times import midnight, utc_time
 from skyledger.operators.cleaning import LOAD_TIME
-from skyledger.operators.latest import group_by_key, newest
+from skyledger.operators.latest import group_by_key, newest, newest_equals
 from skyledger.operators.skew import by_key_size
 from skyledger.schemas import BOOKING_STATE, FLIGHT, PASSENGER_FLIGHT
 from skyledger.sinks.parquet import write_table
@@ -83,13 +82,17 @@ def manifests(bookings: DataFrame) -> DataFrame:
 
     Only a flight's own confirmed ids are gathered, after events and repeats have been resolved.
     """
-    state = current_state(bookings.where(all_present(*FLIGHT)))
-    on_board = F.when(has_status(CONFIRMED), F.col("passenger_uci"))
-    return state.groupBy(FLIGHT).agg(
-        F.count_if(has_status(CONFIRMED)).alias("confirmed"),
-        F.count_if(has_status(WAITLISTED)).alias("waitlisted"),
-        F.count_if(has_status(CANCELLED)).alias("cancelled"),
-        F.count_if(~holds(has_status(CONFIRMED, WAITLISTED, CANCELLED))).alias("other_status"),
+    statuses = {"confirmed": CONFIRMED, "waitlisted": WAITLISTED, "cancelled": CANCELLED}
+    flags = [
+        newest_equals("event_at", "booking_status", status).alias(name)
+        for name, status in statuses.items()
+    ]
+    events = with_event_instant(bookings.where(all_present(*FLIGHT)))
+    seats = events.groupBy(PASSENGER_FLIGHT).agg(*flags)
+    on_board = F.when(F.col("confirmed"), F.col("passenger_uci"))
+    return seats.groupBy(FLIGHT).agg(
+        *(F.count_if(name).alias(name) for name in statuses),
+        F.count_if(~F.greatest(*statuses)).alias("other_status"),
         F.sort_array(F.collect_list(on_board)).alias("manifest"),
     )
 

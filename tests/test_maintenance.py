@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from skyledger.domain.events import booking_records
+from skyledger.operators.joins import BROADCAST_BYTES_SETTING
 from skyledger.parameters import DateWindow
 from skyledger.plans import maintenance, maintenance_sql
 from skyledger.schemas import AIRPORT_RECORD
@@ -14,7 +15,7 @@ from skyledger.sinks.csv import read_quarantine
 from skyledger.sinks.parquet import write_partitioned
 from skyledger.sources.booking_feed import parse_booking_lines
 from skyledger.sources.tables import read_bookings, read_tables
-from tests.builders import LOADED, booking, feed_line, frame, numbered
+from tests.builders import LOADED, booking, configured, feed_line, frame, numbered
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 JULY = {"arrival_datetime": "2019-07-01T10:00:00Z"}
@@ -50,14 +51,16 @@ def files_of(table: str) -> set[tuple[Path, int]]:
     return {(file, file.stat().st_mtime_ns) for file in Path(table).glob("*/*.parquet")}
 
 
-def test_append_adds_only_unknown_rows_and_only_once(spark, table, quarantine):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
+def test_append_adds_only_unknown_rows_and_only_once(spark, table, quarantine, broadcast_bytes):
     known = [feed_line(), feed_line(passenger_uci="misfiled")]
     known.append(feed_line(passenger_uci="undated", **UNDATED))
     lines = delivery(spark, *known, *[feed_line(passenger_uci="a")] * 2, "made-up damage")
     before = files_of(table)
 
-    assert maintenance.append_delivery(lines, table, quarantine).rows == 1
-    assert maintenance.append_delivery(lines, table, quarantine).rows == 0
+    with configured(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        assert maintenance.append_delivery(lines, table, quarantine).rows == 1
+        assert maintenance.append_delivery(lines, table, quarantine).rows == 0
     assert_rows(read_bookings(spark, table).select("passenger_uci"), [*STORED_IDS, ("a",)])
     assert before < files_of(table)
     assert_rows(read_quarantine(spark, quarantine).select("raw_line"), [("made-up damage",)])

@@ -20,7 +20,16 @@ from skyledger.sinks.parquet import write_partitioned
 from skyledger.sources.booking_feed import stream_booking_files
 from skyledger.sources.tables import read_table, stream_table, table_path
 from skyledger.streaming import current, demand, ingest, patterns, report, results_sql, sessions
-from tests.builders import airport, arrow_table, booking, event_about, frame, write_lines
+from skyledger.streaming.runner import await_all, start_batches
+from tests.builders import (
+    airport,
+    arrow_table,
+    booking,
+    event_about,
+    frame,
+    local_files,
+    write_lines,
+)
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
 
 
@@ -135,6 +144,28 @@ def test_order_batches_and_a_crash_change_nothing(spark, awkward_dir, tmp_path,
     assert_matches_sql(job.read(spark, folder), job.sql, awkward_dir)
 
 
+def test_long_run_folds_its_changes_into_a_snapshot(spark, awkward_dir, tmp_path):
+    folder = str(tmp_path / "job")
+    table = current.current_bookings_table(spark, folder)
+    files = read_table(spark, awkward_dir, "booking_events").repartition(table.snapshot_every + 2)
+    files.write.parquet(table_path(str(tmp_path), "booking_events"))
+    events = stream_table(spark, str(tmp_path), "booking_events", files_per_batch=1)
+    current.start_current_bookings(events, folder).awaitTermination()
+    assert len({file.parent for file in local_files(table.read())}) == 3
+    assert_matches_sql(table.read(), results_sql.CURRENT_BOOKINGS, awkward_dir)
+
+
+def test_failure_of_one_stream_stops_its_companion(spark, awkward_dir, tmp_path):
+    def fail(batch: DataFrame, number: int) -> None:
+        raise OSError("disk full")
+
+    events = stream_table(spark, awkward_dir, "booking_events")
+    endless = demand.start_setting_aside(events, str(tmp_path), every="1 second")
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        await_all(endless, start_batches(events, str(tmp_path), fail))
+    assert not endless.isActive
+
+
 def test_streamed_files_give_the_table_of_a_full_load(spark, sample_dir):
     loaded = ingest.stream_ingest_bookings(spark, sample_dir)
     assert_matches_sql(loaded, ingest_sql.DELIVERED_BOOKINGS, sample_dir)
