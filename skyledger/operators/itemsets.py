@@ -1,8 +1,8 @@
 """Association rules with one or two items on the left, by Apriori (Agrawal and Srikant, 1994).
 
 MLlib's FP-growth has no limit on the size of an itemset, so two large baskets that agree on fifty
-items would make it list 2**50 sets. Here each size is counted in one pass, and only sets whose
-parts are frequent are formed at all. Candidates are added up in the task that forms them.
+items would make it list 2**50 sets. Here each size is counted in one pass, and only frequent sets
+are lengthened. Equal baskets are done once, and candidates are added up where they are formed.
 """
 
 import math

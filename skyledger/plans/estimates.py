@@ -20,6 +20,10 @@ from skyledger.workspace import materialize, new_folder
 # 2**14 HyperLogLog registers: a standard error of 0.8 percent in at most 16 KB.
 SKETCH_BITS = 14
 
+# Each input task yields a sketch per group. They are merged in this many lots and then once more,
+# so that no task receives a sketch from every part of a very large table.
+MERGE_LOTS = 512
+
 KEY_COLUMNS = ("passenger_uci", "operating_airline", *ROUTE)
 
 DAILY_SUMMARIES = record(
@@ -32,6 +36,10 @@ def _passenger_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64("passenger_uci"), SKETCH_BITS)
 
 
+def _lot() -> Column:
+    return (F.spark_partition_id() % MERGE_LOTS).alias("lot")
+
+
 def estimate_visitors(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """Exact legs and estimated distinct passengers per country, season and weekday."""
     legs = dated_legs(bookings.where(all_present("passenger_uci")))
@@ -101,9 +109,16 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -
     """
     cells = rows.unpivot([], list(columns), "column_name", "value").where(all_present("value"))
     reported, counters = F.lit(int(2 / share)), F.lit(int(40 / share))
-    sketched = cells.groupBy("column_name").agg(
-        F.call_function("approx_top_k", F.col("value"), reported, counters).alias("top"),
-        F.count("*").alias("total_rows"),
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), counters).alias("sketch")
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    sketched = (
+        cells.groupBy("column_name", _lot())
+        .agg(sketch, F.count("*").alias("rows"))
+        .groupBy("column_name")
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, reported).alias("top"),
+            F.sum("rows").alias("total_rows"),
+        )
     )
     values = sketched.select(
         "column_name", F.inline("top").alias("key_value", "approx_rows"), "total_rows"
@@ -119,8 +134,10 @@ def shared_customers(bookings: DataFrame) -> DataFrame:
     """
     sketches = (
         bookings.where(all_present("operating_airline", "passenger_uci"))
-        .groupBy("operating_airline")
+        .groupBy("operating_airline", _lot())
         .agg(_passenger_sketch().alias("sketch"))
+        .groupBy("operating_airline")
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
     number = F.row_number().over(Window.orderBy("operating_airline"))
     carriers = materialize(sketches.withColumn("number", number))

@@ -4,6 +4,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.plans import estimates, estimates_sql
 from tests.compare import rows_of, sql_rows
@@ -58,6 +59,14 @@ def test_heavy_keys_are_all_found_and_light_ones_never(spark, folder):
         assert total == exact_total and count * 200 >= total >= abs(estimate - count) * 200
 
 
+def test_heavy_value_survives_the_merging_of_many_overflowing_sketches(spark):
+    value = F.when(F.col("id") % 100 == 0, "").when(F.col("id") % 250 == 1, "light")
+    rows = spark.range(400_000, numPartitions=20)
+    rows = rows.select(value.otherwise(F.col("id").cast("string")).alias("key"))
+    heavy = rows_of(estimates.heavy_values(rows, ["key"]))
+    assert heavy == [("key", "", pytest.approx(4_000, abs=400), 400_000)]
+
+
 def test_shared_customers_of_every_two_carriers(spark, folder):
     exact = by_key(sql_rows(estimates_sql.EXACT_SHARED_CUSTOMERS, folder))
     estimated = by_key(rows_of(estimates.approx_carrier_overlap(spark, folder)))
