@@ -74,6 +74,7 @@ def value_periods(timeline: Timeline, rows: DataFrame, value: str) -> DataFrame:
     """
     at, ties = timeline.at, ["_is_null", value]
     points = timeline.fold(rows.select(*timeline.keys, at, value))
+    # Nulls sort last, so the first row of each time has the value that counts.
     points = points.withColumn("_is_null", F.col(value).isNull())
     points = timeline.scan(points, ties, _earlier=of_previous_row(at))
     points = points.where(~F.col("_earlier").eqNullSafe(F.col(at)))
