@@ -1,0 +1,211 @@
+"""Counting the n-grams of a corpus, and giving each token of a text the counts of its own.
+
+A text is its lower-cased words between two boundary tokens; the first of those is only context.
+N-grams are 64-bit hashes. Their counts are kept in segments by hash, as many as the corpus needs,
+and nothing is pruned.
+"""
+
+import itertools
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
+
+from skyledger.llm.language_model.formats import Format
+from skyledger.llm.support.arrays import GOLDEN, offsets_of, owners, ranges, starts_run
+from skyledger.llm.support.exchange import BLOCKS, Batches, Exchange, bucket_count, map_buckets
+from skyledger.llm.support.runtime import (
+    ARROW_BATCH_BYTES,
+    prepare_workers,
+    shuffle_partitions,
+    store,
+    utf8,
+)
+from skyledger.llm.support.words import extend, word_hashes
+
+_BOUNDARY = GOLDEN
+_BYTES_PER_RECORD = 16
+_COUNT = np.dtype([("key", np.uint64), ("count", np.int64), ("is_word", np.bool_)])
+_QUESTION = np.dtype([("key", np.uint64), ("bundle", np.uint32)])
+_ANSWER = np.dtype([("key", np.uint64), ("count", np.float64)])
+_SEGMENTS = f"{BLOCKS}, tokens long, vocabulary long, size long"
+
+
+class Tokens:
+    """The tokens of a batch of texts. `grams[n]` has the (n + 1)-gram that ends at each token."""
+
+    def __init__(self, texts: pa.Array, order: int):
+        words, offsets = word_hashes(texts)
+        self.texts = len(texts)
+        self.text = owners(offsets + 2 * np.arange(len(offsets)))
+        self.place = ranges(0, np.diff(offsets) + 2)
+        tokens = np.full(len(self.text), _BOUNDARY)
+        tokens[np.arange(len(words)) + 2 * owners(offsets) + 1] = words
+        self.grams = [tokens]
+        while len(self.grams) < order:
+            self.grams.append(extend(np.roll(self.grams[-1], 1), tokens))
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of a value over its tokens, without the opening boundary."""
+        return np.bincount(self.text, np.where(self.place > 0, values, 0), self.texts)
+
+
+# Makes a value for each text from its tokens and the counts of their n-grams, by length.
+Scorer = Callable[[Tokens, list[np.ndarray]], pa.Array]
+
+
+@dataclass(frozen=True)
+class NgramCounts:
+    """Stored counts of the n-grams up to `order`, and the tokens and distinct tokens counted."""
+
+    order: int
+    format: Format
+    segments: DataFrame
+    segment_count: int
+    tokens: int
+    vocabulary: int
+    size_bytes: int
+
+
+def _text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(keys)
+    firsts = np.flatnonzero(starts_run(keys))
+    return keys[firsts], np.diff(firsts, append=len(keys))
+
+
+def _send_counts(order: int, exchange: Exchange, batches: Batches) -> Batches:
+    for batch in batches:
+        tokens, parts = Tokens(batch["text"], order), []
+        for before, grams in enumerate(tokens.grams):
+            keys, counts = _distinct(grams[tokens.place >= max(before, 1)])
+            parts.append(np.rec.fromarrays([keys, counts, np.full(len(keys), not before)], _COUNT))
+        counted = np.concatenate(parts)
+        yield exchange.send(counted, counted["key"])
+
+
+def _write_segment(format: Format, bucket: int, parts: Iterator[np.ndarray]) -> Batches:
+    totals = np.zeros(0, _COUNT)
+    for part in parts:
+        counted = np.concatenate([totals, part])
+        counted = counted.take(np.argsort(counted["key"]))
+        firsts = np.flatnonzero(starts_run(counted["key"]))
+        totals = counted.take(firsts)
+        totals["count"] = np.add.reduceat(counted["count"], firsts)
+    block = format.write(totals["key"], totals["count"]).tobytes()
+    words = totals["count"][totals["is_word"]]
+    sizes = {"tokens": words.sum(), "vocabulary": len(words), "size": len(block)}
+    yield pa.RecordBatch.from_pylist([{"bucket": bucket, "block": block, **sizes}])
+
+
+def count_ngrams(docs: DataFrame, order: int, format: Format, text: str = "text") -> NgramCounts:
+    """Count all n-grams of all texts. Each batch is added up first, so no word is a hot key."""
+    if order < 1:
+        raise ValueError("the order must be at least 1")
+    prepare_workers(docs.sparkSession)
+    texts = docs.select(utf8(text).alias("text"))
+    expected = order * _text_bytes(texts) // _BYTES_PER_RECORD
+    exchange = Exchange.sized(docs.sparkSession, _COUNT, expected)
+    sent = texts.mapInArrow(partial(_send_counts, order, exchange), BLOCKS)
+    segments = store(exchange.receive(sent, partial(_write_segment, format), _SEGMENTS))
+    totals = segments.agg(F.sum("tokens"), F.sum("vocabulary"), F.sum("size")).first()
+    return NgramCounts(order, format, segments, exchange.buckets, *(n or 0 for n in totals))
+
+
+def _score(
+    texts: pa.Array, order: int, count: Callable[[np.ndarray], np.ndarray], scorer: Scorer
+) -> pa.Array:
+    tokens = Tokens(texts, order)
+    coded = [pa.array(grams).dictionary_encode() for grams in tokens.grams]
+    return scorer(tokens, [count(c.dictionary.to_numpy())[c.indices.to_numpy()] for c in coded])
+
+
+def score_by_broadcast(
+    docs: DataFrame, counts: NgramCounts, scorer: Scorer, result: DataType, text: str, output: str
+) -> DataFrame:
+    """Add `output` with all segments sent to every worker. The caller has checked their size."""
+    sizes = np.zeros(counts.segment_count, np.int64)
+    for bucket, size in counts.segments.select("bucket", "size").collect():
+        sizes[bucket] = size // 8
+    firsts, words = offsets_of(sizes), np.empty(sizes.sum(), np.uint64)
+    for bucket, block in counts.segments.select("bucket", "block").toLocalIterator():
+        words[firsts[bucket] : firsts[bucket + 1]] = np.frombuffer(block, np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(words)
+    order, format, exchange = counts.order, counts.format, Exchange(_COUNT, counts.segment_count)
+
+    def count(keys: np.ndarray) -> np.ndarray:
+        buckets = exchange.bucket_of(keys)
+        return format.read(shared.value, firsts[buckets], sizes[buckets], keys)
+
+    def score(texts: pa.Array) -> pa.Array:
+        return _score(texts, order, count, scorer)
+
+    return docs.withColumn(output, F.arrow_udf(score, result)(utf8(text)))
+
+
+def score_by_shuffle(
+    docs: DataFrame, counts: NgramCounts, scorer: Scorer, result: DataType, text: str, output: str
+) -> DataFrame:
+    """Add `output` with the segments left where they are, which works for counts of any size.
+
+    Documents are dealt into bundles. A bundle asks for each of its distinct n-grams once, the
+    segment that holds the n-gram answers, and the answers are brought back to the bundle.
+    """
+    spark, order, format = docs.sparkSession, counts.order, counts.format
+    others = docs.drop(text, output).columns
+    # The text travels once, as bytes. The marker keeps the struct from being empty.
+    carried = F.struct(F.col(text).isNull().alias(text), *others).alias("row")
+    rows = docs.select(carried, utf8(text).alias("text"))
+    to_segments = Exchange(_QUESTION, counts.segment_count)
+    to_bundles = Exchange(_ANSWER, bucket_count(spark, _text_bytes(rows), ARROW_BATCH_BYTES))
+
+    def ask(bundle: pa.Table) -> pa.Table:
+        keys, _ = _distinct(np.concatenate(Tokens(bundle["text"].combine_chunks(), order).grams))
+        sender = np.full(len(keys), bundle["bucket"][0].as_py())
+        return pa.table(to_segments.send(np.rec.fromarrays([keys, sender], _QUESTION), keys))
+
+    def answer(_: int, batches: Batches) -> Batches:
+        head = next(batches)
+        if not head["is_segment"][0].as_py():
+            return
+        words = np.frombuffer(head["block"][0].as_py(), np.uint64)
+        for asked in to_segments.records(itertools.chain([head[1:]], batches)):
+            first, size = np.zeros(len(asked), np.int64), np.full(len(asked), len(words))
+            found = format.read(words, first, size, asked["key"])
+            known = np.flatnonzero(found)
+            answers = np.rec.fromarrays([asked["key"][known], found[known]], _ANSWER)
+            yield to_bundles.send(answers, asked["bundle"][known].astype(np.uint64))
+
+    def score(bundle: pa.Table, blocks: pa.Table) -> pa.Table:
+        answers = np.concatenate([np.zeros(1, _ANSWER), *to_bundles.records(blocks.to_batches())])
+        by_key = np.argsort(answers["key"])
+        known, found = answers["key"][by_key], answers["count"][by_key]
+
+        def count(keys: np.ndarray) -> np.ndarray:
+            at = known.searchsorted(keys, "right") - 1
+            return np.where(known[at] == keys, found[at], 0)
+
+        scores = _score(bundle["text"].combine_chunks(), order, count, scorer)
+        return bundle.select(["row", "text"]).append_column("result", scores)
+
+    bucket = F.pmod(F.xxhash64("row.doc_id", "text"), to_bundles.buckets)
+    dealt = rows.withColumn("bucket", bucket).repartition(shuffle_partitions(spark), "bucket")
+    bundles = dealt.groupBy("bucket")
+    questions = to_segments.route(bundles.applyInArrow(ask, BLOCKS)).select("*", F.lit(False))
+    segments = counts.segments.select("bucket", "block", F.lit(True).alias("is_segment"))
+    answers = map_buckets(segments.union(questions), answer, BLOCKS, F.desc("is_segment"))
+    schema = StructType(rows.schema.fields.copy()).add("result", result)
+    scored = bundles.cogroup(to_bundles.route(answers).groupBy("bucket")).applyInArrow(score, schema)
+
+    restored = {name: F.col("row")[name] for name in docs.drop(output).columns}
+    if text != output:
+        restored[text] = F.when(~restored[text], F.col("text").cast(docs.schema[text].dataType))
+    return scored.select(*(v.alias(n) for n, v in restored.items()), F.col("result").alias(output))

@@ -1,0 +1,88 @@
+"""Two ways to hold the counts of hashed n-grams in a segment of 64-bit words.
+
+`write` makes one segment from sorted distinct keys. `read` answers each key from the segment that
+begins at `first` in `words` and has `size` of them, so that many segments can lie end to end.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from skyledger.llm.support.arrays import GOLDEN, mix, ranges
+
+_BITS_PER_PROBE = 4
+_LARGEST_COUNT = 2**62
+
+
+@dataclass(frozen=True)
+class LogFrequencyFilter:
+    """A Bloom filter of quantised counts (after Talbot and Osborne, 2007).
+
+    A count c has the code 1 + floor(log c) to `base`, and its n-gram is inserted once with each
+    number from 1 to that code. Reading probes 1, 2, ... until a probe fails. A code is therefore
+    never too low, and is too high by d with the false positive rate to the power of d. That rate
+    is about 2% at 10 bits for each entry. The bits of a probe lie in one word, for one cache miss.
+    """
+
+    base: float = 2.0
+    bits_per_entry: int = 10
+
+    def __post_init__(self):
+        if self.base <= 1 or self.bits_per_entry < _BITS_PER_PROBE:
+            raise ValueError(f"the base must exceed 1, and an entry needs {_BITS_PER_PROBE} bits")
+
+    @property
+    def _least_counts(self) -> np.ndarray:
+        """The least count of each code from 1."""
+        powers = self.base ** np.arange(math.ceil(math.log(_LARGEST_COUNT, self.base)) + 1)
+        return np.unique(np.ceil(powers))
+
+    def write(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """A segment that is sized for its own entries."""
+        codes = self._least_counts.searchsorted(counts, "right")
+        words = np.zeros(1 + codes.sum() * self.bits_per_entry // 64, np.uint64)
+        numbers = ranges(1, codes).view(np.uint64)
+        np.bitwise_or.at(words, *_probe(np.repeat(keys, codes), numbers, len(words)))
+        return words
+
+    def read(self, words: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray):
+        """For each key, the geometric mean of the least and greatest count of its code."""
+        least = self._least_counts
+        counts, present = np.zeros(len(keys)), np.flatnonzero(size)
+        for code, typical in enumerate(np.sqrt(least[:-1] * (least[1:] - 1)), 1):
+            word, bits = _probe(keys[present], np.full(1, code, np.uint64), size[present])
+            present = present[words[first[present] + word] & bits == bits]
+            if not len(present):
+                break
+            counts[present] = typical
+        return counts
+
+
+def _probe(keys: np.ndarray, numbers: np.ndarray, size: np.ndarray | int):
+    """Which of `size` words stands for each key with its number, and which bits in it."""
+    hashes = mix(keys + numbers * GOLDEN)
+    bits = np.zeros(len(keys), np.uint64)
+    for shift in range(0, 6 * _BITS_PER_PROBE, 6):
+        bits |= np.uint64(1) << (hashes >> shift & 63)
+    return (hashes >> 33).view(np.int64) * size >> 31, bits
+
+
+@dataclass(frozen=True)
+class ExactCounts:
+    """Sorted keys, each followed by its count."""
+
+    def write(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """A segment of two words for each key."""
+        return np.column_stack([keys, counts.astype(np.uint64)]).ravel()
+
+    def read(self, words: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray):
+        """For each key its count, or 0, by one binary search for all keys in step."""
+        stored, counts = np.append(words, np.zeros(2, np.uint64)).reshape(-1, 2).T
+        at, span = first // 2, size // 2
+        while (half := span // 2).any():
+            at, span = at + half * (stored[at + half] <= keys), span - half
+        return np.where((span > 0) & (stored[at] == keys), counts[at], 0).astype(float)
+
+
+Format = LogFrequencyFilter | ExactCounts

@@ -45,3 +45,11 @@ def score_quality(
     named `output` is replaced.
     """
     return with_statistics(docs, text, output).withColumn(output, model.probability(F.col(output)))
+
+
+def keep_good_documents(
+    docs: DataFrame, model: RuleEnsemble, least_score: float, text: str = "text"
+) -> DataFrame:
+    """The rows, with their own columns only, whose score is at least `least_score`."""
+    wrapped = docs.select(F.col(text).alias("text"), F.struct("*").alias("row"))
+    return score_quality(wrapped, model).where(F.col("score") >= least_score).select("row.*")

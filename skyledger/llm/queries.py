@@ -3,14 +3,25 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.language_model.scoring import (
+    count_words,
+    fit_language_model,
+    score_baseline,
+    score_texts,
+)
 from skyledger.llm.licenses.rules import PHRASE
 from skyledger.llm.licenses.scan import scan_licenses
+from skyledger.llm.near_duplicates.dedup import group_near_duplicates
+from skyledger.llm.near_duplicates.signatures import Similarity
 from skyledger.llm.packing.sequences import cut_pieces, pack_pieces
 from skyledger.llm.pieces.codec import decode_pieces, encode_pieces
 from skyledger.llm.quality.classifier import fit_quality_model, score_quality
+from skyledger.llm.repeats.dedup import remove_repeats
 from skyledger.llm.support.digests import ids_sha256
-from skyledger.llm.support.runtime import store, tokenizer_file
+from skyledger.llm.support.runtime import store, tokenizer_file, utf8
 from skyledger.llm.tables import read_corpus_table
+from skyledger.llm.vectors.dedup import group_similar_vectors
+from skyledger.llm.vectors.search import build_index, quantize, search_index
 from skyledger.llm.warc.archives import fetch_records, normalize_archives, read_index, write_archives
 from skyledger.operators.joins import look_up
 from skyledger.workspace import new_folder
@@ -66,6 +77,19 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove what each document shares, over 50 bytes or more, with one of a smaller id."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    size = F.length(utf8("text")).cast("long")
+    return remove_repeats(docs, min_bytes=50).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("deduplicated.kept")).alias("n_removed"),
+        F.size("deduplicated.starts").cast("long").alias("n_spans"),
+        F.sha2("deduplicated.kept", 256).alias("kept_sha256"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, make the archives seekable, and describe each record as read back.
 
@@ -95,6 +119,24 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_seen.union(revisits.select(*columns, "original"))
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share four fifths of their word pairs, and keep the first of each."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return group_near_duplicates(docs, Similarity(shingle_words=2, threshold=0.8))
+
+
+def exact_top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five highest inner products of every fiftieth embedding among all the others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = store(embeddings.select("vec_id", quantize("embedding", 256).alias("vector")))
+    return search_index(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of one label whose cosine is 0.98 or more, and keep the first of each."""
+    return group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with rules learned from three quarters of the labels."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -103,6 +145,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(4, 2).alias("held_out"), "score", predicted)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a bigram model of nine tenths of them, and with word counts."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    training = docs.where(~in_fold(10, 0))
+    model, words = fit_language_model(training), count_words(training)
+    return score_baseline(score_texts(docs, model), words).select(
+        "doc_id",
+        in_fold(10, 0).alias("held_out"),
+        "baseline.n_tokens",
+        "baseline.n_known",
+        F.lit(words.tokens).cast("long").alias("train_tokens"),
+        F.col("baseline.score").alias("base_score"),
+        "score",
+    )
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with SentencePiece, decode it again, and digest the ids and the text."""
     model = tokenizer_file(PIECE_MODEL)
