@@ -74,10 +74,12 @@ class Normalizer:
 
         All bytes written for one character or one key of the map share the offset of its start.
         """
-        text, origin = self._rewrite(source)
+        rewrites, content_start = dict(self._rewrites(source)), 0
+        text, origin = _apply(rewrites, source)
         if self._spec.squeeze_spaces:
             text, origin = _squeeze_spaces(text, origin)
-        if not source or not text and self._is_blank(source):
+            content_start = _skip_spaces(rewrites, source)
+        if content_start == len(source):
             return b"", np.zeros(1, np.int32)
         if self._spec.escape_spaces:
             is_space = np.frombuffer(text, np.uint8) == _SPACE
@@ -87,7 +89,8 @@ class Normalizer:
 
         dummy = self._mark if self._spec.dummy_space else b""
         if not self._spec.space_as_suffix:
-            text, origin = dummy + text, np.concatenate([origin[:1].repeat(len(dummy)), origin])
+            text = dummy + text
+            origin = np.concatenate([np.full(len(dummy), content_start, np.int32), origin])
         end = len(text)
         while self._spec.squeeze_spaces and text.endswith(self._mark, 0, end):
             end -= len(self._mark)
@@ -96,11 +99,6 @@ class Normalizer:
             text, origin = text + dummy, np.concatenate([origin, origin[-1:].repeat(len(dummy))])
         return text, origin
 
-    def _is_blank(self, source: bytes) -> bool:
-        """Whether a text that came out empty held only spaces, and nothing that the map drops."""
-        rewritten = (written for _, (_, written) in self._rewrites(source))
-        return self._spec.squeeze_spaces and all(written == b" " for written in rewritten)
-
     def _rewrites(self, source: bytes) -> Iterator[tuple[int, Rewrite]]:
         """From left to right, the longest rewrite at each position that no earlier one covers."""
         found = dict.fromkeys(_malformed_bytes(source), (1, _REPLACEMENT))
@@ -114,17 +112,26 @@ class Normalizer:
                 consumed = start + found[start][0]
                 yield start, found[start]
 
-    def _rewrite(self, source: bytes) -> tuple[bytes, np.ndarray]:
-        origin = np.arange(len(source), dtype=np.int32)
-        if not source.isascii():
-            origin[np.frombuffer(source, np.uint8) & 0xC0 == 0x80] = 0
-            origin = np.maximum.accumulate(origin)
-        texts, origins, consumed = [], [], 0
-        for start, (length, written) in self._rewrites(source):
-            texts += source[consumed:start], written
-            origins += origin[consumed:start], np.full(len(written), start, np.int32)
-            consumed = start + length
-        return b"".join([*texts, source[consumed:]]), np.concatenate([*origins, origin[consumed:]])
+
+def _apply(rewrites: dict[int, Rewrite], source: bytes) -> tuple[bytes, np.ndarray]:
+    origin = np.arange(len(source), dtype=np.int32)
+    if not source.isascii():
+        origin[np.frombuffer(source, np.uint8) & 0xC0 == 0x80] = 0
+        origin = np.maximum.accumulate(origin)
+    texts, origins, consumed = [], [], 0
+    for start, (length, written) in rewrites.items():
+        texts += source[consumed:start], written
+        origins += origin[consumed:start], np.full(len(written), start, np.int32)
+        consumed = start + length
+    return b"".join([*texts, source[consumed:]]), np.concatenate([*origins, origin[consumed:]])
+
+
+def _skip_spaces(rewrites: dict[int, Rewrite], source: bytes) -> int:
+    """The offset of the first character that is not a space and is not rewritten as one."""
+    at = 0
+    while (rewrite := rewrites.get(at, (1, source[at : at + 1])))[1] == b" ":
+        at += rewrite[0]
+    return at
 
 
 def _squeeze_spaces(text: bytes, origin: np.ndarray) -> tuple[bytes, np.ndarray]:
