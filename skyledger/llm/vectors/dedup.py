@@ -110,12 +110,12 @@ def group_similar_vectors(
     if not -1 <= threshold <= 1 or not 0 < block_dimensions < 64:
         raise ValueError("the threshold must be a cosine, and a block needs 1 to 63 dimensions")
     prepare_workers(rows.sparkSession)
-    rows = rows.select(F.col("vec_id").cast("long"), label or F.lit(0), vector)
-    rows = rows.toDF("vec_id", "label", "vector")
+    vec_id = F.col("vec_id").cast("long")
+    comparable = F.when(vec_id.isNotNull(), F.col(label) if label else F.lit(0))
+    rows = rows.select(vec_id, comparable, vector).toDF("vec_id", "label", "vector")
     has_direction = is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0)
-    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & has_direction
 
-    folded = rows.where(usable).groupBy("label", "vector")
+    folded = rows.where(F.col("label").isNotNull() & has_direction).groupBy("label", "vector")
     folded = folded.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     family = F.xxhash64("label", F.size("vector")).alias("family")
     distinct = store(folded.select("*", family, F.monotonically_increasing_id().alias("node")))
