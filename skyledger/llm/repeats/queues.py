@@ -1,8 +1,8 @@
-"""Priority queues of Arrow rows that overflow to files."""
+"""Priority queues of Arrow rows that overflow to compressed files, each removed once it is read."""
 
 import math
 import uuid
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 from typing import NamedTuple, Self
 
@@ -12,11 +12,14 @@ import pyarrow as pa
 from skyledger.llm.support.arrays import runs
 from skyledger.llm.support.files import create_file, locate, open_file
 
+_CODEC = pa.Codec("zstd", 1)
+
 
 class _Spilled(NamedTuple):
     path: str
     offset: int
     length: int
+    inflated: int
 
 
 class SpillArea:
@@ -64,6 +67,7 @@ class PriorityQueue:
         self._schema: pa.Schema | None = None
         self._on_disk: dict[int, deque[_Spilled]] = defaultdict(deque)
         self._in_memory: dict[int, deque[pa.RecordBatch]] = defaultdict(deque)
+        self._unread: Counter[str] = Counter()
 
     def push(self, priorities: np.ndarray | int, rows: pa.RecordBatch) -> None:
         """Add rows under one priority, or each under its own."""
@@ -99,20 +103,28 @@ class PriorityQueue:
             yield priority, self.pop(priority)
 
     def spill(self, path: str) -> int:
-        """Move what is in memory to a new file and return its size."""
-        step = self._area.block_rows
+        """Move what is in memory to a new file, and return its size before compression."""
+        step, moved = self._area.block_rows, 0
         with create_file(path) as file:
             while self._in_memory:
                 priority, batches = self._in_memory.popitem()
                 rows = pa.concat_batches(batches)
                 for start in range(0, len(rows), step):
                     message = rows[start : start + step].serialize()
-                    self._on_disk[priority].append(_Spilled(path, file.tell(), len(message)))
-                    file.write(message)
-            self.held_bytes = 0
-            return file.tell()
+                    packed = _CODEC.compress(message)
+                    entry = _Spilled(path, file.tell(), len(packed), len(message))
+                    self._on_disk[priority].append(entry)
+                    self._unread[path] += 1
+                    file.write(packed)
+                    moved += len(message)
+        self.held_bytes = 0
+        return moved
 
     def _read(self, entry: _Spilled) -> pa.RecordBatch:
         with open_file(entry.path) as file:
-            file.seek(entry.offset)
-            return pa.ipc.read_record_batch(file.read_buffer(entry.length), self._schema)
+            packed = file.read_at(entry.length, entry.offset)
+        self._unread[entry.path] -= 1
+        if not self._unread[entry.path]:
+            system, location = locate(entry.path)
+            system.delete_file(location)
+        return pa.ipc.read_record_batch(_CODEC.decompress(packed, entry.inflated), self._schema)
