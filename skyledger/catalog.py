@@ -23,7 +23,8 @@ def all_queries() -> dict[str, Query]:
     queries = {}
     for package in map(import_module, _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            queries.update(inspect.getmembers(import_module(module.name), _is_query))
+            if not module.name.endswith("_sql"):
+                queries.update(inspect.getmembers(import_module(module.name), _is_query))
     return queries
 
 

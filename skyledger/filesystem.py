@@ -1,5 +1,6 @@
 """Small folder and file operations on whichever file system Spark resolves a path to."""
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import unquote
 
@@ -12,6 +13,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, for code that does not know the default file system."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = resolve(spark, path)
@@ -62,11 +69,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small control file. It must not exist yet."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet. It gets its name only once it is whole."""
     system, location = resolve(spark, path)
-    stream = system.create(location, False)
+    _, unfinished = resolve(spark, f"{location.getParent().toString()}/.{uuid.uuid4().hex}")
+    if system.exists(location):
+        raise FileExistsError(path)
+    stream = system.create(unfinished, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+    if not system.rename(unfinished, location):
+        raise OSError(f"cannot create the file {path}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small control file, as `write_bytes` does."""
+    write_bytes(spark, path, text.encode())

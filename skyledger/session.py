@@ -1,10 +1,16 @@
 """Spark session set-up for the command line, and settings scoped to one step of a job."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
+_settings_lock = threading.Lock()
+_settings_users: WeakKeyDictionary[SparkSession, Counter[str]] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,12 +39,21 @@ def single_machine_settings(cores: int) -> dict[str, str]:
 
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` inside the block, except those that the user has chosen already."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, settings[key])
+    """Apply `settings` inside the block, except those that the user has chosen already.
+
+    Threads share a session's settings, so one stays until the last block that uses it ends.
+    """
+    with _settings_lock:
+        users = _settings_users.setdefault(spark, Counter())
+        applied = [key for key in settings if users[key] or spark.conf.get(key, None) is None]
+        users.update(applied)
+        for key in applied:
+            spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _settings_lock:
+            users.subtract(applied)
+            for key in applied:
+                if not users[key]:
+                    spark.conf.unset(key)

@@ -1,5 +1,6 @@
 """Intermediate tables go to the shared folder, and only those are ever removed."""
 
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -38,3 +39,13 @@ def test_scoped_settings_yield_to_the_user_and_leave_no_trace(spark):
         with unless_configured(spark, {chosen: "job", free: "job"}):
             assert (spark.conf.get(chosen), spark.conf.get(free)) == ("user", "job")
         assert (spark.conf.get(chosen), spark.conf.get(free, None)) == ("user", None)
+
+
+def test_scoped_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.skyledger.test.shared"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(unless_configured(spark, {key: "job"}))
+        second.enter_context(unless_configured(spark, {key: "job"}))
+        first.close()
+        assert spark.conf.get(key) == "job"
+    assert spark.conf.get(key, None) is None
