@@ -1,8 +1,11 @@
 """Strict JSON parsing and the flattening of sibling lists."""
 
-from pyspark.sql import Column, DataFrame
+import json
+import secrets
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from skyledger.functions.basic import holds, is_blank
 from skyledger.schemas import TEXT, record
@@ -13,6 +16,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+_TOKEN = f"t{secrets.token_hex(12)}"
+
 
 def parse_json_objects(lines: DataFrame, column: str, layout: StructType) -> DataFrame:
     """Add `message`, the line read by `layout`, and `reason`, why the line is corrupt.
@@ -23,38 +28,40 @@ def parse_json_objects(lines: DataFrame, column: str, layout: StructType) -> Dat
 
     Spark stops reading after the first value and would accept `{...} junk`. So the line is read
     as the first element of a list, and is whole only if an end marker comes out as the second.
+    A random token, which no line can foresee, names the list and fills the marker's text member.
     """
     line = F.col(column)
-    enclosed = F.concat(F.lit('{"items":['), line, F.lit(',{"_closed":true}]}'))
-    envelope = record(items=ArrayType(record(layout, _closed=BooleanType())), _rejected=TEXT)
+    member = next((field.name for field in layout if field.dataType == TEXT), None)
+    if member is None:
+        raise ValueError("the layout needs a text member at its top level")
+    opening, closing = f'{{"{_TOKEN}":[', f",{json.dumps({member: _TOKEN})}]}}"
+    enclosed = F.concat(F.lit(opening), line, F.lit(closing))
+    envelope = record(**{_TOKEN: ArrayType(layout)}, _rejected=TEXT)
     # Filters are not pushed through a generator, so none of them parses the line again.
     parsed = lines.withColumn(
         "_envelope", F.explode(F.array(F.from_json(enclosed, envelope, _STRICT_JSON)))
     )
-    items = F.col("_envelope.items")
+    items = F.col("_envelope")[_TOKEN]
     sound = holds(
         F.col("_envelope._rejected").isNull()
         & (F.size(items) == 2)
         & F.get(items, 0).isNotNull()
-        & F.get(items, 1)["_closed"]
+        & (F.get(items, 1)[member] == _TOKEN)
+    )
+    marker = F.try_variant_get(F.try_parse_json(enclosed), f"$.{_TOKEN}[1]['{member}']", "string")
+    reason = (
+        F.when(~line.rlike(r"^\s*\{"), "not a JSON object")
+        .when(marker == _TOKEN, "a member has the wrong type")
+        .otherwise("malformed or cut-off JSON")
     )
     return parsed.withColumns(
         {
-            "message": F.when(sound, F.get(items, 0).dropFields("_closed")),
-            "reason": F.when(~sound & ~is_blank(line), _diagnose(line, enclosed)),
+            "message": F.when(sound, F.get(items, 0)),
+            "reason": F.when(~sound & ~is_blank(line), reason),
         }
     ).drop("_envelope")
 
 
-def _diagnose(line: Column, enclosed: Column) -> Column:
-    closed = F.try_variant_get(F.try_parse_json(enclosed), "$.items[1]._closed", "boolean")
-    return (
-        F.when(~line.rlike(r"^\s*\{"), "not a JSON object")
-        .when(closed, "a member has the wrong type")
-        .otherwise("malformed or cut-off JSON")
-    )
-
-
 def explode_lists(rows: DataFrame, **lists: str) -> DataFrame:
     """One row per combination of elements of a row's own lists; no shuffle is involved.
 
