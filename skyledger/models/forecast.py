@@ -1,14 +1,16 @@
 """Weekly arrivals per country, forecast from a level, a trend and a yearly wave.
 
-The fit is a ridge regression on the square roots of two years of weekly counts; the root evens
-out the variance and damps one-off spikes. All countries share the same weeks, so the forecast is
-the same weighted sum of past weeks for each, and one aggregation fits them all.
+The fit is a ridge regression on the square roots of all weekly counts; the root evens out the
+variance and damps one-off spikes. A week counts less the older it is, and a week in which no
+country has a leg is taken as not recorded. So a stray date in a distant year does no harm. All
+countries share the same weeks, and each needs only four sums of its own.
 """
 
+import math
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.domain.airports import with_destination_country
@@ -19,18 +21,32 @@ from skyledger.workspace import materialize
 
 FIRST_FORECAST_WEEK = date(2019, 12, 2)
 
-HISTORY_WEEKS = 104
 WEEKS_PER_YEAR = 365.25 / 7
+HALF_LIFE_WEEKS = 2 * WEEKS_PER_YEAR
 RIDGE = 5.0
 
 
-def forecast_weights(history: int, horizon: int) -> np.ndarray:
-    """For each coming week, the weight of each past week, oldest first."""
-    years = np.arange(-history, horizon) / WEEKS_PER_YEAR
-    wave = 2 * np.pi * years
-    terms = np.column_stack([np.ones_like(years), years, np.sin(wave), np.cos(wave)])
-    past, coming = terms[:history], terms[history:]
-    return coming @ np.linalg.solve(past.T @ past + np.diag([0, RIDGE, RIDGE, RIDGE]), past.T)
+def _terms(week: Column) -> list[Column]:
+    years = week / WEEKS_PER_YEAR
+    return [F.lit(1.0), years, F.sin(math.tau * years), F.cos(math.tau * years)]
+
+
+def _weighted_sums(week: Column, value: Column) -> list[Column]:
+    """Aggregate each term times `value` over the past weeks."""
+    weight = F.when(week < 0, F.pow(2, week / HALF_LIFE_WEEKS)).otherwise(0)
+    return [F.sum(weight * term * value) for term in _terms(week)]
+
+
+def _solver(weeks: DataFrame) -> np.ndarray:
+    """The matrix that turns a country's weighted sums into its coefficients."""
+    week = F.col("week")
+    products = weeks.select(*(F.array(*_weighted_sums(week, term)) for term in _terms(week)))
+    gram = np.nan_to_num(np.array(products.first(), float))
+    return np.linalg.pinv(gram + np.diag([0, RIDGE, RIDGE, RIDGE]))
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
 def forecast_arrivals(
@@ -45,23 +61,25 @@ def forecast_arrivals(
         .groupBy("destination_country", "week")
         .agg(F.count("*").alias("legs"))
     )
-    (oldest,) = weekly.select(F.least(F.min(week), F.lit(-1))).first()
-    history = min(-oldest, HISTORY_WEEKS)
-    outlook = []
-    for ahead, weights in enumerate(forecast_weights(history, horizon)):
-        weight = F.get(F.lit(weights), (week + history).cast("int"))
-        root = F.greatest(F.sum(weight * F.sqrt(legs)), F.lit(0.0))
-        outlook.append(
-            F.struct(
-                F.date_add(F.lit(first_week), 7 * ahead).alias("week_start"),
-                F.sum(F.when(week == ahead, legs).otherwise(0)).alias("actual_legs"),
-                (root**2).alias("forecast_legs"),
-            )
-        )
+    actual = (F.sum(F.when(week == ahead, legs).otherwise(0)) for ahead in range(horizon))
     countries = weekly.groupBy("destination_country").agg(
-        F.min(week).alias("since"), F.array(*outlook).alias("outlook")
+        F.min(week).alias("since"),
+        F.array(*_weighted_sums(week, F.sqrt(legs))).alias("sums"),
+        F.array(*actual).alias("actual"),
+    )
+    solver = _solver(weekly.select(week).distinct())
+    coefficients = F.array(*(_dot(F.lit(row), F.col("sums")) for row in solver))
+    root = F.greatest(_dot(coefficients, F.array(*_terms(week))), F.lit(0.0))
+    return (
+        countries.where(F.col("since") < 0)
+        .select("*", F.posexplode("actual").alias("week", "actual_legs"))
+        .select(
+            "destination_country",
+            F.date_add(F.lit(first_week), 7 * week).alias("week_start"),
+            "actual_legs",
+            (root**2).alias("forecast_legs"),
+        )
     )
-    return countries.where(F.col("since") < 0).select("destination_country", F.inline("outlook"))
 
 
 def destination_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

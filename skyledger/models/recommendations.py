@@ -9,14 +9,13 @@ its share of all visits plus its mean affinity with the passenger's own destinat
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.domain.bookings import CONFIRMED, status_flags, with_instants
 from skyledger.functions.basic import all_present
 from skyledger.functions.times import midnight
-from skyledger.operators.joins import keep_members
-from skyledger.operators.ranking import top_per_group
+from skyledger.operators.joins import look_up
 from skyledger.sources.tables import read_table
 from skyledger.workspace import materialize
 
@@ -27,7 +26,8 @@ HUBS = 10
 # An affinity is halved when its destination has no more links than this.
 SHRINKAGE = 400
 
-_VISIT = ["passenger_uci", "destination_airport"]
+_AIRPORT = "destination_airport"
+_VISIT = ["passenger_uci", _AIRPORT]
 
 
 def _first_visits(bookings: DataFrame, before: int) -> DataFrame:
@@ -45,23 +45,19 @@ def _candidates(visits: DataFrame) -> DataFrame:
     return ranked.select("destination_airport", "place", share.alias("share"))
 
 
-def _chains(visits: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each visit to a candidate, with up to two `previous` ones and the number of all, `known`."""
-    passenger = Window.partitionBy("passenger_uci")
-    in_order = passenger.orderBy("departs", "destination_airport")
-    previous = F.array(*(F.lag("destination_airport", back).over(in_order) for back in (1, 2)))
-    airports = candidates.select("destination_airport")
-    return keep_members(visits, "destination_airport", airports).select(
-        *_VISIT,
-        F.array_compact(previous).alias("previous"),
-        F.count("*").over(passenger).alias("known"),
-    )
+def _itineraries(visits: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each passenger's candidates, as their `places` in order of first visit."""
+    placed = look_up(visits, _AIRPORT, candidates, _AIRPORT, place="place")
+    in_order = F.sort_array(F.collect_list(F.struct("departs", "destination_airport", "place")))
+    passengers = placed.where(all_present("place")).groupBy("passenger_uci")
+    return passengers.agg(in_order["place"].alias("places"))
 
 
-def _affinities(chains: DataFrame, candidates: DataFrame) -> DataFrame:
-    """How much a `visited` airport speaks for another, where that is beyond chance."""
-    steps = chains.withColumn("visited", F.explode("previous"))
-    ends = ["visited", "destination_airport"]
+def _neighbours(itineraries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each `visited` place, the `offers` of all others that it speaks for beyond chance."""
+    stops = itineraries.select("places", F.posexplode("places").alias("stop", "place"))
+    previous = F.array_compact(F.array(*(F.get("places", F.col("stop") - back) for back in (1, 2))))
+    steps, ends = stops.withColumn("visited", F.explode(previous)), ["visited", "place"]
     links = (
         steps.select(ends)
         .union(steps.select(ends[::-1]))
@@ -71,50 +67,75 @@ def _affinities(chains: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     expected = F.col("all_links") * F.col("share")
     excess = F.col("count") - expected
+    affinity = (excess / (F.col("all_links") + SHRINKAGE)).alias("affinity")
     return (
-        links.join(candidates, "destination_airport")
+        links.join(candidates, "place")
         .where(excess > 2 * F.sqrt(expected))
-        .select(*ends, (excess / (F.col("all_links") + SHRINKAGE)).alias("affinity"))
+        .groupBy("visited")
+        .agg(F.collect_list(F.struct("place", "share", affinity)).alias("offers"))
     )
 
 
-def _unvisited_bonuses(
-    chains: DataFrame, affinities: DataFrame, candidates: DataFrame, choices: int
+def _best_places(offers: Column, known: Column, choices: int) -> Column:
+    """Add up the offers of each place and keep the best, in one pass over the sorted list."""
+
+    def entry(score: Column, place: Column) -> Column:
+        return F.struct((-score).alias("demerit"), place.alias("place"))
+
+    def leaders(state: Column) -> Column:
+        finished = entry(state["score"], state["place"])
+        return F.slice(F.sort_array(F.array_append(state["leaders"], finished)), 1, choices)
+
+    def state_of(place: Column, score: Column, best: Column) -> Column:
+        return F.struct(place.alias("place"), score.alias("score"), best.alias("leaders"))
+
+    def add(state: Column, offer: Column) -> Column:
+        goes_on = offer["place"] == state["place"]
+        so_far = F.when(goes_on, state["score"]).otherwise(offer["share"])
+        best = F.when(goes_on, state["leaders"]).otherwise(leaders(state))
+        return state_of(offer["place"], so_far + offer["affinity"] / known, best)
+
+    nowhere, worst = F.lit(0), F.lit(-math.inf)
+    start = state_of(nowhere, worst, F.array(entry(worst, nowhere)))
+    return F.array_remove(F.aggregate(F.sort_array(offers), start, add, leaders)["place"], nowhere)
+
+
+def _choices(
+    profiles: DataFrame, neighbours: DataFrame, candidates: DataFrame, choices: int
 ) -> DataFrame:
-    """Each passenger's mean affinity with the new airports that can be among their best.
+    """For each distinct set of `places`, the `best` new ones.
 
-    An airport without affinity scores by its share alone, so the best are all among those with
-    an affinity and the most popular ones. Visits are shuffled before they fan out to those.
+    A place without affinity scores by its share alone, so the best are all among those with an
+    affinity and the most popular ones. Offers stay inside their row and are never shuffled.
     """
-    visits = chains.repartition("passenger_uci").withColumnRenamed("destination_airport", "visited")
-    related = visits.join(affinities, "visited").select(
-        *_VISIT, (F.col("affinity") / F.col("known")).alias("bonus")
-    )
-    popular = (
-        visits.where(F.size("previous") == 0)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + choices)))
-        .join(candidates, "place")
-        .select(*_VISIT, F.lit(0.0))
-    )
-    barred = visits.select("passenger_uci", "visited", F.lit(-math.inf))
-    offers = related.union(popular).union(barred).groupBy(_VISIT)
-    return offers.agg(F.sum("bonus").alias("bonus")).where(F.col("bonus") >= 0)
+    plain = F.struct("place", "share", F.lit(0.0).alias("affinity"))
+    by_popularity = candidates.select(F.sort_array(F.collect_list(plain))).scalar()
+    members = profiles.distinct().withColumn("visited", F.explode("places"))
+    related = look_up(members, "visited", neighbours, "visited", offers="offers")
+    gathered = related.groupBy("places").agg(F.flatten(F.collect_list("offers")).alias("offers"))
+    known = F.size("places")
+    offered = gathered.withColumn("popular", F.slice(by_popularity, 1, known + choices))
+    new = F.filter(F.concat("offers", "popular"), lambda o: ~F.array_contains("places", o["place"]))
+    return offered.select("places", _best_places(new, known, choices).alias("best"))
 
 
 def recommend(bookings: DataFrame, history_before: int, choices: int = 5) -> DataFrame:
     """The best-scoring airports that each passenger has not flown to, numbered by `choice_no`.
 
-    Every window here holds at most one row per airport, however often a passenger flies.
+    Passengers who know the same airports are scored once. A window or list has at most one entry
+    per airport or pair of airports, however often a passenger flies.
     """
     visits = materialize(_first_visits(bookings, history_before))
     candidates = materialize(_candidates(visits))
-    chains = materialize(_chains(visits, candidates))
-    affinities = materialize(_affinities(chains, candidates))
-    bonuses = _unvisited_bonuses(chains, affinities, candidates, choices)
-    offers = bonuses.join(candidates, "destination_airport")
-    scored = offers.withColumn("score", F.col("share") + F.col("bonus"))
-    best = top_per_group(scored, ["passenger_uci"], "score", ["place"], choices, "choice_no")
-    return best.select("passenger_uci", "choice_no", "destination_airport")
+    itineraries = materialize(_itineraries(visits, candidates))
+    neighbours = materialize(_neighbours(itineraries, candidates))
+    profiles = itineraries.withColumn("places", F.sort_array("places"))
+    best = _choices(profiles.select("places"), neighbours, candidates, choices)
+    chosen = profiles.join(materialize(best), "places").select(
+        "passenger_uci", F.posexplode("best").alias("choice_no", "place")
+    )
+    named = look_up(chosen, "place", candidates, "place", destination_airport="destination_airport")
+    return named.withColumn("choice_no", F.col("choice_no") + 1).drop("place")
 
 
 def next_destination_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,20 @@ def test_steady_demand_is_forecast_to_stay_whatever_really_happens(spark):
     assert_rows(forecast, [("Zembla", first_week, 9, 2.0), ("Zembla", date(2019, 12, 9), 0, 2.0)])
 
 
+def test_forecast_learns_from_old_weeks_but_shrugs_off_a_stray_date(spark):
+    first_week = date(2019, 12, 2)
+    airports = frame(spark, "airports", [airport("JFK", "Zembla", None)])
+
+    def forecast_with(*more_weeks: int) -> float:
+        days = [first_week - timedelta(weeks=back) for back in [*range(1, 200), *more_weeks]]
+        rows = [booking(passenger_uci=str(n), arrival_date=day) for n, day in enumerate(days)]
+        forecast = forecast_arrivals(frame(spark, "bookings", rows), airports, first_week, 1)
+        return forecast.first().forecast_legs
+
+    assert forecast_with(100_000) == pytest.approx(1)
+    assert forecast_with(*[156] * 100) != pytest.approx(1, abs=0.01)
+
+
 def test_segments_are_tight(spark, sample_dir):
     segments = passenger_segments(spark, sample_dir)
     assert_matches_sql(segments.drop("segment"), targets_sql.TRAVEL_HABITS, sample_dir)
