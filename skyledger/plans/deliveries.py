@@ -1,29 +1,36 @@
 """Watching the supply: loads that are missing or of odd size, and lines that are sent again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.basic import is_blank
 from skyledger.operators.cleaning import LOAD_TIME
-from skyledger.operators.ranking import with_weekday_median
 from skyledger.sources.tables import read_table
 from skyledger.workspace import materialize
 
 
 def daily_volumes(
-    bookings: DataFrame, weeks: int = 4, factor: float = 3, min_rows: int = 10
+    bookings: DataFrame,
+    through: date | None = None,
+    weeks: int = 4,
+    factor: float = 3,
+    min_rows: int = 10,
 ) -> DataFrame:
-    """Each day from the first load to the last, with its rows, the usual number and a `finding`.
+    """Each day from the first load on, with its rows, the usual number and a `finding`.
 
-    The usual is the median of the same weekday in earlier `weeks`. A day is `missing`, `low` or
-    `high` if it is off by more than `factor` and by at least `min_rows`. Until there are enough
-    weeks to compare with, it is `too_early`.
+    Give `through`, the last day that should have a load, to see an outage that is still under way;
+    without it the days end at the last load. The usual is the median of the last `weeks` loads on
+    the same weekday, so days without one do not lower it. A day is `missing`, `low` or `high` if
+    it is off by more than `factor` and by at least `min_rows`. Until there are enough weeks to
+    compare with, it is `too_early`.
     """
     day, rows, usual = F.col("load_date"), F.col("row_count"), F.col("usual_rows")
     loads = materialize(bookings.groupBy(F.col(LOAD_TIME).cast("date").alias("load_date")).count())
-    calendar = loads.select(F.sequence(F.min(day), F.max(day)).alias("days")).select(
-        F.posexplode("days").alias("days_before", "load_date")
-    )
+    last_day = F.lit(through) if through else F.max(day)
+    days = F.when(F.min(day) <= last_day, F.sequence(F.min(day), last_day)).alias("days")
+    calendar = loads.select(days).select(F.posexplode("days").alias("days_before", "load_date"))
     daily = calendar.join(loads, "load_date", "left").withColumn("row_count", F.zeroifnull("count"))
     finding = (
         F.when(F.col("days_before") < 7 * weeks, "too_early")
@@ -33,7 +40,13 @@ def daily_volumes(
         .when(rows > usual * factor, "high")
         .otherwise("ok")
     )
-    compared = with_weekday_median(daily, [], "load_date", "row_count", weeks, "usual_rows")
+    earlier = Window.partitionBy(F.weekday(day)).orderBy(day)
+    earlier_loads = F.collect_list("count").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    # Zeros stand in for loads that never were, so that one stray load sets no expectation.
+    padded = F.concat(F.array_repeat(F.lit(0).cast("bigint"), weeks), earlier_loads)
+    recent = daily.withColumn("recent", F.sort_array(F.slice(padded, -weeks, weeks)))
+    median = (F.col("recent")[(weeks - 1) // 2] + F.col("recent")[weeks // 2]) / 2
+    compared = recent.withColumn("usual_rows", median)
     return compared.select(day, rows, usual, finding.alias("finding"))
 
 

@@ -11,10 +11,12 @@ daily AS (
     FROM calendar LEFT JOIN loaded ON day = load_date GROUP BY ALL
 ),
 compared AS (
-    SELECT *, list_median([
-        lag(row_count, 7, 0) OVER days, lag(row_count, 14, 0) OVER days,
-        lag(row_count, 21, 0) OVER days, lag(row_count, 28, 0) OVER days])::DOUBLE AS usual_rows
-    FROM daily WINDOW days AS (ORDER BY load_date)
+    SELECT *, list_median(list_concat((
+        SELECT list(row_count ORDER BY load_date DESC) FROM daily AS earlier
+        WHERE row_count > 0 AND earlier.load_date < daily.load_date
+            AND (daily.load_date - earlier.load_date) % 7 = 0
+    ), [0, 0, 0, 0])[:4])::DOUBLE AS usual_rows
+    FROM daily
 )
 SELECT *,
     CASE WHEN load_date < (SELECT min(day) + 28 FROM loaded) THEN 'too_early'

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.domain.airports import with_destination_country
 from skyledger.domain.bookings import (
     CANCELLED,
     CONFIRMED,
+    REFUSED,
     dated_events,
     has_status,
     state_with_lead,
@@ -16,7 +17,7 @@ from skyledger.domain.bookings import (
     status_periods,
     with_instants,
 )
-from skyledger.functions.basic import all_present, floor_div
+from skyledger.functions.basic import all_present, floor_div, holds
 from skyledger.functions.calendar import month_start
 from skyledger.functions.times import DAY, HOUR, MINUTE, stored_instant, utc_date, utc_time
 from skyledger.operators.cleaning import LOAD_TIME
@@ -50,10 +51,27 @@ def survival_curves(bookings: DataFrame) -> DataFrame:
     it is cancelled for good, departs, or the table's last load ends the observation. So recent
     bookings count for the days that they were seen and do not make cancelling look rare. There
     is a row for each day with a cancellation.
+
+    Events repeat the whole record, so a cancellation dates from the first event of its final run.
+    A booking that ends refused never held a seat and is left out.
     """
-    state = status_flags(bookings, CANCELLED, first=F.min("event_at"), last=F.max("event_at"))
+
+    def ends_as(status: str) -> Column:
+        return F.max(holds(F.col("successor").isNull() & has_status(status)))
+
+    state = (
+        status_periods(bookings)
+        .groupBy(PASSENGER_FLIGHT)
+        .agg(
+            F.min("event_at").alias("first"),
+            F.max("event_at").alias("last"),
+            ends_as(CANCELLED).alias("is_cancelled"),
+            ends_as(REFUSED).alias("is_refused"),
+        )
+        .where(~F.col("is_refused"))
+    )
     last_load = bookings.select(stored_instant(F.max(LOAD_TIME))).scalar()
-    is_lost = F.col("in_status") & (F.col("last") <= F.col("seen_until"))
+    is_lost = F.col("is_cancelled") & (F.col("last") <= F.col("seen_until"))
     held = F.when(is_lost, F.col("last")).otherwise(F.col("seen_until")) - F.col("first")
     exits = (
         with_instants(state, departs="departure_datetime")

@@ -1,6 +1,14 @@
 """How bookings come about and change, stated in DuckDB SQL."""
 
-from skyledger.domain.rules_sql import FLIGHT, PASSENGER_FLIGHT, PLACES, STATE, latest, micros
+from skyledger.domain.rules_sql import (
+    FLIGHT,
+    PASSENGER_FLIGHT,
+    PLACES,
+    STATE,
+    instant,
+    latest,
+    micros,
+)
 from skyledger.plans.state_sql import status_periods
 
 _FIRST_EVENT = f"min(event_time) OVER (PARTITION BY {PASSENGER_FLIGHT})"
@@ -22,15 +30,18 @@ FROM leads GROUP BY 1, 2
 SURVIVAL_CURVES = f"""
 WITH {STATE},
 observed AS (
-    SELECT *, {_FIRST_EVENT} AS booked_at,
+    SELECT *, min(valid_from) OVER (PARTITION BY {PASSENGER_FLIGHT}) AS booked_at,
+        {instant("departure_datetime")} AS departs,
         least(departs, (SELECT max(execution_datetime) FROM bookings)) AS seen_until
-    FROM history WHERE departs IS NOT NULL
+    FROM ({status_periods("true")})
 ),
 spells AS (
-    SELECT operating_airline, booking_status = 'CANCELLED' AND event_time <= seen_until AS lost,
-        {micros("CASE WHEN lost THEN event_time ELSE seen_until END", "booked_at")} // 86400000000
+    SELECT operating_airline, booking_status = 'CANCELLED' AND valid_from <= seen_until AS lost,
+        {micros("CASE WHEN lost THEN valid_from ELSE seen_until END", "booked_at")} // 86400000000
             AS days_held
-    FROM ({latest("observed")}) WHERE booked_at <= seen_until
+    FROM observed
+    WHERE valid_to IS NULL AND departs IS NOT NULL AND booked_at <= seen_until
+        AND booking_status IS DISTINCT FROM 'REFUSED'
 ),
 losses AS (
     SELECT operating_airline, days_held, count(*) AS cancelled FROM spells WHERE lost GROUP BY ALL

@@ -28,6 +28,16 @@ def test_skipped_load_and_the_catch_up_after_it_are_found(spark):
     assert_rows(days.where("finding NOT IN ('ok', 'too_early')"), expected)
 
 
+def test_every_day_of_a_long_outage_is_missing_even_while_it_lasts(spark):
+    first = datetime(2019, 1, 1, 2)
+    loads = [first + timedelta(days=day) for day in [*range(30), *range(65, 70)] for _ in range(20)]
+    bookings = frame(spark, "bookings", [booking(execution_datetime=at) for at in loads])
+    days = daily_volumes(bookings, through=first.date() + timedelta(days=109))
+    outages = [first.date() + timedelta(days=day) for day in [*range(30, 65), *range(70, 110)]]
+    expected = [(day, 0, 20.0, "missing") for day in outages]
+    assert_rows(days.where("finding NOT IN ('ok', 'too_early')"), expected)
+
+
 def test_file_that_comes_twice_has_nothing_new_the_second_time(spark):
     original = numbered(["a", "b", "b", " "])
     again = {"source_file": "copy.json", "received_at": datetime(2019, 7, 1)}
@@ -55,6 +65,16 @@ def test_booking_that_has_flown_is_no_longer_at_risk(spark):
     assert_rows(survival_curves(frame(spark, "bookings", rows)), expected)
 
 
+def test_repeated_cancellations_and_refused_bookings_do_not_move_the_curve(spark):
+    def event(passenger: str, status: str, day: int) -> dict:
+        at = f"2019-03-{day:02d}T12:00:00Z"
+        return booking(passenger_uci=passenger, booking_status=status, event_timestamp=at)
+
+    rows = [booking(), *(event("A", "CANCELLED", day) for day in (2, 12, 25))]
+    rows += [event("B", "REQUESTED", 1), event("B", "REFUSED", 4)]
+    assert_rows(survival_curves(frame(spark, "bookings", rows)), [("KL", 1, 1, 1, 0.0)])
+
+
 def test_route_that_pauses_for_over_eight_weeks_has_two_periods(spark):
     days = [date(2019, 1, 1) + timedelta(days=offset) for offset in (0, 56, 113)]
     rows = [booking(departure_datetime=f"{day}T10:00:00Z") for day in days]
