@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.basic import all_present
-from skyledger.functions.times import HOUR, MINUTE, instant
+from skyledger.functions.calendar import month_number
+from skyledger.functions.times import HOUR, MINUTE, instant, written_date
 from skyledger.operators.latest import latest_per_key, newest_equals
 from skyledger.operators.sequences import value_periods
 from skyledger.operators.timeline import Timeline, sweep
@@ -54,6 +55,14 @@ def has_status(*statuses: str) -> Column:
     return F.col("booking_status").isin(*statuses)
 
 
+def departure_month() -> Column:
+    """The number of the month written in the departure, 0 if none is.
+
+    Events concern flights of the coming months, so stored state is divided by it.
+    """
+    return F.coalesce(month_number(written_date("departure_datetime")), F.lit(0))
+
+
 def with_event_instant(rows: DataFrame) -> DataFrame:
     """Add `event_at`, unless it is there: the event's instant, null if its text is unreadable."""
     if "event_at" in rows.columns:

@@ -15,6 +15,7 @@ SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+WEEK = 7 * DAY
 
 # The feeds' time text. Spark's own cast accepts much more, such as "2019" or a missing time.
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d"

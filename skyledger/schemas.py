@@ -114,6 +114,12 @@ AIRPORT_LINES = record(line_id=LongType(), raw_line=TEXT)
 
 RUN_PARAMETERS = record(run_id=LongType(), start_date=TEXT, end_date=TEXT)
 
+ERASURE_REQUESTS = record(
+    request_id=LongType(), requested_at=TimestampNTZType(), passenger_uci=TEXT
+)
+
+REPAIRED_LINES = record(repair_id=LongType(), line_id=LongType(), raw_line=TEXT)
+
 QUARANTINE = record(
     line_id=LongType(),
     source_file=TEXT,
@@ -127,6 +133,8 @@ PASSENGER_FLIGHT = ["passenger_uci", *FLIGHT]
 ROUTE = ["origin_airport", "destination_airport"]
 PASSENGER_ROUTE = ["passenger_uci", *ROUTE]
 
+FLIGHT_CAPACITY = record(block_id=LongType(), **dict.fromkeys(FLIGHT, TEXT), seats=LongType())
+
 PASSENGER_FLIGHT_KEY = record(**dict.fromkeys(PASSENGER_FLIGHT, TEXT))
 
 BOOKING_STATE = record(

@@ -13,9 +13,6 @@ Mode = Literal["overwrite", "append", "replace_partitions"]
 # Creating a file per partition takes time even where there are few bytes, so keep all cores busy.
 _PARALLEL_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-# Versioned tables know a finished write by its `_SUCCESS` file, which some clusters turn off.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The rows, and an observation that has their number as `rows` once they are written."""
@@ -26,7 +23,7 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
 def write_table(rows: DataFrame, path: str) -> int:
     """Overwrite an unpartitioned table."""
     rows, written = counted(rows)
-    rows.write.mode("overwrite").options(**_MARK_SUCCESS).parquet(path)
+    rows.write.mode("overwrite").parquet(path)
     return written.get["rows"]
 
 
@@ -38,7 +35,7 @@ def write_partitioned(rows: DataFrame, path: str, column: str, mode: Mode = "ove
     `rows` has and leaves the files of all others alone.
     """
     rows, written = counted(rows.hint("rebalance", column))
-    options = _MARK_SUCCESS | {
+    options = {
         "partitionOverwriteMode": "dynamic" if mode == "replace_partitions" else "static",
         # Under the default attempt number, a write also publishes what a killed one left behind.
         "mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1)),

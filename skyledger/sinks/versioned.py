@@ -1,24 +1,25 @@
 """A Parquet table that changes by adding numbered folders, never by rewriting what readers use.
 
-    0000000000.snapshot/    all rows as of version 0
-    0000000001.changes/     the rows that version 1 inserted, updated or deleted
-
-A folder counts once Spark has put `_SUCCESS` in it, so a stopped write leaves the earlier state
-readable. Writing a version again replaces it, which makes a repeated stream batch harmless.
-One writer at a time is assumed. Nothing is ever removed: folders older than the newest snapshot
-may be expired from outside once no reader needs them.
+    0000000000.snapshot/part=7/    all rows of part 7 as of version 0
+    0000000001.changes/part=7/     the rows of part 7 that version 1 inserted, updated or deleted
+
+A row's part follows from its key, usually from a time in it. A version ends by writing a small
+index of the folders that make up each part, so a stopped write leaves the earlier state readable,
+and a batch opens only the parts that it touches. Writing a version again replaces it, which makes a
+repeated stream batch harmless. One writer at a time is assumed. Nothing is ever removed: folders
+that the newest index does not name may be expired from outside once no reader needs them.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from skyledger.filesystem import child_names, exists
+from skyledger.filesystem import child_names, exists, read_text, write_text
 from skyledger.operators.joins import join_nulls_equal
 from skyledger.operators.ranking import top_per_group
 from skyledger.schemas import record
@@ -28,63 +29,62 @@ from skyledger.sources.tables import read_parquet
 DELETED = "is_deleted"
 
 _FOLDER_NAME = re.compile(r"(\d+)\.(snapshot|changes)")
+_INDEX = "_index.json"
+
+# For each part's subfolder: the version of its snapshot, -1 for none, and of its changes since.
+Index = dict[str, list[int]]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """`keys` are needed for upserts only. A snapshot follows every `snapshot_every` of them."""
+    """`keys` are needed for upserts only. `part` is a non-null integer that depends on the keys
+    alone and has few values, such as a month. After `snapshot_every` upserts to a part, that part
+    is folded into a new snapshot. `partition_by` lays out a table that is only ever replaced."""
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str] = ()
+    part: Column | None = None
     partition_by: str | None = None
     snapshot_every: int = 16
 
     def version(self) -> int:
         """The newest complete version, -1 if there is none."""
-        snapshot, changes = self._live()
-        return max([snapshot, *changes])
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        return self._newest()[0]
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The parts to which some rows belong."""
+        return {part for (part,) in rows.select(self.part).distinct().collect()}
+
+    def read(
+        self,
+        before: int | None = None,
+        among: DataFrame | None = None,
+        parts: Container[int] | None = None,
+    ) -> DataFrame:
         """The rows as of the newest version, or the newest one below `before`.
 
         `among` is a stored table of distinct values of some key columns. Only rows with those
         are read, and they are picked before versions are merged, so no others are shuffled.
+        Only `parts` are opened, which by default are those of `among`, or else all.
         """
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if among is None:
-                return rows
-            return join_nulls_equal(rows, among, among.columns, "left_semi")
-
-        snapshot, changes = self._live(before)
-        if snapshot < 0:
-            rows = self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        else:
-            rows = wanted(read_parquet(self.spark, self.folder(snapshot), self.schema))
-        if changes:
-            parts = [self.changes(each).withColumn("_version", F.lit(each)) for each in changes]
-            changed = wanted(reduce(DataFrame.union, parts))
-            untouched = join_nulls_equal(rows, changed.select(*self.keys), self.keys, "left_anti")
-            if len(changes) > 1:
-                changed = top_per_group(changed, self.keys, "_version", [], rank="_rank")
-            rows = untouched.unionByName(changed.where(~F.col(DELETED)).select(self.schema.names))
-        return rows.select(self.schema.names)
+        _, index = self._newest(before)
+        if index and parts is None and among is not None and self.part is not None:
+            parts = self.parts_of(among)
+        if parts is not None:
+            index = {name: index[name] for name in index if int(name.partition("=")[2]) in parts}
+        return self._merge(index, among)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one upsert wrote, with `is_deleted`."""
-        schema = record(self.schema, **{DELETED: BooleanType()})
-        return self.spark.read.schema(schema).parquet(self.folder(version, "changes"))
+        return self._read_changes([self.folder(version, "changes")])
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Make `rows` the whole content of the table, and return the version."""
         version = self.version() + 1 if version is None else version
-        rows = rows.select(self.schema.names)
-        if self.partition_by:
-            write_partitioned(rows, self.folder(version), self.partition_by)
-        else:
-            write_table(rows, self.folder(version))
+        written = self._write(rows.select(self.schema.names), self.folder(version))
+        self._commit(self.folder(version), {name: [version] for name in written})
         return version
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> int:
@@ -94,26 +94,71 @@ class VersionedTable:
         version = self.version() + 1 if version is None else version
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         changes = rows.select(*self.schema.names, deleted.alias(DELETED))
-        write_table(changes, self.folder(version, "changes"))
-        if len(self._live()[1]) >= self.snapshot_every:
-            self.replace(self.read(), version)
+        _, index = self._newest(version)
+        for name in self._write(changes, self.folder(version, "changes")):
+            index.setdefault(name, [-1]).append(version)
+
+        due = [name for name in index if len(index[name]) > self.snapshot_every]
+        if due:
+            folded = self._merge({name: index.pop(name) for name in due})
+            index |= {name: [version] for name in self._write(folded, self.folder(version))}
+        self._commit(self.folder(version, "changes"), index)
         return version
 
     def folder(self, version: int, kind: str = "snapshot") -> str:
-        """Where a version lies. A snapshot is an ordinary table that any job can read."""
+        """Where a version lies. What `replace` wrote is an ordinary table that any job can read."""
         return f"{self.path}/{version:010d}.{kind}"
 
-    def _live(self, before: int | None = None) -> tuple[int, list[int]]:
-        """The newest complete snapshot, -1 if there is none, and the versions changed since."""
-        matches = filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path)))
-        changes = []
-        for version, kind in sorted(((int(name[1]), name[2]) for name in matches), reverse=True):
-            visible = before is None or version < before
-            if visible and exists(self.spark, f"{self.folder(version, kind)}/_SUCCESS"):
-                if kind == "snapshot":
-                    return version, changes
-                changes.append(version)
-        return -1, changes
+    def _merge(self, index: Index, among: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            if among is None:
+                return rows
+            return join_nulls_equal(rows, among, among.columns, "left_semi")
+
+        snapshots, changes = [], []
+        for name, (snapshot, *versions) in index.items():
+            if snapshot >= 0:
+                snapshots.append(f"{self.folder(snapshot)}/{name}")
+            changes += [f"{self.folder(version, 'changes')}/{name}" for version in versions]
+
+        if snapshots:
+            rows = wanted(read_parquet(self.spark, snapshots, self.schema))
+        else:
+            rows = self.spark.createDataFrame([], self.schema).where(F.lit(False))
+        if changes:
+            version = F.regexp_extract("_metadata.file_path", r".*/(\d+)\.changes/", 1)
+            changed = wanted(self._read_changes(changes).withColumn("_version", version))
+            untouched = join_nulls_equal(rows, changed.select(*self.keys), self.keys, "left_anti")
+            if any(len(versions) > 1 for _, *versions in index.values()):
+                changed = top_per_group(changed, self.keys, "_version", [], rank="_rank")
+            rows = untouched.unionByName(changed.where(~F.col(DELETED)).select(self.schema.names))
+        return rows.select(self.schema.names)
+
+    def _read_changes(self, folders: list[str]) -> DataFrame:
+        schema = record(self.schema, **{DELETED: BooleanType()})
+        return read_parquet(self.spark, folders, schema).select(schema.names)
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        """Write the rows and name the subfolders of their parts; without parts, that is `""`."""
+        if self.part is not None:
+            write_partitioned(rows.withColumn("part", self.part), folder, "part")
+            return [name for name in child_names(self.spark, folder) if name.startswith("part=")]
+        if self.partition_by:
+            write_partitioned(rows, folder, self.partition_by)
+        else:
+            write_table(rows, folder)
+        return [""]
+
+    def _commit(self, folder: str, index: Index) -> None:
+        write_text(self.spark, f"{folder}/{_INDEX}", json.dumps(index))
+
+    def _newest(self, before: int | None = None) -> tuple[int, Index]:
+        folders = filter(None, map(_FOLDER_NAME.fullmatch, child_names(self.spark, self.path)))
+        for version, name in sorted(((int(f[1]), f[0]) for f in folders), reverse=True):
+            index = f"{self.path}/{name}/{_INDEX}"
+            if (before is None or version < before) and exists(self.spark, index):
+                return version, json.loads(read_text(self.spark, index))
+        return -1, {}
 
 
 def changes_between(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

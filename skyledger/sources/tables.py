@@ -18,19 +18,22 @@ TABLE_SCHEMAS = {
     "booking_events": schemas.BOOKING_EVENTS,
     "booking_lines": schemas.BOOKING_LINES,
     "bookings": schemas.BOOKINGS,
+    "erasure_requests": schemas.ERASURE_REQUESTS,
+    "flight_capacity": schemas.FLIGHT_CAPACITY,
+    "repaired_lines": schemas.REPAIRED_LINES,
     "run_parameters": schemas.RUN_PARAMETERS,
 }
 
 FILES_PER_BATCH = 10_000
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan a plain or partitioned table; one without files has no rows."""
+def read_parquet(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Scan a plain or partitioned table, or several folders as one; no files give no rows."""
     # Left alone, Spark lists a partitioned table with one task per folder.
     tasks = str(2 * spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     with unless_configured(spark, listing):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).load(path, format="parquet")
 
 
 def read_airports(spark: SparkSession, path: str) -> DataFrame:

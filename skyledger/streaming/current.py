@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.domain.bookings import current_state
+from skyledger.domain.bookings import current_state, departure_month
 from skyledger.domain.events import open_events, passenger_products
 from skyledger.functions.times import utc_time
 from skyledger.schemas import BOOKING_STATE, PASSENGER_FLIGHT
@@ -15,7 +15,8 @@ from skyledger.workspace import new_folder
 
 def current_bookings_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The state that `start_current_bookings` keeps in `folder`."""
-    return VersionedTable(spark, f"{folder}/state", BOOKING_STATE, PASSENGER_FLIGHT)
+    path = f"{folder}/state"
+    return VersionedTable(spark, path, BOOKING_STATE, PASSENGER_FLIGHT, departure_month())
 
 
 def start_current_bookings(

@@ -12,11 +12,12 @@ from skyledger.domain.bookings import (
     REQUESTED,
     WAITLISTED,
     dated_events,
+    departure_month,
     has_status,
 )
 from skyledger.domain.events import named_passenger_flights
 from skyledger.functions.basic import all_present, floor_div, holds
-from skyledger.functions.times import HOUR, utc_time
+from skyledger.functions.times import HOUR, WEEK, utc_time
 from skyledger.operators.sequences import match_previous
 from skyledger.operators.timeline import Timeline, sweep
 from skyledger.schemas import PASSENGER_FLIGHT, PASSENGER_FLIGHT_KEY, TEXT, record
@@ -31,12 +32,14 @@ ANSWER_TIME = 72 * HOUR
 
 def _decisions_table(spark: SparkSession, folder: str) -> VersionedTable:
     schema = record(PASSENGER_FLIGHT_KEY, event_at=LongType(), booking_status=TEXT)
-    return VersionedTable(spark, f"{folder}/decisions", schema, schema.names)
+    week = floor_div("event_at", WEEK)
+    return VersionedTable(spark, f"{folder}/decisions", schema, schema.names, week)
 
 
 def _matches_table(spark: SparkSession, folder: str) -> VersionedTable:
     key = record(PASSENGER_FLIGHT_KEY, event_at=LongType())
-    return VersionedTable(spark, f"{folder}/matches", record(key, confirmed=LongType()), key.names)
+    schema, week = record(key, confirmed=LongType()), floor_div("event_at", WEEK)
+    return VersionedTable(spark, f"{folder}/matches", schema, key.names, week)
 
 
 def _match_decisions(timeline: Timeline, decisions: DataFrame) -> DataFrame:
@@ -71,9 +74,11 @@ def start_quick_cancellations(
             touched, (low, high) = scratch.store_and_measure(spans, extent)
             if low is None:
                 return
+            first, last = low - QUICK_CANCELLATION, high + QUICK_CANCELLATION
+            weeks = range(first // WEEK, last // WEEK + 1)
             nearby = (
-                decisions.read(before=number, among=touched.select(PASSENGER_FLIGHT))
-                .where(at.between(low - QUICK_CANCELLATION, high + QUICK_CANCELLATION))
+                decisions.read(before=number, among=touched.select(PASSENGER_FLIGHT), parts=weeks)
+                .where(at.between(first, last))
                 .unionByName(fresh)
             )
             found = sweep(nearby, PASSENGER_FLIGHT, "event_at", _match_decisions, scratch.store)
@@ -96,7 +101,7 @@ def read_quick_cancellations(spark: SparkSession, folder: str) -> DataFrame:
 def _requests_table(spark: SparkSession, folder: str) -> VersionedTable:
     key = record(PASSENGER_FLIGHT_KEY, slot=LongType())
     schema = record(key, asked=LongType(), answered=BooleanType())
-    return VersionedTable(spark, f"{folder}/requests", schema, key.names)
+    return VersionedTable(spark, f"{folder}/requests", schema, key.names, departure_month())
 
 
 def _clock_table(spark: SparkSession, folder: str) -> VersionedTable:

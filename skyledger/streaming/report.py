@@ -6,6 +6,9 @@ Each batch's changes run through three tables, and nothing else is counted again
 - `visits`: each passenger's number of legs per country, season and weekday.
 - `counts`: the passengers per country, season and weekday. A passenger enters the count with
   their first such leg and leaves it with their last.
+
+A batch opens only the departure months of `legs`, and the seasons and weekdays of `visits`, that it
+changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType
 
-from skyledger.domain.bookings import CONFIRMED, current_state, has_status
+from skyledger.domain.bookings import CONFIRMED, current_state, departure_month, has_status
 from skyledger.functions.basic import all_present, holds
 from skyledger.parameters import HOME_MARKET, REPORT_WINDOW, DateWindow, Market
 from skyledger.plans.destinations import (
@@ -35,12 +38,13 @@ _VISIT = ["passenger_uci", *CELL]
 
 def _legs_table(spark: SparkSession, folder: str) -> VersionedTable:
     schema = record(PASSENGER_FLIGHT_KEY, arrival_datetime=TEXT, arrival_date=DateType())
-    return VersionedTable(spark, f"{folder}/legs", schema, PASSENGER_FLIGHT)
+    return VersionedTable(spark, f"{folder}/legs", schema, PASSENGER_FLIGHT, departure_month())
 
 
 def _visits_table(spark: SparkSession, folder: str) -> VersionedTable:
     schema = record(**dict.fromkeys(_VISIT, TEXT), legs=LongType(), legs_before=LongType())
-    return VersionedTable(spark, f"{folder}/visits", schema, _VISIT)
+    report_row = F.xxhash64("season", "day_of_week")
+    return VersionedTable(spark, f"{folder}/visits", schema, _VISIT, report_row)
 
 
 def _counts_table(spark: SparkSession, folder: str) -> VersionedTable:

@@ -5,6 +5,7 @@ of a passenger in one task. Here a batch's new activities are merged with the st
 them instead, by an operator that splits busy passengers.
 """
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from pyspark.sql.types import LongType
 
 from skyledger.domain.bookings import dated_events
 from skyledger.domain.events import open_events
-from skyledger.functions.basic import all_present
-from skyledger.functions.times import MINUTE, utc_time
+from skyledger.functions.basic import all_present, floor_div
+from skyledger.functions.times import MINUTE, WEEK, utc_time
 from skyledger.operators.sequences import merge_spans
 from skyledger.operators.timeline import sweep
 from skyledger.schemas import TEXT, record
@@ -28,9 +29,11 @@ SESSION_GAP = 30 * MINUTE
 
 
 def _sessions_table(spark: SparkSession, folder: str) -> VersionedTable:
-    key = record(passenger_uci=TEXT, first_at=LongType())
-    schema = record(key, last_at=LongType(), activities=LongType())
-    return VersionedTable(spark, f"{folder}/sessions", schema, key.names)
+    """Sessions lie in the week in which they end, as one that is still open may be of any age."""
+    times = record(first_at=LongType(), last_at=LongType())
+    schema = record(record(passenger_uci=TEXT), times, activities=LongType())
+    key = ["passenger_uci", "last_at"]
+    return VersionedTable(spark, f"{folder}/sessions", schema, key, floor_div("last_at", WEEK))
 
 
 def _new_activities(events: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def start_sessions(events: DataFrame, folder: str, every: str | None = None) ->
             if low is None:
                 return
             active = scratch.store(fresh.select("passenger_uci").distinct())
-            stored = table.read(before=number, among=active)
+            stored = table.read(before=number, among=active, parts=range(low // WEEK, sys.maxsize))
             nearby = stored.where((F.col("last_at") >= low) & (F.col("first_at") <= high))
             spans = nearby.union(fresh.select("passenger_uci", at, at, F.lit(1)))
             merged = sweep(spans, ["passenger_uci"], "first_at", merge, scratch.store)

@@ -93,6 +93,25 @@ def test_stopped_write_leaves_the_earlier_state(spark, table, write):
     assert_rows(table.read(), [("a", 1), ("b", 2), (None, 1)])
 
 
+def test_parts_that_a_batch_does_not_touch_are_neither_read_nor_folded(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ENTRY, ["key"], F.length("key"), snapshot_every=2)
+    table.replace(spark.createDataFrame([("a", 1), ("bb", 1), ("ccc", 1)], ENTRY))
+    upsert(table, ("b", 2, False), ("bb", 2, False), ("ccc", 2, False))
+    untouched = {file: file.read_bytes() for file in tmp_path.glob("*/part=2/*.parquet")}
+    for file in untouched:
+        file.write_text("no longer Parquet")
+
+    upsert(table, ("a", 3, False), ("ccc", None, True))
+    assert [part.name for part in tmp_path.glob("*2.snapshot/part=*")] == ["part=1"]
+    keys = spark.createDataFrame([("a",), ("b",), ("ccc",)], "key string")
+    assert_rows(table.read(among=keys), [("a", 3), ("b", 2)])
+
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert len(untouched) == 2
+    assert_rows(table.read(), [("a", 3), ("b", 2), ("bb", 2)])
+
+
 def test_changes_between_two_states_turn_one_into_the_other(spark, table):
     wanted = [("a", 1), ("c", None), (None, 5)]
     changes = changes_between(table.read(), spark.createDataFrame(wanted, ENTRY), ["key"])

@@ -151,10 +151,25 @@ def test_long_run_folds_its_changes_into_a_snapshot(spark, awkward_dir, tmp_path
     files.write.parquet(table_path(str(tmp_path), "booking_events"))
     events = stream_table(spark, str(tmp_path), "booking_events", files_per_batch=1)
     current.start_current_bookings(events, folder).awaitTermination()
-    assert len({file.parent for file in local_files(table.read())}) == 3
+    busiest = table.read().groupBy(table.part).count().orderBy("count").tail(1)[0][0]
+    assert len({file.parent for file in local_files(table.read(parts=[busiest]))}) == 3
     assert_matches_sql(table.read(), results_sql.CURRENT_BOOKINGS, awkward_dir)
 
 
+@pytest.mark.parametrize("job", [JOBS[1], *JOBS[4:6]], ids=str)
+def test_batch_does_not_open_the_stored_state_of_other_times(spark, awkward_dir, tmp_path, job):
+    static = [read_table(spark, awkward_dir, name) for name in job.static]
+    build, (start,) = booking if job.source == "bookings" else event_about, job.streams
+    for at in ("2018-01-10T00:00:00Z", "2019-07-10T00:00:00Z"):
+        row = build(event_timestamp=at, departure_datetime=at, arrival_datetime=at)
+        stream = land(tmp_path, job.source, arrow_table(job.source, [row]))
+        start(stream, *static, str(tmp_path / "job")).awaitTermination()
+        stored = list(tmp_path.glob("job/*/*/part=*/*.parquet"))
+        assert stored
+        for file in stored:
+            file.write_text("no longer Parquet")
+
+
 def test_failure_of_one_stream_stops_its_companion(spark, awkward_dir, tmp_path):
     def fail(batch: DataFrame, number: int) -> None:
         raise OSError("disk full")
