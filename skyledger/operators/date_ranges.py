@@ -5,6 +5,8 @@ only for conditions made of constants, so a bounded number of dates is fetched t
 more than that the condition is merely wider: it saves reading, and never decides a result.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,14 +77,24 @@ def _bridge(spans: list[Span]) -> list[Span]:
     return list(zip(starts, [*(before for before, _ in widest), reached]))
 
 
-def narrow_to_dates(rows: DataFrame, day: Column, others: DataFrame) -> DataFrame:
-    """Leave out rows whose date `day` does not occur in `others`. Rows without a date stay."""
-    number = F.unix_date(day).alias("_day")
-    days = others.select(number).distinct().dropna().take(MAX_FETCHED + 1)
+def is_one_of(day: str, days: Collection[int | None]) -> Column:
+    """Whether the date column `day` is one of these days since 1970; None stands for null."""
+    listed = ", ".join(str(number) for number in days if number is not None)
+    if not listed:
+        return F.col(day).isNull() & F.lit(None in days)
+    # One set test evaluates `day` once per row, where a list of ranges would for each bound.
+    return F.coalesce(F.expr(f"unix_date(`{day}`) IN ({listed})"), F.lit(None in days))
+
+
+def narrow_to_dates(
+    rows: DataFrame, day: Column, others: DataFrame, also: Collection[int] = ()
+) -> DataFrame:
+    """Leave out rows whose date `day` is not in `others`, nor among the days since 1970 `also`.
+
+    Rows without a date stay.
+    """
+    days = others.select(F.unix_date(day)).distinct().dropna().take(MAX_FETCHED + 1)
     if len(days) > MAX_FETCHED:
         return rows
-    if not days:
-        return rows.where(day.isNull())
-    # One set test evaluates `day` once per row, where a list of ranges would for each bound.
-    listed = ", ".join(str(value) for (value,) in days)
-    return rows.select("*", number).where(f"coalesce(_day IN ({listed}), true)").drop("_day")
+    wanted = is_one_of("_day", {*(number for (number,) in days), *also, None})
+    return rows.withColumn("_day", day).where(wanted).drop("_day")

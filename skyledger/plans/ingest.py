@@ -16,8 +16,9 @@ from skyledger.functions.basic import is_blank
 from skyledger.functions.times import now
 from skyledger.operators.cleaning import LOAD_TIME, null_out, stamp_load
 from skyledger.schemas import AIRPORT_RECORD, BOOKING_RECORD
+from skyledger.sinks.bookings import write_bookings
 from skyledger.sinks.csv import read_quarantine, write_quarantine
-from skyledger.sinks.parquet import write_partitioned, write_table
+from skyledger.sinks.parquet import write_table
 from skyledger.sources.airport_feed import NULL_TOKEN, read_airport_files
 from skyledger.sources.archive import restore_delivery
 from skyledger.sources.booking_feed import parse_booking_lines, read_booking_files
@@ -62,7 +63,7 @@ def load_bookings(spark: SparkSession, source: str, table: str, quarantine: str)
     with cached(parse_booking_lines(read_booking_files(spark, source))) as parsed:
         write_quarantine(parsed, quarantine, loaded_at)
         rows = stamp_load(booking_rows(parsed), loaded_at)
-        written = write_partitioned(rows, table, "arrival_date")
+        written = write_bookings(rows, table)
     log.info("wrote %d booking rows to %s", written, table)
     return written
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from skyledger.domain.bookings import current_state, ties_through
+from skyledger.domain.bookings import current_state, departure_month, ties_through
 from skyledger.domain.events import booking_records, with_arrival_date
 from skyledger.filesystem import has_data
 from skyledger.functions.basic import all_present
@@ -28,8 +28,10 @@ from skyledger.schemas import (
     TEXT,
     record,
 )
+from skyledger.sinks.bookings import date_rewrite, misfiled_days, write_bookings
 from skyledger.sinks.csv import write_quarantine
 from skyledger.sinks.parquet import write_partitioned
+from skyledger.sinks.quarantine import add_to_quarantine
 from skyledger.sinks.versioned import VersionedTable
 from skyledger.sources.airport_feed import NULL_TOKEN, parse_airport_lines
 from skyledger.sources.booking_feed import parse_booking_lines
@@ -73,21 +75,21 @@ def _possible_repeats(stored: DataFrame, records: DataFrame, scratch: Scratch) -
     return narrow_to_dates(stored, written_date("event_timestamp"), records)
 
 
-def append_records(records: DataFrame, table: str, dates_are_derived: bool = False) -> Load:
+def append_records(records: DataFrame, table: str) -> Load:
     """Add those booking records to the table that it does not hold yet.
 
     The table itself is the record of what was loaded, so a repeated or half-finished load needs
-    no clean-up. If each row is known to lie in the partition of its own arrival text, as in any
-    table that only this library has written, `dates_are_derived` skips the partitions that the
-    delivery does not touch.
+    no clean-up. Only the dates that can hold a repeat are opened: those of the records, the null
+    date, and those with misfiled rows.
     """
     spark, loaded_at = records.sparkSession, now()
     records = records.select(BOOKING_RECORD.names)
+    date_rewrite(spark, table).finish()
     with Scratch(spark) as scratch:
         if has_data(spark, table):
+            dated, misfiled = with_arrival_date(records), misfiled_days(spark, table)
             stored = read_bookings(spark, table)
-            if dates_are_derived:
-                stored = narrow_to_dates(stored, F.col("arrival_date"), with_arrival_date(records))
+            stored = narrow_to_dates(stored, F.col("arrival_date"), dated, misfiled)
             missing = new_rows(records, _possible_repeats(stored, records, scratch))
         else:
             missing = records.distinct()
@@ -97,20 +99,19 @@ def append_records(records: DataFrame, table: str, dates_are_derived: bool = Fal
     return Load(loaded_at, written)
 
 
-def append_delivery(
-    lines: DataFrame, table: str, quarantine: str, dates_are_derived: bool = False
-) -> Load:
-    """Append what is new in the raw lines, and overwrite `quarantine` with the corrupt ones."""
+def append_delivery(lines: DataFrame, table: str, quarantine: str) -> Load:
+    """Append what is new in the raw lines, and add the corrupt ones to `quarantine`."""
     with cached(parse_booking_lines(lines)) as parsed:
-        write_quarantine(parsed, quarantine, now())
-        return append_records(booking_records(parsed), table, dates_are_derived)
+        add_to_quarantine(parsed, quarantine, now())
+        return append_records(booking_records(parsed), table)
 
 
 def reload_dates(lines: DataFrame, table: str, quarantine: str, window: DateWindow) -> Load:
     """Replace each arrival date in the window for which the raw lines have rows, and no other."""
     loaded_at = now()
+    date_rewrite(lines.sparkSession, table).finish()
     with cached(parse_booking_lines(lines)) as parsed:
-        write_quarantine(parsed, quarantine, loaded_at)
+        add_to_quarantine(parsed, quarantine, loaded_at)
         delivered = with_arrival_date(booking_records(parsed))
         rows = stamp_load(delivered.where(window.contains("arrival_date")).distinct(), loaded_at)
         written = write_partitioned(rows, table, "arrival_date", "replace_partitions")
@@ -121,7 +122,7 @@ def reload_dates(lines: DataFrame, table: str, quarantine: str, window: DateWind
 def state_table(spark: SparkSession, path: str) -> VersionedTable:
     """Each passenger-flight's state, with the versions that inserted and last changed it."""
     schema = record(BOOKING_STATE, inserted_in=LongType(), changed_in=LongType())
-    return VersionedTable(spark, path, schema, PASSENGER_FLIGHT)
+    return VersionedTable(spark, path, schema, PASSENGER_FLIGHT, departure_month())
 
 
 def merge_into_state(table: VersionedTable, records: DataFrame) -> int:
@@ -230,12 +231,20 @@ def compact(spark: SparkSession, source: str, target: str) -> VersionedTable:
     return table
 
 
-def _working_copy(spark: SparkSession, data_dir: str, folder: str) -> str:
+def working_copy(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Copy a data folder's bookings into `folder`, for a job that changes them; return the path."""
     table = f"{folder}/bookings"
-    write_partitioned(read_table(spark, data_dir, "bookings"), table, "arrival_date")
+    write_bookings(read_table(spark, data_dir, "bookings"), table)
     return table
 
 
+def working_quarantine(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Set a data folder's corrupt booking lines aside in `folder`, and return the path."""
+    quarantine, lines = f"{folder}/quarantine", read_table(spark, data_dir, "booking_lines")
+    write_quarantine(parse_booking_lines(lines), quarantine, now())
+    return quarantine
+
+
 def append_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the archived delivery to a copy of the bookings and return the rows it added.
 
@@ -243,7 +252,7 @@ def append_new_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     rewritten.
     """
     folder = new_folder(spark, "append")
-    table = _working_copy(spark, data_dir, folder)
+    table = working_copy(spark, data_dir, folder)
     lines = read_table(spark, data_dir, "booking_lines")
     load = append_delivery(lines, table, f"{folder}/quarantine")
     return read_bookings(spark, table).where(load.wrote_row()).drop(LOAD_TIME)
@@ -255,7 +264,7 @@ def reload_arrival_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     A corrected delivery replaces just the dates that it has rows for, which `replaced` marks.
     """
     folder = new_folder(spark, "reload")
-    table = _working_copy(spark, data_dir, folder)
+    table = working_copy(spark, data_dir, folder)
     lines = read_table(spark, data_dir, "booking_lines")
     load = reload_dates(lines, table, f"{folder}/quarantine", RELOAD_WINDOW)
     return (

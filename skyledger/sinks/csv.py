@@ -35,16 +35,22 @@ def _options(columns: list[str]) -> dict[str, str]:
     return _DIALECT | {"nullValue": "\\N"} if len(columns) == 1 else _DIALECT
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Overwrite a folder with the rows, in their order if they have one."""
-    writer = rows.write.options(partitionOverwriteMode="static", **_options(rows.columns))
+def write_csv(
+    rows: DataFrame, path: str, partition_by: str | None = None, keep_others: bool = False
+) -> None:
+    """Overwrite a folder with the rows, in their order if they have one.
+
+    With `keep_others`, only the partitions that the rows have are overwritten.
+    """
+    mode = "dynamic" if keep_others else "static"
+    writer = rows.write.options(partitionOverwriteMode=mode, **_options(rows.columns))
     (writer.partitionBy(partition_by) if partition_by else writer).csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """Read what `write_csv` wrote."""
     reader = spark.read.option("nullValue", _UNUSED_TEXT).options(**_options(schema.names))
-    rows = reader.csv(path, schema, multiLine=True, mode="FAILFAST")
+    rows = reader.options(**options).csv(path, schema, multiLine=True, mode="FAILFAST")
     return rows.select(*(f"`{name}`" for name in schema.names))
 
 
@@ -61,4 +67,4 @@ def write_quarantine(lines: DataFrame, path: str, quarantined_at: int) -> int:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The lines that were set aside, with their origin, reason and time of quarantine."""
-    return read_csv(spark, path, QUARANTINE)
+    return read_csv(spark, path, QUARANTINE, recursiveFileLookup="true")

@@ -16,15 +16,15 @@ from skyledger.workspace import new_folder
 def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append the new rows of a stream of raw lines to the table `bookings` in `folder`.
 
-    Corrupt lines go to `quarantine/batch=<number>`. Repeats are recognised by looking into the
-    partitions that a batch touches, so there is no second copy of the table in stream state and
-    no limit on how late a repeat may come.
+    Corrupt lines go to `quarantine`. Repeats are recognised by looking into the partitions that
+    a batch touches, so there is no second copy of the table in stream state and no limit on how
+    late a repeat may come.
     """
     table = table_path(folder, "bookings")
     make_folder(lines.sparkSession, table)
 
-    def load(batch: DataFrame, number: int) -> None:
-        append_delivery(batch, table, f"{folder}/quarantine/batch={number}", dates_are_derived=True)
+    def load(batch: DataFrame, _: int) -> None:
+        append_delivery(batch, table, f"{folder}/quarantine")
 
     return start_batches(lines, folder, load, every)
 

@@ -1,16 +1,19 @@
 """Changing stored tables: what stays untouched, and what running a job again does."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.domain.events import booking_records
 from skyledger.operators.joins import BROADCAST_BYTES_SETTING
 from skyledger.parameters import DateWindow
 from skyledger.plans import maintenance, maintenance_sql
 from skyledger.schemas import AIRPORT_RECORD
+from skyledger.sinks.bookings import write_bookings
 from skyledger.sinks.csv import read_quarantine
 from skyledger.sinks.parquet import write_partitioned
 from skyledger.sources.booking_feed import parse_booking_lines
@@ -66,6 +69,28 @@ def test_append_adds_only_unknown_rows_and_only_once(spark, table, quarantine, b
     assert_rows(read_quarantine(spark, quarantine).select("raw_line"), [("made-up damage",)])
 
 
+@pytest.mark.parametrize("noted_on", ["write", "first append"])
+def test_append_opens_only_the_dates_that_can_hold_a_repeat(spark, table, quarantine, noted_on):
+    if noted_on == "write":
+        write_bookings(frame(spark, "bookings", STORED), table)
+    else:
+        maintenance.append_delivery(delivery(spark, feed_line()), table, quarantine)
+    (july,) = Path(table).glob("arrival_date=2019-07-01/*.parquet")
+    july.write_text("no longer Parquet")
+    lines = [feed_line(passenger_uci=name) for name in ("A", "misfiled", "new")]
+    assert maintenance.append_delivery(delivery(spark, *lines), table, quarantine).rows == 1
+
+
+def test_quarantine_keeps_every_delivery_and_doubles_none(spark, table, quarantine):
+    monday, tuesday = delivery(spark, "made-up 1", "made-up 1"), delivery(spark, "made-up 2")
+    backfill = delivery(spark, "made-up 3").withColumn("source_file", F.lit("backfill.json"))
+    for lines in (monday, tuesday, delivery(spark, feed_line()), monday.union(backfill)):
+        maintenance.append_delivery(lines, table, quarantine)
+    maintenance.reload_dates(backfill, table, quarantine, IN_JULY)
+    expected = [(f"made-up {number}",) for number in (1, 1, 2, 3)]
+    assert_rows(read_quarantine(spark, quarantine).select("raw_line"), expected)
+
+
 def test_append_does_not_publish_what_a_killed_one_left_behind(spark, table, quarantine):
     finished_task = f"{table}/_temporary/0/task_0_m_000000"
     write_partitioned(frame(spark, "bookings", [booking(**JULY)]), finished_task, "arrival_date")
@@ -100,6 +125,17 @@ def test_state_is_the_same_after_batches_and_a_repeated_delivery(spark, awkward_
     assert_matches_sql(merged, maintenance_sql.STATE_AFTER_MERGE, awkward_dir)
 
 
+def test_merge_opens_only_the_departure_months_of_its_delivery(spark, tmp_path):
+    state = replace(maintenance.state_table(spark, str(tmp_path)), snapshot_every=1)
+    flown = booking(departure_datetime="2018-01-01T10:00:00Z")
+    maintenance.merge_into_state(state, frame(spark, "bookings", [flown, booking()]))
+    min(tmp_path.glob("*/*/*.parquet")).write_text("no longer Parquet")
+    cancelled = booking(booking_status="CANCELLED", event_timestamp="2019-03-02T00:00:00Z")
+    version = maintenance.merge_into_state(state, frame(spark, "bookings", [cancelled]))
+    folded = spark.read.parquet(state.folder(version))
+    assert_rows(folded.select("booking_status", "inserted_in"), [("CANCELLED", 0)])
+
+
 def test_merging_airports_again_changes_nothing(spark, awkward_dir, tmp_path, quarantine):
     stored, lines = read_tables(spark, awkward_dir, "airports", "airport_lines")
     merged = maintenance.merged_airports_table(spark, str(tmp_path / "airports"))
