@@ -148,7 +148,9 @@ def _all_are(path: str, *kinds: str) -> str:
     return f"list_has_all({['NULL', *kinds]}, json_type(message, '{_RECORD_PATH}.{path}'))"
 
 
-DELIVERY = f"""
+def delivery(table: str) -> str:
+    """A table of raw lines as judged `lines`, their `line_rows`, and the distinct `delivered`."""
+    return f"""
 lines AS (
     SELECT *, trim(raw_line, ' ') = '' AS blank,
         NOT blank AND NOT coalesce(
@@ -162,10 +164,10 @@ lines AS (
             AND {_all_are("productsList[*].flight", "OBJECT")}, false) AS corrupt,
         json_extract(message, '{_RECORD_PATH}.passengersList[*]') AS passengers,
         json_extract(message, '{_RECORD_PATH}.productsList[*]') AS products
-    FROM (SELECT *, try_cast(raw_line AS JSON) AS message FROM booking_lines)
+    FROM (SELECT *, try_cast(raw_line AS JSON) AS message FROM {table})
 ),
-delivered AS (
-    SELECT DISTINCT message ->> 'timestamp' AS event_timestamp,
+line_rows AS (
+    SELECT line_id, message ->> 'timestamp' AS event_timestamp,
         passenger ->> 'uci' AS passenger_uci,
         try_cast(passenger ->> 'age' AS BIGINT) AS passenger_age,
         passenger ->> 'passengerType' AS passenger_type,
@@ -178,7 +180,11 @@ delivered AS (
         {written_date("arrival_datetime")} AS arrival_date
     FROM (SELECT line_id, message, unnest(passengers) AS passenger FROM lines WHERE NOT corrupt)
     JOIN (SELECT line_id, unnest(products) AS product FROM lines) USING (line_id)
-)"""
+),
+delivered AS (SELECT DISTINCT * EXCLUDE (line_id) FROM line_rows)"""
+
+
+DELIVERY = delivery("booking_lines")
 
 _NUMBER_TYPES = {
     "airport_id": "INT",

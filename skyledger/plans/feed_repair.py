@@ -1,19 +1,19 @@
-"""Looking into the raw booking feed: what it really contains, and what corrupt lines still hold."""
+"""Looking into the raw booking feed, and getting bookings back from its corrupt lines."""
 
-import json
 import logging
-from collections import Counter
-from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
-from skyledger.domain.events import passenger_products, with_arrival_date
-from skyledger.functions.basic import all_present
+from skyledger.domain.events import booking_records, passenger_products, with_arrival_date
+from skyledger.functions.basic import all_present, is_blank
+from skyledger.functions.damaged_json import Members, objects_in
 from skyledger.functions.times import now, stored_instant, utc_time
 from skyledger.operators.cleaning import LOAD_TIME, stamp_load
+from skyledger.operators.joins import join_nulls_equal
+from skyledger.operators.json_shapes import count_paths
+from skyledger.plans.maintenance import Load, append_records, working_copy, working_quarantine
 from skyledger.schemas import (
     BOOKING_MESSAGE,
     BOOKING_RECORD,
@@ -24,101 +24,66 @@ from skyledger.schemas import (
     TEXT,
     record,
 )
-from skyledger.sinks.csv import read_quarantine, write_quarantine
+from skyledger.sinks.csv import read_quarantine
 from skyledger.sinks.parquet import write_partitioned
+from skyledger.sinks.quarantine import filter_quarantine, settled_quarantine
 from skyledger.sources.booking_feed import parse_booking_lines
-from skyledger.sources.tables import read_parquet, read_table
-from skyledger.workspace import new_folder
+from skyledger.sources.tables import read_bookings, read_parquet, read_table
+from skyledger.workers import ship_library
+from skyledger.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 SALVAGED_BOOKINGS = record(BOOKINGS, source_file=TEXT, line_id=LongType(), reason=TEXT)
 
-# A complete JSON string, and a complete object with up to three levels of objects.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_OBJECT = rf'\{{(?:[^{{}}"]++|{_STRING})*+\}}'
-for _ in range(2):
-    _OBJECT = rf'\{{(?:[^{{}}"]++|{_STRING}|{_OBJECT})*+\}}'
-
 
 def describe_json(lines: DataFrame) -> DataFrame:
-    """Every path and JSON type in the lines that are JSON objects, how often and since when.
+    """Every path and JSON type in the lines that are JSON objects, how often and since when."""
+    paths = count_paths(lines, "raw_line", stored_instant("received_at"))
+    return paths.withColumn("first_received", utc_time("first")).drop("first")
 
-    Spark's functions cannot descend to an unknown depth in one pass, so each Arrow batch is
-    walked in Python. A batch yields one row per path and type, which Spark then adds up.
-    """
 
-    # Defined in here so that it is sent to the executors whole and they need not import it.
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
-        # `int` refuses NaN and Infinity, which are not JSON.
-        decode = json.JSONDecoder(parse_int=float, parse_constant=int).decode
-
-        def values_of(line: str) -> Iterator[tuple[str, str]]:
-            try:
-                root = decode(line)
-            except (ValueError, RecursionError):
-                return
-            pending = list(root.items()) if isinstance(root, dict) else []
-            while pending:
-                path, value = pending.pop()
-                yield path, kinds.get(type(value), "null")
-                if isinstance(value, dict):
-                    pending += [(f"{path}.{name}", member) for name, member in value.items()]
-                elif isinstance(value, list):
-                    pending += [(f"{path}[]", element) for element in value]
-
-        for batch in batches:
-            occurrences, holders, first = Counter(), Counter(), {}
-            for line, received in zip(*batch.sort_by("received").to_pydict().values()):
-                found = list(values_of(line))
-                distinct = set(found)
-                occurrences.update(found)
-                holders.update(distinct)
-                first.update(dict.fromkeys(distinct.difference(first), received))
-            # Half a surrogate pair is a legal JSON escape but has no UTF-8 form.
-            rows = [
-                (key[0].encode(errors="replace").decode(), key[1], count, holders[key], first[key])
-                for key, count in occurrences.items()
-            ]
-            if rows:
-                names = ["path", "json_type", "occurrences", "line_count", "received"]
-                yield pa.record_batch([pa.array(column) for column in zip(*rows)], names=names)
-
-    tallies = lines.select("raw_line", stored_instant("received_at").alias("received")).mapInArrow(
-        tally, "path string, json_type string, occurrences long, line_count long, received long"
-    )
-    return tallies.groupBy("path", "json_type").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.sum("line_count").alias("line_count"),
-        utc_time(F.min("received")).alias("first_received"),
-    )
+def _as_text(layout: DataType) -> DataType:
+    """The layout with text in all its leaves."""
+    if isinstance(layout, StructType):
+        return record(**{field.name: _as_text(field.dataType) for field in layout})
+    return ArrayType(_as_text(layout.elementType)) if isinstance(layout, ArrayType) else TEXT
 
 
-def _whole_elements(member: str, element: DataType) -> Column:
-    """The complete objects at the start of the list `member`, wherever it stands in the line."""
-    intact = F.regexp_extract("raw_line", rf'"{member}"\s*:\s*\[((?:[\s,]++|null|{_OBJECT})*+)', 1)
-    objects = F.regexp_extract_all(intact, F.lit(_OBJECT), F.lit(0))
-    return F.transform(objects, lambda text: F.from_json(text, element))
+def _fitted(value: object, layout: DataType) -> object:
+    """What a value holds of a layout, with null for the rest. Lists keep their whole objects."""
+    if isinstance(layout, StructType):
+        if not isinstance(value, Members):
+            return None
+        return {field.name: _fitted(value.get(field.name), field.dataType) for field in layout}
+    if isinstance(layout, ArrayType):
+        elements = value if isinstance(value, list) else []
+        whole = (item for item in elements if isinstance(item, Members) and item.is_whole)
+        return [_fitted(item, layout.elementType) for item in whole]
+    return value if isinstance(value, str) else None
+
+
+def _messages_in(line: str | None) -> list[object]:
+    return [_fitted(found, BOOKING_MESSAGE) for found in objects_in(line or "") if "event" in found]
 
 
 def salvage_rows(quarantined: DataFrame) -> DataFrame:
     """The booking rows that corrupt lines still spell out, each with the first line that does.
 
-    From a cut-off or garbled line, the passengers and products that are complete are taken. An
-    age given as text is read if it is a whole number and else left null. Nothing is guessed: a
-    row is kept only if it has an event time, a status and a whole passenger-flight.
+    A line may hold several events, whole or cut off. Of each, the passengers and products that
+    are complete are paired with each other, and never with those of another event. An age given
+    as text is read if it is a whole number and else left null. Nothing is guessed: a row is kept
+    only if it has an event time, a status and a whole passenger-flight.
     """
-    lists = BOOKING_MESSAGE["event"].dataType["DataElement"].dataType["travelrecord"].dataType
-    passenger = record(lists["passengersList"].dataType.elementType, age=TEXT)
-    product = lists["productsList"].dataType.elementType
-    timestamp = F.regexp_extract("raw_line", rf'"timestamp"\s*:\s*({_STRING})', 1)
-    unescaped = F.from_json(F.concat(F.lit("["), timestamp, F.lit("]")), ArrayType(TEXT))
-    events = quarantined.select(
-        F.struct("source_file", "line_id", "reason").alias("origin"),
-        F.get(unescaped, 0).alias("event_timestamp"),
-        _whole_elements("passengersList", passenger).try_cast(PASSENGERS).alias("passengers"),
-        _whole_elements("productsList", product).cast(PRODUCTS).alias("products"),
+    ship_library(quarantined.sparkSession)
+    messages = F.udf(_messages_in, ArrayType(_as_text(BOOKING_MESSAGE)), useArrow=True)
+    lists = F.col("event.DataElement.travelrecord")
+    origin = F.struct("source_file", "line_id", "reason").alias("origin")
+    events = quarantined.select(origin, F.inline_outer(messages("raw_line"))).select(
+        "origin",
+        F.col("timestamp").alias("event_timestamp"),
+        lists["passengersList"].try_cast(PASSENGERS).alias("passengers"),
+        lists["productsList"].cast(PRODUCTS).alias("products"),
     )
     usable = all_present("event_timestamp", "booking_status", *PASSENGER_FLIGHT)
     rows = passenger_products(events).where(usable).groupBy(BOOKING_RECORD.names)
@@ -138,6 +103,28 @@ def load_salvaged(spark: SparkSession, quarantine: str, table: str) -> int:
     return written
 
 
+def corrections(quarantined: DataFrame, repairs: DataFrame) -> DataFrame:
+    """For each quarantined `line_id`, the event of its first repair that is sound and not blank."""
+    attempts = repairs.where(~is_blank("raw_line")).join(quarantined, "line_id", "left_semi")
+    sound = parse_booking_lines(attempts).where(F.col("reason").isNull())
+    first = F.min_by(F.struct("event_timestamp", "passengers", "products"), "repair_id")
+    return sound.groupBy("line_id").agg(first.alias("event")).select("line_id", "event.*")
+
+
+def replay(repairs: DataFrame, table: str, quarantine: str) -> tuple[Load, DataFrame]:
+    """Append the new rows of the corrected lines, and then release those lines from quarantine.
+
+    In that order, a stopped replay is completed by running it again. Returns the load and the
+    corrections that it used.
+    """
+    spark = repairs.sparkSession
+    corrected = materialize(corrections(settled_quarantine(spark, quarantine), repairs))
+    load = append_records(booking_records(corrected), table)
+    if not corrected.isEmpty():
+        filter_quarantine(spark, quarantine, lambda q: q.join(corrected, "line_id", "left_anti"))
+    return load, corrected
+
+
 def discover_booking_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that the raw feed really has, with their types and first appearance.
 
@@ -154,8 +141,27 @@ def salvage_corrupt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     it joins the main table.
     """
     folder = new_folder(spark, "salvage")
-    lines = read_table(spark, data_dir, "booking_lines")
-    write_quarantine(parse_booking_lines(lines), f"{folder}/quarantine", now())
-    load_salvaged(spark, f"{folder}/quarantine", f"{folder}/bookings")
+    load_salvaged(spark, working_quarantine(spark, data_dir, folder), f"{folder}/bookings")
     salvaged = read_parquet(spark, f"{folder}/bookings", SALVAGED_BOOKINGS)
     return salvaged.select(SALVAGED_BOOKINGS.names).drop(LOAD_TIME)
+
+
+def replay_repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the repairs on copies of the bookings and the quarantine, and say what came of them.
+
+    There is a row for each booking that was `added`, and one for every other line that had been
+    set aside: it is still `quarantined`, or its correction held `nothing_new`.
+    """
+    folder = new_folder(spark, "replay")
+    table = working_copy(spark, data_dir, folder)
+    quarantine = working_quarantine(spark, data_dir, folder)
+    load, corrected = replay(read_table(spark, data_dir, "repaired_lines"), table, quarantine)
+
+    offered = passenger_products(corrected).groupBy(BOOKING_RECORD.names)
+    sources = offered.agg(F.min("line_id").alias("line_id"), F.lit("added").alias("outcome"))
+    written = read_bookings(spark, table).where(load.wrote_row()).drop(LOAD_TIME)
+    added = materialize(join_nulls_equal(written, sources, BOOKING_RECORD.names, "inner"))
+    idle = corrected.join(added, "line_id", "left_anti").select("line_id", F.lit("nothing_new"))
+    waiting = read_quarantine(spark, quarantine).select("line_id", F.lit("quarantined"))
+    lines = idle.union(waiting).toDF("line_id", "outcome")
+    return lines.unionByName(added, allowMissingColumns=True)

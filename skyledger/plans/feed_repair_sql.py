@@ -1,4 +1,6 @@
-"""The members of the raw feed, stated in DuckDB SQL."""
+"""The members of the raw feed and the outcome of its repairs, stated in DuckDB SQL."""
+
+from skyledger.domain.rules_sql import DELIVERY, RECORD, delivery, same
 
 FEED_MEMBERS = """
 WITH RECURSIVE members AS (
@@ -20,3 +22,23 @@ SELECT path,
     min(received_at) AS first_received
 FROM members WHERE path IS NOT NULL GROUP BY ALL
 """
+
+REPLAY_OUTCOMES = f"""
+WITH quarantined AS (WITH {DELIVERY} SELECT line_id FROM lines WHERE corrupt),
+corrections AS (
+    WITH {delivery("repaired_lines")}
+    SELECT line_id, arg_min(raw_line, repair_id) AS raw_line
+    FROM lines SEMI JOIN quarantined USING (line_id) WHERE NOT blank AND NOT corrupt GROUP BY ALL
+),
+added AS (
+    WITH {delivery("corrections")}
+    SELECT min(line_id) AS line_id, 'added' AS outcome, {RECORD}, arrival_date
+    FROM line_rows ANTI JOIN bookings ON {same(RECORD, "line_rows", "bookings")} GROUP BY ALL
+)
+SELECT * FROM added
+UNION ALL BY NAME
+SELECT line_id,
+    CASE WHEN line_id IN (SELECT line_id FROM corrections) THEN 'nothing_new'
+        ELSE 'quarantined' END AS outcome
+FROM quarantined ANTI JOIN added USING (line_id)
+"""

@@ -2,8 +2,11 @@
 
 import gzip
 import json
+from contextlib import suppress
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.domain.events import booking_records
 from skyledger.plans.feed_repair import describe_json, salvage_corrupt_lines, salvage_rows
@@ -53,6 +56,9 @@ CORRUPT = {
     LINE + " junk": "malformed or cut-off JSON",
     LINE + LINE: "malformed or cut-off JSON",
     f"{LINE},{LINE}": "malformed or cut-off JSON",
+    LINE + ',{"_closed":true}]} junk': "malformed or cut-off JSON",
+    LINE + ',{"timestamp":"x"}]} junk': "malformed or cut-off JSON",
+    LINE + '],"items":[{}': "malformed or cut-off JSON",
     "{'timestamp': 'single quotes'}": "malformed or cut-off JSON",
     '{"spare": NaN}': "malformed or cut-off JSON",
     '{"event": "text"}': "a member has the wrong type",
@@ -89,6 +95,11 @@ def test_scalars_in_text_fields_become_text_and_padding_is_ignored(spark):
     assert_rows(booking_records(parse(spark, lines)), [expected])
 
 
+def test_no_undocumented_member_makes_a_line_corrupt(spark):
+    lines = [f'{{"{name}": "yes", {LINE[1:]}' for name in ("_closed", "_rejected", "items")]
+    assert_rows(booking_records(parse(spark, lines)), [record_of()] * 3)
+
+
 def test_every_passenger_takes_every_product_even_a_null_one(spark):
     records = booking_records(parse(spark, [line_with([PASSENGER, None], [PRODUCT, None, {}])]))
     pairs = [("A", "KL"), ("A", None), ("A", None), (None, "KL"), (None, None), (None, None)]
@@ -142,7 +153,32 @@ def test_discovery_follows_any_nesting_and_skips_other_lines(spark):
     assert_rows(members.drop("first_received"), expected)
 
 
-TWO_PRODUCTS = line_with([PASSENGER], [PRODUCT, product_of(booking(origin_airport="LHR"))])
+def test_discovery_reaches_the_bottom_of_a_very_deep_line(spark):
+    line = f'{{"top": 1, "a": {"[" * 14_000}true{"]" * 14_000}}}'
+    members = describe_json(frame(spark, "booking_lines", numbered([line])))
+    sizes = members.groupBy("json_type").agg(F.count("*"), F.max(F.length("path")))
+    assert_rows(sizes, [("number", 1, 3), ("array", 14_000, 27_999), ("boolean", 1, 28_001)])
+
+
+def test_discovery_accepts_just_the_lines_that_a_json_parser_does(spark):
+    random, lines, sound = Random(5), [], set()
+    for number in range(3000):
+        text = list(r'"s\"\u00e9:": [-1.5e+3, 0, "x\\", {}], "t" :[true,null], "u": {"v": "1"}')
+        for _ in range(random.randint(0, 2)):
+            text[random.randrange(len(text))] = random.choice(["", *'"\\,:0.e-[]{} \t\x01'])
+        lines.append(f'{{"line {number}": 0, {"".join(text)}}}')
+        with suppress(ValueError):
+            sound.add(next(iter(json.loads(lines[-1]))))
+    members = describe_json(frame(spark, "booking_lines", numbered(lines)))
+    assert {row.path for row in members.collect() if row.path.startswith("line ")} == sound
+
+
+OTHER = {"event_timestamp": "2019-03-02T00:00:00Z", "passenger_uci": "B", "origin_airport": "NRT"}
+OTHER_LINE = feed_line(**OTHER)
+SECOND_PRODUCT = product_of(booking(origin_airport="LHR"))
+DEEP_MEMBER = f'"spare": {'{"a": ' * 5000}1{"}" * 5000}, "bookingStatus"'
+BOTH_PRODUCTS = [record_of(), record_of(origin_airport="LHR")]
+TWO_PRODUCTS = line_with([PASSENGER], [PRODUCT, SECOND_PRODUCT])
 
 
 @pytest.mark.parametrize(
@@ -163,6 +199,28 @@ def test_salvage_takes_only_what_a_line_spells_out(spark, line, expected):
     assert_rows(salvage_rows(parse(spark, [line])).select(BOOKING_RECORD.names), expected)
 
 
+@pytest.mark.parametrize(
+    ("line", "expected"),
+    [
+        (LINE + OTHER_LINE, [record_of(), record_of(**OTHER)]),
+        (f"[{LINE},{OTHER_LINE}]", [record_of(), record_of(**OTHER)]),
+        (line_with([7, PASSENGER], [PRODUCT, 7, [], "x", SECOND_PRODUCT]), BOTH_PRODUCTS),
+        (TWO_PRODUCTS.replace('"bookingStatus"', DEEP_MEMBER, 1)[:-1], BOTH_PRODUCTS),
+        (LINE[1:], [record_of()]),
+    ],
+    ids=["joined", "listed", "odd elements", "deep member", "no first brace"],
+)
+def test_salvage_reads_every_event_and_element_of_a_line(spark, line, expected):
+    assert_rows(salvage_rows(parse(spark, [line])).select(BOOKING_RECORD.names), expected)
+
+
+def test_salvage_never_mixes_a_cut_off_event_with_the_next(spark):
+    cuts = range(1, LINE.index("}}]") + 2)
+    lines = [LINE[:cut] + feed_line(**OTHER, passenger_age=cut) for cut in cuts]
+    expected = [record_of(**OTHER, passenger_age=cut) for cut in cuts]
+    assert_rows(salvage_rows(parse(spark, lines)).select(BOOKING_RECORD.names), expected)
+
+
 def test_salvaged_rows_are_distinct_and_come_from_their_corrupt_line(spark, data_dir):
     corrupt = {row.line_id: row for row in quarantine_booking_lines(spark, data_dir).collect()}
     salvaged = salvage_corrupt_lines(spark, data_dir).collect()
