@@ -7,14 +7,25 @@ error, so a scheduler never runs the next one on stale data.
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.catalog import all_queries, purpose
 from skyledger.parameters import HOME_MARKET, DateWindow, Market
-from skyledger.plans import analyst, application, destinations, ingest, maintenance
+from skyledger.plans import (
+    analyst,
+    application,
+    deliveries,
+    destinations,
+    erasure,
+    ingest,
+    maintenance,
+    mart,
+)
 from skyledger.session import build_session, single_machine_settings
 from skyledger.sources.booking_feed import read_booking_files, stream_booking_files
+from skyledger.sources.tables import read_airports, read_bookings
 from skyledger.streaming.ingest import start_ingest
 
 
@@ -65,6 +76,27 @@ def _compact(options: Namespace) -> None:
     maintenance.compact(_session(options), options.table, options.output)
 
 
+def _erase(options: Namespace) -> None:
+    """Remove the passengers of a table of requests from the bookings and the quarantine."""
+    requests = _session(options).read.parquet(options.requests)
+    erasure.erase(requests, options.table, options.quarantine)
+
+
+def _check_loads(options: Namespace) -> None:
+    """List the days up to today whose load was missing or of unusual size."""
+    bookings = read_bookings(_session(options), options.table)
+    days = deliveries.daily_volumes(bookings, options.through)
+    for day in days.where("finding NOT IN ('ok', 'too_early')").orderBy("load_date").collect():
+        print(f"{day.load_date} {day.finding}: {day.row_count} rows, usually {day.usual_rows:.0f}")
+
+
+def _build_mart(options: Namespace) -> None:
+    """Publish the current bookings as a star schema."""
+    spark = _session(options)
+    tables = read_bookings(spark, options.bookings), read_airports(spark, options.airports)
+    mart.write_mart(*tables, options.output)
+
+
 def _report(options: Namespace) -> None:
     """Write the top destinations report from the stored tables."""
     tables = options.bookings, options.airports
@@ -108,6 +140,7 @@ _REQUIRED_OPTIONS = {
     "source": "file or folder of the delivery",
     "table": "folder of the Parquet table",
     "quarantine": "folder for the corrupt lines",
+    "requests": "Parquet table with a column passenger_uci",
     "bookings": "stored bookings table",
     "airports": "stored airport table",
     "start": "first arrival date, as yyyy-MM-dd",
@@ -138,6 +171,15 @@ def build_parser() -> ArgumentParser:
     command(_append_bookings, "source", "table", "quarantine")
     command(_reload_dates, "source", "table", "quarantine", "start", "end")
     command(_compact, "table", "output")
+    command(_erase, "requests", "table", "quarantine")
+    command(_build_mart, "bookings", "airports", "output")
+
+    command(_check_loads, "table").add_argument(
+        "--through",
+        type=date.fromisoformat,
+        default=datetime.now(UTC).date(),
+        help="last day that should have a load, as yyyy-MM-dd",
+    )
 
     watch = command(_watch_bookings, "source", "output")
     watch.add_argument("--every", help='interval such as "1 minute"; else stop once caught up')

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.basic import holds
+from skyledger.operators.skew import Step
 from skyledger.operators.timeline import (
+    SlicedTimeline,
     Timeline,
     max_before,
     min_after,
@@ -34,13 +36,14 @@ def match_next(
     candidates: DataFrame,
     within: int,
     differing: str | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add `match` to each probe: the key's first candidate 0 to `within` later, else null.
 
-    `match` is a struct of the candidate's time and, if given, its `differing` column. Candidates
-    that equal the probe in that non-null column are passed over, and the least wins a tie.
+    `match` is a struct of the candidate's time and its columns `differing` and `carry`. Candidates
+    that equal the probe in the non-null `differing` are passed over, and the least wins a tie.
     """
-    labels = [differing] if differing else []
+    labels = [differing, *carry] if differing else carry
     offer, match = F.col("_offer"), F.col("match")
     rows = _interleave(timeline, probes, candidates, labels)
     rows = timeline.scan(rows, ["_offer"], match=min_after(offer))
@@ -123,3 +126,14 @@ def count_overlaps(
     )
     share = F.when(opens == 1, -F.col("_ended")).otherwise(F.col("_begun"))
     return swept.groupBy(*identity).agg((F.sum(share) - 1).alias("overlaps"))
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, store: Step) -> DataFrame:
+    """Number all rows from 1, without gaps, by the columns `order` with nulls last.
+
+    No two rows may tie. The whole table is one hot key, so it is numbered in slices.
+    """
+    places = [F.struct(F.col(column).isNull(), column) for column in order]
+    placed = rows.withColumns({"_all": F.lit(0), "_place": F.struct(*places)})
+    timeline = SlicedTimeline(["_all"], "_place", store)
+    return timeline.scan(placed, **{name: sum_so_far(F.lit(1))}).select(*rows.columns, name)

@@ -38,6 +38,8 @@ UNREADABLE += ["2019-02-30T10:00:00Z", "2019-07-01T27:00:00Z"]
 
 # The last two sort one way by code point and the other way in UTF-16.
 PASSENGERS = ["agency"] * 6 + ["A", "A", "a", "B", "C", "", " ", None, "\uff21", "\U0001d4b3"]
+ERASED = ["agency", "B", "B", "\U0001d4b3", "", " ", None]
+ERASED += ['relay said "stop", path C:\\feed\\ again']
 STATUSES = ["CONFIRMED"] * 9 + ["CANCELLED"] * 4
 STATUSES += ["WAITLISTED", "REQUESTED", "REFUSED", "confirmed", "", None]
 CARRIERS = ["KL"] * 9 + ["Q0", "Q0", "kl", "", None]
@@ -186,11 +188,20 @@ def write_awkward_tables(folder: Path, seed: int, records: int = 250) -> str:
         line | {"source_file": random.choice(["a.json", "A.json", " b,c "]), "received_at": at}
         for line, (_, at) in zip(numbered(_line(random, m) for m, _ in received[::2]), received)
     ]
+    repairs = [
+        {"line_id": random.choice([None, *range(len(lines))]), "raw_line": text}
+        for content, _ in received
+        for text in [random.choice([None, *[_line(random, content)] * 9])]
+    ]
+    blocks = [row | {"seats": random.choice([None, -1, 0, 0, 0, 1, 1, 2, 6])} for row in rows[::3]]
     return write_tables(
         folder,
         bookings=stored,
         booking_events=[stored_event(number, *event) for number, event in enumerate(received)],
         booking_lines=lines,
+        repaired_lines=[row | {"repair_id": number} for number, row in enumerate(repairs)],
+        flight_capacity=[row | {"block_id": number} for number, row in enumerate(blocks)],
+        erasure_requests=[{"passenger_uci": uci} for uci in ERASED],
         airports=AIRPORTS,
         airport_lines=numbered(AIRPORT_LINES),
         run_parameters=[

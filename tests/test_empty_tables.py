@@ -19,6 +19,12 @@ def empty_dir(tmp_path_factory) -> str:
         "run_all_jobs",
         "top_destinations_per_run",
         "append_new_bookings",
+        "upsert_current_bookings",
+        "erase_passengers",
+        "replay_repaired_lines",
+        "build_booking_mart",
+        "reseat_overbooked_passengers",
+        "next_destination_recommendations",
         "destination_association_rules",
         "travel_companion_groups",
         "airport_importance",

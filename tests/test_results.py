@@ -8,12 +8,16 @@ from skyledger.plans import (
     analyst_sql,
     application,
     application_sql,
+    capacity,
+    capacity_sql,
     deliveries,
     deliveries_sql,
     demand,
     demand_sql,
     destinations,
     destinations_sql,
+    erasure,
+    erasure_sql,
     feed_repair,
     feed_repair_sql,
     ingest,
@@ -24,6 +28,8 @@ from skyledger.plans import (
     lifecycle_sql,
     maintenance,
     maintenance_sql,
+    mart,
+    mart_sql,
     passengers,
     passengers_sql,
     quality,
@@ -45,6 +51,7 @@ SPLITTING = {
     quality.load_lateness: quality_sql.LATENESS,
     lifecycle.status_transitions: lifecycle_sql.TRANSITIONS,
     lifecycle.rebookings_after_cancellation: lifecycle_sql.REBOOKINGS,
+    lifecycle.cancellation_survival: lifecycle_sql.SURVIVAL_CURVES,
     traffic.peak_passengers_airborne: traffic_sql.AIRBORNE_PEAKS,
     journeys.hub_connections: journeys_sql.TRANSFERS,
     journeys.passenger_journeys: journeys_sql.JOURNEYS,
@@ -103,7 +110,10 @@ STATED = SPLITTING | {
     deliveries.resent_booking_lines: deliveries_sql.REPEATS_PER_FILE,
     traffic.route_service_periods: traffic_sql.SERVICE_PERIODS,
     journeys.unserved_markets: journeys_sql.MARKETS_WITHOUT_NONSTOP,
-    lifecycle.cancellation_survival: lifecycle_sql.SURVIVAL_CURVES,
+    erasure.erase_passengers: erasure_sql.ERASED_AND_LEFT,
+    feed_repair.replay_repaired_lines: feed_repair_sql.REPLAY_OUTCOMES,
+    mart.build_booking_mart: mart_sql.FACTS_WITH_DIMENSIONS,
+    capacity.flight_load_factors: capacity_sql.LOAD_FACTORS,
     flight_times.estimate_missing_flight_times: targets_sql.ESTIMATED_FLIGHT_TIMES,
 }
 
