@@ -203,7 +203,8 @@ def score_by_shuffle(
     segments = counts.segments.select("bucket", "block", F.lit(True).alias("is_segment"))
     answers = map_buckets(segments.union(questions), answer, BLOCKS, F.desc("is_segment"))
     schema = StructType(rows.schema.fields.copy()).add("result", result)
-    scored = bundles.cogroup(to_bundles.route(answers).groupBy("bucket")).applyInArrow(score, schema)
+    answered = bundles.cogroup(to_bundles.route(answers).groupBy("bucket"))
+    scored = answered.applyInArrow(score, schema)
 
     restored = {name: F.col("row")[name] for name in docs.drop(output).columns}
     if text != output:

@@ -69,8 +69,8 @@ def group_near_duplicates(
     signed = store(texts.mapInArrow(partial(_sign, similarity), _SIGNED))
 
     usable = signed.where("node IS NOT NULL AND n_shingles > 0")
-    sets = usable.groupBy("fingerprint").agg(F.min("node").alias("root"), F.count("*").alias("size"))
-    repeated = store(sets.where("size > 1").drop("size"))
+    sets = usable.groupBy("fingerprint").agg(F.min("node").alias("root"), F.count("*").alias("n"))
+    repeated = store(sets.where("n > 1").drop("n"))
     rooted = look_up(usable, "fingerprint", repeated, "fingerprint", root="root")
     copies = rooted.where("root < node").select("node", "root")
     distinct = rooted.where("root IS NULL OR root = node")

@@ -102,8 +102,8 @@ class Similarity:
     def band_slots(self) -> int:
         """The widest bands, and so the fewest false candidates, that keep the miss rate."""
         size, threshold = self.signature_size, self.threshold
-        safe = (n for n in range(1, size + 1) if (1 - threshold**n) ** (size // n) <= self.miss_rate)
-        return max(safe, default=0)
+        misses = {width: (1 - threshold**width) ** (size // width) for width in range(1, size + 1)}
+        return max((width for width in misses if misses[width] <= self.miss_rate), default=0)
 
     def band_keys(self, signatures: np.ndarray) -> np.ndarray:
         """For each signature, a hash of each band of slots."""

@@ -109,7 +109,7 @@ def _best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:
 
 
 def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts with exactly one place for each piece; `counts` is by length, from 1 to `capacity`."""
+    """Layouts with exactly one place for each piece; `counts` is by length, up to `capacity`."""
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"pieces must have from 1 to {capacity} tokens")
     stock, exact, residual = _Stock(counts, capacity), [], {}

@@ -29,7 +29,8 @@ _PIECE = pa.schema(
     }
 )
 _PLACES = pa.schema(
-    dict.fromkeys(["length", "_from", "_to", "_each", "_first_sequence", "_first_offset"], pa.int64())
+    (name, pa.int64())
+    for name in ("length", "_from", "_to", "_each", "_first_sequence", "_first_offset")
 )
 
 
@@ -79,12 +80,14 @@ def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
 
 def _rank_within_length(pieces: DataFrame) -> DataFrame:
     """Add `_rank`, from 0. Lengths are salted, so that no task ranks all of a common one."""
-    salted = pieces.withColumn("_salt", F.pmod(F.xxhash64("_row"), shuffle_partitions(pieces.sparkSession)))
+    salts = shuffle_partitions(pieces.sparkSession)
+    salted = pieces.withColumn("_salt", F.pmod(F.xxhash64("_row"), salts))
     sizes = salted.groupBy("length", "_salt").agg(F.count("*").alias("_size"))
     running = F.sum("_size").over(Window.partitionBy("length").orderBy("_salt"))
     before = sizes.select("length", "_salt", (running - F.col("_size")).alias("_before"))
     within = F.row_number().over(Window.partitionBy("length", "_salt").orderBy("_row"))
-    return salted.join(before, ["length", "_salt"]).withColumn("_rank", F.col("_before") + within - 1)
+    rank = F.col("_before") + within - 1
+    return salted.join(before, ["length", "_salt"]).withColumn("_rank", rank)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -106,8 +109,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     # There are a few places for each length below the capacity, however many pieces there are.
     places = F.broadcast(_places(pieces.sparkSession, layouts))
-    placed = _rank_within_length(partial).join(places, "length").where("_from <= _rank AND _rank < _to")
-    shared = placed.select(
+    placed = _rank_within_length(partial).join(places, "length")
+    shared = placed.where("_from <= _rank AND _rank < _to").select(
         "_piece.*",
         F.expr("_first_sequence + (_rank - _from) DIV _each").alias("sequence_id"),
         F.expr("_first_offset + (_rank - _from) % _each * length").alias("offset"),
@@ -120,15 +123,16 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: `sequence_id`, its `ids`, and its pieces' `doc_ids` and `offsets`."""
+    """For each `sequence_id`: its `ids`, and the `doc_ids` and `offsets` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     placed = packed.where(F.col("sequence_id").isNotNull())
     return (
         placed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

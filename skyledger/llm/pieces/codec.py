@@ -49,8 +49,9 @@ class Codec:
     @cached_property
     def _piece_bytes(self) -> np.ndarray:
         pieces = self._vocabulary
-        ids = range(pieces.piece_size())
-        return np.array([1 if pieces.is_byte(i) else len(pieces.id_to_piece(i).encode()) for i in ids])
+        ids = list(range(pieces.piece_size()))
+        spelled = [len(piece.encode()) for piece in pieces.id_to_piece(ids)]
+        return np.where(pieces.is_byte(ids), 1, spelled)
 
     def encode(self, source: bytes, begin: bool = True, end: bool = True) -> Encoding:
         """The pieces of one text. Begin and end ids have empty spans."""

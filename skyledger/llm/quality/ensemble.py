@@ -60,7 +60,10 @@ class RuleEnsemble:
 
     def probability(self, features: Column) -> Column:
         """The model as an expression over a struct of features."""
-        terms = [F.when(_fires(rule, features), w).otherwise(0.0) for rule, w in self.weights.items()]
+        terms = [
+            F.when(_fires(rule, features), weight).otherwise(0.0)
+            for rule, weight in self.weights.items()
+        ]
         return 1 / (1 + F.exp(-_total([F.lit(self.intercept), *terms])))
 
     def __str__(self) -> str:

@@ -1,4 +1,4 @@
-"""Each operator applied to the whole of its table in a data folder, with a row of figures per item."""
+"""Each operator applied to the whole of its table in a data folder, with figures for each item."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,12 @@ from skyledger.llm.support.runtime import store, tokenizer_file, utf8
 from skyledger.llm.tables import read_corpus_table
 from skyledger.llm.vectors.dedup import group_similar_vectors
 from skyledger.llm.vectors.search import build_index, quantize, search_index
-from skyledger.llm.warc.archives import fetch_records, normalize_archives, read_index, write_archives
+from skyledger.llm.warc.archives import (
+    fetch_records,
+    normalize_archives,
+    read_index,
+    write_archives,
+)
 from skyledger.operators.joins import look_up
 from skyledger.workspace import new_folder
 
@@ -162,7 +167,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document with SentencePiece, decode it again, and digest the ids and the text."""
+    """Encode every document with SentencePiece, decode it again, and digest ids and text."""
     model = tokenizer_file(PIECE_MODEL)
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     encoded = encode_pieces(docs, model).select("doc_id", "pieces.ids")

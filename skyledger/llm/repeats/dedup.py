@@ -85,7 +85,8 @@ def _crowded_anchors(texts: DataFrame, cutter: Cutter) -> np.ndarray:
             yield pa.record_batch({"anchor": anchors.view(np.int64), "content": contents})
 
     sample = texts.where(F.xxhash64("doc_id") % SAMPLE_ONE_IN == 0)
-    counts = sample.mapInArrow(hashes, "anchor long, content long").distinct().groupBy("anchor").count()
+    distinct = sample.mapInArrow(hashes, "anchor long, content long").distinct()
+    counts = distinct.groupBy("anchor").count()
     crowded = counts.where(F.col("count") >= CROWDED_FRAGMENTS).orderBy(F.desc("count"), "anchor")
     return crowded.limit(MOST_CROWDED).toArrow()["anchor"].to_numpy().view(np.uint64)
 
@@ -181,10 +182,10 @@ def _later_windows(suffixes: Iterable[pa.RecordBatch], window: int) -> Iterator[
         undecided = last_run[~last_run["repeated"]]
 
 
-def find_repeats(
+def _find_repeats(
     texts: DataFrame, min_bytes: int, shard_bytes: int, memory_bytes: int
 ) -> DataFrame:
-    """For each `doc_id` and binary `text` with repeats: the id, the text's `variant` and `spans`."""
+    """For each binary `text` with repeats: its `doc_id`, its `variant` and their `spans`."""
     spark = texts.sparkSession
     cutter = Cutter(min_bytes, _crowded_anchors(texts, Cutter(min_bytes)))
     expected = cutter.expected_fragments(texts.agg(F.sum(F.length("text"))).first()[0] or 0)
@@ -209,7 +210,8 @@ def find_repeats(
             for windows in gathered(_later_windows(suffixes, min_bytes), BUCKET_RECORDS):
                 yield _send_home(by_document, windows)
 
-    repeats = by_document.receive(map_buckets(fragments, sort_shard, BLOCKS), _note_per_text, _NOTES)
+    found = map_buckets(fragments, sort_shard, BLOCKS)
+    repeats = by_document.receive(found, _note_per_text, _NOTES)
     both = notes.union(repeats).where(F.length("spans") > 0)
     return store(both.groupBy(_TEXT_KEY).agg(F.listagg("spans").alias("spans")))
 
@@ -250,7 +252,7 @@ def remove_repeats(
     prepare_workers(docs.sparkSession)
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(doc_id, utf8(text).alias("text")).dropna(subset="doc_id")
-    repeats = find_repeats(texts, min_bytes, shard_bytes, memory_bytes)
+    repeats = _find_repeats(texts, min_bytes, shard_bytes, memory_bytes)
 
     result = "struct<starts: array<long>, ends: array<long>, kept: binary, text: string>"
     cut_out = F.arrow_udf(_cut_out, result).asNondeterministic()

@@ -72,7 +72,8 @@ class Cutter:
             grams = self._gram_hashes(data[base : base + _STRETCH + self.window - 1])
             least = _sliding_minimum(grams, self._choices)
             begins = starts_run(least)
-            begins[borders[slice(*np.searchsorted(borders, [base, base + len(least)]))] - base] = True
+            low, high = borders.searchsorted([base, base + len(least)])
+            begins[borders[low:high] - base] = True
             starts = np.flatnonzero(begins)
             windows = np.diff(starts, append=len(least))
             docs = np.searchsorted(offsets, base + starts, "right") - 1

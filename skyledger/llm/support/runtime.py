@@ -1,18 +1,14 @@
 """Running the package's Python code in tasks, and storing what one step hands to the next."""
 
-import io
 import math
 import os
-import zipfile
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import skyledger
-from skyledger.filesystem import resolve
 from skyledger.session import unless_configured
-from skyledger.workspace import materialize, new_folder
+from skyledger.workers import ship_library
+from skyledger.workspace import materialize
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * 2**20
@@ -23,8 +19,6 @@ _WHILE_STORING = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
-_shipped_to: set[str] = set()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, once, and keep the batches that they get small.
@@ -33,26 +27,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, str(ARROW_BATCH_BYTES))
-    context = spark.sparkContext
-    if context.applicationId not in _shipped_to:
-        context.addPyFile(_write_library(spark))
-        _shipped_to.add(context.applicationId)
-
-
-def _write_library(spark: SparkSession) -> str:
-    package, content = Path(skyledger.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_folder(spark, 'library')}.zip"
-    system, location = resolve(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content.getvalue())
-    finally:
-        stream.close()
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    ship_library(spark)
 
 
 def store(rows: DataFrame) -> DataFrame:

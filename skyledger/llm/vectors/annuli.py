@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from skyledger.llm.support.arrays import ranges, starts_run
+from skyledger.llm.support.arrays import starts_run
 from skyledger.llm.vectors.matrices import squared_distances, squared_norms
 
 NO_SCORE = -np.iinfo(np.int64).max
@@ -88,5 +88,5 @@ class Leaders:
         scores = np.concatenate([self.scores[askers].ravel(), scores[row, column]])
         ids = np.concatenate([self.ids[askers].ravel(), ids[column]])
         order = np.lexsort([ids, -scores, asker])
-        best = order[ranges(np.flatnonzero(starts_run(asker[order])), np.full(len(askers), k))]
-        self.scores[askers], self.ids[askers] = scores[best].reshape(-1, k), ids[best].reshape(-1, k)
+        best = order[np.flatnonzero(starts_run(asker[order]))[:, None] + np.arange(k)]
+        self.scores[askers], self.ids[askers] = scores[best], ids[best]

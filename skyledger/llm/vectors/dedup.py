@@ -28,6 +28,9 @@ TILE_VECTORS = 4096
 # By about this factor each further axis of the grid thins out the fullest cells.
 _THINNING = 1.6
 
+_PLACED = "node long, block long, cell long, spill long"
+_LINKED = "node long, root long, links long"
+
 Geometry = Callable[[int], Subspaces]
 
 
@@ -56,9 +59,8 @@ def _join_tiles(geometry: Geometry, rows: pa.RecordBatch) -> pa.RecordBatch:
         chunk, against, copies = (tile[name].to_numpy() for name in ("chunk", "against", "copies"))
         left, right = np.flatnonzero(chunk <= against), np.flatnonzero(chunk >= against)
         vectors, block = as_matrix(tile["vector"]), tile["block"][0].as_py()
-        pairs = geometry(vectors.shape[1]).links(vectors, tile["spill"].to_numpy(), block, left, right)
-        root = np.arange(len(tile))
-        for ours, theirs in pairs:
+        space, root = geometry(vectors.shape[1]), np.arange(len(tile))
+        for ours, theirs in space.links(vectors, tile["spill"].to_numpy(), block, left, right):
             np.add.at(links[run], ours, copies[theirs])
             # A chunk that is joined with itself finds each pair from both ends.
             if chunk[0] != against[0]:
@@ -73,8 +75,9 @@ def _find_links(distinct: DataFrame, geometry: Geometry, tile_vectors: int) -> D
     """For each `node` and each tile in which it has any: its `links` there, and a `root`."""
     axes = F.ceil(F.log(_THINNING, F.count("*") / tile_vectors)).alias("axes")
     grids = store(distinct.groupBy("family").agg(axes))
-    gridded = look_up(distinct.select("node", "family", "vector"), "family", grids, "family", axes="axes")
-    placed = store(gridded.mapInArrow(partial(_place, geometry), "node long, block long, cell long, spill long"))
+    vectors = distinct.select("node", "family", "vector")
+    gridded = look_up(vectors, "family", grids, "family", axes="axes")
+    placed = store(gridded.mapInArrow(partial(_place, geometry), _PLACED))
 
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / tile_vectors).alias("chunks"))
     chunks = F.coalesce("chunks", F.lit(1))
@@ -86,7 +89,7 @@ def _find_links(distinct: DataFrame, geometry: Geometry, tile_vectors: int) -> D
     )
     tile = F.xxhash64("cell", F.least("chunk", "against"), F.greatest("chunk", "against"))
     tiled = tiled.withColumn("bucket", tile).drop("cell", "chunks")
-    return store(map_small_buckets(tiled, partial(_join_tiles, geometry), "node long, root long, links long"))
+    return store(map_small_buckets(tiled, partial(_join_tiles, geometry), _LINKED))
 
 
 def group_similar_vectors(

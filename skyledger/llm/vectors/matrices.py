@@ -25,7 +25,7 @@ def squared_norms(rows: np.ndarray) -> np.ndarray:
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """From each row of `left` to each of `right`; exact for integers while sums stay below 2**53."""
+    """From each row of `left` to each of `right`; exact for integers with sums below 2**53."""
     distances = -2.0 * left @ right.T
     distances += squared_norms(left)[:, None]
     distances += squared_norms(right)

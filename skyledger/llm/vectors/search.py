@@ -30,8 +30,13 @@ BLOCK_QUERIES = 1024
 
 _LLOYD_STEPS = 8
 _KEYED = "vec_id long, vector array<long>, pivot long, radius double"
-_PACKED = "pivot long, low double, high double, top_norm double, ids binary, radii binary, vectors binary"
-_VISITED = "block long, bar binary, slot array<long>, query_id array<long>, vec_id array<long>, score array<long>"
+_PACKED = """
+    pivot long, low double, high double, top_norm double, ids binary, radii binary, vectors binary
+"""
+_VISITED = """
+    block long, bar binary,
+    slot array<long>, query_id array<long>, vec_id array<long>, score array<long>
+"""
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,8 @@ def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _fit_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     """A few steps of k-means from the first rows of a sample in random order."""
+    if not sample.size:
+        return np.zeros((1, 0))
     pivots = np.unique(sample[:count], axis=0).astype(float)
     for _ in range(_LLOYD_STEPS):
         nearest = _nearest(sample, pivots)
@@ -80,7 +87,7 @@ def _key(pivots: np.ndarray, batches: Batches) -> Batches:
         vectors = as_matrix(batch["vector"])
         nearest = _nearest(vectors, pivots)
         radii = np.sqrt(squared_norms(vectors - pivots[nearest]))
-        yield batch.append_column("pivot", pa.array(nearest)).append_column("radius", pa.array(radii))
+        yield batch.append_column("pivot", nearest).append_column("radius", radii)
 
 
 def _pack(size: int, batches: Batches) -> Batches:
@@ -115,7 +122,8 @@ def _unpack(packed: dict, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.n
 def _cut_by_key(rows: DataFrame, pivots: np.ndarray, size: int, name: str) -> DataFrame:
     """Runs of at most `size` vectors in key order, numbered in `name`. Ids split equal keys."""
     fitting = rows.where(F.size("vector") == pivots.shape[1])
-    keyed, key = store(fitting.mapInArrow(partial(_key, pivots), _KEYED)), ["pivot", "radius", "vec_id"]
+    keyed = store(fitting.mapInArrow(partial(_key, pivots), _KEYED))
+    key = ["pivot", "radius", "vec_id"]
     ordered = keyed.repartitionByRange(*key).sortWithinPartitions(*key)
     packed = ordered.mapInArrow(partial(_pack, size), _PACKED)
     content = F.struct("ids", "radii", "vectors").alias(f"{name}_content")
@@ -141,7 +149,7 @@ def build_index(
     fitting = rows.where(F.size("vector") == dimensions)
     sample = fitting.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
     wanted = min(MOST_PIVOTS, 1 + 2 * count // shard_vectors)
-    pivots = _fit_pivots(as_matrix(sample.combine_chunks()), wanted) if dimensions else np.zeros((1, 0))
+    pivots = _fit_pivots(as_matrix(sample.combine_chunks()), wanted)
 
     shards = _cut_by_key(rows, pivots, shard_vectors, "shard")
     longest = dict(shards.groupBy("pivot").agg(F.max("top_norm")).collect())
@@ -164,7 +172,8 @@ def _visit(pivots: np.ndarray, k: int, batches: Batches) -> Batches:
         query_ids, _, queries = _unpack(visit["block_content"], pivots.shape[1])
         leaders = Leaders(query_ids, queries, k, _bar(visit, len(queries)))
         if visit["shard_content"]:
-            leaders.search(pivots[visit["pivot"]], *_unpack(visit["shard_content"], pivots.shape[1]))
+            shard = _unpack(visit["shard_content"], pivots.shape[1])
+            leaders.search(pivots[visit["pivot"]], *shard)
         slots, ids, scores = leaders.found()
         found = {"slot": slots, "query_id": query_ids[slots], "vec_id": ids, "score": scores}
         lists = {name: list_array([values], np.int64) for name, values in found.items()}
@@ -209,7 +218,8 @@ def search_index(
 
     middles = blocks.selectExpr("block", "pivot", "(low + high) / 2 AS middle")
     nearest = F.expr("min_by(shard, (abs((low + high) / 2 - middle), xxhash64(block, shard)))")
-    homes = store(middles.join(directory, "pivot", "left").groupBy("block").agg(nearest.alias("shard")))
+    nearby = middles.join(directory, "pivot", "left")
+    homes = store(nearby.groupBy("block").agg(nearest.alias("shard")))
     at_home = homes.join(asked, "block").join(contents, "shard", "left")
     first = store(at_home.mapInArrow(visit, _VISITED))
 
@@ -219,10 +229,12 @@ def search_index(
     reached = routes.join(directory, "pivot").where("`inner` <= high AND low <= `outer`")
     visits = reached.select("block", "shard").join(homes, ["block", "shard"], "left_anti")
     # Scoring costs far more than the bytes shuffled suggest, so Spark must not merge these tasks.
-    dealt = visits.join(asked, "block").repartition(shuffle_partitions(queries.sparkSession), "shard")
+    tasks = shuffle_partitions(queries.sparkSession)
+    dealt = visits.join(asked, "block").repartition(tasks, "shard")
     further = dealt.join(contents, "shard").mapInArrow(visit, _VISITED)
 
     hits = F.inline(F.arrays_zip("slot", "query_id", "vec_id", "score"))
     by_merit = Window.partitionBy("block", "slot").orderBy(F.desc("score"), "vec_id")
-    ranked = first.union(further).select("block", hits).withColumn("rank", F.row_number().over(by_merit))
+    found = first.union(further).select("block", hits)
+    ranked = found.withColumn("rank", F.row_number().over(by_merit))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

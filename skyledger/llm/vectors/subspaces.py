@@ -70,7 +70,12 @@ class Subspaces:
         return rows, cells.view(np.int64), spill
 
     def links(
-        self, vectors: np.ndarray, spill: np.ndarray, block: int, left: np.ndarray, right: np.ndarray
+        self,
+        vectors: np.ndarray,
+        spill: np.ndarray,
+        block: int,
+        left: np.ndarray,
+        right: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The similar pairs between two sets of a cell's rows that this cell has to report.
 

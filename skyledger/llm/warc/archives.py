@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from skyledger.filesystem import make_folder, resolve
+from skyledger.filesystem import make_folder, qualified
 from skyledger.llm.support.arrays import offsets_of, runs
 from skyledger.llm.support.files import create_file, open_file
 from skyledger.llm.support.runtime import ARROW_BATCH_BYTES, prepare_workers, store, utf8
@@ -35,7 +35,10 @@ from skyledger.operators.joins import look_up
 INDEX_SUFFIX = ".idx"
 
 _GZIP = 16 + zlib.MAX_WBITS
-_INDEX = "file string, offset long, length long, size long, record_type string, record_id string, url string"
+_INDEX = """
+    file string, offset long, length long, size long,
+    record_type string, record_id string, url string
+"""
 _WRITTEN = pa.schema({"path": pa.string(), "records": pa.int64()})
 _NORMALIZED = pa.schema(
     {"source": pa.string(), "path": pa.string(), "records": pa.int64(), "error": pa.string()}
@@ -58,12 +61,6 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with its scheme, as tasks do not know the cluster's default file system."""
-    system, location = resolve(spark, folder)
-    return system.makeQualified(location).toString()
-
-
 def _mark_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     """Add `revisits`: the greatest other page id with the same payload, if it is greater."""
     hashed = pages.withColumn("content", F.unhex(F.sha2("payload", 256)))
@@ -71,7 +68,7 @@ def _mark_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     originals = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
     repeated = store(originals.where("copies > 1").drop("copies"))
     marked = look_up(hashed, "content", repeated, "content", original="original")
-    return marked.select("page_id", "url", "payload", F.nullif("original", "page_id").alias("revisits"))
+    return marked.select(*pages.columns, F.nullif("original", "page_id").alias("revisits"))
 
 
 def write_archives(
@@ -95,7 +92,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     prepare_workers(spark)
-    folder = _qualified(spark, folder)
+    folder = qualified(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +151,7 @@ def normalize_archives(files: DataFrame, folder: str, level: int = 1) -> DataFra
     spark = files.sparkSession
     prepare_workers(spark)
     make_folder(spark, folder)
-    folder = _qualified(spark, folder)
+    folder = qualified(spark, folder)
 
     def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +171,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """
     options = {"pathGlobFilter": f"*{INDEX_SUFFIX}", "mode": "FAILFAST"}
     entries = spark.read.schema(_INDEX).options(**options).json(folder)
-    path = F.concat(F.lit(f"{_qualified(spark, folder)}/"), "file")
+    path = F.concat(F.lit(f"{qualified(spark, folder)}/"), "file")
     return entries.select(path.alias("path"), "*").drop("file")
 
 

@@ -10,7 +10,7 @@ PAGE_ID = "WARC-Page-ID"
 _END = b"\r\n\r\n"
 _LONGEST_HEADER = 2**24
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" + _END
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
@@ -52,7 +52,7 @@ def page_record(
     revisits: int | None,
 ) -> bytes:
     """A page as a response, or as a revisit, without payload, of the page `revisits`."""
-    block = _HTTP_HEAD % len(payload) + (payload if revisits is None else b"")
+    block = _HTTP_HEAD % len(payload) + _END + (payload if revisits is None else b"")
     fields = {
         "WARC-Type": "response" if revisits is None else "revisit",
         "WARC-Record-ID": _record_id(page_id, digest),

@@ -35,11 +35,12 @@ def variant(name: str) -> tuple[Codec, SentencePieceProcessor]:
     model = Path(tokenizer_file(PIECE_MODEL)).read_bytes()
     rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
     mapped = replace(read_normalizer(model), character_map=read_normalizer(rules).character_map)
+    squeezed = replace(mapped, squeeze_spaces=True)
     model = {
         "own": model,
         "mapped": with_normalizer(model, mapped),
-        "squeezed": with_normalizer(model + USER_PIECE, replace(mapped, squeeze_spaces=True)),
-        "suffix": with_normalizer(model, replace(mapped, squeeze_spaces=True, space_as_suffix=True)),
+        "squeezed": with_normalizer(model + USER_PIECE, squeezed),
+        "suffix": with_normalizer(model, replace(squeezed, space_as_suffix=True)),
         "bare": with_normalizer(model, replace(mapped, dummy_space=False)),
     }[name]
     return Codec(model), SentencePieceProcessor(model_proto=model)

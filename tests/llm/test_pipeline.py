@@ -33,7 +33,8 @@ def steps(spark, sample_dir) -> list[DataFrame]:
 
 @pytest.fixture
 def unlabelled_dir(spark, tmp_path) -> str:
-    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     return str(tmp_path)
 
 

@@ -31,7 +31,8 @@ def test_few_rules_recover_a_conjunction_from_noisy_labels(spark):
     assert {("a", True), ("b", False)} <= {(test.feature, test.above) for test in strongest}
 
     points = [(0.9, 0.1, 0.5, 0.5), (0.9, 0.9, 0.5, 0.5), (0.1, 0.1, 0.5, 0.5)]
-    scores = spark.createDataFrame(points, list("abcd")).select(model.probability(F.struct(*"abcd")))
+    probability = model.probability(F.struct(*features))
+    scores = spark.createDataFrame(points, list(features)).select(probability)
     assert [round(score) for (score,) in scores.collect()] == [1, 0, 0]
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import tracemalloc
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,8 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-STRINGS = st.lists(
-    st.tuples(st.lists(st.integers(1, 3), max_size=25), st.integers(1, 4)).map(lambda s: s[0] * s[1]),
-    max_size=8,
-)
+STRING = st.builds(mul, st.lists(st.integers(1, 3), max_size=25), st.integers(1, 4))
+STRINGS = st.lists(STRING, max_size=8)
 
 
 def block(number: int, string: list[int]) -> Block:
@@ -46,7 +45,7 @@ def test_suffixes_and_common_prefixes_are_those_of_a_plain_sort(tmp_path, memory
         blocks = (block(*item) for item in enumerate(strings))
         rows = [row for batch in sort_suffixes(blocks, area) for row in batch.to_pylist()]
     places = [(row["owner"], row["position"]) for row in rows]
-    assert sorted(places) == [(n, at) for n, string in enumerate(strings) for at in range(len(string))]
+    assert sorted(places) == [(n, at) for n, s in enumerate(strings) for at in range(len(s))]
     suffixes = [strings[owner][position:] for owner, position in places]
     assert suffixes == sorted(suffixes)
     common = [len(os.path.commonprefix(pair)) for pair in zip([[], *suffixes], [*suffixes, []])]
@@ -95,15 +94,16 @@ def test_result_does_not_depend_on_how_the_work_is_spread(spark, monkeypatch, wi
     texts = dict(zip(draw.sample(range(-(2**61), 2**61), len(texts)), texts))
 
     result = dedup.remove_repeats(documents(spark, texts.items()), window, memory_bytes=2**19)
-    expected = [
-        (doc_id, [s for s, _ in spans], [e for _, e in spans], b"".join(outside(texts[doc_id], spans)))
-        for doc_id, spans in repeated_spans(texts, window).items()
-    ]
+    expected = []
+    for doc_id, spans in repeated_spans(texts, window).items():
+        starts, ends = [start for start, _ in spans], [end for _, end in spans]
+        expected.append((doc_id, starts, ends, b"".join(outside(texts[doc_id], spans))))
     assert_rows(result.select("doc_id", "deduplicated.*").drop("text"), expected)
 
 
 def test_repeated_and_null_ids_and_cut_characters(spark):
-    rows = [(1, "abcdé abcd"), (1, "abcd"), (2, "-bcdè-"), (2, "-bcdè-"), (2, "other"), (None, "abcd")]
+    rows = [(1, "abcdé abcd"), (1, "abcd"), (2, "-bcdè-"), (2, "-bcdè-"), (2, "other")]
+    rows.append((None, "abcd"))
     docs = with_clashing_columns(documents(spark, [*rows, (3, None)]))
     result = dedup.remove_repeats(docs, min_bytes=4, output="spans")
     assert sorted(result.columns) == sorted(docs.columns)

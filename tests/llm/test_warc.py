@@ -41,7 +41,8 @@ def normalize(spark, folder: Path, content: bytes):
 
 @pytest.mark.parametrize("broadcast_bytes", ["0", "1000000"])
 def test_pages_come_back_as_responses_and_revisits(spark, sample_dir, tmp_path, broadcast_bytes):
-    pages = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist()]
+    sample = pq.read_table(f"{sample_dir}/pages.parquet")
+    pages = [tuple(row.values()) for row in sample.to_pylist()]
     odd = enumerate([*ODD_TEXTS, *[LOOKALIKE] * 30, pages[0][2]], 10**6)
     pages += [(n, None if n % 2 else "http://example.org/é a\r\nX: y", html) for n, html in odd]
     spark.createDataFrame(pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
