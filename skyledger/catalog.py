@@ -12,7 +12,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 _PACKAGES = ["skyledger.plans", "skyledger.streaming", "skyledger.models"]
 
 
-def _is_query(member: object) -> bool:
+def is_query(member: object) -> bool:
+    """Whether something is a public function of `(spark, data_dir)`."""
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False
     return list(inspect.signature(member).parameters) == ["spark", "data_dir"]
@@ -24,7 +25,7 @@ def all_queries() -> dict[str, Query]:
     for package in map(import_module, _PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             if not module.name.endswith("_sql"):
-                queries.update(inspect.getmembers(import_module(module.name), _is_query))
+                queries.update(inspect.getmembers(import_module(module.name), is_query))
     return queries
 
 
