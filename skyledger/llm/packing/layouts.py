@@ -1,9 +1,9 @@
 """Choosing which lengths share a sequence, from nothing but the number of pieces of each length.
 
-The longest length left opens a sequence, and its gap is looked up among the sums of one, two and
-three available lengths. A combination that fills the gap exactly is used as often as the counts
-allow. What no combination completes is placed by best fit, longest first. The work depends on the
-capacity and not on the number of pieces.
+Each length in turn opens a sequence, and its gap is looked up among the sums of the lengths that
+are left: first among single ones, then among pairs, then among triples. A combination that fills
+the gap exactly is used as often as the counts allow. What remains is placed by best fit, longest
+first. The work depends on the capacity and not on the number of pieces.
 """
 
 from collections import Counter, defaultdict
@@ -43,9 +43,9 @@ class _Stock:
             ways = np.fft.irfft(np.fft.rfft(self._sums[parts - 1], padded) * singles)
             self._sums[parts] = ways[:size] > 0.5
 
-    def longest(self, limit: int) -> int:
-        """The greatest length in stock up to `limit`, or 0."""
-        return int(np.flatnonzero(self.counts[: limit + 1]).max(initial=0))
+    def left(self) -> dict[int, int]:
+        """The count of each length in stock, from the shortest."""
+        return {length: count for length, count in enumerate(self.counts.tolist()) if count}
 
     def copies(self, lengths: tuple[int, ...]) -> int:
         """How many times the stock can supply these lengths together."""
@@ -63,7 +63,7 @@ class _Stock:
 
         Even splits come first, which saves short pieces for the gaps that nothing else fills.
         """
-        if not self._sums[parts][gap]:
+        if not self._sums[parts][gap] or not self.copies(held):
             return
         if parts == 1:
             if self.copies((*held, gap)):
@@ -72,23 +72,7 @@ class _Stock:
         shortest = np.arange(gap // parts, 0, -1)
         possible = self._sums[1][shortest] & self._sums[parts - 1][gap - shortest]
         for length in shortest[possible].tolist():
-            if self.copies((*held, length)):
-                yield from self.complements((*held, length), gap - length, parts - 1)
-
-
-def _exact_fill(stock: _Stock, opener: int, capacity: int) -> tuple[int, ...] | None:
-    """Lengths that fill a sequence with `opener`; a gap too wide for three is narrowed first."""
-    held, limit = (opener,), opener
-    while gap := capacity - sum(held):
-        for parts in range(1, MOST_PARTS + 1):
-            if filled := next(stock.complements(held, gap, parts), None):
-                return filled
-        while (limit := stock.longest(min(limit, gap))) and not stock.copies((*held, limit)):
-            limit -= 1
-        if not limit:
-            return None
-        held = (*held, limit)
-    return held
+            yield from self.complements((*held, length), gap - length, parts - 1)
 
 
 def _best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:
@@ -108,14 +92,23 @@ def _best_fit(counts: Mapping[int, int], capacity: int) -> list[Layout]:
     return [layout for layouts in by_gap.values() for layout in layouts]
 
 
+def _plans(counts: Mapping[int, int], capacity: int, longest_first: bool) -> Iterator[list[Layout]]:
+    """The plans that fill gaps exactly with up to one, two and three pieces."""
+    stock, exact = _Stock(counts, capacity), []
+    for parts in range(1, MOST_PARTS + 1):
+        for opener in sorted(stock.left(), reverse=longest_first):
+            while lengths := next(stock.complements((opener,), capacity - opener, parts), None):
+                exact.append(stock.take(lengths))
+        yield exact + _best_fit(stock.left(), capacity)
+
+
 def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts with exactly one place for each piece; `counts` is by length, up to `capacity`."""
+    """Layouts with exactly one place for each piece; `counts` is by length, up to `capacity`.
+
+    An exact fill with several short pieces can strand a longer one that would have nearly filled
+    the gap. So of the plans with each number of parts, the one with the fewest sequences is taken.
+    """
     if not all(0 < length <= capacity for length in counts):
         raise ValueError(f"pieces must have from 1 to {capacity} tokens")
-    stock, exact, residual = _Stock(counts, capacity), [], {}
-    while opener := stock.longest(capacity):
-        if lengths := _exact_fill(stock, opener, capacity):
-            exact.append(stock.take(lengths))
-        else:
-            residual[opener] = stock.take((opener,)).copies
-    return exact + _best_fit(residual, capacity)
+    plans = (plan for order in (True, False) for plan in _plans(counts, capacity, order))
+    return min(plans, key=lambda plan: sum(layout.copies for layout in plan))

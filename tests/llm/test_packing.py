@@ -63,6 +63,7 @@ def test_layouts_hold_each_piece_once(counts):
         ({51: 6, 26: 12, 23: 6, 27: 3, 21: 3}, 9),
         ({60: 2, 35: 1, 33: 1}, 2),
         ({3: 100}, 4),
+        ({60: 1, 70: 1, 39: 1, 20: 2, 79: 1}, 3),
     ],
 )
 def test_gaps_are_filled_exactly_before_best_fit_takes_the_rest(counts, sequences):
@@ -85,7 +86,7 @@ def test_corpus_is_packed_close_to_the_lower_bound(spark, sample_texts, tmp_path
     packed = best_fit_packing(spark, str(tmp_path))
     assert_rows(packed.drop("sequence_id", "offset"), expected_pieces(texts))
     rows = packed.collect()
-    assert count_sound_sequences(rows, 1024) <= 1.02 * sum(row.length for row in rows) / 1024
+    assert count_sound_sequences(rows, 1024) <= 1.01 * sum(row.length for row in rows) / 1024
 
 
 def test_sequences_hold_the_ids_of_repeated_and_unnamed_documents(spark):
