@@ -43,13 +43,16 @@ def _lot() -> Column:
 def estimate_visitors(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """Exact legs and estimated distinct passengers per country, season and weekday."""
     legs = dated_legs(bookings.where(all_present("passenger_uci")))
+    cell = ["destination_country", "season", "day_of_week"]
     return (
         with_destination_country(legs, airports)
         .withColumns(season_and_weekday("arrival_date"))
-        .groupBy("destination_country", "season", "day_of_week")
+        .groupBy(*cell, _lot())
+        .agg(F.count("*").alias("legs"), _passenger_sketch().alias("sketch"))
+        .groupBy(cell)
         .agg(
-            F.count("*").alias("legs"),
-            F.hll_sketch_estimate(_passenger_sketch()).alias("approx_passengers"),
+            F.sum("legs").alias("legs"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_passengers"),
         )
     )
 
@@ -83,17 +86,26 @@ def estimate_windows(runs: DataFrame, summaries: DataFrame) -> DataFrame:
 
 
 def delay_quantiles(
-    events: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), accuracy: int = 2_000
+    events: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), sketch_size: int = 8192
 ) -> DataFrame:
-    """Percentiles of the seconds from event to receipt per month, off in rank by 1/`accuracy`."""
+    """Percentiles of the seconds from event to receipt per month.
+
+    They come from KLL sketches, and are off in rank by at most about 3 / `sketch_size`.
+    """
     delay = (stored_instant("received_at") - F.col("event_at")) / SECOND
-    fractions = [percent / 100 for percent in percents]
+    fractions = F.lit([percent / 100 for percent in percents])
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
     monthly = (
         dated_events(events)
-        .groupBy(month_start(F.col("received_at").cast("date")).alias("received_month"))
+        .groupBy(month_start(F.col("received_at").cast("date")).alias("received_month"), _lot())
         .agg(
             F.count("*").alias("event_count"),
-            F.percentile_approx(delay, fractions, accuracy).alias("delay_seconds"),
+            F.kll_sketch_agg_double(delay, sketch_size).alias("sketch"),
+        )
+        .groupBy("received_month")
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.kll_sketch_get_quantile_double(merged, fractions).alias("delay_seconds"),
         )
     )
     points = F.arrays_zip(F.lit(list(percents)).alias("pct"), "delay_seconds")
