@@ -1,8 +1,4 @@
-"""Two ways to hold the counts of hashed n-grams in a segment of 64-bit words.
-
-`write` makes one segment from sorted distinct keys. `read` answers each key from the segment that
-begins at `first` in `words` and has `size` of them, so that many segments can lie end to end.
-"""
+"""Approximate counts in a few bits for each key."""
 
 import math
 from dataclasses import dataclass
@@ -35,7 +31,7 @@ class LogFrequencyFilter:
     @property
     def _least_counts(self) -> np.ndarray:
         """The least count of each code from 1."""
-        powers = self.base ** np.arange(math.ceil(math.log(_LARGEST_COUNT, self.base)) + 1)
+        powers = self.base ** np.arange(math.log(_LARGEST_COUNT, self.base) + 1)
         return np.unique(np.ceil(powers))
 
     def write(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -46,7 +42,9 @@ class LogFrequencyFilter:
         np.bitwise_or.at(words, *_probe(np.repeat(keys, codes), numbers, len(words)))
         return words
 
-    def read(self, words: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray):
+    def read(
+        self, words: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray
+    ) -> np.ndarray:
         """For each key, the geometric mean of the least and greatest count of its code."""
         least = self._least_counts
         counts, present = np.zeros(len(keys)), np.flatnonzero(size)
@@ -59,30 +57,10 @@ class LogFrequencyFilter:
         return counts
 
 
-def _probe(keys: np.ndarray, numbers: np.ndarray, size: np.ndarray | int):
+def _probe(keys: np.ndarray, numbers: np.ndarray, size: np.ndarray | int) -> tuple[np.ndarray, ...]:
     """Which of `size` words stands for each key with its number, and which bits in it."""
     hashes = mix(keys + numbers * GOLDEN)
     bits = np.zeros(len(keys), np.uint64)
     for shift in range(0, 6 * _BITS_PER_PROBE, 6):
         bits |= np.uint64(1) << (hashes >> shift & 63)
     return (hashes >> 33).view(np.int64) * size >> 31, bits
-
-
-@dataclass(frozen=True)
-class ExactCounts:
-    """Sorted keys, each followed by its count."""
-
-    def write(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """A segment of two words for each key."""
-        return np.column_stack([keys, counts.astype(np.uint64)]).ravel()
-
-    def read(self, words: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray):
-        """For each key its count, or 0, by one binary search for all keys in step."""
-        stored, counts = np.append(words, np.zeros(2, np.uint64)).reshape(-1, 2).T
-        at, span = first // 2, size // 2
-        while (half := span // 2).any():
-            at, span = at + half * (stored[at + half] <= keys), span - half
-        return np.where((span > 0) & (stored[at] == keys), counts[at], 0).astype(float)
-
-
-Format = LogFrequencyFilter | ExactCounts

@@ -1,69 +1,110 @@
-"""Log probabilities of texts under an n-gram model in a Bloom filter, and under word counts."""
+"""Log probabilities of texts under an n-gram model in a Bloom filter, and under word counts.
 
+A text is its lower-cased words between two boundary tokens. The first of those is only context,
+and the second is the text's end, which is counted and scored. N-grams are 64-bit hashes.
+"""
+
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, LongType, StructType
-
-from skyledger.llm.language_model.counts import (
-    NgramCounts,
-    Tokens,
-    count_ngrams,
-    score_by_broadcast,
-    score_by_shuffle,
+from pyspark.sql.types import DoubleType, LongType
+
+from skyledger.llm.language_model.bloom import LogFrequencyFilter
+from skyledger.llm.support.arrays import GOLDEN, owners, ranges
+from skyledger.llm.support.counting import (
+    CountsOf,
+    ExactCounts,
+    KeyCounts,
+    Measure,
+    Storage,
+    count_keys,
+    measure_by_broadcast,
+    measure_by_shuffle,
 )
-from skyledger.llm.language_model.formats import ExactCounts, LogFrequencyFilter
+from skyledger.llm.support.words import extend, word_hashes
+from skyledger.schemas import record
 
 BROADCAST_BYTES = 128 * 2**20
 PSEUDO_COUNT = 0.1
 PRIOR_WEIGHT = 1000.0
 
-_BASELINE = (
-    StructType().add("n_tokens", LongType()).add("n_known", LongType()).add("score", DoubleType())
-)
+_BOUNDARY = GOLDEN
+_BASELINE = record(n_tokens=LongType(), n_known=LongType(), score=DoubleType())
 
 
-def fit_language_model(
-    docs: DataFrame,
-    order: int = 2,
-    storage: LogFrequencyFilter = LogFrequencyFilter(),
-    text: str = "text",
-) -> NgramCounts:
-    """Put the counts of every n-gram up to `order` into a log-frequency Bloom filter.
+class _Tokens:
+    """The tokens of a batch of texts. `grams[n]` has the (n + 1)-gram that ends at each token."""
 
-    The filter grows with the number of distinct n-grams, so its error rate is the same for any
-    corpus. A null text is empty, which is one end token; repeated rows count each time.
-    """
-    return count_ngrams(docs, order, storage, text)
+    def __init__(self, texts: pa.Array, order: int):
+        words, offsets = word_hashes(texts)
+        self._texts, self._text = len(texts), owners(offsets + 2 * np.arange(len(offsets)))
+        self.place = ranges(0, np.diff(offsets) + 2)
+        tokens = np.full(len(self.place), _BOUNDARY)
+        tokens[np.arange(len(words)) + 2 * owners(offsets) + 1] = words
+        self.grams = [tokens]
+        while len(self.grams) < order:
+            self.grams.append(extend(np.roll(self.grams[-1], 1), tokens))
 
+    def total(self, values: np.ndarray | int) -> np.ndarray:
+        """For each text, the sum of a value over its tokens, without the opening boundary."""
+        return np.bincount(self._text, np.where(self.place > 0, values, 0), self._texts)
 
-def count_words(docs: DataFrame, text: str = "text") -> NgramCounts:
-    """The exact count of every token, for `score_baseline`."""
-    return count_ngrams(docs, 1, ExactCounts(), text)
 
+def _ngrams(order: int, texts: pa.Array) -> np.ndarray:
+    tokens = _Tokens(texts, order)
+    whole = (grams[tokens.place >= max(before, 1)] for before, grams in enumerate(tokens.grams))
+    return np.concatenate(list(whole))
 
-def _smoothed_total(counts: NgramCounts) -> float:
-    """All tokens, with a pseudo-count for each distinct one and one for the unknown."""
-    return counts.tokens + PSEUDO_COUNT * (counts.vocabulary + 1)
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The quantised counts of all `ngrams` up to `order`, and the exact ones of single `words`."""
 
-def _interpolate(total: float, weight: float, tokens: Tokens, counts: list[np.ndarray]) -> pa.Array:
-    shorter = np.minimum(counts[0], total - PSEUDO_COUNT)
-    probability = (shorter + PSEUDO_COUNT) / total
-    for before, found in enumerate(counts[1:], 1):
-        context = np.roll(shorter, 1)
+    order: int
+    ngrams: KeyCounts
+    words: KeyCounts
+
+    @property
+    def smoothed_total(self) -> float:
+        """All tokens, with a pseudo-count for each distinct one and one for the unknown."""
+        return self.words.total + PSEUDO_COUNT * (self.words.distinct + 1)
+
+
+def fit_language_model(
+    docs: DataFrame, order: int = 2, storage: Storage = LogFrequencyFilter(), text: str = "text"
+) -> LanguageModel:
+    """Put the counts of every n-gram up to `order` into a log-frequency Bloom filter.
+
+    The filter grows with the number of distinct n-grams, so its error rate is the same for any
+    corpus. A null text is empty, which is one end token; repeated rows count each time.
+    """
+    if order < 1:
+        raise ValueError("the order must be at least 1")
+    ngrams = count_keys(docs, text, partial(_ngrams, order), storage)
+    return LanguageModel(order, ngrams, count_keys(docs, text, partial(_ngrams, 1), ExactCounts()))
+
+
+def _interpolate(
+    order: int, total: float, weight: float, texts: pa.Array, counts_of: CountsOf
+) -> pa.Array:
+    tokens = _Tokens(texts, order)
+    counts = np.minimum(counts_of(tokens.grams[0]), total - PSEUDO_COUNT)
+    probability = (counts + PSEUDO_COUNT) / total
+    for before, grams in enumerate(tokens.grams[1:], 1):
+        context = np.roll(counts, 1)
         # No n-gram is more frequent than its parts, which undoes many false positives.
-        shorter = np.minimum(found, np.minimum(context, shorter))
-        refined = (shorter + weight * probability) / (context + weight)
+        counts = np.minimum(counts_of(grams), np.minimum(context, counts))
+        refined = (counts + weight * probability) / (context + weight)
         probability = np.where(tokens.place >= before, refined, probability)
     return pa.array(tokens.total(np.log10(np.minimum(probability, 1))))
 
 
 def score_texts(
     docs: DataFrame,
-    model: NgramCounts,
+    model: LanguageModel,
     text: str = "text",
     output: str = "score",
     prior_weight: float = PRIOR_WEIGHT,
@@ -73,7 +114,8 @@ def score_texts(
 
     A token's probability is (c + w * p) / (h + w): c counts its n-gram, h that n-gram's context,
     w is `prior_weight`, and p is its probability with one word less of context. Without context
-    it is the token's count with a pseudo-count, so that no text is impossible.
+    it is the token's count with a pseudo-count, so that no text is impossible. All of these
+    counts come from probes of the filter, so probabilities add up to 1 only roughly.
 
     A filter of up to `broadcast_bytes` goes to every worker. A larger one stays in its segments
     and the probes go to it, spread by `doc_id`; the scores are the same.
@@ -81,27 +123,30 @@ def score_texts(
     A null text is empty, repeated rows stay, and a column named `output` is replaced. A model of
     no documents knows only the unknown token, and gives every text the score 0.
     """
-    way = score_by_broadcast if model.size_bytes <= broadcast_bytes else score_by_shuffle
-    scorer = partial(_interpolate, _smoothed_total(model), prior_weight)
-    return way(docs, model, scorer, DoubleType(), text, output)
+    score = partial(_interpolate, model.order, model.smoothed_total, prior_weight)
+    measure = Measure(partial(_ngrams, model.order), score, DoubleType())
+    way = measure_by_broadcast if model.ngrams.size_bytes <= broadcast_bytes else measure_by_shuffle
+    return way(docs, text, model.ngrams, measure, output)
 
 
-def _add_up_words(total: float, tokens: Tokens, counts: list[np.ndarray]) -> pa.Array:
+def _add_up_words(total: float, texts: pa.Array, counts_of: CountsOf) -> pa.Array:
+    tokens = _Tokens(texts, 1)
+    counts = counts_of(tokens.grams[0])
     sums = [
-        tokens.total(np.ones(len(counts[0]))).astype(np.int64),
-        tokens.total(counts[0] > 0).astype(np.int64),
-        tokens.total(np.log10((counts[0] + PSEUDO_COUNT) / total)),
+        tokens.total(1).astype(np.int64),
+        tokens.total(counts > 0).astype(np.int64),
+        tokens.total(np.log10((counts + PSEUDO_COUNT) / total)),
     ]
     return pa.StructArray.from_arrays(sums, _BASELINE.names)
 
 
 def score_baseline(
-    docs: DataFrame, words: NgramCounts, text: str = "text", output: str = "baseline"
+    docs: DataFrame, model: LanguageModel, text: str = "text", output: str = "baseline"
 ) -> DataFrame:
     """Add the struct `output`: `n_tokens`, `n_known`, and the `score` of the tokens one by one.
 
-    This is the yardstick for a model with context. The vocabulary grows with the corpus and is
-    never broadcast. Odd rows are treated as by `score_texts`.
+    This uses the exact word counts and is the yardstick for `score_texts`, whose rules for odd
+    rows it shares. The vocabulary grows with the corpus and is never broadcast.
     """
-    scorer = partial(_add_up_words, _smoothed_total(words))
-    return score_by_shuffle(docs, words, scorer, _BASELINE, text, output)
+    measure = Measure(partial(_ngrams, 1), partial(_add_up_words, model.smoothed_total), _BASELINE)
+    return measure_by_shuffle(docs, text, model.words, measure, output)

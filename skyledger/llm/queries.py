@@ -3,12 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.language_model.scoring import (
-    count_words,
-    fit_language_model,
-    score_baseline,
-    score_texts,
-)
+from skyledger.llm.language_model.scoring import fit_language_model, score_baseline, score_texts
 from skyledger.llm.licenses.rules import PHRASE
 from skyledger.llm.licenses.scan import scan_licenses
 from skyledger.llm.near_duplicates.dedup import group_near_duplicates
@@ -16,6 +11,7 @@ from skyledger.llm.near_duplicates.signatures import Similarity
 from skyledger.llm.packing.sequences import cut_pieces, pack_pieces
 from skyledger.llm.pieces.codec import decode_pieces, encode_pieces
 from skyledger.llm.quality.classifier import fit_quality_model, score_quality
+from skyledger.llm.quality.ensemble import RuleEnsemble
 from skyledger.llm.repeats.dedup import remove_repeats
 from skyledger.llm.support.digests import ids_sha256
 from skyledger.llm.support.runtime import store, tokenizer_file, utf8
@@ -43,9 +39,10 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality labels outside the quarter that is held out."""
-    return read_corpus_table(spark, data_dir, "labels").where(~in_fold(4, 2))
+def learn_quality(docs: DataFrame, data_dir: str) -> RuleEnsemble:
+    """Rules for the quality of documents, from a folder's labels outside the quarter held out."""
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_quality_model(docs, labels.where(~in_fold(4, 2)))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +142,7 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with rules learned from three quarters of the labels."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = score_quality(docs, fit_quality_model(docs, training_labels(spark, data_dir)))
+    scored = score_quality(docs, learn_quality(docs, data_dir))
     predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     return scored.select("doc_id", in_fold(4, 2).alias("held_out"), "score", predicted)
 
@@ -153,14 +150,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a bigram model of nine tenths of them, and with word counts."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    training = docs.where(~in_fold(10, 0))
-    model, words = fit_language_model(training), count_words(training)
-    return score_baseline(score_texts(docs, model), words).select(
+    model = fit_language_model(docs.where(~in_fold(10, 0)))
+    return score_baseline(score_texts(docs, model), model).select(
         "doc_id",
         in_fold(10, 0).alias("held_out"),
         "baseline.n_tokens",
         "baseline.n_known",
-        F.lit(words.tokens).cast("long").alias("train_tokens"),
+        F.lit(model.words.total).cast("long").alias("train_tokens"),
         F.col("baseline.score").alias("base_score"),
         "score",
     )

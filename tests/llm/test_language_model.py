@@ -7,16 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from skyledger.llm.language_model.counts import count_ngrams
-from skyledger.llm.language_model.formats import ExactCounts, LogFrequencyFilter
-from skyledger.llm.language_model.scoring import (
-    count_words,
-    fit_language_model,
-    score_baseline,
-    score_texts,
-)
+from skyledger.llm.language_model.bloom import LogFrequencyFilter
+from skyledger.llm.language_model.scoring import fit_language_model, score_baseline, score_texts
 from skyledger.llm.queries import language_model_scores
 from skyledger.llm.support import exchange
+from skyledger.llm.support.counting import ExactCounts
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose, with_clashing_columns
 
@@ -76,7 +71,7 @@ def test_smoothing_follows_its_definition_and_the_filter_stays_close(spark):
     ]
     docs = documents(spark, enumerate(texts))
     training = docs.where("doc_id < 30")
-    exact = score_texts(docs, count_ngrams(training, 3, ExactCounts()), prior_weight=5)
+    exact = score_texts(docs, fit_language_model(training, 3, ExactCounts()), prior_weight=5)
     assert_rows(exact.select("doc_id", "score"), enumerate(expected))
     model = fit_language_model(training, 3, LogFrequencyFilter(base=1.1, bits_per_entry=40))
     for row in score_texts(docs, model, prior_weight=5).collect():
@@ -97,7 +92,7 @@ def test_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch)
 
 def test_models_of_no_documents_and_scores_of_none(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
-    model, words = fit_language_model(docs.limit(0)), count_words(docs.limit(0))
-    scored = score_baseline(score_texts(docs, model), words).select("doc_id", "score", "baseline.*")
+    model = fit_language_model(docs.limit(0))
+    scored = score_baseline(score_texts(docs, model), model).select("doc_id", "score", "baseline.*")
     assert_rows(scored, [(1, 0.0, 3, 0, 0.0), (2, 0.0, 1, 0, 0.0)])
-    assert score_baseline(score_texts(docs.limit(0), model), words).collect() == []
+    assert score_baseline(score_texts(docs.limit(0), model), model).collect() == []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.quality.classifier import fit_quality_model, keep_good_documents, score_quality
 from skyledger.llm.quality.ensemble import fit_ensemble
-from skyledger.llm.queries import in_fold, quality_scores, training_labels
+from skyledger.llm.queries import in_fold, learn_quality, quality_scores
 from skyledger.llm.tables import read_corpus_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -16,8 +16,7 @@ LABELS = "doc_id long, quality int"
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
-    docs = read_corpus_table(spark, sample_dir, "documents")
-    return fit_quality_model(docs, training_labels(spark, sample_dir))
+    return learn_quality(read_corpus_table(spark, sample_dir, "documents"), sample_dir)
 
 
 def test_few_rules_recover_a_conjunction_from_noisy_labels(spark):
