@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from skyledger.llm.near_duplicates.dedup import drop_near_duplicates
 from skyledger.llm.near_duplicates.signatures import Similarity
 from skyledger.llm.packing.sequences import cut_pieces, pack_pieces
-from skyledger.llm.quality.classifier import fit_quality_model, keep_good_documents
+from skyledger.llm.quality.classifier import keep_good_documents
 from skyledger.llm.queries import (
     END_OF_DOCUMENT,
     GOOD_QUALITY,
     PACKING_TOKENIZER,
     SEQUENCE_TOKENS,
-    training_labels,
+    learn_quality,
 )
 from skyledger.llm.repeats.dedup import remove_repeats
 from skyledger.llm.support.runtime import store, tokenizer_file
@@ -28,8 +28,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is judged as an empty one. If no document has a label, all stay.
     """
-    model = fit_quality_model(docs, training_labels(spark, sf_dir))
-    return keep_good_documents(docs, model, GOOD_QUALITY)
+    return keep_good_documents(docs, learn_quality(docs, sf_dir), GOOD_QUALITY)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A text that is cut gets a new `n_chars`, and is dropped if nothing is left of it. All other
     rows, such as those with a null or empty text or a null id, stay as they are.
     """
-    wrapped = docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("row"))
+    wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     is_cut, rest = F.size("deduplicated.starts") > 0, F.col("deduplicated.text")
     columns = {name: F.col("row")[name] for name in docs.columns}
     columns["text"] = F.when(is_cut, rest).otherwise(F.col("text"))
