@@ -1,34 +1,42 @@
 """Near-duplicate detection by SuperMinHash, banding, verification and union-find.
 
 1. One pass gives each document its signature, and equal shingle sets are folded into one.
-2. Documents that agree in a band of slots, and in most other slots too, are candidates. They are
-   joined into clusters, so that a text is fetched once and not for each band.
-3. Within each cluster, links are confirmed on the full shingle sets.
-4. The confirmed links are united into components.
+2. Documents that agree in a band of slots share a bucket. A passage that very many documents have
+   makes huge buckets of otherwise unrelated ones. The members of such crowded buckets meet by
+   their rarest shingles instead, which keeps those apart and still loses no link.
+3. Documents of a bucket that agree in most slots are candidates. They are joined into clusters,
+   so that a text is fetched once and not for each of its buckets.
+4. Within each cluster, links are confirmed on the full shingle sets.
+5. The confirmed links are united into components.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 from xxhash import xxh3_128_digest
 
 from skyledger.llm.near_duplicates.linking import link_members
 from skyledger.llm.near_duplicates.signatures import Similarity, shingle_sets, superminhash
 from skyledger.llm.support.arrays import binary_array, list_array, portions
+from skyledger.llm.support.counting import ExactCounts, Measure, count_keys, measure_by_shuffle
 from skyledger.llm.support.exchange import Batches
 from skyledger.llm.support.grouping import group_links
 from skyledger.llm.support.runtime import prepare_workers, store, utf8
 from skyledger.operators.joins import look_up
 
-CHUNK_DOCUMENTS = 512
+CHUNK_DOCUMENTS = 128
 
-# In a chunk of texts, a document counts once more for each so many shingles.
-_SHINGLES_PER_WEIGHT = 1000
+# In a chunk of texts, a document counts once more for each so many bytes.
+_BYTES_PER_WEIGHT = 2**15
 _PORTION_BYTES = 2**19
-_SIGNED = "node long, n_shingles long, fingerprint binary, sketch binary, bands array<long>"
+_SIGNED = """
+    node long, n_shingles long, n_bytes int, fingerprint binary, sketch binary, bands array<long>
+"""
 
 
 def _sign(similarity: Similarity, batches: Batches) -> Batches:
@@ -42,6 +50,7 @@ def _sign(similarity: Similarity, batches: Batches) -> Batches:
                 {
                     "node": batch["node"][portion],
                     "n_shingles": np.diff(offsets),
+                    "n_bytes": pc.binary_length(batch["payload"][portion]).cast("int32"),
                     "fingerprint": list(map(xxh3_128_digest, np.split(shingles, offsets[1:-1]))),
                     "sketch": binary_array(sketches.ravel(), sketch_offsets),
                     "bands": list_array(list(similarity.band_keys(signatures)), np.int64),
@@ -49,6 +58,22 @@ def _sign(similarity: Similarity, batches: Batches) -> Batches:
             )
 
 
+def _buckets(signed: DataFrame, texts: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
+    """Each `node` in every `group` in which it may meet a near duplicate."""
+    bands = signed.select(F.explode("bands").alias("group"), "node")
+    shared = store(bands.join(store(bands.groupBy("group").count().where("count > 1")), "group"))
+    is_crowded = F.col("count") > crowd
+    ordinary, crowded = shared.where(~is_crowded).drop("count"), shared.where(is_crowded)
+    if crowded.isEmpty():
+        return ordinary
+    members = texts.join(crowded.select("node").distinct(), "node", "left_semi")
+    members = store(members.toDF("doc_id", "text"))
+    counts = count_keys(members, "text", similarity.shingles, ExactCounts())
+    rarest = Measure(similarity.shingles, similarity.rare_shingles, ArrayType(LongType()))
+    keyed = measure_by_shuffle(members, "text", counts, rarest, "groups")
+    return ordinary.union(store(keyed.select(F.explode("groups"), "doc_id")))
+
+
 def group_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -75,11 +100,11 @@ def group_near_duplicates(
     copies = rooted.where("root < node").select("node", "root")
     distinct = rooted.where("root IS NULL OR root = node")
 
-    bands = distinct.select(F.explode("bands").alias("group"), "node", F.lit(1).alias("weight"))
+    buckets = _buckets(distinct, texts, similarity, chunk_documents).withColumn("weight", F.lit(1))
     sketches = distinct.select("node", F.col("sketch").alias("payload"))
-    candidates = link_members(bands, sketches, similarity.compare_sketches, chunk_documents)
+    candidates = link_members(buckets, sketches, similarity.compare_sketches, chunk_documents)
 
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT).alias("weight")
+    weight = F.ceil(F.col("n_bytes") / _BYTES_PER_WEIGHT).alias("weight")
     clusters = group_links(candidates).withColumnRenamed("component", "group")
     members = clusters.join(usable.select("node", weight), "node")
     suspects = store(texts.join(clusters, "node", "left_semi"))

@@ -1,6 +1,7 @@
 """Shingle sets, their SuperMinHash signatures (after Ertl, 2017), and comparisons of both."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -18,6 +19,7 @@ from skyledger.llm.support.arrays import (
     runs,
     starts_run,
 )
+from skyledger.llm.support.counting import CountsOf
 from skyledger.llm.support.words import extend, word_hashes
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -98,6 +100,10 @@ class Similarity:
         if not 0 < self.signature_size <= 256 or not self.band_slots:
             raise ValueError("the signature needs enough slots for the miss rate, and at most 256")
 
+    @property
+    def _least(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     @property
     def band_slots(self) -> int:
         """The widest bands, and so the fewest false candidates, that keep the miss rate."""
@@ -132,16 +138,36 @@ class Similarity:
 
         return compare
 
+    def shingles(self, texts: pa.Array) -> np.ndarray:
+        """The shingles of some texts, once for each text that has them."""
+        return shingle_sets(texts, self.shingle_words)[0]
+
+    def rare_shingles(self, texts: pa.Array, counts_of: CountsOf) -> pa.Array:
+        """For each text, shingles of which it shares at least one with each of its near duplicates.
+
+        A near duplicate lacks at most 1 - threshold of a text's shingles, so the rarest that the
+        two share is among that many and one more of the rarest of each. Of those, the ones that
+        no other text has are left out.
+        """
+        shingles, offsets = shingle_sets(texts, self.shingle_words)
+        counts, sizes = counts_of(shingles), np.diff(offsets)
+        lengths = sizes * (1 - self._least).numerator // (1 - self._least).denominator + (sizes > 0)
+        # The sort is stable, so equally rare shingles stay in the order of their hashes.
+        rarest = np.lexsort([counts, owners(offsets)])[ranges(offsets[:-1], lengths)]
+        shared = np.sort(rarest[counts[rarest] > 1])
+        bounds = pa.array(shared.searchsorted(offsets), pa.int32())
+        return pa.ListArray.from_arrays(bounds, shingles[shared].view(np.int64))
+
     def compare_texts(self, texts: pa.Array) -> Comparison:
         """Which pairs reach the threshold on their full sets, in integer arithmetic."""
         shingles, offsets = shingle_sets(texts, self.shingle_words)
         sizes, owner = np.diff(offsets), owners(offsets)
-        least = Fraction(self.threshold).limit_denominator(10**6)
+        least = self._least
 
         def members(rows: slice) -> slice:
             return slice(offsets[rows.start], offsets[rows.stop])
 
-        def incidence(rows: slice, columns: np.ndarray):
+        def incidence(rows: slice, columns: np.ndarray) -> Iterator[np.ndarray]:
             """For each block of the shingles in `columns`, which of the texts have which."""
             own = shingles[members(rows)]
             column = columns.searchsorted(own)
@@ -155,12 +181,11 @@ class Similarity:
                 yield matrix
 
         def compare(left: slice, right: slice) -> np.ndarray:
-            sides = [left] if left == right else [left, right]
-            pooled = np.sort(np.concatenate([shingles[members(side)] for side in sides]))
-            columns = pooled[~starts_run(pooled)]
-            columns = columns[starts_run(columns)]
-            for side in sides if left != right else []:
-                columns = columns[np.isin(columns, shingles[members(side)])]
+            if left == right:
+                columns, holders = np.unique(shingles[members(left)], return_counts=True)
+                columns = columns[holders > 1]
+            else:
+                columns = np.intersect1d(shingles[members(left)], shingles[members(right)])
             shared = np.zeros((len(sizes[left]), len(sizes[right])), np.int64)
             if len(columns):
                 for ours, theirs in zip(incidence(left, columns), incidence(right, columns)):

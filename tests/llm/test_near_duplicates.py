@@ -1,8 +1,10 @@
 """Signatures against their plain definition, and groups against comparing all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm.near_duplicates.dedup import drop_near_duplicates, group_near_duplicates
@@ -70,6 +72,15 @@ def test_groups_of_many_chunks_lose_no_link(spark, width):
     assert_rows(groups, near_duplicate_rows(dict(enumerate(texts)), width))
 
 
+def test_common_passage_alone_brings_no_documents_together():
+    passage, similarity = prose("passage", 100), Similarity()
+    texts = [f"{passage} {prose(n, 40)}" for n in range(50)]
+    texts = pa.array([*texts, edited(texts[0], 0, 1)], pa.binary())
+    counts = Counter(similarity.shingles(texts).tolist())
+    keys = similarity.rare_shingles(texts, np.vectorize(counts.get)).to_pylist()
+    assert set(keys[0]) & set(keys[-1]) and not any(keys[1:-1])
+
+
 def test_repeated_and_null_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "a b"), (2, "c d"), (3, "c d"), (None, "a b"), (4, None)]
     docs = with_clashing_columns(documents(spark, rows))
