@@ -55,8 +55,9 @@ from skyledger.llm.support.exchange import (
 from skyledger.llm.support.runtime import prepare_workers, store, utf8
 from skyledger.workspace import new_folder
 
-SHARD_BYTES = 64 * 2**20
-SORT_MEMORY_BYTES = 96 * 2**20
+# A suffix tuple takes about 50 bytes, so a usual shard spills little and a larger one the rest.
+SHARD_BYTES = 2**20
+SORT_MEMORY_BYTES = 48 * 2**20
 
 # An anchor is spread out if it has this many distinct fragments in a sample of the documents.
 CROWDED_FRAGMENTS = 256
