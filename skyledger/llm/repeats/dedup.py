@@ -60,7 +60,7 @@ SHARD_BYTES = 2**20
 SORT_MEMORY_BYTES = 48 * 2**20
 
 # An anchor is spread out if it has this many distinct fragments in a sample of the documents.
-CROWDED_FRAGMENTS = 256
+CROWDED_FRAGMENTS = 16
 SAMPLE_ONE_IN = 64
 MOST_CROWDED = 100_000
 
