@@ -45,10 +45,10 @@ class LogFrequencyFilter:
     def read(
         self, words: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray
     ) -> np.ndarray:
-        """For each key, the geometric mean of the least and greatest count of its code."""
+        """For each key, the geometric mean of the counts that bound its code, to a half."""
         least = self._least_counts
         counts, present = np.zeros(len(keys)), np.flatnonzero(size)
-        for code, typical in enumerate(np.sqrt(least[:-1] * (least[1:] - 1)), 1):
+        for code, typical in enumerate(np.round(2 * np.sqrt(least[:-1] * (least[1:] - 1))) / 2, 1):
             word, bits = _probe(keys[present], np.full(1, code, np.uint64), size[present])
             present = present[words[first[present] + word] & bits == bits]
             if not len(present):

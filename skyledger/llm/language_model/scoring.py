@@ -24,6 +24,7 @@ from skyledger.llm.support.counting import (
     measure_by_broadcast,
     measure_by_shuffle,
 )
+from skyledger.llm.support.runtime import store
 from skyledger.llm.support.words import extend, word_hashes
 from skyledger.schemas import record
 
@@ -96,9 +97,11 @@ def _interpolate(
     for before, grams in enumerate(tokens.grams[1:], 1):
         context = np.roll(counts, 1)
         # No n-gram is more frequent than its parts, which undoes many false positives.
-        counts = np.minimum(counts_of(grams), np.minimum(context, counts))
+        whole = tokens.place >= before
+        counts = np.minimum(context, counts) * whole
+        counts[whole] = np.minimum(counts[whole], counts_of(grams[whole]))
         refined = (counts + weight * probability) / (context + weight)
-        probability = np.where(tokens.place >= before, refined, probability)
+        probability = np.where(whole, refined, probability)
     return pa.array(tokens.total(np.log10(np.minimum(probability, 1))))
 
 
@@ -125,8 +128,10 @@ def score_texts(
     """
     score = partial(_interpolate, model.order, model.smoothed_total, prior_weight)
     measure = Measure(partial(_ngrams, model.order), score, DoubleType())
-    way = measure_by_broadcast if model.ngrams.size_bytes <= broadcast_bytes else measure_by_shuffle
-    return way(docs, text, model.ngrams, measure, output)
+    if model.ngrams.size_bytes <= broadcast_bytes:
+        return measure_by_broadcast(docs, text, model.ngrams, measure, output)
+    # Stored, so that the probes' shuffle files, which outweigh the texts, are released at once.
+    return store(measure_by_shuffle(docs, text, model.ngrams, measure, output))
 
 
 def _add_up_words(total: float, texts: pa.Array, counts_of: CountsOf) -> pa.Array:

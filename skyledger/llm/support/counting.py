@@ -12,9 +12,10 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType
 
 from skyledger.llm.support.arrays import starts_run
 from skyledger.llm.support.exchange import BLOCKS, Batches, Exchange, bucket_count, map_buckets
@@ -25,11 +26,12 @@ from skyledger.llm.support.runtime import (
     store,
     utf8,
 )
+from skyledger.schemas import record
 
 _BYTES_PER_RECORD = 8
 _COUNT = np.dtype([("key", np.uint64), ("count", np.int64)])
-_QUESTION = np.dtype([("key", np.uint64), ("bundle", np.uint32)])
-_ANSWER = np.dtype([("key", np.uint64), ("count", np.float64)])
+_QUESTION = np.dtype([("key", np.uint64), ("bundle", np.uint32), ("number", np.uint32)])
+_ANSWER = np.dtype([("number", np.uint32), ("count", np.float64)])
 _SEGMENTS = f"{BLOCKS}, total long, keys long, size long"
 
 # The unsigned 64-bit keys of a batch of binary texts, and the counts of some keys.
@@ -127,14 +129,6 @@ def count_keys(docs: DataFrame, text: str, keys_of: KeysOf, storage: Storage) ->
     return KeyCounts(storage, segments, exchange.buckets, *(amount or 0 for amount in sums))
 
 
-def _evaluate(measure: Measure, counts_of: CountsOf, texts: pa.Array) -> pa.Array:
-    def once_for_each(keys: np.ndarray) -> np.ndarray:
-        coded = pa.array(keys).dictionary_encode()
-        return counts_of(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-
-    return measure.value(texts, once_for_each)
-
-
 def measure_by_broadcast(
     docs: DataFrame, text: str, counts: KeyCounts, measure: Measure, output: str
 ) -> DataFrame:
@@ -149,11 +143,14 @@ def measure_by_broadcast(
     storage, exchange = counts.storage, Exchange(_COUNT, counts.segment_count)
 
     def counts_of(keys: np.ndarray) -> np.ndarray:
-        buckets = exchange.bucket_of(keys)
-        return storage.read(shared.value, firsts[buckets], sizes[buckets], keys)
+        coded = pa.array(keys).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        buckets = exchange.bucket_of(distinct)
+        found = storage.read(shared.value, firsts[buckets], sizes[buckets], distinct)
+        return found[coded.indices.to_numpy()]
 
     def evaluate(texts: pa.Array) -> pa.Array:
-        return _evaluate(measure, counts_of, texts)
+        return measure.value(texts, counts_of)
 
     return docs.withColumn(output, F.arrow_udf(evaluate, measure.type)(utf8(text)))
 
@@ -165,16 +162,28 @@ def _bundles(rows: DataFrame) -> GroupedData:
     return assigned.repartitionById(tasks, "task").groupBy("task", "bucket")
 
 
-def _ask(needs: KeysOf, to_segments: Exchange, bundle: pa.Table) -> pa.Table:
-    keys = _tally(needs(bundle["text"].combine_chunks()))["key"]
-    sender = np.full(len(keys), bundle["bucket"][0].as_py())
-    return pa.table(to_segments.send(np.rec.fromarrays([keys, sender], _QUESTION), keys))
+def _questions(measure: Measure, to_segments: Exchange, bundle: pa.Table) -> np.ndarray:
+    """A bundle's distinct keys in order, numbered segment by segment.
+
+    An answer then needs only the number, and numbers that count up take next to no space.
+    """
+    keys = _tally(measure.needs(bundle["text"].combine_chunks()))["key"]
+    questions = np.empty(len(keys), _QUESTION)
+    questions["key"], questions["bundle"] = keys, bundle["bucket"][0].as_py()
+    by_segment = np.argsort(to_segments.bucket_of(keys), kind="stable")
+    questions["number"][by_segment] = np.arange(len(keys))
+    return questions
+
+
+def _ask(measure: Measure, to_segments: Exchange, bundle: pa.Table) -> pa.Table:
+    questions = _questions(measure, to_segments, bundle)
+    return pa.table(to_segments.send(questions, questions["key"]))
 
 
 def _answer(
     storage: Storage, to_segments: Exchange, to_bundles: Exchange, _: int, batches: Batches
 ) -> Batches:
-    """A bucket's first row is its segment, if any key was counted there. Zeros are not sent."""
+    """A bucket's first row is its segment, if any key was counted there."""
     head = next(batches)
     if not head["is_segment"][0].as_py():
         return
@@ -182,23 +191,21 @@ def _answer(
     for asked in to_segments.records(itertools.chain([head[1:]], batches)):
         first, size = np.zeros(len(asked), np.int64), np.full(len(asked), len(words))
         found = storage.read(words, first, size, asked["key"])
-        known = np.flatnonzero(found)
-        answers = np.rec.fromarrays([asked["key"][known], found[known]], _ANSWER)
-        yield to_bundles.send(answers, asked["bundle"][known].astype(np.uint64))
+        answers = np.rec.fromarrays([asked["number"], found], _ANSWER)
+        yield to_bundles.send(answers, asked["bundle"].astype(np.uint64))
 
 
 def _use_answers(
-    measure: Measure, to_bundles: Exchange, bundle: pa.Table, blocks: pa.Table
+    measure: Measure, questions: np.ndarray, answers: Iterator[np.ndarray], bundle: pa.Table
 ) -> pa.Table:
-    answers = np.concatenate([np.zeros(1, _ANSWER), *to_bundles.records(blocks.to_batches())])
-    by_key = np.argsort(answers["key"])
-    known, found = answers["key"][by_key], answers["count"][by_key]
+    asked, counts = pa.array(questions["key"]), np.zeros(len(questions))
+    for part in answers:
+        counts[part["number"]] = part["count"]
 
     def counts_of(keys: np.ndarray) -> np.ndarray:
-        at = known.searchsorted(keys, "right") - 1
-        return np.where(known[at] == keys, found[at], 0)
+        return counts[questions["number"][pc.index_in(keys, asked).to_numpy()]]
 
-    values = _evaluate(measure, counts_of, bundle["text"].combine_chunks())
+    values = measure.value(bundle["text"].combine_chunks(), counts_of)
     return bundle.select(["row", "text"]).append_column("value", values)
 
 
@@ -219,15 +226,18 @@ def measure_by_shuffle(
     to_segments = Exchange(_QUESTION, counts.segment_count)
     to_bundles = Exchange(_ANSWER, bundle_count)
 
-    asked = bundles.applyInArrow(lambda bundle: _ask(measure.needs, to_segments, bundle), BLOCKS)
+    asked = bundles.applyInArrow(lambda bundle: _ask(measure, to_segments, bundle), BLOCKS)
     questions = to_segments.route(asked).select("*", F.lit(False))
     segments = counts.segments.select("bucket", "block", F.lit(True).alias("is_segment"))
     answer = partial(_answer, counts.storage, to_segments, to_bundles)
     answers = map_buckets(segments.union(questions), answer, BLOCKS, F.desc("is_segment"))
-    measured = bundles.cogroup(_bundles(to_bundles.route(answers))).applyInArrow(
-        lambda bundle, blocks: _use_answers(measure, to_bundles, bundle, blocks),
-        StructType([*rows.schema]).add("value", measure.type),
-    )
+
+    def evaluate(bundle: pa.Table, blocks: pa.Table) -> pa.Table:
+        received = to_bundles.records(blocks.to_batches())
+        return _use_answers(measure, _questions(measure, to_segments, bundle), received, bundle)
+
+    answered = bundles.cogroup(_bundles(to_bundles.route(answers)))
+    measured = answered.applyInArrow(evaluate, record(rows.schema, value=measure.type))
     original = F.when(~F.col("row")[text], F.col("text").cast(docs.schema[text].dataType))
     restored = F.col("row").withField(text, original).withField(output, F.col("value"))
     return measured.select(restored.alias("row")).select("row.*")

@@ -109,7 +109,7 @@ class Exchange:
 
     def bucket_of(self, hashes: np.ndarray) -> np.ndarray:
         """Where records with these unsigned 64-bit hashes go."""
-        return (hashes % np.uint64(self.buckets)).astype(np.uint32)
+        return (hashes % np.uint64(self.buckets)).astype(np.min_scalar_type(self.buckets))
 
     def send(self, records: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         """Inside a task: rows of `BLOCKS` that bring records with equal hashes together."""
