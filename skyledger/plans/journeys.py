@@ -11,12 +11,13 @@ from skyledger.domain.bookings import MAX_LAYOVER, MIN_CONNECTING_TIME, timed_le
 from skyledger.domain.events import open_events
 from skyledger.functions.basic import all_present
 from skyledger.functions.times import DAY, HOUR, MINUTE, stored_instant, utc_time
-from skyledger.operators.joins import keep_members
+from skyledger.operators.joins import look_up
 from skyledger.operators.sequences import count_overlaps, match_next
 from skyledger.operators.timeline import Timeline, of_previous_row, sum_so_far, sweep
 from skyledger.parameters import HOME_MARKET
 from skyledger.schemas import PASSENGER_FLIGHT, PASSENGER_ROUTE, ROUTE
 from skyledger.sources.tables import read_table, read_tables
+from skyledger.workspace import materialize
 
 # Legs that depart together are ordered by these. The last two only make the order total.
 _LEG_ORDER = ["arrives", *ROUTE, "operating_airline", "departure_datetime"]
@@ -103,8 +104,16 @@ def stays(
     """Per country, the legs from home, how many have a flight back, and the mean stay until it."""
     home = airport_facts(airports).where(F.col("country") == home_country).select("iata")
 
+    def marked(rows: DataFrame) -> DataFrame:
+        rows = look_up(rows, "origin_airport", home, "iata", leaves="iata")
+        return look_up(rows, "destination_airport", home, "iata", returns="iata")
+
+    legs = marked(timed_legs(marked(bookings).where("leaves IS NOT NULL OR returns IS NOT NULL")))
+    # Stored, because both directions are read for ordinary passengers and again for hot ones.
+    legs = materialize(legs.select(*PASSENGER_ROUTE, "departs", "arrives", "leaves", "returns"))
+
     def match_returns(timeline: Timeline, rows: DataFrame) -> DataFrame:
-        outbound, inbound = (timed_legs(keep_members(rows, end, home)) for end in ROUTE)
+        outbound, inbound = rows.where(all_present("leaves")), rows.where(all_present("returns"))
         returns = inbound.select("passenger_uci", *reversed(ROUTE), "departs")
         return match_next(
             replace(timeline, keys=PASSENGER_ROUTE),
@@ -115,7 +124,7 @@ def stays(
 
     hours = (F.col("match.at") - F.col("at")) / HOUR
     return (
-        with_destination_country(_per_passenger(bookings, "at", match_returns), airports)
+        with_destination_country(_per_passenger(legs, "at", match_returns), airports)
         .groupBy("destination_country")
         .agg(
             F.count("*").alias("outbound_legs"),
