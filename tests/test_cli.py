@@ -1,13 +1,16 @@
 """The commands that the application tests do not already go through."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from skyledger.catalog import all_queries
 from skyledger.cli import main
 from skyledger.plans.state_sql import LATEST_STATE
+from skyledger.sinks.csv import read_quarantine
 from skyledger.sources.tables import read_airports, read_bookings, read_table
-from tests.builders import feed_line, write_lines
+from tests.builders import booking, feed_line, write_lines, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 
 REPORT = "report --bookings b --airports a --output o"
@@ -77,3 +80,22 @@ def test_watching_resumes_with_the_files_that_landed_since(spark, tmp_path):
         write_lines(landing / f"{name}.json", [feed_line(), feed_line(passenger_uci=name)])
         main(["watch-bookings", "--source", str(landing), "--output", output])
     assert_rows(read_table(spark, output, "bookings").select("passenger_uci"), [("A",), ("B",)])
+
+
+def test_passenger_is_erased_and_the_mart_is_built_without_them(spark, awkward_dir, tmp_path):
+    stores = ["--table", f"{tmp_path}/bookings", "--quarantine", f"{tmp_path}/quarantine"]
+    lines = [feed_line(), feed_line(passenger_uci="B"), "made-up damage of B", "made-up damage"]
+    main(["load-bookings", "--source", write_lines(tmp_path / "feed.json", lines), *stores])
+    main(["erase", "--requests", f"{awkward_dir}/erasure_requests.parquet", *stores])
+    assert_rows(read_quarantine(spark, stores[3]).select("raw_line"), [("made-up damage",)])
+
+    tables = ["--bookings", stores[1], "--airports", f"{awkward_dir}/airports.parquet"]
+    main(["build-mart", *tables, "--output", f"{tmp_path}/mart"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/mart/passengers"), [(1, "A")])
+
+
+def test_days_without_a_load_are_listed_up_to_the_given_one(spark, tmp_path, capsys):
+    rows = [booking(execution_datetime=datetime(2019, 1, day)) for day in range(1, 32)] * 20
+    write_tables(tmp_path, bookings=rows)
+    main(["check-loads", "--table", f"{tmp_path}/bookings.parquet", "--through", "2019-02-01"])
+    assert capsys.readouterr().out == "2019-02-01 missing: 0 rows, usually 20\n"
