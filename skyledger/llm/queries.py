@@ -107,10 +107,12 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = records.withColumn("payload_bytes", F.length("payload").cast("long"))
     records = store(sized.drop("payload", "url", "date"))
     responses = records.where("record_type = 'response'")
+    revisits = records.where("record_type = 'revisit'")
+    referred = revisits.select(F.col("refers_to").alias("record_id")).distinct()
     revisits = look_up(
-        records.where("record_type = 'revisit'").select("page_id", "record_type", "refers_to"),
+        revisits.select("page_id", "record_type", "refers_to"),
         "refers_to",
-        responses.dropDuplicates(["record_id"]),
+        store(responses.join(referred, "record_id").dropDuplicates(["record_id"])),
         "record_id",
         payload_bytes="payload_bytes",
         payload_digest="payload_digest",
