@@ -1,7 +1,7 @@
 """The paths and types that occur in lines of JSON, at any depth.
 
 Lines are first reduced to their *shape* in the JVM: member names stay, strings are emptied and
-numbers are dropped. Each of these three is followed by a 0, which is all that is left of a number.
+numbers are dropped. Both are then followed by a 0, which is all that is left of a number.
 Lines with the same shape are counted together, so Python walks each shape only once.
 """
 
@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from skyledger.workers import ship_library
 
 # What the JSON grammar allows inside a string, as a number and as white space.
-_CHARACTERS = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_CHARACTERS = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_UNESCAPED})*+'
 _NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 _SPACE = r"[ \t\r\n]*+"
 
-_REDUCIBLE = rf'(")(?:({_CHARACTERS}")(?={_SPACE}:)|{_CHARACTERS}("))|{_NUMBER}'
+# All that stays, up to and with the next string or number.
+_REDUCIBLE = rf'\G((?:[^"0-9-]++|"{_CHARACTERS}"{_SPACE}:)*+)(?:("){_CHARACTERS}(")|{_NUMBER})'
 _STEP = re.compile(
-    rf'{_SPACE}(?:([\]}}])|(,?){_SPACE}(?:("{_CHARACTERS}")0{_SPACE}:{_SPACE})?'
+    rf'{_SPACE}(?:([\]}}])|(,?){_SPACE}(?:("{_CHARACTERS}"){_SPACE}:{_SPACE})?'
     r'(\{|\[|""0|0|true|false|null))'
 )
 _TYPES = {"{": "object", "[": "array", '""0': "string", "0": "number", "null": "null"}
