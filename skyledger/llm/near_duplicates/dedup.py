@@ -25,17 +25,21 @@ from skyledger.llm.near_duplicates.signatures import Similarity, shingle_sets, s
 from skyledger.llm.support.arrays import binary_array, list_array, portions
 from skyledger.llm.support.counting import ExactCounts, Measure, count_keys, measure_by_shuffle
 from skyledger.llm.support.exchange import Batches
-from skyledger.llm.support.grouping import group_links
+from skyledger.llm.support.grouping import find_leaders, group_links
 from skyledger.llm.support.runtime import prepare_workers, store, utf8
-from skyledger.operators.joins import look_up
+from skyledger.operators.joins import keep_members, look_up
 
 CHUNK_DOCUMENTS = 128
 
 # In a chunk of texts, a document counts once more for each so many bytes.
 _BYTES_PER_WEIGHT = 2**15
 _PORTION_BYTES = 2**19
+
+# Ids may be null or repeated. So a row gets a number, its `node`, and its text a hash, `variant`.
+_TEXT_KEY = ["doc_id", "variant"]
 _SIGNED = """
-    node long, n_shingles long, n_bytes int, fingerprint binary, sketch binary, bands array<long>
+    doc_id long, variant long, n_shingles long, n_bytes int,
+    fingerprint binary, sketch binary, bands array<long>
 """
 
 
@@ -48,7 +52,8 @@ def _sign(similarity: Similarity, batches: Batches) -> Batches:
             sketch_offsets = np.arange(len(offsets)) * sketches.shape[1]
             yield pa.record_batch(
                 {
-                    "node": batch["node"][portion],
+                    "doc_id": batch["doc_id"][portion],
+                    "variant": batch["variant"][portion],
                     "n_shingles": np.diff(offsets),
                     "n_bytes": pc.binary_length(batch["payload"][portion]).cast("int32"),
                     "fingerprint": list(map(xxh3_128_digest, np.split(shingles, offsets[1:-1]))),
@@ -58,6 +63,13 @@ def _sign(similarity: Similarity, batches: Batches) -> Batches:
             )
 
 
+def _texts_of(nodes: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """A stored table of some distinct values of `node`, each with its text as `payload`."""
+    wanted = store(nodes.join(signed, "node").select("node", *_TEXT_KEY))
+    found = keep_members(texts, "doc_id", wanted.select("doc_id")).join(wanted, _TEXT_KEY)
+    return store(found.select("node", "payload").distinct())
+
+
 def _buckets(signed: DataFrame, texts: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
     """Each `node` in every `group` in which it may meet a near duplicate."""
     bands = signed.select(F.explode("bands").alias("group"), "node")
@@ -66,34 +78,23 @@ def _buckets(signed: DataFrame, texts: DataFrame, similarity: Similarity, crowd:
     ordinary, crowded = shared.where(~is_crowded).drop("count"), shared.where(is_crowded)
     if crowded.isEmpty():
         return ordinary
-    members = texts.join(crowded.select("node").distinct(), "node", "left_semi")
-    members = store(members.toDF("doc_id", "text"))
-    counts = count_keys(members, "text", similarity.shingles, ExactCounts())
+    members = _texts_of(crowded.select("node").distinct(), signed, texts)
+    counts = count_keys(members, "payload", similarity.shingles, ExactCounts())
     rarest = Measure(similarity.shingles, similarity.rare_shingles, ArrayType(LongType()))
-    keyed = measure_by_shuffle(members, "text", counts, rarest, "groups")
-    return ordinary.union(store(keyed.select(F.explode("groups"), "doc_id")))
+    keyed = measure_by_shuffle(members, "payload", counts, rarest, "groups")
+    return ordinary.union(store(keyed.select(F.explode("groups"), "node")))
 
 
-def group_near_duplicates(
-    docs: DataFrame,
-    similarity: Similarity = Similarity(),
-    text: str = "text",
-    chunk_documents: int = CHUNK_DOCUMENTS,
+def _judge_rows(
+    docs: DataFrame, similarity: Similarity, text: str, chunk_documents: int
 ) -> DataFrame:
-    """For each row: `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
-
-    Two documents are linked if the Jaccard similarity of their shingle sets reaches the threshold.
-    A component is named after the least id that links lead to, and that document is kept.
-
-    A null text, or one without words, has no shingles and no links. Rows with one id are one
-    document, which has the links of all their texts. A row with a null id has no links, has a null
-    component and is kept. Other columns are ignored, and an empty table gives an empty one.
-    """
     prepare_workers(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), utf8(text).alias("payload"))
-    signed = store(texts.mapInArrow(partial(_sign, similarity), _SIGNED))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text), utf8(text))
+    texts = texts.toDF(*_TEXT_KEY, "payload")
+    signatures = texts.mapInArrow(partial(_sign, similarity), _SIGNED)
+    signed = store(signatures.withColumn("node", F.monotonically_increasing_id()))
 
-    usable = signed.where("node IS NOT NULL AND n_shingles > 0")
+    usable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = usable.groupBy("fingerprint").agg(F.min("node").alias("root"), F.count("*").alias("n"))
     repeated = store(sets.where("n > 1").drop("n"))
     rooted = look_up(usable, "fingerprint", repeated, "fingerprint", root="root")
@@ -105,23 +106,41 @@ def group_near_duplicates(
     candidates = link_members(buckets, sketches, similarity.compare_sketches, chunk_documents)
 
     weight = F.ceil(F.col("n_bytes") / _BYTES_PER_WEIGHT).alias("weight")
-    clusters = group_links(candidates).withColumnRenamed("component", "group")
-    members = clusters.join(usable.select("node", weight), "node")
-    suspects = store(texts.join(clusters, "node", "left_semi"))
+    clusters = find_leaders(candidates).withColumnRenamed("leader", "group")
+    members = clusters.join(signed.select("node", weight), "node")
+    suspects = _texts_of(clusters.select("node"), signed, texts)
     links = link_members(members, suspects, similarity.compare_texts, chunk_documents)
 
-    component = F.coalesce("component", "node")
-    return signed.join(group_links(links.union(copies)), "node", "left").select(
-        F.col("node").alias("doc_id"),
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("node")).alias("kept"),
-    )
+    components = group_links(links.union(copies), signed.select("node", "doc_id"))
+    component = F.coalesce("component", "doc_id")
+    verdicts = {"component_id": component, "kept": component.eqNullSafe(F.col("doc_id"))}
+    return signed.join(components, "node", "left").withColumns(verdicts)
+
+
+def group_near_duplicates(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    text: str = "text",
+    chunk_documents: int = CHUNK_DOCUMENTS,
+) -> DataFrame:
+    """For each row: `doc_id`, `n_shingles`, `component_id` and whether it is `kept`.
+
+    Two documents are linked if the Jaccard similarity of their shingle sets reaches the threshold.
+    A component is named after the least id that links lead to, and its rows with that id are kept.
+
+    A null text, or one without words, has no shingles and no links. Each row is a document, also
+    if it repeats an id. A row with a null id has no links, has a null component and is kept. Other
+    columns are ignored, and an empty table gives an empty one.
+    """
+    judged = _judge_rows(docs, similarity, text, chunk_documents)
+    return judged.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), text: str = "text"
 ) -> DataFrame:
     """The rows, with all their columns, that `group_near_duplicates` keeps."""
-    dropped = group_near_duplicates(docs, similarity, text).where("NOT kept").select("doc_id")
-    return docs.join(store(dropped), "doc_id", "left_anti").select(docs["*"])
+    judged = _judge_rows(docs, similarity, text, CHUNK_DOCUMENTS)
+    dropped = store(judged.where("NOT kept").select(_TEXT_KEY).distinct())
+    same = [docs["doc_id"] == dropped["doc_id"], F.xxhash64(docs[text]) == dropped["variant"]]
+    return docs.join(dropped, same, "left_anti")

@@ -1,15 +1,19 @@
 """Union-find: inside a task over arrays, and across tasks over a table of links."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.support.exchange import BUCKET_RECORDS, Batches, bucket_count, map_buckets
-from skyledger.llm.support.runtime import store
-from skyledger.operators.graph.components import connected_components
+from skyledger.llm.support.arrays import mix
+from skyledger.llm.support.exchange import Batches, map_buckets
+from skyledger.llm.support.runtime import parts_for, shuffle_partitions, store
 from skyledger.operators.graph.contraction import follow
 
+TASK_LINKS = 2**19
+
 
 def find_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of `size` items, the least item that the pairs connect it with."""
@@ -24,32 +28,48 @@ def find_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return parent
 
 
-def _unite(_: int, batches: Batches) -> Batches:
+def _unite(level: int, _: int, batches: Batches) -> Batches:
+    """The trees of some links. Each is rooted at the node with the least random `draw`."""
     links = pa.concat_batches(list(batches))
-    ends = np.concatenate([links["source"].to_numpy(), links["target"].to_numpy()])
-    nodes, numbers = np.unique(ends, return_inverse=True)
-    roots = find_roots(len(nodes), *numbers.reshape(2, -1))
-    yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+    ends = np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()])
+    draws = mix(mix(ends.view(np.uint64)) + np.uint64(level)).view(np.int64)
+    draws, firsts, numbers = np.unique(draws, return_index=True, return_inverse=True)
+    nodes, roots = ends[firsts], find_roots(len(draws), *numbers.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "leader": nodes[roots], "draw": draws[roots]})
+
+
+def _leaders(links: DataFrame, least_buckets: int, level: int = 0) -> DataFrame:
+    """Unite a bounded share of the links in each task, and then the trees that share a node.
+
+    Roots are drawn at random, so even a long chain loses a constant share at each level.
+    """
+    links = store(links.distinct())
+    buckets = max(least_buckets, parts_for(links.count(), TASK_LINKS))
+    dealt = links.withColumn("bucket", F.pmod(F.xxhash64(F.lit(level), "node"), buckets))
+    trees = store(map_buckets(dealt, partial(_unite, level), "node long, leader long, draw long"))
+    if buckets == 1:
+        return trees
+    chosen = store(trees.groupBy("node").agg(F.min_by("leader", "draw").alias("root")))
+    bridges = trees.join(chosen, "node").where("leader != root").selectExpr("leader node", "root")
+    above = _leaders(bridges, 1, level + 1)
+    return store(follow(chosen.toDF("node", "leader"), above, "leader"))
+
+
+def find_leaders(links: DataFrame) -> DataFrame:
+    """For each `node` at either end of a link, a `leader` that stands for all that it can reach.
+
+    Links lead from a `node` to a `root`. A root may have any number, so they are spread by node.
+    """
+    tasks = shuffle_partitions(links.sparkSession)
+    return _leaders(links.select("node", "root"), tasks).select("node", "leader")
 
 
-def group_links(links: DataFrame) -> DataFrame:
-    """For each `node` in a table of integer pairs, its `component`: the least node it can reach.
+def group_links(links: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each `node` at either end of a link, its `component`: the least id that it can reach.
 
-    Each task unites a bounded share of the links. What is then left to do across tasks is to join
-    the trees that have a node in common, which is a far smaller graph.
+    `ids` has two columns, a node and its id.
     """
-    ends = F.greatest(*links.columns).alias("source"), F.least(*links.columns).alias("target")
-    links = store(links.select(*ends).distinct())
-    buckets = bucket_count(links.sparkSession, links.count(), BUCKET_RECORDS)
-    # Links come as stars around their least nodes, so it is the greater ends that spread evenly.
-    dealt = links.withColumn("bucket", F.pmod(F.xxhash64("source"), buckets))
-    trees = store(map_buckets(dealt, _unite, "node long, root long"))
-    least = store(trees.groupBy("node").agg(F.min("root").alias("component")))
-
-    shared = trees.join(least, "node").where("root != component")
-    bridges = store(shared.select("root", "component").toDF("source", "target"))
-    if bridges.isEmpty():
-        return least
-    roots = bridges.select(F.explode(F.array("source", "target"))).distinct()
-    leaders = connected_components(roots, bridges).withColumnRenamed("group", "leader")
-    return store(follow(least, store(leaders), "component"))
+    leaders = find_leaders(links)
+    identified = leaders.join(ids.toDF("node", "id"), "node")
+    names = store(identified.groupBy("leader").agg(F.min("id").alias("component")))
+    return store(leaders.join(names, "leader").select("node", "component"))

@@ -125,16 +125,14 @@ def group_similar_vectors(
     geometry = partial(subspaces, block_dimensions=block_dimensions, threshold=threshold)
     found = _find_links(distinct, geometry, tile_vectors)
 
-    components = group_links(found.select("node", "root").where("node != root"))
-    firsts = components.join(distinct.select("node", "first"), "node").groupBy("component")
-    names = store(firsts.agg(F.min("first").alias("name")))
+    components = group_links(found.where("node != root"), distinct.select("node", "first"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = counts.join(components, "node").join(names, "component")
+    linked = counts.join(components, "node")
     verdicts = distinct.join(linked, "node", "left").select(
         "label",
         "vector",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("name", "first").alias("name"),
+        F.coalesce("component", "first").alias("name"),
     )
     component = F.coalesce("name", "vec_id")
     return rows.join(store(verdicts), ["label", "vector"], "left").select(

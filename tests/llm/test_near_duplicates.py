@@ -10,8 +10,8 @@ import pytest
 from skyledger.llm.near_duplicates.dedup import drop_near_duplicates, group_near_duplicates
 from skyledger.llm.near_duplicates.signatures import Similarity, superminhash
 from skyledger.llm.queries import minhash_near_dedup
+from skyledger.llm.support import grouping
 from skyledger.llm.support.arrays import GOLDEN, mix, offsets_of
-from skyledger.llm.support.grouping import group_links
 from tests.compare import assert_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -81,25 +81,28 @@ def test_common_passage_alone_brings_no_documents_together():
     assert set(keys[0]) & set(keys[-1]) and not any(keys[1:-1])
 
 
-def test_repeated_and_null_ids(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "a b"), (2, "c d"), (3, "c d"), (None, "a b"), (4, None)]
-    docs = with_clashing_columns(documents(spark, rows))
+def test_repeated_rows_and_repeated_and_null_ids(spark):
+    staying = [(1, "a b")] * 3000 + [(2, f"c {n}") for n in range(3000)]
+    staying += [(None, "a b"), (4, None)]
+    docs = with_clashing_columns(documents(spark, [*staying, (2, "a b"), (3, "c 7")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [(1, "a b"), (1, "a b"), (None, "a b"), (4, None)])
+    assert_rows(kept.select("doc_id", "text"), staying)
 
 
 def test_empty_table_has_no_groups(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_links_are_united_across_tasks(spark):
-    draw = random.Random(0)
-    chain = draw.sample(range(-500, 500), 120)
+def test_links_are_united_across_tasks_and_levels(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "TASK_LINKS", 8)
+    draw, chain = random.Random(0), range(-30, 90)
     links = [*zip(chain[:60], chain[1:60]), *(draw.sample(chain[60:], 2) for _ in range(35))]
     links = list(map(tuple, links))
     expected = least_reachable({node for link in links for node in link}, links)
-    assert_rows(group_links(spark.createDataFrame(links, "a long, b long")), expected.items())
+    ids = spark.range(-30, 90).selectExpr("id AS node", "id")
+    groups = grouping.group_links(spark.createDataFrame(links, ["node", "root"]), ids)
+    assert_rows(groups, expected.items())
 
 
 @pytest.mark.parametrize("settings", [(0, 0.8), (5, 0), (5, 0.8, 300), (5, 0.01, 16)])
