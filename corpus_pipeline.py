@@ -34,7 +34,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that shares four fifths of its five-word shingles, keep the least id.
 
-    Documents without words or without an id stay, and so do all rows that repeat a kept id.
+    Documents without words or without an id stay, and so do all repeats of a kept row.
     """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
