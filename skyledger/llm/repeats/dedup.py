@@ -94,7 +94,9 @@ def _crowded_anchors(texts: DataFrame, cutter: Cutter) -> np.ndarray:
 
 def _send_fragments(cutter: Cutter, by_anchor: Exchange, batches: Batches) -> Batches:
     for batch in batches:
-        fragments, anchors = cutter.cut(batch["doc_id"].to_numpy(), batch["text"])
+        doc_ids, texts = batch["doc_id"].to_numpy(), batch["text"]
+        distinct = starts_run(doc_ids, texts.to_numpy(zero_copy_only=False))
+        fragments, anchors = cutter.cut(doc_ids[distinct], texts.filter(distinct))
         mark_copies(fragments)
         # Copies that are known already need not meet, and would crowd their anchor's bucket.
         scatter = (fragments["doc_id"] * fragments["repeated"]).view(np.uint64)
@@ -102,9 +104,11 @@ def _send_fragments(cutter: Cutter, by_anchor: Exchange, batches: Batches) -> Ba
 
 
 def _send_home(by_document: Exchange, fragments: np.ndarray) -> pa.RecordBatch:
+    """Send fragments to their documents, without the hashes that are no longer needed."""
     fragments["content"] = 0
     fragments["anchor"] *= ~fragments["repeated"]
-    return by_document.send(fragments, mix(fragments["doc_id"].astype(np.uint64)))
+    variants = (fragments["position"] >> OFFSET_BITS).view(np.uint64)
+    return by_document.send(fragments, mix(fragments["doc_id"].astype(np.uint64)) + variants)
 
 
 def _fold_fragments(by_document: Exchange, _: int, parts: Iterator[np.ndarray]) -> Batches:
@@ -124,16 +128,18 @@ def _note_per_text(_: int, parts: Iterator[np.ndarray]) -> Batches:
     first = starts_run(found["doc_id"], found["position"] >> OFFSET_BITS)
     keys = {"doc_id": found["doc_id"][first], "variant": found["position"][first] >> OFFSET_BITS}
     # Texts are laid one after the other, so that all their spans can be merged at once.
-    starts = np.cumsum(first) - 1 << OFFSET_BITS | found["position"] & _OFFSET_MASK
+    starts = ((np.cumsum(first) - 1) << OFFSET_BITS) + (found["position"] & _OFFSET_MASK)
     borders = np.arange(first.sum() + 1) << OFFSET_BITS
 
     known = found["repeated"]
     span_starts, span_ends = merge_spans(starts[known], starts[known] + found["length"][known])
     spans = np.rec.fromarrays([span_starts & _OFFSET_MASK, span_ends & _OFFSET_MASK], _SPAN)
     places = np.rec.fromarrays([starts & _OFFSET_MASK, found["anchor"], found["length"]], _PLACE)
+    # Repeated rows report the same fragments.
+    unsorted = ~known & starts_run(starts, found["length"])
     notes = {
         "spans": binary_array(spans, span_starts.searchsorted(borders)),
-        "fragments": binary_array(places[~known], starts[~known].searchsorted(borders)),
+        "fragments": binary_array(places[unsorted], starts[unsorted].searchsorted(borders)),
     }
     yield pa.record_batch(keys | notes)
 
@@ -183,6 +189,17 @@ def _later_windows(suffixes: Iterable[pa.RecordBatch], window: int) -> Iterator[
         undecided = last_run[~last_run["repeated"]]
 
 
+def _joined(windows: np.ndarray) -> np.ndarray:
+    """Adjacent windows as one fragment, as long as a fragment's length can say."""
+    windows = windows.take(np.lexsort([windows["position"], windows["doc_id"]]))
+    position = windows["position"]
+    first = starts_run(windows["doc_id"], position - np.arange(len(windows)), position // 2**15)
+    starts = np.flatnonzero(first)
+    joined = windows.take(starts)
+    joined["length"] = joined["length"] + np.diff(starts, append=len(windows)) - 1
+    return joined
+
+
 def _find_repeats(
     texts: DataFrame, min_bytes: int, shard_bytes: int, memory_bytes: int
 ) -> DataFrame:
@@ -201,7 +218,8 @@ def _find_repeats(
     wanted = notes.where(F.length("fragments") > 0).drop("spans")
     count = (wanted.agg(F.sum(F.length("fragments"))).first()[0] or 0) // _PLACE.itemsize
     shards = bucket_count(spark, count * min_bytes, shard_bytes)
-    sources = texts.select("*", _variant(F.col("text"))).join(wanted, _TEXT_KEY)
+    distinct = texts.select("*", _variant(F.col("text"))).dropDuplicates(_TEXT_KEY)
+    sources = distinct.join(wanted, _TEXT_KEY)
     fragments = sources.mapInArrow(partial(_extract_fragments, shards), _FRAGMENTS)
     spill_folder = new_folder(spark, "spill")
 
@@ -209,7 +227,7 @@ def _find_repeats(
         with SpillArea(spill_folder, memory_bytes) as area:
             suffixes = sort_suffixes(_blocks(batches, 3 * area.block_rows), area)
             for windows in gathered(_later_windows(suffixes, min_bytes), BUCKET_RECORDS):
-                yield _send_home(by_document, windows)
+                yield _send_home(by_document, _joined(windows))
 
     found = map_buckets(fragments, sort_shard, BLOCKS)
     repeats = by_document.receive(found, _note_per_text, _NOTES)

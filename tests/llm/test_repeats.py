@@ -103,7 +103,7 @@ def test_result_does_not_depend_on_how_the_work_is_spread(spark, monkeypatch, wi
 
 def test_repeated_and_null_ids_and_cut_characters(spark):
     rows = [(1, "abcdé abcd"), (1, "abcd"), (2, "-bcdè-"), (2, "-bcdè-"), (2, "other")]
-    rows.append((None, "abcd"))
+    rows += [(None, "abcd"), *[(2, "-bcdè-")] * 3000]
     docs = with_clashing_columns(documents(spark, [*rows, (3, None)]))
     result = dedup.remove_repeats(docs, min_bytes=4, output="spans")
     assert sorted(result.columns) == sorted(docs.columns)
