@@ -121,7 +121,7 @@ def score_texts(
     counts come from probes of the filter, so probabilities add up to 1 only roughly.
 
     A filter of up to `broadcast_bytes` goes to every worker. A larger one stays in its segments
-    and the probes go to it, spread by `doc_id`; the scores are the same.
+    and the probes go to it; the scores are the same.
 
     A null text is empty, repeated rows stay, and a column named `output` is replaced. A model of
     no documents knows only the unknown token, and gives every text the score 0.

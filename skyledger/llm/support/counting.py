@@ -214,15 +214,17 @@ def measure_by_shuffle(
 ) -> DataFrame:
     """Add `output` with the segments left where they are, which works for counts of any size.
 
-    Documents are dealt into bundles by `doc_id` and text. A bundle asks for each key that it
-    needs, the segment that holds the key answers, and the answers are brought back to the bundle.
+    Documents are dealt into bundles. A bundle asks for each key that it needs, the segment that
+    holds the key answers, and the answers are brought back to the bundle.
     """
     # The text travels once, as bytes, and its place in the row only says whether it was null.
     carried = F.struct("*").withField(text, F.col(text).isNull())
     rows = docs.select(carried.alias("row"), utf8(text).alias("text"))
     bundle_count = bucket_count(docs.sparkSession, _text_bytes(rows), ARROW_BATCH_BYTES)
-    bucket = F.pmod(F.xxhash64("row.doc_id", "text"), bundle_count)
-    bundles = _bundles(rows.withColumn("bucket", bucket))
+    # Dealt by position, so that repeated rows spread out, and sorted first so that a retry agrees.
+    ordered = rows.sortWithinPartitions(F.xxhash64("text", F.to_json("row")))
+    bucket = F.pmod(F.xxhash64(F.monotonically_increasing_id()), bundle_count)
+    bundles = _bundles(ordered.withColumn("bucket", bucket))
     to_segments = Exchange(_QUESTION, counts.segment_count)
     to_bundles = Exchange(_ANSWER, bundle_count)
 
