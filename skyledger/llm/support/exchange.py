@@ -158,8 +158,9 @@ class Exchange:
         """Each span of buckets has as many stations, and a sender always uses the same of them."""
         addressed = np.empty(len(records), self._addressed)
         addressed["bucket"], addressed["record"] = buckets, records
-        targets = (buckets // span).astype(np.uint16)
-        order = np.argsort(targets, kind="stable")
+        targets = addressed["bucket"] // span
+        # One sender's targets are adjacent, and 16-bit keys get a radix sort.
+        order = np.argsort((targets % self.fan_out).astype(np.uint16), kind="stable")
         table = addressed.view(np.uint8).reshape(-1, addressed.itemsize).take(order, axis=0)
         targets, salt = targets[order], (sender * int(GOLDEN) >> 32) % span
         blocks = list(runs(targets))

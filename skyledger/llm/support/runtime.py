@@ -46,6 +46,16 @@ def parts_for(amount: int, per_part: int) -> int:
     return max(1, math.ceil(amount / per_part))
 
 
+def sample_by_hash(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
+    """Of `count` rows, the `size` whose `key` has the least hashes, in that order.
+
+    Hashes that are far too great are dropped first. Otherwise every task would send a whole
+    sample's worth of rows to the one task that picks among them.
+    """
+    share, draw = (2 * size + 100) / max(count, 1), F.xxhash64(key)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, key).limit(size)
+
+
 def utf8(text: Column | str) -> Column:
     """A text as its UTF-8 bytes; null is empty."""
     column = F.col(text) if isinstance(text, str) else text

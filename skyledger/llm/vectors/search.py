@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.support.arrays import list_array, runs
 from skyledger.llm.support.exchange import Batches
-from skyledger.llm.support.runtime import prepare_workers, shuffle_partitions, store
+from skyledger.llm.support.runtime import prepare_workers, sample_by_hash, shuffle_partitions, store
 from skyledger.llm.vectors.annuli import NO_SCORE, Leaders, annulus
 from skyledger.llm.vectors.matrices import as_matrix, is_finite, squared_distances, squared_norms
 
@@ -147,7 +147,7 @@ def build_index(
     lengths = rows.groupBy(F.size("vector").alias("size")).count()
     dimensions, count = lengths.orderBy(F.desc("count"), F.desc("size")).first() or (0, 0)
     fitting = rows.where(F.size("vector") == dimensions)
-    sample = fitting.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
+    sample = sample_by_hash(fitting, "vec_id", sample_rows, count).toArrow()["vector"]
     wanted = min(MOST_PIVOTS, 1 + 2 * count // shard_vectors)
     pivots = _fit_pivots(as_matrix(sample.combine_chunks()), wanted)
 
