@@ -33,7 +33,6 @@ CHUNK_DOCUMENTS = 128
 
 # In a chunk of texts, a document counts once more for each so many bytes.
 _BYTES_PER_WEIGHT = 2**15
-_PORTION_BYTES = 2**19
 
 # Ids may be null or repeated. So a row gets a number, its `node`, and its text a hash, `variant`.
 _TEXT_KEY = ["doc_id", "variant"]
@@ -45,7 +44,7 @@ _SIGNED = """
 
 def _sign(similarity: Similarity, batches: Batches) -> Batches:
     for batch in batches:
-        for portion in portions(batch["payload"], _PORTION_BYTES):
+        for portion in portions(batch["payload"]):
             shingles, offsets = shingle_sets(batch["payload"][portion], similarity.shingle_words)
             signatures = superminhash(shingles, offsets, similarity.signature_size)
             sketches = similarity.sketches(signatures)

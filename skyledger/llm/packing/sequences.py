@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.packing.layouts import Layout, plan_layouts
-from skyledger.llm.packing.tokenizer import text_encoder
+from skyledger.llm.packing.tokenizer import TextEncoder
 from skyledger.llm.support.runtime import prepare_workers, shuffle_partitions, store, utf8
 
 _PIECE = pa.schema(
@@ -49,7 +49,7 @@ def cut_pieces(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = text_encoder(definition.value), np.array([end_id], np.uint32)
+        encoder, end = TextEncoder(definition.value), np.array([end_id], np.uint32)
         for batch in batches:
             pieces = []
             for doc_id, source in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):

@@ -1,7 +1,7 @@
 """Token ids under a `tokenizers` definition file."""
 
 import json
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -76,9 +76,3 @@ class TextEncoder:
 
     def _encode_generally(self, text: str) -> np.ndarray:
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
-
-
-@lru_cache(maxsize=2)
-def text_encoder(definition: str) -> TextEncoder:
-    """The encoder of a definition, built once for each worker."""
-    return TextEncoder(definition)

@@ -52,17 +52,16 @@ class Cutter:
     def cut(self, doc_ids: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The texts' fragments and their 64-bit anchors, of which a fragment keeps the top half."""
         data, offsets = byte_view(texts)
-        stretches = [*self._stretches(data, offsets)]
-        if not stretches:
-            return np.zeros(0, FRAGMENT), np.zeros(0, np.uint64)
-        docs, starts, lengths, contents, anchors = map(np.concatenate, zip(*stretches))
         variants = np.array([zlib.crc32(text.as_buffer()) & VARIANT_MASK for text in texts])
-        fragments = np.zeros(len(docs), FRAGMENT)
-        fragments["doc_id"] = doc_ids[docs]
-        fragments["position"] = variants[docs] << OFFSET_BITS | starts - offsets[docs]
-        fragments["content"], fragments["length"] = contents, lengths
-        fragments["anchor"] = anchors >> 32
-        return fragments, anchors
+        parts = [(np.zeros(0, FRAGMENT), np.zeros(0, np.uint64))]
+        for docs, starts, lengths, contents, anchors in self._stretches(data, offsets):
+            fragments = np.zeros(len(docs), FRAGMENT)
+            fragments["doc_id"] = doc_ids[docs]
+            fragments["position"] = (variants[docs] << OFFSET_BITS) + starts - offsets[docs]
+            fragments["content"], fragments["length"] = contents, lengths
+            fragments["anchor"] = anchors >> 32
+            parts.append((fragments, anchors))
+        return tuple(map(np.concatenate, zip(*parts)))
 
     def _stretches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Work through the bytes in steps that fit the processor's cache, whatever the texts."""

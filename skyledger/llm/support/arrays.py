@@ -7,6 +7,9 @@ import pyarrow as pa
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# Working on words takes dozens of bytes for each byte of text, so it is done in small portions.
+PORTION_BYTES = 2**19
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the SplitMix64 finaliser."""
@@ -82,7 +85,7 @@ def list_array(items: list[np.ndarray], dtype: type) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def portions(texts: pa.Array, size: int) -> Iterator[slice]:
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Stretches of whole texts, each with at most `size` bytes besides its last text."""
     _, offsets = byte_view(texts)
     return runs(offsets[:-1] // size)

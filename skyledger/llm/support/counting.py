@@ -12,12 +12,11 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from skyledger.llm.support.arrays import starts_run
+from skyledger.llm.support.arrays import portions, starts_run
 from skyledger.llm.support.exchange import BLOCKS, Batches, Exchange, bucket_count, map_buckets
 from skyledger.llm.support.runtime import (
     ARROW_BATCH_BYTES,
@@ -93,15 +92,16 @@ def _text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.length("text") + 1)).first()[0] or 0
 
 
-def _tally(keys: np.ndarray) -> np.ndarray:
-    keys = np.sort(keys)
+def _tally(keys_of: KeysOf, texts: pa.Array) -> np.ndarray:
+    keys = np.concatenate([keys_of(texts[portion]) for portion in portions(texts)])
+    keys.sort()
     firsts = np.flatnonzero(starts_run(keys))
     return np.rec.fromarrays([keys[firsts], np.diff(firsts, append=len(keys))], _COUNT)
 
 
 def _send_counts(keys_of: KeysOf, exchange: Exchange, batches: Batches) -> Batches:
     for batch in batches:
-        counted = _tally(keys_of(batch["text"]))
+        counted = _tally(keys_of, batch["text"])
         yield exchange.send(counted, counted["key"])
 
 
@@ -129,6 +129,14 @@ def count_keys(docs: DataFrame, text: str, keys_of: KeysOf, storage: Storage) ->
     return KeyCounts(storage, segments, exchange.buckets, *(amount or 0 for amount in sums))
 
 
+def _evaluate(measure: Measure, counts_of: CountsOf, texts: pa.Array) -> pa.Array:
+    def once_for_each(keys: np.ndarray) -> np.ndarray:
+        coded = pa.array(keys).dictionary_encode()
+        return counts_of(coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+
+    return pa.concat_arrays([measure.value(texts[part], once_for_each) for part in portions(texts)])
+
+
 def measure_by_broadcast(
     docs: DataFrame, text: str, counts: KeyCounts, measure: Measure, output: str
 ) -> DataFrame:
@@ -143,14 +151,11 @@ def measure_by_broadcast(
     storage, exchange = counts.storage, Exchange(_COUNT, counts.segment_count)
 
     def counts_of(keys: np.ndarray) -> np.ndarray:
-        coded = pa.array(keys).dictionary_encode()
-        distinct = coded.dictionary.to_numpy()
-        buckets = exchange.bucket_of(distinct)
-        found = storage.read(shared.value, firsts[buckets], sizes[buckets], distinct)
-        return found[coded.indices.to_numpy()]
+        buckets = exchange.bucket_of(keys)
+        return storage.read(shared.value, firsts[buckets], sizes[buckets], keys)
 
     def evaluate(texts: pa.Array) -> pa.Array:
-        return measure.value(texts, counts_of)
+        return _evaluate(measure, counts_of, texts)
 
     return docs.withColumn(output, F.arrow_udf(evaluate, measure.type)(utf8(text)))
 
@@ -167,7 +172,7 @@ def _questions(measure: Measure, to_segments: Exchange, bundle: pa.Table) -> np.
 
     An answer then needs only the number, and numbers that count up take next to no space.
     """
-    keys = _tally(measure.needs(bundle["text"].combine_chunks()))["key"]
+    keys = _tally(measure.needs, bundle["text"].combine_chunks())["key"]
     questions = np.empty(len(keys), _QUESTION)
     questions["key"], questions["bundle"] = keys, bundle["bucket"][0].as_py()
     by_segment = np.argsort(to_segments.bucket_of(keys), kind="stable")
@@ -198,14 +203,14 @@ def _answer(
 def _use_answers(
     measure: Measure, questions: np.ndarray, answers: Iterator[np.ndarray], bundle: pa.Table
 ) -> pa.Table:
-    asked, counts = pa.array(questions["key"]), np.zeros(len(questions))
+    asked, counts = questions["key"].copy(), np.zeros(len(questions))
     for part in answers:
         counts[part["number"]] = part["count"]
 
     def counts_of(keys: np.ndarray) -> np.ndarray:
-        return counts[questions["number"][pc.index_in(keys, asked).to_numpy()]]
+        return counts[questions["number"][asked.searchsorted(keys)]]
 
-    values = measure.value(bundle["text"].combine_chunks(), counts_of)
+    values = _evaluate(measure, counts_of, bundle["text"].combine_chunks())
     return bundle.select(["row", "text"]).append_column("value", values)
 
 

@@ -17,11 +17,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.support.arrays import GOLDEN, runs
+from skyledger.llm.support.arrays import GOLDEN, binary_array, runs
 from skyledger.llm.support.runtime import parts_for, shuffle_partitions
 
 BLOCKS = "bucket long, block binary"
-BUCKET_RECORDS = 2**19
+BUCKET_RECORDS = 2**18
 FAN_OUT = 1024
 
 Batches = Iterator[pa.RecordBatch]
@@ -39,8 +39,10 @@ def map_buckets(
     """Call `work` for each value of `bucket` with a stream of its rows, which may exceed memory."""
 
     def each_bucket(batches: Batches) -> Batches:
+        _release_memory()
         for bucket, group in _split_by("bucket", batches):
             yield from work(bucket, group)
+        _release_memory()
 
     return _deal(rows, *order).mapInArrow(each_bucket, schema)
 
@@ -70,6 +72,12 @@ def map_small_buckets(
     return _deal(rows, *order).mapInArrow(each_batch, schema)
 
 
+def _release_memory() -> None:
+    """Workers are reused, and Arrow and numpy would each hold on to the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _deal(rows: DataFrame, *order: Column | str) -> DataFrame:
     tasks = shuffle_partitions(rows.sparkSession)
     dealt = rows.repartitionById(tasks, F.pmod("bucket", F.lit(tasks)).cast("int"))
@@ -161,14 +169,18 @@ class Exchange:
         targets = addressed["bucket"] // span
         # One sender's targets are adjacent, and 16-bit keys get a radix sort.
         order = np.argsort((targets % self.fan_out).astype(np.uint16), kind="stable")
-        table = addressed.view(np.uint8).reshape(-1, addressed.itemsize).take(order, axis=0)
-        targets, salt = targets[order], (sender * int(GOLDEN) >> 32) % span
-        blocks = list(runs(targets))
-        # Byte by byte and not record by record, since equal high bytes then compress well.
+        table, blocks = addressed.view(np.uint8).reshape(-1, addressed.itemsize), []
+        packed = np.empty_like(table)
+        for block in runs(targets[order]):
+            # Byte by byte and not record by record, since equal high bytes then compress well.
+            packed[block].reshape(addressed.itemsize, -1)[:] = table.take(order[block], axis=0).T
+            blocks.append(block.start)
+        salt = (sender * int(GOLDEN) >> 32) % span
+        offsets = np.array([*blocks, len(table)]) * addressed.itemsize
         return pa.record_batch(
             {
-                "bucket": pa.array([int(targets[b.start]) * span + salt for b in blocks], "int64"),
-                "block": pa.array([table[block].T.tobytes() for block in blocks], "binary"),
+                "bucket": targets[order[blocks]].astype(np.int64) * span + salt,
+                "block": binary_array(packed.ravel(), offsets),
             }
         )
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from skyledger.llm.packing.layouts import plan_layouts
 from skyledger.llm.packing.sequences import assemble_sequences, cut_pieces, pack_pieces
-from skyledger.llm.packing.tokenizer import text_encoder
+from skyledger.llm.packing.tokenizer import TextEncoder
 from skyledger.llm.queries import PACKING_TOKENIZER, best_fit_packing
 from skyledger.llm.support.runtime import tokenizer_file
 from tests.compare import assert_rows
@@ -73,7 +73,7 @@ def test_gaps_are_filled_exactly_before_best_fit_takes_the_rest(counts, sequence
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer_definition(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    encoder = text_encoder(Path(tokenizer_file(name)).read_text("utf-8"))
+    encoder = TextEncoder(Path(tokenizer_file(name)).read_text("utf-8"))
     every_script = "".join(f"a{chr(code)}'s 1 \n" for code in range(0, 0xD800, 7))
     for text in [*filter(None, ODD_TEXTS), every_script, " " * 1_100_000 + "end"]:
         assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
