@@ -26,7 +26,7 @@ from skyledger.llm.support.arrays import binary_array, list_array, portions
 from skyledger.llm.support.counting import ExactCounts, Measure, count_keys, measure_by_shuffle
 from skyledger.llm.support.exchange import Batches
 from skyledger.llm.support.grouping import find_leaders, group_links
-from skyledger.llm.support.runtime import prepare_workers, store, utf8
+from skyledger.llm.support.runtime import prepare_workers, store, store_small, utf8
 from skyledger.operators.joins import keep_members, look_up
 
 CHUNK_DOCUMENTS = 128
@@ -64,15 +64,16 @@ def _sign(similarity: Similarity, batches: Batches) -> Batches:
 
 def _texts_of(nodes: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     """A stored table of some distinct values of `node`, each with its text as `payload`."""
-    wanted = store(nodes.join(signed, "node").select("node", *_TEXT_KEY))
+    wanted = store_small(nodes.join(signed, "node").select("node", *_TEXT_KEY))
     found = keep_members(texts, "doc_id", wanted.select("doc_id")).join(wanted, _TEXT_KEY)
-    return store(found.select("node", "payload").distinct())
+    return store_small(found.select("node", "payload").distinct())
 
 
 def _buckets(signed: DataFrame, texts: DataFrame, similarity: Similarity, crowd: int) -> DataFrame:
     """Each `node` in every `group` in which it may meet a near duplicate."""
     bands = signed.select(F.explode("bands").alias("group"), "node")
-    shared = store(bands.join(store(bands.groupBy("group").count().where("count > 1")), "group"))
+    sizes = store_small(bands.groupBy("group").count().where("count > 1"))
+    shared = store_small(bands.join(sizes, "group"))
     is_crowded = F.col("count") > crowd
     ordinary, crowded = shared.where(~is_crowded).drop("count"), shared.where(is_crowded)
     if crowded.isEmpty():
@@ -81,7 +82,7 @@ def _buckets(signed: DataFrame, texts: DataFrame, similarity: Similarity, crowd:
     counts = count_keys(members, "payload", similarity.shingles, ExactCounts())
     rarest = Measure(similarity.shingles, similarity.rare_shingles, ArrayType(LongType()))
     keyed = measure_by_shuffle(members, "payload", counts, rarest, "groups")
-    return ordinary.union(store(keyed.select(F.explode("groups"), "node")))
+    return ordinary.union(store_small(keyed.select(F.explode("groups"), "node")))
 
 
 def _judge_rows(
@@ -95,7 +96,7 @@ def _judge_rows(
 
     usable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
     sets = usable.groupBy("fingerprint").agg(F.min("node").alias("root"), F.count("*").alias("n"))
-    repeated = store(sets.where("n > 1").drop("n"))
+    repeated = store_small(sets.where("n > 1").drop("n"))
     rooted = look_up(usable, "fingerprint", repeated, "fingerprint", root="root")
     copies = rooted.where("root < node").select("node", "root")
     distinct = rooted.where("root IS NULL OR root = node")
@@ -140,6 +141,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows, with all their columns, that `group_near_duplicates` keeps."""
     judged = _judge_rows(docs, similarity, text, CHUNK_DOCUMENTS)
-    dropped = store(judged.where("NOT kept").select(_TEXT_KEY).distinct())
+    dropped = store_small(judged.where("NOT kept").select(_TEXT_KEY).distinct())
     same = [docs["doc_id"] == dropped["doc_id"], F.xxhash64(docs[text]) == dropped["variant"]]
     return docs.join(dropped, same, "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.support.arrays import runs
 from skyledger.llm.support.exchange import map_small_buckets
 from skyledger.llm.support.grouping import find_roots
-from skyledger.llm.support.runtime import store
+from skyledger.llm.support.runtime import store_small
 
 PIVOTS = 4
 
@@ -60,7 +60,7 @@ def _each_chunk(count: str) -> Column:
 def _tiles(members: DataFrame, chunk_count: Column) -> DataFrame | None:
     """Each `node` in its `half` of every tile, a `bucket`, that pairs it with another side."""
     named = members.select("*", F.xxhash64("group", "side").alias("name")).drop("chunks")
-    sides = store(named.groupBy("group", "side", "name").agg(chunk_count))
+    sides = store_small(named.groupBy("group", "side", "name").agg(chunk_count))
     others = sides.select("group", F.col("name").alias("other"), F.col("chunks").alias("others"))
     # A group has a side for each pivot at most, and one for the members that reach none.
     pairs = sides.join(others, "group").where("name < other OR name = other AND side IS NULL")
@@ -89,7 +89,7 @@ def link_members(
     """
     chunk_count = F.ceil(F.sum("weight") / chunk_weight).alias("chunks")
     sizes = members.groupBy("group").agg(chunk_count, F.count("*").alias("size"))
-    placed = store(members.join(store(sizes.where("size > 1").drop("size")), "group"))
+    placed = store_small(members.join(store_small(sizes.where("size > 1").drop("size")), "group"))
 
     drawn = [F.min_by("node", F.xxhash64(F.lit(draw), "node")) for draw in range(PIVOTS)]
     pivots = (
@@ -102,7 +102,7 @@ def link_members(
     loaded = chunked.withColumn("bucket", F.xxhash64("group", "chunk")).join(payloads, "node")
     loaded = loaded.withColumn("weight", F.col("weight").cast("long"))
     link_chunks = partial(_link_chunks, comparer)
-    forests = store(map_small_buckets(loaded, link_chunks, _CHUNKED, "weight", "node"))
+    forests = store_small(map_small_buckets(loaded, link_chunks, _CHUNKED, "weight", "node"))
 
     links = forests.select("node", "root").where("node != root")
     tiles = _tiles(forests.where("chunks > 1 AND weight > 0"), chunk_count)

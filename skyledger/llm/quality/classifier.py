@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.quality.ensemble import RuleEnsemble, fit_ensemble
 from skyledger.llm.quality.statistics import STATISTICS, with_statistics
-from skyledger.llm.support.runtime import sample_by_hash, store
+from skyledger.llm.support.runtime import sample_by_hash, store_small
 
 SAMPLE_ROWS = 20_000
 
@@ -25,7 +25,7 @@ def fit_quality_model(
     """
     given = labels.where(F.col("quality").cast("int").isin(0, 1))
     targets = given.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("target"))
-    present = store(targets.join(docs.select("doc_id").distinct(), "doc_id"))
+    present = store_small(targets.join(docs.select("doc_id").distinct(), "doc_id"))
     chosen = sample_by_hash(present, "doc_id", sample_rows, present.count())
     texts = docs.select("doc_id", F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
     rows = with_statistics(texts, "text", "statistics").select("doc_id", "target", "statistics.*")

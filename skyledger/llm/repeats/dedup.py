@@ -52,7 +52,7 @@ from skyledger.llm.support.exchange import (
     gathered,
     map_buckets,
 )
-from skyledger.llm.support.runtime import prepare_workers, store, utf8
+from skyledger.llm.support.runtime import prepare_workers, store_small, utf8
 from skyledger.workspace import new_folder
 
 # A suffix tuple takes about 50 bytes, so a usual shard spills little and a larger one the rest.
@@ -213,7 +213,7 @@ def _find_repeats(
     ordered = texts.sortWithinPartitions("doc_id", "text")
     sent = ordered.mapInArrow(partial(_send_fragments, cutter, by_anchor), BLOCKS)
     folded = by_anchor.receive(sent, partial(_fold_fragments, by_document), BLOCKS)
-    notes = store(by_document.receive(folded, _note_per_text, _NOTES))
+    notes = store_small(by_document.receive(folded, _note_per_text, _NOTES))
 
     wanted = notes.where(F.length("fragments") > 0).drop("spans")
     count = (wanted.agg(F.sum(F.length("fragments"))).first()[0] or 0) // _PLACE.itemsize
@@ -232,7 +232,7 @@ def _find_repeats(
     found = map_buckets(fragments, sort_shard, BLOCKS)
     repeats = by_document.receive(found, _note_per_text, _NOTES)
     both = notes.union(repeats).where(F.length("spans") > 0)
-    return store(both.groupBy(_TEXT_KEY).agg(F.listagg("spans").alias("spans")))
+    return store_small(both.groupBy(_TEXT_KEY).agg(F.listagg("spans").alias("spans")))
 
 
 def _cut_out(texts: pa.Array, noted: pa.Array) -> pa.Array:

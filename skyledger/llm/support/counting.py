@@ -22,7 +22,7 @@ from skyledger.llm.support.runtime import (
     ARROW_BATCH_BYTES,
     prepare_workers,
     shuffle_partitions,
-    store,
+    store_small,
     utf8,
 )
 from skyledger.schemas import record
@@ -124,7 +124,7 @@ def count_keys(docs: DataFrame, text: str, keys_of: KeysOf, storage: Storage) ->
     texts = docs.select(utf8(text).alias("text"))
     exchange = Exchange.sized(docs.sparkSession, _COUNT, _text_bytes(texts) // _BYTES_PER_RECORD)
     sent = texts.mapInArrow(partial(_send_counts, keys_of, exchange), BLOCKS)
-    segments = store(exchange.receive(sent, partial(_write_segment, storage), _SEGMENTS))
+    segments = store_small(exchange.receive(sent, partial(_write_segment, storage), _SEGMENTS))
     sums = segments.agg(F.sum("total"), F.sum("keys"), F.sum("size")).first()
     return KeyCounts(storage, segments, exchange.buckets, *(amount or 0 for amount in sums))
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.support.arrays import mix
 from skyledger.llm.support.exchange import Batches, map_buckets
-from skyledger.llm.support.runtime import parts_for, shuffle_partitions, store
+from skyledger.llm.support.runtime import parts_for, shuffle_partitions, store_small
 from skyledger.operators.graph.contraction import follow
 
 TASK_LINKS = 2**19
 
+_TREES = "node long, leader long, draw long"
+
 
 def find_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of `size` items, the least item that the pairs connect it with."""
@@ -43,16 +45,16 @@ def _leaders(links: DataFrame, least_buckets: int, level: int = 0) -> DataFrame:
 
     Roots are drawn at random, so even a long chain loses a constant share at each level.
     """
-    links = store(links.distinct())
+    links = store_small(links.distinct())
     buckets = max(least_buckets, parts_for(links.count(), TASK_LINKS))
     dealt = links.withColumn("bucket", F.pmod(F.xxhash64(F.lit(level), "node"), buckets))
-    trees = store(map_buckets(dealt, partial(_unite, level), "node long, leader long, draw long"))
+    trees = store_small(map_buckets(dealt, partial(_unite, level), _TREES))
     if buckets == 1:
         return trees
-    chosen = store(trees.groupBy("node").agg(F.min_by("leader", "draw").alias("root")))
+    chosen = store_small(trees.groupBy("node").agg(F.min_by("leader", "draw").alias("root")))
     bridges = trees.join(chosen, "node").where("leader != root").selectExpr("leader node", "root")
     above = _leaders(bridges, 1, level + 1)
-    return store(follow(chosen.toDF("node", "leader"), above, "leader"))
+    return store_small(follow(chosen.toDF("node", "leader"), above, "leader"))
 
 
 def find_leaders(links: DataFrame) -> DataFrame:
@@ -71,5 +73,5 @@ def group_links(links: DataFrame, ids: DataFrame) -> DataFrame:
     """
     leaders = find_leaders(links)
     identified = leaders.join(ids.toDF("node", "id"), "node")
-    names = store(identified.groupBy("leader").agg(F.min("id").alias("component")))
-    return store(leaders.join(names, "leader").select("node", "component"))
+    names = store_small(identified.groupBy("leader").agg(F.min("id").alias("component")))
+    return store_small(leaders.join(names, "leader").select("node", "component"))

@@ -13,6 +13,8 @@ from skyledger.workspace import materialize
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 4 * 2**20
 
+_TASKS_PER_SMALL_FILE = 24
+
 # Once a step is stored nothing needs its shuffle files, which can be larger than the corpus.
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -36,6 +38,15 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_small(rows: DataFrame) -> DataFrame:
+    """Like `store`, for a table that is a small share of the corpus.
+
+    Shuffles are sized for the corpus, so a file from each of their tasks would be tiny.
+    """
+    files = parts_for(shuffle_partitions(rows.sparkSession), _TASKS_PER_SMALL_FILE)
+    return store(rows.repartition(1 + files))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
