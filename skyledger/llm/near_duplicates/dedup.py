@@ -27,7 +27,7 @@ from skyledger.llm.support.counting import ExactCounts, Measure, count_keys, mea
 from skyledger.llm.support.exchange import Batches
 from skyledger.llm.support.grouping import find_leaders, group_links
 from skyledger.llm.support.runtime import prepare_workers, store, store_small, utf8
-from skyledger.operators.joins import keep_members, look_up
+from skyledger.operators.joins import is_small, look_up
 
 CHUNK_DOCUMENTS = 128
 
@@ -62,10 +62,15 @@ def _sign(similarity: Similarity, batches: Batches) -> Batches:
             )
 
 
+def _beside_texts(keys: DataFrame) -> DataFrame:
+    """A stored table as the side of a join that spares the texts a shuffle, if its size allows."""
+    return F.broadcast(keys) if is_small(keys) else keys
+
+
 def _texts_of(nodes: DataFrame, signed: DataFrame, texts: DataFrame) -> DataFrame:
     """A stored table of some distinct values of `node`, each with its text as `payload`."""
     wanted = store_small(nodes.join(signed, "node").select("node", *_TEXT_KEY))
-    found = keep_members(texts, "doc_id", wanted.select("doc_id")).join(wanted, _TEXT_KEY)
+    found = texts.join(_beside_texts(wanted), _TEXT_KEY)
     return store_small(found.select("node", "payload").distinct())
 
 
@@ -143,4 +148,4 @@ def drop_near_duplicates(
     judged = _judge_rows(docs, similarity, text, CHUNK_DOCUMENTS)
     dropped = store_small(judged.where("NOT kept").select(_TEXT_KEY).distinct())
     same = [docs["doc_id"] == dropped["doc_id"], F.xxhash64(docs[text]) == dropped["variant"]]
-    return docs.join(dropped, same, "left_anti")
+    return docs.join(_beside_texts(dropped), same, "left_anti")
