@@ -9,6 +9,7 @@ from skyledger.domain.airports import with_destination_country
 from skyledger.domain.bookings import CANCELLED, dated_events, with_event_instant
 from skyledger.domain.events import open_events
 from skyledger.functions.basic import all_present, floor_div
+from skyledger.functions.calendar import month_number
 from skyledger.functions.times import HOUR, stored_instant, utc_time
 from skyledger.schemas import TEXT, record
 from skyledger.sinks.versioned import DELETED, VersionedTable
@@ -31,7 +32,7 @@ def hourly_demand_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The counts that `start_hourly_demand` keeps in `folder`."""
     key = record(hour_start=TimestampNTZType(), destination_country=TEXT, booking_status=TEXT)
     schema = record(key, on_time_products=LongType(), late_products=LongType())
-    return VersionedTable(spark, f"{folder}/demand", schema, key.names)
+    return VersionedTable(spark, f"{folder}/demand", schema, key.names, month_number("hour_start"))
 
 
 def start_hourly_demand(
@@ -76,7 +77,8 @@ def burst_alerts_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The standing alerts that `start_burst_alerts` keeps in `folder`."""
     key = record(operating_airline=TEXT, window_start=TimestampNTZType())
     schema = record(key, event_count=LongType(), cancelling_events=LongType())
-    return VersionedTable(spark, f"{folder}/alerts", schema, key.names)
+    month = month_number("window_start")
+    return VersionedTable(spark, f"{folder}/alerts", schema, key.names, month)
 
 
 def start_burst_alerts(events: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
