@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by a subspace pigeonhole join, which misses no pair.
 
 Identical vectors are folded first. In each low-dimensional block, a grid brings together the
-vectors that can be within the block's budget; a cell with too many is cut into tiles. A task
-range-joins its tiles, verifies the candidates exactly, and returns a count and a root for each
-vector. The pairs themselves never leave the task.
+vectors that can be within the block's budget; a cell with too many is cut into tiles. Tiles are
+range-joined on the block's coordinates alone. Only a vector that has a candidate in a tile is then
+sent there whole, to be verified exactly. A task returns a count and a root for each vector, and the
+pairs themselves never leave it.
 """
 
 from collections.abc import Callable
@@ -15,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.support.arrays import runs
+from skyledger.llm.support.arrays import binary_array, byte_view, runs
 from skyledger.llm.support.exchange import Batches, map_small_buckets
 from skyledger.llm.support.grouping import find_roots, group_links
-from skyledger.llm.support.runtime import prepare_workers, store
+from skyledger.llm.support.runtime import prepare_workers, store, store_small
 from skyledger.llm.vectors.matrices import as_matrix, is_finite
 from skyledger.llm.vectors.subspaces import Subspaces, subspaces
 from skyledger.operators.joins import look_up
@@ -28,7 +29,8 @@ TILE_VECTORS = 4096
 # By about this factor each further axis of the grid thins out the fullest cells.
 _THINNING = 1.6
 
-_PLACED = "node long, block long, cell long, spill long"
+_PLACED = "node long, block long, cell long, spill long, dimensions long, point binary"
+_SUSPECTS = "bucket long, node long, block long, spill long, chunk long, against long"
 _LINKED = "node long, root long, links long"
 
 Geometry = Callable[[int], Subspaces]
@@ -42,28 +44,50 @@ def _place(geometry: Geometry, batches: Batches) -> Batches:
             rotated = space.rotate(as_matrix(rows["vector"]))
             for block in range(len(space.blocks)):
                 chosen, cells, spill = space.cells(rotated, block, rows["axes"].to_numpy())
+                points = rotated[chosen, space.blocks[block]].astype(np.int32)
+                offsets = np.arange(len(points) + 1) * points.shape[1]
                 yield pa.record_batch(
                     {
                         "node": rows["node"].take(chosen),
                         "block": np.full(len(chosen), block),
                         "cell": cells ^ rows["family"].to_numpy()[chosen],
                         "spill": spill,
+                        "dimensions": np.full(len(chosen), length),
+                        "point": binary_array(points.ravel(), offsets),
                     }
                 )
 
 
-def _join_tiles(geometry: Geometry, rows: pa.RecordBatch) -> pa.RecordBatch:
+def _layout(tile: pa.RecordBatch) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
+    """A tile's `spill`, its `block`, and the rows of its left and of its right side."""
+    chunk, against, spill = (tile[name].to_numpy() for name in ("chunk", "against", "spill"))
+    left, right = np.flatnonzero(chunk <= against), np.flatnonzero(chunk >= against)
+    return spill, tile["block"][0].as_py(), left, right
+
+
+def _screen_tiles(geometry: Geometry, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows that have a candidate in their tile."""
+    is_suspect = np.zeros(len(rows), bool)
+    for run in runs(rows["bucket"].to_numpy()):
+        tile = rows[run]
+        points = byte_view(tile["point"])[0].view(np.int32).reshape(len(tile), -1).astype(float)
+        space = geometry(tile["dimensions"][0].as_py())
+        for ours, theirs, pairs in space.candidates(points, *_layout(tile)):
+            is_suspect[run][ours[pairs.any(axis=1)]] = True
+            is_suspect[run][theirs[pairs.any(axis=0)]] = True
+    return rows.select(["bucket", "node", "block", "spill", "chunk", "against"]).filter(is_suspect)
+
+
+def _verify_tiles(geometry: Geometry, rows: pa.RecordBatch) -> pa.RecordBatch:
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
     for run in runs(rows["bucket"].to_numpy()):
         tile = rows[run]
-        chunk, against, copies = (tile[name].to_numpy() for name in ("chunk", "against", "copies"))
-        left, right = np.flatnonzero(chunk <= against), np.flatnonzero(chunk >= against)
-        vectors, block = as_matrix(tile["vector"]), tile["block"][0].as_py()
+        vectors, copies = as_matrix(tile["vector"]), tile["copies"].to_numpy()
         space, root = geometry(vectors.shape[1]), np.arange(len(tile))
-        for ours, theirs in space.links(vectors, tile["spill"].to_numpy(), block, left, right):
+        for ours, theirs in space.links(vectors, *_layout(tile)):
             np.add.at(links[run], ours, copies[theirs])
             # A chunk that is joined with itself finds each pair from both ends.
-            if chunk[0] != against[0]:
+            if tile["chunk"][0] != tile["against"][0]:
                 np.add.at(links[run], theirs, copies[ours])
             root = find_roots(len(tile), root[ours], root[theirs])[root]
         roots[run] = run.start + root
@@ -83,13 +107,14 @@ def _find_links(distinct: DataFrame, geometry: Geometry, tile_vectors: int) -> D
     chunks = F.coalesce("chunks", F.lit(1))
     tiled = (
         look_up(placed, "cell", store(sizes.where("chunks > 1")), "cell", chunks="chunks")
-        .join(distinct.select("node", "copies", "vector"), "node")
         .withColumn("chunk", F.pmod(F.xxhash64("node"), chunks))
         .withColumn("against", F.explode(F.sequence(F.lit(0), chunks - 1)))
     )
     tile = F.xxhash64("cell", F.least("chunk", "against"), F.greatest("chunk", "against"))
     tiled = tiled.withColumn("bucket", tile).drop("cell", "chunks")
-    return store(map_small_buckets(tiled, partial(_join_tiles, geometry), _LINKED))
+    suspects = store_small(map_small_buckets(tiled, partial(_screen_tiles, geometry), _SUSPECTS))
+    loaded = suspects.join(distinct.select("node", "copies", "vector"), "node")
+    return store(map_small_buckets(loaded, partial(_verify_tiles, geometry), _LINKED))
 
 
 def group_similar_vectors(
@@ -117,8 +142,9 @@ def group_similar_vectors(
     comparable = F.when(vec_id.isNotNull(), F.col(label) if label else F.lit(0))
     rows = rows.select(vec_id, comparable, vector).toDF("vec_id", "label", "vector")
     has_direction = is_finite(F.col("vector")) & F.exists("vector", lambda x: x != 0)
+    is_usable = F.col("label").isNotNull() & has_direction
 
-    folded = rows.where(F.col("label").isNotNull() & has_direction).groupBy("label", "vector")
+    folded = rows.where(is_usable).groupBy("label", "vector")
     folded = folded.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
     family = F.xxhash64("label", F.size("vector")).alias("family")
     distinct = store(folded.select("*", family, F.monotonically_increasing_id().alias("node")))
@@ -128,14 +154,17 @@ def group_similar_vectors(
     components = group_links(found.where("node != root"), distinct.select("node", "first"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = counts.join(components, "node")
-    verdicts = distinct.join(linked, "node", "left").select(
-        "label",
-        "vector",
+    # Rows find their verdict by 128 bits of hash, so that the vectors are not shuffled again.
+    digest = F.array(*(F.xxhash64(F.lit(seed), "label", "vector") for seed in range(2)))
+    verdicts = distinct.withColumn("digest", digest).join(linked, "node", "left")
+    verdicts = verdicts.select(
+        "digest",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "first").alias("name"),
     )
     component = F.coalesce("name", "vec_id")
-    return rows.join(store(verdicts), ["label", "vector"], "left").select(
+    hashed = rows.select("vec_id", F.when(is_usable, digest).alias("digest"))
+    return hashed.join(store(verdicts), "digest", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -69,6 +69,28 @@ class Subspaces:
             spill = np.concatenate([spill, spill[twice] | 1 << axis])
         return rows, cells.view(np.int64), spill
 
+    def candidates(
+        self, points: np.ndarray, spill: np.ndarray, block: int, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The range join of two sets of a cell's rows, given only their `points` in one block.
+
+        Both sets are swept along one coordinate, so that a strip of the left meets only the right
+        rows in range. Each strip gives some rows of both sides, and a matrix of the pairs among
+        them that keep within the block's budget and that no other cell has to report.
+        """
+        budget, swept = self._budgets[block], points[:, -1]
+        left, right = left[np.argsort(swept[left])], right[np.argsort(swept[right])]
+        for start in range(0, len(left), _STRIP_ROWS):
+            ours = left[start : start + _STRIP_ROWS]
+            reach = swept[ours[0]] - math.sqrt(budget), swept[ours[-1]] + math.sqrt(budget) + 1
+            theirs = right[slice(*swept[right].searchsorted(reach))]
+            pairs = squared_distances(points[ours], points[theirs]) <= budget
+            pairs &= ours[:, None] != theirs
+            some, others = pairs.any(axis=1), pairs.any(axis=0)
+            if some.any():
+                ours, theirs, pairs = ours[some], theirs[others], pairs[np.ix_(some, others)]
+                yield ours, theirs, pairs & (spill[ours, None] & spill[theirs] == 0)
+
     def links(
         self,
         vectors: np.ndarray,
@@ -77,32 +99,13 @@ class Subspaces:
         left: np.ndarray,
         right: np.ndarray,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The similar pairs between two sets of a cell's rows that this cell has to report.
-
-        Both sets are swept along one coordinate, so that a strip of the left meets only the right
-        rows in range. Those within the block's budget are then verified by their exact cosine.
-        """
+        """The candidates that no earlier block has, and whose exact cosine is high enough."""
         rotated, vectors = self.rotate(vectors), _tamed(vectors)
-        norms, radius = np.sqrt(squared_norms(vectors)), math.sqrt(self._budgets[block])
-        swept = rotated[:, self.blocks[block].stop - 1]
-        left, right = left[np.argsort(swept[left])], right[np.argsort(swept[right])]
-
-        def close(number: int, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-            points = rotated[:, self.blocks[number]]
-            return squared_distances(points[ours], points[theirs]) <= self._budgets[number]
-
-        for start in range(0, len(left), _STRIP_ROWS):
-            ours = left[start : start + _STRIP_ROWS]
-            reach = swept[ours[0]] - radius, swept[ours[-1]] + radius + 1
-            theirs = right[slice(*swept[right].searchsorted(reach))]
-            pairs = close(block, ours, theirs) & (ours[:, None] != theirs)
-            some, others = pairs.any(axis=1), pairs.any(axis=0)
-            if not some.any():
-                continue
-            ours, theirs, pairs = ours[some], theirs[others], pairs[np.ix_(some, others)]
-            pairs &= spill[ours, None] & spill[theirs] == 0
-            for earlier in range(block):
-                pairs &= ~close(earlier, ours, theirs)
+        norms, points = np.sqrt(squared_norms(vectors)), rotated[:, self.blocks[block]]
+        for ours, theirs, pairs in self.candidates(points, spill, block, left, right):
+            for earlier, budget in zip(self.blocks[:block], self._budgets):
+                apart = squared_distances(rotated[ours, earlier], rotated[theirs, earlier])
+                pairs &= apart > budget
             cosines = vectors[ours] @ vectors[theirs].T / (norms[ours, None] * norms[theirs])
             row, column = (pairs & (cosines >= self._threshold)).nonzero()
             yield ours[row], theirs[column]
