@@ -1,5 +1,6 @@
 """WARC 1.1 records as bytes."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO, NamedTuple
@@ -11,6 +12,9 @@ _END = b"\r\n\r\n"
 _LONGEST_HEADER = 2**24
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
+_HTTP_HEAD_END = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"^transfer-encoding:[^\n]*chunked", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 
 
@@ -33,10 +37,25 @@ class Record(NamedTuple):
         return self.fields.get(name.lower())
 
     def payload(self) -> bytes:
-        """The block, without its HTTP head if it has one."""
-        if (self.field("Content-Type") or "").startswith("application/http"):
-            return self.block.partition(_END)[2]
-        return self.block
+        """The block, or of an HTTP message its body, put together again if it came in chunks.
+
+        Some servers end their lines with a bare line feed. A head that never ends has no body.
+        """
+        if not (self.field("Content-Type") or "").lower().startswith("application/http"):
+            return self.block
+        head, body, *_ = *_HTTP_HEAD_END.split(self.block, maxsplit=1), b""
+        return _join_chunks(body) if _CHUNKED.search(head) else body
+
+
+def _join_chunks(body: bytes) -> bytes:
+    """A body that is not a whole series of chunks stays as it is; crawlers often join them."""
+    chunks, at = [], 0
+    while at < len(body) and (line := _CHUNK_SIZE.match(body, at)):
+        at = line.end() + int(line[1], 16)
+        if at == line.end():
+            return b"".join(chunks)
+        chunks.append(body[line.end() : at])
+    return body
 
 
 def _record_id(page_id: int | None, digest: str) -> str:

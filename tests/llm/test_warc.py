@@ -17,6 +17,7 @@ from skyledger.llm.warc.archives import (
 )
 from skyledger.operators.joins import BROADCAST_BYTES_SETTING
 from tests.builders import configured
+from skyledger.llm.warc.records import Record
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 
@@ -102,3 +103,19 @@ def test_each_record_becomes_a_member_that_the_index_points_at(spark, tmp_path,
 def test_damage_is_reported_and_earlier_records_are_kept(spark, tmp_path, content, whole_records):
     result, index = normalize(spark, tmp_path, content)
     assert result.error and result.records == fetch_records(index).count() == whole_records
+
+
+# Made-up responses, spelled as other servers and crawlers do.
+@pytest.mark.parametrize(
+    "rest, payload",
+    [
+        (b"\nServer: old\n\none\r\n\r\ntwo", b"one\r\n\r\ntwo"),
+        (b"\r\ntransfer-encoding: Chunked\r\n\r\n2;a=b\r\n0\n\r\n1\r\nz\r\n0\r\n\r\n", b"0\nz"),
+        (b"\r\nTransfer-Encoding: chunked\r\n\r\nface\r\njoined", b"face\r\njoined"),
+        (b"\r\nX-Was-Transfer-Encoding: chunked\r\n\r\n0\r\n\r\n", b"0\r\n\r\n"),
+        (b"\r\nServer: cut o", b""),
+    ],
+)
+def test_payload_of_a_response_from_elsewhere(rest, payload):
+    record = Record(b"", {"content-type": "Application/HTTP"}, b"HTTP/1.1 200 OK" + rest)
+    assert record.payload() == payload
