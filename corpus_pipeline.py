@@ -2,11 +2,20 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
 the stage before it kept. All but the last return the columns of `documents`.
+
+    python corpus_pipeline.py --data corpus --output prepared
 """
 
+import json
+import uuid
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.filesystem import exists, qualified, read_text, write_text
 from skyledger.llm.near_duplicates.dedup import drop_near_duplicates
 from skyledger.llm.near_duplicates.signatures import Similarity
 from skyledger.llm.packing.sequences import cut_pieces, pack_pieces
@@ -19,8 +28,9 @@ from skyledger.llm.queries import (
     learn_quality,
 )
 from skyledger.llm.repeats.dedup import remove_repeats
-from skyledger.llm.support.runtime import store, tokenizer_file
+from skyledger.llm.support.runtime import save, store, tokenizer_file
 from skyledger.llm.tables import read_corpus_table
+from skyledger.session import build_session, single_machine_settings
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +88,53 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+class Receipt(NamedTuple):
+    """A finished `stage` on the corpus in `data`: where its `table` is, and its `rows`."""
+
+    stage: str
+    data: str
+    table: str
+    rows: int
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> list[Receipt]:
+    """Like `run`, but each stage's result stays in `output`, and a stopped run goes on from there.
+
+    A stage writes a new table and then its receipt, and is skipped once it has one. Go by the
+    receipts, since a stopped attempt leaves its table behind. The corpus must stay the same for as
+    long as `output` is used; a folder that was begun on another corpus is refused.
+    """
+    docs, data = read_corpus_table(spark, sf_dir, "documents"), qualified(spark, sf_dir)
+    output, receipts = qualified(spark, output), []
+    for name, stage in STAGES:
+        path = f"{output}/{name}.json"
+        if not exists(spark, path):
+            table = f"{output}/{name}-{uuid.uuid4().hex}"
+            rows = save(stage(spark, docs, sf_dir), table).count()
+            write_text(spark, path, json.dumps(Receipt(name, data, table, rows)._asdict()))
+        receipt = Receipt(**json.loads(read_text(spark, path)))
+        if receipt.data != data:
+            raise ValueError(f"{output} was made from {receipt.data}, not from {data}")
+        receipts.append(receipt)
+        docs = spark.read.parquet(receipt.table)
+    return receipts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and say how many rows each stage left and where they are."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+
+    cores = options.local
+    local = (f"local[{cores}]", single_machine_settings(cores)) if cores else ()
+    for receipt in run_resumably(build_session(*local), options.data, options.output):
+        print(f"{receipt.stage}: {receipt.rows} rows in {receipt.table}")
+
+
+if __name__ == "__main__":
+    main()

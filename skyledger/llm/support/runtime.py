@@ -38,6 +38,13 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Like `store`, for a table that outlasts the application; `path` must not exist yet."""
+    with unless_configured(rows.sparkSession, _WHILE_STORING):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def store_small(rows: DataFrame) -> DataFrame:
     """Like `store`, for a table that is a small share of the corpus.
 

@@ -79,3 +79,32 @@ def test_odd_rows_pass_through_every_stage(spark, unlabelled_dir):
 def test_empty_corpus_gives_no_sequences(spark, unlabelled_dir):
     documents(spark, []).write.parquet(f"{unlabelled_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, unlabelled_dir).collect() == []
+
+
+def test_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    data, output, conditions = f"{tmp_path}/the corpus", f"{tmp_path}/the output", []
+    documents(spark, enumerate("abcdef")).write.parquet(f"{data}/documents.parquet")
+
+    def use_stages(**stages: str) -> None:
+        def keeping(condition: str):
+            return lambda spark, docs, folder: conditions.append(condition) or docs.where(condition)
+
+        listed = [(name, keeping(condition)) for name, condition in stages.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", listed)
+
+    failing = "assert_true(doc_id < 5, 'machine lost') IS NULL"
+    use_stages(first="doc_id > 0", second=failing)
+    with pytest.raises(Exception, match="machine lost"):
+        corpus_pipeline.run_resumably(spark, data, output)
+
+    use_stages(first="doc_id > 0", second="doc_id < 3", third="false")
+    corpus_pipeline.main(["--data", data, "--output", output])
+    receipts = corpus_pipeline.run_resumably(spark, f"{data}/", output)
+    assert conditions == ["doc_id > 0", failing, "doc_id < 3", "false"]
+    assert [receipt.rows for receipt in receipts] == [5, 2, 0]
+    assert_rows(spark.read.parquet(receipts[1].table), [(1, "b"), (2, "c")])
+    assert "second: 2 rows" in capsys.readouterr().out
+
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run_resumably(spark, str(tmp_path), output)
