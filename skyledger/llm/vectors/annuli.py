@@ -55,24 +55,34 @@ class Leaders:
         real = (self.scores != self._bar[0, :, None]) | (self.ids != self._bar[1, :, None])
         return real.nonzero()[0], self.ids[real], self.scores[real]
 
-    def search(self, pivot: np.ndarray, ids: np.ndarray, radii: np.ndarray, vectors: np.ndarray):
+    def search(
+        self,
+        pivot: np.ndarray,
+        ids: np.ndarray,
+        radii: np.ndarray,
+        vectors: np.ndarray,
+        among: np.ndarray | None = None,
+    ) -> int:
         """Go through rings of vectors, from the queries' own distance inwards and outwards.
 
-        A query skips the rings outside its annulus, which narrows as its leaders improve. The
-        search stops when no annulus reaches a ring that is left. Returns the pairs scored.
+        Only the queries numbered in `among` take part, by default all. A query skips the rings
+        outside its annulus, which narrows as its leaders improve. The search stops when no annulus
+        reaches a ring that is left. Returns the pairs scored.
         """
+        among = np.arange(len(self._queries)) if among is None else among
+        queries = self._queries[among]
         pivots, top_norm = pivot[None], np.sqrt(squared_norms(vectors).max(keepdims=True))
         starts = np.arange(0, len(ids), RING_VECTORS)
         inner, outer = radii[starts], np.maximum.reduceat(radii, starts)
-        centre = np.median(np.sqrt(squared_distances(self._queries, pivots)))
+        centre = np.median(np.sqrt(squared_distances(queries, pivots)))
         rings, scored = np.argsort(np.abs((inner + outer) / 2 - centre)), 0
         while True:
-            low, high = annulus(self._queries, self.scores[:, -1], pivots, top_norm)
+            low, high = annulus(queries, self.scores[among, -1], pivots, top_norm)
             reaches = np.maximum(low, inner[rings]) <= np.minimum(high, outer[rings])
             wanted = np.flatnonzero(reaches.any(axis=0))
             if not len(wanted):
                 return scored
-            askers, ring = np.flatnonzero(reaches[:, wanted[0]]), starts[rings[wanted[0]]]
+            askers, ring = among[reaches[:, wanted[0]]], starts[rings[wanted[0]]]
             members = slice(ring, ring + RING_VECTORS)
             self._offer(askers, ids[members], vectors[members])
             rings, scored = rings[wanted[1:]], scored + len(askers) * len(ids[members])
@@ -80,6 +90,8 @@ class Leaders:
     def _offer(self, askers: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
         k = self.scores.shape[1]
         scores = _inner_products(self._queries[askers], vectors)
+        may_gain = scores.max(axis=1) >= self.scores[askers, -1]
+        askers, scores = askers[may_gain], scores[may_gain]
         last_score, last_id = self.scores[askers, -1:], self.ids[askers, -1:]
         better = (scores > last_score) | (scores == last_score) & (ids < last_id)
         row, column = (better & (ids != self._query_ids[askers, None])).nonzero()

@@ -5,8 +5,12 @@ vectors are cut into shards, each an annulus around one pivot; queries are cut i
 same way. A block first searches the shard at its own key, which gives each query a score to beat.
 The triangle inequality turns that score into an annulus around every pivot, and the block then
 visits only the shards in those. Pivots decide how much is skipped, never what is found.
+
+Visits are made in bulk: a task holds a *party* of blocks and reads a *stack* of shards. So a query
+is sent once for each stack and not for each shard, and its annuli narrow from shard to shard.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,9 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.support.arrays import list_array, runs
-from skyledger.llm.support.exchange import Batches
-from skyledger.llm.support.runtime import prepare_workers, sample_by_hash, shuffle_partitions, store
+from skyledger.llm.support.arrays import offsets_of, ranges, runs
+from skyledger.llm.support.exchange import Batches, bucket_count, map_buckets
+from skyledger.llm.support.runtime import (
+    parts_for,
+    prepare_workers,
+    sample_by_hash,
+    store,
+    store_small,
+)
 from skyledger.llm.vectors.annuli import NO_SCORE, Leaders, annulus
 from skyledger.llm.vectors.matrices import as_matrix, is_finite, squared_distances, squared_norms
 
@@ -27,6 +37,8 @@ SAMPLE_ROWS = 20_000
 MOST_PIVOTS = 1024
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 1024
+STACK_SHARDS = 128
+PARTY_BYTES = 64 * 2**20
 
 _LLOYD_STEPS = 8
 _KEYED = "vec_id long, vector array<long>, pivot long, radius double"
@@ -46,6 +58,7 @@ class PivotIndex:
     pivots: np.ndarray
     top_norms: np.ndarray
     shards: DataFrame
+    shard_count: int
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
@@ -152,32 +165,62 @@ def build_index(
     pivots = _fit_pivots(as_matrix(sample.combine_chunks()), wanted)
 
     shards = _cut_by_key(rows, pivots, shard_vectors, "shard")
-    longest = dict(shards.groupBy("pivot").agg(F.max("top_norm")).collect())
-    return PivotIndex(pivots, np.array([longest.get(n, 0.0) for n in range(len(pivots))]), shards)
+    top_norms, shard_count = np.zeros(len(pivots)), 0
+    for pivot, norm, held in shards.groupBy("pivot").agg(F.max("top_norm"), F.count("*")).collect():
+        top_norms[pivot], shard_count = norm, shard_count + held
+    return PivotIndex(pivots, top_norms, shards, shard_count)
 
 
 def _each_row(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _bar(visit: dict, queries: int) -> np.ndarray:
-    if "bar" in visit:
-        return np.frombuffer(visit["bar"], np.int64).reshape(2, queries)
+def _bar(block: dict, queries: int) -> np.ndarray:
+    if "bar" in block:
+        return np.frombuffer(block["bar"], np.int64).reshape(2, queries)
     return np.full((2, queries), NO_SCORE)
 
 
-def _visit(pivots: np.ndarray, k: int, batches: Batches) -> Batches:
-    """Search one shard for one block of queries."""
-    for visit in _each_row(batches):
-        query_ids, _, queries = _unpack(visit["block_content"], pivots.shape[1])
-        leaders = Leaders(query_ids, queries, k, _bar(visit, len(queries)))
-        if visit["shard_content"]:
-            shard = _unpack(visit["shard_content"], pivots.shape[1])
-            leaders.search(pivots[visit["pivot"]], *shard)
-        slots, ids, scores = leaders.found()
-        found = {"slot": slots, "query_id": query_ids[slots], "vec_id": ids, "score": scores}
-        lists = {name: list_array([values], np.int64) for name, values in found.items()}
-        yield pa.record_batch({"block": [visit["block"]], "bar": [leaders.bar.tobytes()], **lists})
+def _search_stack(pivots: np.ndarray, k: int, _: int, batches: Batches) -> Batches:
+    """The rows of a party's blocks come first, in order, and then the shards that they visit."""
+    kinds = itertools.groupby(_each_row(batches), lambda row: row["block"] is None)
+    blocks, dimensions = list(next(kinds)[1]), pivots.shape[1]
+    query_ids, _, queries = zip(*(_unpack(block["block_content"], dimensions) for block in blocks))
+    numbers = np.array([block["block"] for block in blocks])
+    sizes = np.array([len(ids) for ids in query_ids])
+    firsts, bar = offsets_of(sizes), np.hstack(list(map(_bar, blocks, sizes)))
+    query_ids, queries = np.concatenate(query_ids), np.concatenate(queries)
+
+    leaders = Leaders(query_ids, queries, k, bar)
+    for shard in (row for _, rows in kinds for row in rows):
+        visitors = np.sort(numbers.searchsorted(shard["visitors"]))
+        askers = ranges(firsts[visitors], sizes[visitors])
+        content = _unpack(shard["shard_content"], dimensions)
+        for some in np.array_split(askers, parts_for(len(askers), BLOCK_QUERIES)):
+            leaders.search(pivots[shard["pivot"]], *content, among=some)
+
+    askers, ids, scores = leaders.found()
+    slots, bounds = ranges(0, sizes)[askers], pa.array(askers.searchsorted(firsts), pa.int32())
+    found = {"slot": slots, "query_id": query_ids[askers], "vec_id": ids, "score": scores}
+    lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in found.items()}
+    bars = [part.tobytes() for part in np.hsplit(leaders.bar, firsts[1:-1])]
+    yield pa.record_batch({"block": numbers, "bar": bars, **lists})
+
+
+def _visit(
+    index: PivotIndex, k: int, parties: int, blocks: DataFrame, visits: DataFrame
+) -> DataFrame:
+    """Take each `block` to the `shard` of each of its visits; a null shard is an empty one."""
+    stacks = bucket_count(visits.sparkSession, index.shard_count, STACK_SHARDS)
+    party, stack = F.pmod(F.xxhash64("block"), parties), F.pmod(F.xxhash64("shard"), stacks)
+    visits = visits.withColumn("bucket", party * stacks + stack)
+
+    visiting = visits.select("bucket", "block").distinct().join(blocks, "block")
+    visited = visits.groupBy("bucket", "shard").agg(F.collect_list("block").alias("visitors"))
+    visited = visited.join(index.shards.select("shard", "pivot", "shard_content"), "shard")
+    rows = visiting.unionByName(visited, allowMissingColumns=True)
+    search = partial(_search_stack, index.pivots, k)
+    return map_buckets(rows, search, _VISITED, F.asc_nulls_last("block"), "shard")
 
 
 def _route(pivots: np.ndarray, top_norms: np.ndarray, batches: Batches) -> Batches:
@@ -213,25 +256,23 @@ def search_index(
     blocks = _cut_by_key(_usable(queries, vector), index.pivots, block_queries, "block")
     asked = blocks.select("block", "block_content")
     directory = index.shards.select("shard", "pivot", "low", "high")
-    contents = index.shards.select("shard", "pivot", "shard_content")
-    visit = partial(_visit, index.pivots, k)
+    # In a task, each component of a query and each id and score of its leaders is as wide as an id.
+    (id_bytes,) = blocks.agg(F.zeroifnull(F.sum(F.length("block_content.ids")))).first()
+    parties = parts_for(id_bytes * (index.pivots.shape[1] + 2 * k), PARTY_BYTES)
+    visit = partial(_visit, index, k, parties)
 
     middles = blocks.selectExpr("block", "pivot", "(low + high) / 2 AS middle")
     nearest = F.expr("min_by(shard, (abs((low + high) / 2 - middle), xxhash64(block, shard)))")
     nearby = middles.join(directory, "pivot", "left")
     homes = store(nearby.groupBy("block").agg(nearest.alias("shard")))
-    at_home = homes.join(asked, "block").join(contents, "shard", "left")
-    first = store(at_home.mapInArrow(visit, _VISITED))
+    first = store(visit(asked, homes))
 
     asked = asked.join(first.select("block", "bar"), "block")
     route = partial(_route, index.pivots, index.top_norms)
     routes = asked.mapInArrow(route, "block long, pivot long, inner double, outer double")
     reached = routes.join(directory, "pivot").where("`inner` <= high AND low <= `outer`")
     visits = reached.select("block", "shard").join(homes, ["block", "shard"], "left_anti")
-    # Scoring costs far more than the bytes shuffled suggest, so Spark must not merge these tasks.
-    tasks = shuffle_partitions(queries.sparkSession)
-    dealt = visits.join(asked, "block").repartition(tasks, "shard")
-    further = dealt.join(contents, "shard").mapInArrow(visit, _VISITED)
+    further = visit(asked, store_small(visits))
 
     hits = F.inline(F.arrays_zip("slot", "query_id", "vec_id", "score"))
     by_merit = Window.partitionBy("block", "slot").orderBy(F.desc("score"), "vec_id")

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyledger.llm.queries import embedding_near_dedup, exact_top_k_search
+from skyledger.llm.vectors import search
 from skyledger.llm.vectors.annuli import NO_SCORE, Leaders
 from skyledger.llm.vectors.dedup import group_similar_vectors
 from skyledger.llm.vectors.search import build_index, search_index
+from skyledger.llm.vectors.subspaces import Subspaces
 from tests.compare import assert_rows
 from tests.llm.corpus import least_reachable, with_clashing_columns
 
@@ -66,6 +68,15 @@ def test_search_over_many_shards_keeps_ties_and_large_scores_exact(spark, scale)
     assert_rows(found, best_by_brute_force(rows[::10], rows, 7))
 
 
+def test_many_parties_and_stacks_answer_queries_from_outside_the_index(spark, monkeypatch):
+    monkeypatch.setattr(search, "STACK_SHARDS", 4)
+    monkeypatch.setattr(search, "PARTY_BYTES", 1500)
+    rows = list(enumerate((clustered(700, 6, 0.5) * 3).astype(np.int64).tolist()))
+    index = build_index(spark.createDataFrame(rows[100:], VECTORS), shard_vectors=30)
+    found = search_index(index, spark.createDataFrame(rows[:100], VECTORS), k=3, block_queries=5)
+    assert_rows(found, best_by_brute_force(rows[:100], rows[100:], 3))
+
+
 def test_bounds_spare_most_of_the_scoring():
     angles = np.linspace(0, np.pi, 20_000)
     vectors = np.rint(10**6 * np.column_stack([np.cos(angles), np.sin(angles)])).astype(np.int64)
@@ -108,3 +119,18 @@ def test_grouping_with_repeated_and_null_ids_and_other_lengths(spark):
     expected = [(1, 2, 1, True)] * 2 + [(2, 2, 1, False), (None, 0, None, True), (3, 0, 3, True)]
     assert_rows(group_similar_vectors(vectors), expected)
     assert group_similar_vectors(vectors.limit(0)).collect() == []
+
+
+def test_one_block_rules_out_nearly_all_unrelated_vectors():
+    vectors = np.random.default_rng(0).standard_normal((4000, 64))
+    vectors[1] = 3 * vectors[0]
+    space, rows = Subspaces(64, 8, 0.98), np.arange(len(vectors))
+    strips = space.candidates(space.rotate(vectors)[:, :8], 0 * rows, 0, rows, rows)
+    suspects = {row for ours, _, pairs in strips for row in ours[pairs.any(axis=1)].tolist()}
+    assert {0, 1} <= suspects and len(suspects) < 0.02 * len(vectors)
+
+
+def test_signed_zeros_are_copies_and_a_missing_component_is_not_passed_over(spark):
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, -0.0], 0), (3, [1.0, None, 0.0], 0), (4, [1.0, 0.0], 1)]
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True)]
+    assert_rows(group_similar_vectors(spark.createDataFrame(rows, EMBEDDINGS)), expected)
