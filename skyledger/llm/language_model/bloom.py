@@ -6,13 +6,17 @@ from dataclasses import dataclass
 import numpy as np
 
 from skyledger.llm.support.arrays import GOLDEN, mix, ranges
+from skyledger.llm.support.counting import Storage
 
 _BITS_PER_PROBE = 4
 _LARGEST_COUNT = 2**62
 
+# A segment has a few hundred thousand keys, so half of a key adds next to no false positives.
+_KEY_MASK = np.uint64(0xFFFFFFFF00000000)
+
 
 @dataclass(frozen=True)
-class LogFrequencyFilter:
+class LogFrequencyFilter(Storage):
     """A Bloom filter of quantised counts (after Talbot and Osborne, 2007).
 
     A count c has the code 1 + floor(log c) to `base`, and its n-gram is inserted once with each
@@ -24,6 +28,8 @@ class LogFrequencyFilter:
     base: float = 2.0
     bits_per_entry: int = 10
 
+    key_mask = _KEY_MASK
+
     def __post_init__(self):
         if self.base <= 1 or self.bits_per_entry < _BITS_PER_PROBE:
             raise ValueError(f"the base must exceed 1, and an entry needs {_BITS_PER_PROBE} bits")
@@ -42,24 +48,28 @@ class LogFrequencyFilter:
         np.bitwise_or.at(words, *_probe(np.repeat(keys, codes), numbers, len(words)))
         return words
 
-    def read(
+    def codes(
         self, words: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray
     ) -> np.ndarray:
-        """For each key, the geometric mean of the counts that bound its code, to a half."""
-        least = self._least_counts
-        counts, present = np.zeros(len(keys)), np.flatnonzero(size)
-        for code, typical in enumerate(np.round(2 * np.sqrt(least[:-1] * (least[1:] - 1))) / 2, 1):
+        """For each key, how many probes in a row succeed."""
+        codes, present = np.zeros(len(keys), np.uint64), np.flatnonzero(size)
+        for code in range(1, len(self._least_counts)):
             word, bits = _probe(keys[present], np.full(1, code, np.uint64), size[present])
             present = present[words[first[present] + word] & bits == bits]
             if not len(present):
                 break
-            counts[present] = typical
-        return counts
+            codes[present] = code
+        return codes
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        """For each code, the geometric mean of the counts that bound it, to a half."""
+        least = self._least_counts
+        return np.append(0, np.round(2 * np.sqrt(least[:-1] * (least[1:] - 1))) / 2)[codes]
 
 
 def _probe(keys: np.ndarray, numbers: np.ndarray, size: np.ndarray | int) -> tuple[np.ndarray, ...]:
     """Which of `size` words stands for each key with its number, and which bits in it."""
-    hashes = mix(keys + numbers * GOLDEN)
+    hashes = mix((keys & _KEY_MASK) + numbers * GOLDEN)
     bits = np.zeros(len(keys), np.uint64)
     for shift in range(0, 6 * _BITS_PER_PROBE, 6):
         bits |= np.uint64(1) << (hashes >> shift & 63)

@@ -30,7 +30,7 @@ from skyledger.schemas import record
 _BYTES_PER_RECORD = 8
 _COUNT = np.dtype([("key", np.uint64), ("count", np.int64)])
 _QUESTION = np.dtype([("key", np.uint64), ("bundle", np.uint32), ("number", np.uint32)])
-_ANSWER = np.dtype([("number", np.uint32), ("count", np.float64)])
+_ANSWER = np.dtype([("number", np.uint32), ("code", np.uint64)])
 _SEGMENTS = f"{BLOCKS}, total long, keys long, size long"
 
 # The unsigned 64-bit keys of a batch of binary texts, and the counts of some keys.
@@ -39,25 +39,41 @@ CountsOf = Callable[[np.ndarray], np.ndarray]
 
 
 class Storage(Protocol):
-    """A way to hold counts in a segment of 64-bit words."""
+    """A way to hold counts, as small integer codes, in a segment of 64-bit words.
+
+    Within a segment only the bits of a key that are in `key_mask` matter, so no others are sent.
+    """
+
+    key_mask: np.uint64
 
     def write(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The segment for some sorted, distinct keys."""
 
+    def codes(
+        self, words: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray
+    ) -> np.ndarray:
+        """Each key's code, or 0, from its segment of `size` that begins at `first` in `words`."""
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        """The counts that some codes stand for."""
+
     def read(
         self, words: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray
     ) -> np.ndarray:
-        """Each key's count, or 0, from its segment of `size` that begins at `first` in `words`."""
+        """Each key's count, or 0."""
+        return self.decode(self.codes(words, first, size, keys))
 
 
-class ExactCounts:
+class ExactCounts(Storage):
     """Sorted keys, each followed by its count."""
 
+    key_mask = np.uint64(2**64 - 1)
+
     def write(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """A segment of two words for each key."""
         return np.column_stack([keys, counts.astype(np.uint64)]).ravel()
 
-    def read(
+    def codes(
         self, words: np.ndarray, first: np.ndarray, size: np.ndarray, keys: np.ndarray
     ) -> np.ndarray:
         """One binary search for all keys in step."""
@@ -65,7 +81,11 @@ class ExactCounts:
         at, span = first // 2, size // 2
         while (half := span // 2).any():
             at, span = at + half * (stored[at + half] <= keys), span - half
-        return np.where((span > 0) & (stored[at] == keys), counts[at], 0).astype(float)
+        return np.where((span > 0) & (stored[at] == keys), counts[at], 0)
+
+    def decode(self, codes: np.ndarray) -> np.ndarray:
+        """A count is its own code."""
+        return codes.astype(float)
 
 
 @dataclass(frozen=True)
@@ -180,9 +200,11 @@ def _questions(measure: Measure, to_segments: Exchange, bundle: pa.Table) -> np.
     return questions
 
 
-def _ask(measure: Measure, to_segments: Exchange, bundle: pa.Table) -> pa.Table:
+def _ask(measure: Measure, storage: Storage, to_segments: Exchange, bundle: pa.Table) -> pa.Table:
     questions = _questions(measure, to_segments, bundle)
-    return pa.table(to_segments.send(questions, questions["key"]))
+    keys = questions["key"].copy()
+    questions["key"] &= storage.key_mask
+    return pa.table(to_segments.send(questions, keys))
 
 
 def _answer(
@@ -195,17 +217,21 @@ def _answer(
     words = np.frombuffer(head["block"][0].as_py(), np.uint64)
     for asked in to_segments.records(itertools.chain([head[1:]], batches)):
         first, size = np.zeros(len(asked), np.int64), np.full(len(asked), len(words))
-        found = storage.read(words, first, size, asked["key"])
+        found = storage.codes(words, first, size, asked["key"])
         answers = np.rec.fromarrays([asked["number"], found], _ANSWER)
         yield to_bundles.send(answers, asked["bundle"].astype(np.uint64))
 
 
 def _use_answers(
-    measure: Measure, questions: np.ndarray, answers: Iterator[np.ndarray], bundle: pa.Table
+    measure: Measure,
+    storage: Storage,
+    questions: np.ndarray,
+    answers: Iterator[np.ndarray],
+    bundle: pa.Table,
 ) -> pa.Table:
     asked, counts = questions["key"].copy(), np.zeros(len(questions))
     for part in answers:
-        counts[part["number"]] = part["count"]
+        counts[part["number"]] = storage.decode(part["code"])
 
     def counts_of(keys: np.ndarray) -> np.ndarray:
         return counts[questions["number"][asked.searchsorted(keys)]]
@@ -233,15 +259,17 @@ def measure_by_shuffle(
     to_segments = Exchange(_QUESTION, counts.segment_count)
     to_bundles = Exchange(_ANSWER, bundle_count)
 
-    asked = bundles.applyInArrow(lambda bundle: _ask(measure, to_segments, bundle), BLOCKS)
+    storage = counts.storage
+    asked = bundles.applyInArrow(lambda bundle: _ask(measure, storage, to_segments, bundle), BLOCKS)
     questions = to_segments.route(asked).select("*", F.lit(False))
     segments = counts.segments.select("bucket", "block", F.lit(True).alias("is_segment"))
-    answer = partial(_answer, counts.storage, to_segments, to_bundles)
+    answer = partial(_answer, storage, to_segments, to_bundles)
     answers = map_buckets(segments.union(questions), answer, BLOCKS, F.desc("is_segment"))
 
     def evaluate(bundle: pa.Table, blocks: pa.Table) -> pa.Table:
         received = to_bundles.records(blocks.to_batches())
-        return _use_answers(measure, _questions(measure, to_segments, bundle), received, bundle)
+        posed = _questions(measure, to_segments, bundle)
+        return _use_answers(measure, storage, posed, received, bundle)
 
     answered = bundles.cogroup(_bundles(to_bundles.route(answers)))
     measured = answered.applyInArrow(evaluate, record(rows.schema, value=measure.type))
