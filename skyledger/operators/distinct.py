@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import deal
 
-def distinct_cube(rows: DataFrame, dimensions: Sequence[str], member: str) -> DataFrame:
+
+def distinct_cube(
+    rows: DataFrame, dimensions: Sequence[str], member: str, tasks: int | None = None
+) -> DataFrame:
     """The number of `rows` and of distinct non-null `members` by every subset of `dimensions`.
 
     `total_level` has a bit for each dimension that is left out, as SQL's GROUPING_ID does.
@@ -14,6 +18,9 @@ def distinct_cube(rows: DataFrame, dimensions: Sequence[str], member: str) -> Da
     CUBE with COUNT(DISTINCT) shuffles each row once per subset. Here each member's rows are
     folded to one per combination of values and brought together, so its subtotals are formed
     where it lies. Dimensions must have few values, since they bound what a member can hold.
+
+    Large inputs need a number of `tasks` for the subtotals. Spark would size those by the few
+    bytes that are shuffled, not by what they become once every row is repeated for each subset.
     """
     level = F.col("total_level")
     shown = {
@@ -21,9 +28,7 @@ def distinct_cube(rows: DataFrame, dimensions: Sequence[str], member: str) -> Da
         for bit, name in enumerate(reversed(dimensions))
     }
     return (
-        rows.groupBy(member, *dimensions)
-        .count()
-        .repartition(member)
+        deal(rows.groupBy(member, *dimensions).count(), [member], tasks)
         .withColumn("total_level", F.explode(F.lit(list(range(2 ** len(dimensions))))))
         .withColumns(shown)
         .groupBy(member, "total_level", *dimensions)

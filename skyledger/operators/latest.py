@@ -1,7 +1,7 @@
 """The latest row per key.
 
-This is an aggregation and not a window: each task keeps one candidate per key before the shuffle,
-so a key with a third of all rows costs no more than any other. It also works on streams.
+This is an aggregation and not a window: of a key with a third of all rows, each task keeps one
+candidate before the shuffle, so no task gets that key whole. It also works on streams.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from skyledger.operators.skew import in_bounded_tasks
+
 
 def group_by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group by `keys` behind a hash of them, `_key_hash`, for aggregates of structs or text.
@@ -19,6 +21,13 @@ def group_by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.groupBy(F.hash(*keys).alias("_key_hash"), *keys)
 
 
+def aggregate_per_key(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """One row per key with `aggregates` of structs or text, from tasks of a bounded size."""
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    grouped = in_bounded_tasks(rows, keys, lambda part: group_by_key(part, keys).agg(*named))
+    return grouped.drop("_key_hash")
+
+
 def newest(at: str, ties: Sequence[str], where: Column | None = None) -> Column:
     """Aggregate to a struct of `at` and `ties` from the row with the greatest number `at`.
 
@@ -53,6 +62,5 @@ def latest_per_key(
 
     `totals` are further aggregates over all rows of the key, computed in the same pass.
     """
-    extra = [aggregate.alias(name) for name, aggregate in totals.items()]
-    grouped = group_by_key(rows, keys).agg(newest(at, ties).alias("_newest"), *extra)
+    grouped = aggregate_per_key(rows, keys, _newest=newest(at, ties), **totals)
     return grouped.select(*keys, "_newest.*", *totals)

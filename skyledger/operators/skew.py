@@ -1,10 +1,12 @@
-"""Keys that hold too many rows for one task."""
+"""Keys and tables that hold too many rows for one task."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.filesystem import file_size
 from skyledger.operators.joins import join_nulls_equal
 from skyledger.workspace import materialize
 
@@ -12,12 +14,35 @@ HOT_KEY_ROWS_SETTING = "spark.skyledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 MAX_LISTED_KEYS = 10_000
 
+TASK_ROWS_SETTING = "spark.skyledger.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 # The sample is as thin as it can be for a hot key to turn up about this often.
 _SIGHTINGS = 50
 
+# Files that would fit in one task at this many bytes a row are not worth a job to count rows.
+_ROW_BYTES = 32
+_MEASURED_FILES = 16
+
 Step = Callable[[DataFrame], DataFrame]
 
 
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def _is_among(keys: Sequence[str], digests: Sequence[int]) -> Column:
+    return F.expr(f"{_digest(keys)} IN ({', '.join(f'{digest}L' for digest in digests)})")
+
+
+def _key_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The estimated `rows` of each key's `digest`, from a sample that shows keys of `limit`."""
+    sightings = min(_SIGHTINGS, limit)
+    sampled = rows.select(*keys).sample(sightings / limit, seed=1)
+    estimate = F.count("*") * limit / sightings
+    return sampled.groupBy(F.expr(_digest(keys)).alias("digest")).agg(estimate.alias("rows"))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on `keys` that holds for the keys with many rows; None if there are none.
 
@@ -26,14 +51,9 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     large keys the largest are listed; no other then holds more than 1/`MAX_LISTED_KEYS` of all.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    sightings = min(_SIGHTINGS, limit)
-    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    sampled = rows.select(*keys).sample(sightings / limit, seed=1)
-    sizes = sampled.groupBy(F.expr(digest).alias("digest")).count()
-    found = sizes.where(F.col("count") >= sightings).orderBy(F.desc("count")).take(MAX_LISTED_KEYS)
-    if not found:
-        return None
-    return F.expr(f"{digest} IN ({', '.join(f'{row.digest}L' for row in found)})")
+    large = _key_sizes(rows, keys, limit).where(F.col("rows") >= limit)
+    found = large.orderBy(F.desc("rows")).take(MAX_LISTED_KEYS)
+    return _is_among(keys, [row.digest for row in found]) if found else None
 
 
 def by_key_size(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
@@ -56,3 +76,54 @@ def min_per_key(rows: DataFrame, keys: Sequence[str], column: str, name: str) ->
         return join_nulls_equal(part, minima, keys, "left")
 
     return by_key_size(rows, keys, by_window, by_join)
+
+
+def _task_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def _may_be_large(rows: DataFrame) -> bool:
+    """Judged without a job, by some of the files that `rows` is read from."""
+    files = [] if rows.isStreaming else sorted(rows.inputFiles())
+    some = files[:: len(files) // _MEASURED_FILES + 1]
+    measured = sum(file_size(rows.sparkSession, file) for file in some)
+    return measured * len(files) > _task_rows(rows) * _ROW_BYTES * len(some)
+
+
+def _tasks_for(rows: DataFrame, count: float) -> int | None:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(count / _task_rows(rows) / cores)
+    return waves * cores if waves > 1 else None
+
+
+def task_count(rows: DataFrame) -> int | None:
+    """How many tasks keep a stored table within `TASK_ROWS_SETTING`; None if one per core does."""
+    return _tasks_for(rows, rows.count()) if _may_be_large(rows) else None
+
+
+def deal(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle by `keys` into that many tasks, or else into as many as Spark sees fit."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], aggregate: Step) -> DataFrame:
+    """Apply an aggregation by `keys`, most of which have few rows, in tasks of a steady size.
+
+    Left alone, Spark aggregates where it reads. A task then holds nearly every row of its share
+    of the files, which for well compressed ones is millions. So a large table is first dealt by
+    key into a number of tasks that grows with it. Only a key that would fill a task by itself is
+    still reduced where it is read. Sizes come from a sample, and never change the result.
+    """
+    if not _may_be_large(rows):
+        return aggregate(rows)
+    limit = _task_rows(rows)
+    # Each of these keys has a task's worth of rows, so they are no more than there are tasks.
+    large = F.collect_list(F.when(F.col("rows") >= limit, F.col("digest")))
+    count, hot = _key_sizes(rows, keys, limit).agg(F.sum("rows"), large).first()
+    tasks = _tasks_for(rows, count or 0)
+    if tasks is None:
+        return aggregate(rows)
+    if not hot:
+        return aggregate(deal(rows, keys, tasks))
+    is_hot = _is_among(keys, hot)
+    return aggregate(deal(rows.where(~is_hot), keys, tasks)).union(aggregate(rows.where(is_hot)))

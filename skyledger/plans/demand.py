@@ -9,6 +9,7 @@ from skyledger.functions.basic import all_present
 from skyledger.functions.calendar import season, season_and_weekday
 from skyledger.operators.distinct import distinct_cube, rolling_distinct
 from skyledger.operators.ranking import with_weekday_median
+from skyledger.operators.skew import task_count
 from skyledger.sources.tables import read_tables
 from skyledger.workspace import materialize
 
@@ -38,6 +39,7 @@ def passenger_cube(bookings: DataFrame, airports: DataFrame) -> DataFrame:
         legs.withColumns(season_and_weekday("arrival_date")),
         ["destination_country", "season", "day_of_week"],
         "passenger_uci",
+        task_count(bookings),
     )
     return cube.withColumnsRenamed({"rows": "legs", "members": "passengers"})
 
