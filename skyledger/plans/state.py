@@ -18,7 +18,7 @@ from skyledger.domain.bookings import (
 from skyledger.functions.basic import all_present
 from skyledger.functions.times import midnight, utc_time
 from skyledger.operators.cleaning import LOAD_TIME
-from skyledger.operators.latest import group_by_key, newest, newest_equals
+from skyledger.operators.latest import aggregate_per_key, newest, newest_equals
 from skyledger.operators.skew import by_key_size
 from skyledger.schemas import BOOKING_STATE, FLIGHT, PASSENGER_FLIGHT
 from skyledger.sinks.parquet import write_table
@@ -58,12 +58,15 @@ def status_history(bookings: DataFrame) -> DataFrame:
 def changes_since(bookings: DataFrame, loaded_before: int) -> DataFrame:
     """The passenger-flights that are new or differ from what the loads before an instant showed.
 
-    Both states come out of one aggregation, so the table is read and shuffled once.
+    Both states come out of one aggregation, so the table is shuffled once.
     """
     ties = ties_through("arrival_datetime")
     seen = F.col(LOAD_TIME) < utc_time(F.lit(loaded_before))
-    states = group_by_key(with_event_instant(bookings), PASSENGER_FLIGHT).agg(
-        newest("event_at", ties, seen).alias("old"), newest("event_at", ties).alias("new")
+    states = aggregate_per_key(
+        with_event_instant(bookings),
+        PASSENGER_FLIGHT,
+        old=newest("event_at", ties, seen),
+        new=newest("event_at", ties),
     )
     old, new = F.col("old"), F.col("new")
     differs = ~old.dropFields("event_at").eqNullSafe(new.dropFields("event_at"))

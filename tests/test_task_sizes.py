@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.latest import latest_per_key
-from skyledger.plans import demand, demand_sql
+from skyledger.plans import demand, demand_sql, state, state_sql
 from tests.builders import booking, configured, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.test_plans import plan_of
@@ -70,3 +70,9 @@ def test_subtotals_are_formed_in_bounded_tasks(spark, filled_dir, awkward_dir, t
     assert_dealt_first(query(spark, filled_dir), tasks)
     assert_dealt_by_passenger(query(spark, filled_dir), tasks)
     assert_matches_sql(query(spark, awkward_dir), demand_sql.SUBTOTALS, awkward_dir)
+
+
+def test_changes_are_found_in_bounded_tasks(spark, filled_dir, awkward_dir, tasks):
+    query = state.booking_change_feed
+    assert_dealt_first(query(spark, filled_dir), tasks)
+    assert_matches_sql(query(spark, awkward_dir), state_sql.CHANGES_SINCE_JULY_2019, awkward_dir)
