@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.latest import latest_per_key
-from skyledger.plans import demand, demand_sql, state, state_sql
+from skyledger.plans import demand, demand_sql, passengers, passengers_sql, state, state_sql
 from tests.builders import booking, configured, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.test_plans import plan_of
@@ -76,3 +76,9 @@ def test_changes_are_found_in_bounded_tasks(spark, filled_dir, awkward_dir, task
     query = state.booking_change_feed
     assert_dealt_first(query(spark, filled_dir), tasks)
     assert_matches_sql(query(spark, awkward_dir), state_sql.CHANGES_SINCE_JULY_2019, awkward_dir)
+
+
+def test_cohorts_get_their_legs_in_bounded_tasks(spark, filled_dir, awkward_dir, tasks):
+    query = passengers.passenger_cohort_retention
+    assert_dealt_first(query(spark, filled_dir), tasks)
+    assert_matches_sql(query(spark, awkward_dir), passengers_sql.COHORT_RETENTION, awkward_dir)
