@@ -17,7 +17,7 @@ from skyledger.functions.times import DAY, stored_instant, utc_time
 from skyledger.functions.zones import valid_zone
 from skyledger.operators.cleaning import LOAD_TIME
 from skyledger.operators.joins import look_up
-from skyledger.operators.latest import group_by_key, newest
+from skyledger.operators.latest import aggregate_per_key, newest
 from skyledger.operators.timeline import Timeline, min_after, of_next_row, of_previous_row, sweep
 from skyledger.parameters import REPORT_WINDOW, DateWindow
 from skyledger.schemas import PASSENGER_FLIGHT, ROUTE
@@ -151,9 +151,11 @@ def status_conflicts(bookings: DataFrame) -> DataFrame:
 def outdated_in_window(bookings: DataFrame, window: DateWindow) -> DataFrame:
     """Passenger-flights with rows in the window whose latest row lies outside it."""
     ties = ties_through("arrival_date")
-    states = group_by_key(with_event_instant(bookings), PASSENGER_FLIGHT).agg(
-        newest("event_at", ties, window.contains("arrival_date")).alias("seen"),
-        newest("event_at", ties).alias("actual"),
+    states = aggregate_per_key(
+        with_event_instant(bookings),
+        PASSENGER_FLIGHT,
+        seen=newest("event_at", ties, window.contains("arrival_date")),
+        actual=newest("event_at", ties),
     )
     outdated = F.col("seen").isNotNull() & ~holds(window.contains("actual.arrival_date"))
     return states.where(outdated).select(

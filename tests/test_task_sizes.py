@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.latest import latest_per_key
-from skyledger.plans import demand, demand_sql, passengers, passengers_sql, state, state_sql
+from skyledger.plans import (
+    demand,
+    demand_sql,
+    passengers,
+    passengers_sql,
+    quality,
+    quality_sql,
+    state,
+    state_sql,
+)
 from tests.builders import booking, configured, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.test_plans import plan_of
@@ -82,3 +91,9 @@ def test_cohorts_get_their_legs_in_bounded_tasks(spark, filled_dir, awkward_dir,
     query = passengers.passenger_cohort_retention
     assert_dealt_first(query(spark, filled_dir), tasks)
     assert_matches_sql(query(spark, awkward_dir), passengers_sql.COHORT_RETENTION, awkward_dir)
+
+
+def test_outdated_rows_are_found_in_bounded_tasks(spark, filled_dir, awkward_dir, tasks):
+    query = quality.window_edge_effects
+    assert_dealt_first(query(spark, filled_dir), tasks)
+    assert_matches_sql(query(spark, awkward_dir), quality_sql.OUTDATED_IN_WINDOW, awkward_dir)
