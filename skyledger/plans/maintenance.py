@@ -17,6 +17,7 @@ from skyledger.operators.date_ranges import narrow_to_dates
 from skyledger.operators.joins import is_small, join_nulls_equal, keep_members
 from skyledger.operators.latest import latest_per_key
 from skyledger.operators.ranking import top_per_group
+from skyledger.operators.skew import in_bounded_tasks
 from skyledger.parameters import DateWindow
 from skyledger.schemas import (
     AIRPORT_RECORD,
@@ -214,9 +215,9 @@ def fold_copies(bookings: DataFrame) -> DataFrame:
     Rows that were folded before keep their weight, so a compacted table can be compacted again.
     """
     weight = F.coalesce("copies", F.lit(1))
-    return bookings.groupBy(*BOOKING_RECORD.names, "arrival_date").agg(
-        F.min(LOAD_TIME).alias(LOAD_TIME), F.sum(weight).alias("copies")
-    )
+    keys = [*BOOKING_RECORD.names, "arrival_date"]
+    totals = [F.min(LOAD_TIME).alias(LOAD_TIME), F.sum(weight).alias("copies")]
+    return in_bounded_tasks(bookings, keys, lambda part: part.groupBy(keys).agg(*totals))
 
 
 def compact(spark: SparkSession, source: str, target: str) -> VersionedTable:

@@ -11,6 +11,8 @@ from skyledger.operators.latest import latest_per_key
 from skyledger.plans import (
     demand,
     demand_sql,
+    maintenance,
+    maintenance_sql,
     passengers,
     passengers_sql,
     quality,
@@ -18,6 +20,7 @@ from skyledger.plans import (
     state,
     state_sql,
 )
+from skyledger.sources.tables import read_table
 from tests.builders import booking, configured, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.test_plans import plan_of
@@ -97,3 +100,10 @@ def test_outdated_rows_are_found_in_bounded_tasks(spark, filled_dir, awkward_dir
     query = quality.window_edge_effects
     assert_dealt_first(query(spark, filled_dir), tasks)
     assert_matches_sql(query(spark, awkward_dir), quality_sql.OUTDATED_IN_WINDOW, awkward_dir)
+
+
+def test_copies_are_folded_in_bounded_tasks(spark, filled_dir, awkward_dir, tasks):
+    bookings = read_table(spark, filled_dir, "bookings").withColumn("copies", F.lit(1))
+    assert_dealt_first(maintenance.fold_copies(bookings), tasks)
+    compacted = maintenance.compact_bookings(spark, awkward_dir)
+    assert_matches_sql(compacted, maintenance_sql.COMPACTED_BOOKINGS, awkward_dir)
