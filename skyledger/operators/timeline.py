@@ -7,14 +7,14 @@ corrects it by the totals of the key's other slices. Both give the same, exact r
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.joins import join_nulls_equal
-from skyledger.operators.skew import Step, by_key_size
+from skyledger.operators.skew import Step, by_key_size, deal, task_count
 from skyledger.workspace import materialize
 
 _HELPER = "_timeline"
@@ -79,10 +79,14 @@ def of_next_row(value: Column | str) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by `keys`, nulls being equal, and ordered by `at`. Each key fits in a task."""
+    """Rows grouped by `keys`, nulls being equal, and ordered by `at`. Each key fits in a task.
+
+    The keys are dealt into that many `tasks`, if given.
+    """
 
     keys: Sequence[str]
     at: str
+    tasks: int | None = field(default=None, kw_only=True)
 
     def fold(self, rows: DataFrame) -> DataFrame:
         """Prepare rows that may have many copies. Each then stands for `count` of them."""
@@ -96,7 +100,7 @@ class Timeline:
         # Spark sorts fast only where the first eight bytes differ, as they do in a hash.
         digest = "_".join([_HELPER, "hash", *self.keys])
         if digest not in rows.columns:
-            rows = rows.repartition(*self.keys).withColumn(digest, F.hash(*self.keys))
+            rows = deal(rows, self.keys, self.tasks).withColumn(digest, F.hash(*self.keys))
         partition, order = [digest, *self.keys], [self.at, *ties]
         return rows.withColumns(
             {name: measure.within(partition, order) for name, measure in measures.items()}
@@ -161,5 +165,5 @@ def sweep(
         result = job(timeline, part)
         return result.drop(*(name for name in result.columns if name.startswith(_HELPER)))
 
-    whole, sliced = Timeline(keys, at), SlicedTimeline(keys, at, store)
+    whole, sliced = Timeline(keys, at, tasks=task_count(rows)), SlicedTimeline(keys, at, store)
     return by_key_size(rows, keys, partial(run, whole), partial(run, sliced))

@@ -11,6 +11,8 @@ from skyledger.operators.latest import latest_per_key
 from skyledger.plans import (
     demand,
     demand_sql,
+    journeys,
+    journeys_sql,
     maintenance,
     maintenance_sql,
     passengers,
@@ -107,3 +109,15 @@ def test_copies_are_folded_in_bounded_tasks(spark, filled_dir, awkward_dir, task
     assert_dealt_first(maintenance.fold_copies(bookings), tasks)
     compacted = maintenance.compact_bookings(spark, awkward_dir)
     assert_matches_sql(compacted, maintenance_sql.COMPACTED_BOOKINGS, awkward_dir)
+
+
+def test_connections_are_found_in_bounded_tasks(spark, filled_dir, awkward_dir, tasks):
+    query = journeys.hub_connections
+    assert_dealt_first(query(spark, filled_dir), tasks)
+    assert_dealt_by_passenger(query(spark, filled_dir), tasks)
+    assert_matches_sql(query(spark, awkward_dir), journeys_sql.TRANSFERS, awkward_dir)
+
+
+def test_connections_of_hot_passengers_are_the_same(spark, awkward_dir, small_tasks, hot_keys):
+    connections = journeys.hub_connections(spark, awkward_dir)
+    assert_matches_sql(connections, journeys_sql.TRANSFERS, awkward_dir)
