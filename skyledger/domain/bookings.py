@@ -16,6 +16,7 @@ from skyledger.functions.calendar import month_number
 from skyledger.functions.times import HOUR, MINUTE, instant, written_date
 from skyledger.operators.latest import latest_per_key, newest_equals
 from skyledger.operators.sequences import value_periods
+from skyledger.operators.skew import in_bounded_tasks
 from skyledger.operators.timeline import Timeline, sweep
 from skyledger.schemas import PASSENGER_FLIGHT, ROUTE
 
@@ -99,7 +100,11 @@ def status_flags(bookings: DataFrame, status: str, **totals: Column) -> DataFram
     """One row per passenger-flight with `in_status`: whether it has that status now."""
     extra = [aggregate.alias(name) for name, aggregate in totals.items()]
     flag = newest_equals("event_at", "booking_status", status).alias("in_status")
-    return with_event_instant(bookings).groupBy(PASSENGER_FLIGHT).agg(flag, *extra)
+    return in_bounded_tasks(
+        with_event_instant(bookings),
+        PASSENGER_FLIGHT,
+        lambda events: events.groupBy(PASSENGER_FLIGHT).agg(flag, *extra),
+    )
 
 
 def confirmed_legs(bookings: DataFrame, through: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.models.cancellation import booking_examples
 from skyledger.operators.latest import latest_per_key
 from skyledger.plans import (
     demand,
@@ -24,7 +25,7 @@ from skyledger.plans import (
 )
 from skyledger.sources.tables import read_table
 from tests.builders import booking, configured, write_tables
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.test_plans import plan_of
 
 TASK_ROWS = 40
@@ -121,3 +122,11 @@ def test_connections_are_found_in_bounded_tasks(spark, filled_dir, awkward_dir,
 def test_connections_of_hot_passengers_are_the_same(spark, awkward_dir, small_tasks, hot_keys):
     connections = journeys.hub_connections(spark, awkward_dir)
     assert_matches_sql(connections, journeys_sql.TRANSFERS, awkward_dir)
+
+
+def test_cancellation_examples_are_made_in_bounded_tasks(spark, filled_dir, awkward_dir, tasks):
+    assert_dealt_first(booking_examples(read_table(spark, filled_dir, "bookings")), tasks)
+    bookings = read_table(spark, awkward_dir, "bookings")
+    with configured(spark, {"spark.skyledger.taskRows": str(10**9)}):
+        undivided = rows_of(booking_examples(bookings))
+    assert_rows(booking_examples(bookings), undivided)
