@@ -17,6 +17,9 @@ MAX_LISTED_KEYS = 10_000
 TASK_ROWS_SETTING = "spark.skyledger.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
+STREAMED_TASKS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+DEFAULT_STREAMED_TASKS = 200
+
 # The sample is as thin as it can be for a hot key to turn up about this often.
 _SIGHTINGS = 50
 
@@ -36,11 +39,15 @@ def _is_among(keys: Sequence[str], digests: Sequence[int]) -> Column:
 
 
 def _key_sizes(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """The estimated `rows` of each key's `digest`, from a sample that shows keys of `limit`."""
+    """The estimated `rows` of each key's `digest`, from a sample that shows keys of `limit`.
+
+    `reader` is the number of a task that reads the key.
+    """
     sightings = min(_SIGHTINGS, limit)
     sampled = rows.select(*keys).sample(sightings / limit, seed=1)
+    seen = sampled.select(F.expr(_digest(keys)), F.spark_partition_id()).toDF("digest", "reader")
     estimate = F.count("*") * limit / sightings
-    return sampled.groupBy(F.expr(_digest(keys)).alias("digest")).agg(estimate.alias("rows"))
+    return seen.groupBy("digest").agg(estimate.alias("rows"), F.max("reader").alias("reader"))
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -96,6 +103,17 @@ def _tasks_for(rows: DataFrame, count: float) -> int | None:
     return waves * cores if waves > 1 else None
 
 
+def _tasks_from(rows: DataFrame, readers: int, wanted: int) -> int:
+    """The `wanted` tasks, or fewer if sending to them would cost the `readers` more memory.
+
+    A task streams its rows to at most `STREAMED_TASKS_SETTING` others. To reach more, it holds its
+    whole share first. That is the smaller load only once there are as many readers, too.
+    """
+    settings = rows.sparkSession.sparkContext.getConf()
+    streamed = int(settings.get(STREAMED_TASKS_SETTING, str(DEFAULT_STREAMED_TASKS)))
+    return wanted if readers >= streamed else min(wanted, streamed)
+
+
 def task_count(rows: DataFrame) -> int | None:
     """How many tasks keep a stored table within `TASK_ROWS_SETTING`; None if one per core does."""
     return _tasks_for(rows, rows.count()) if _may_be_large(rows) else None
@@ -107,22 +125,25 @@ def deal(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
 
 
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], aggregate: Step) -> DataFrame:
-    """Apply an aggregation by `keys`, most of which have few rows, in tasks of a steady size.
+    """Apply an aggregation by `keys`, most of which have few rows, in tasks of a bounded size.
 
     Left alone, Spark aggregates where it reads. A task then holds nearly every row of its share
     of the files, which for well compressed ones is millions. So a large table is first dealt by
-    key into a number of tasks that grows with it. Only a key that would fill a task by itself is
-    still reduced where it is read. Sizes come from a sample, and never change the result.
+    key into a number of tasks that grows with it, except while the shuffle would then buffer
+    shares that are larger still. Only a key that would fill a task by itself is still reduced
+    where it is read. Sizes come from a sample, and never change the result.
     """
     if not _may_be_large(rows):
         return aggregate(rows)
     limit = _task_rows(rows)
     # Each of these keys has a task's worth of rows, so they are no more than there are tasks.
     large = F.collect_list(F.when(F.col("rows") >= limit, F.col("digest")))
-    count, hot = _key_sizes(rows, keys, limit).agg(F.sum("rows"), large).first()
+    reading = F.size(F.collect_set("reader"))
+    count, hot, readers = _key_sizes(rows, keys, limit).agg(F.sum("rows"), large, reading).first()
     tasks = _tasks_for(rows, count or 0)
     if tasks is None:
         return aggregate(rows)
+    tasks = _tasks_from(rows, readers, tasks)
     if not hot:
         return aggregate(deal(rows, keys, tasks))
     is_hot = _is_among(keys, hot)

@@ -30,6 +30,8 @@ from tests.test_plans import plan_of
 
 TASK_ROWS = 40
 WAVES = 3
+# By default, Spark buffers the rows of a shuffle into more tasks than this.
+STREAMED_TASKS = 200
 
 
 @pytest.fixture
@@ -43,6 +45,13 @@ def tasks(spark, small_tasks) -> int:
     return WAVES * spark.sparkContext.defaultParallelism
 
 
+@pytest.fixture
+def many_tasks(spark, small_tasks) -> int:
+    """The fewest full waves of tasks that a shuffle cannot stream to."""
+    cores = spark.sparkContext.defaultParallelism
+    return (STREAMED_TASKS // cores + 1) * cores
+
+
 @pytest.fixture
 def filled_dir(tmp_path, tasks) -> str:
     """Bookings that fill just that many tasks."""
@@ -70,6 +79,18 @@ def test_latest_rows_of_a_task_do_not_grow_with_the_table(spark, tmp_path, tasks
     assert sum(sizes) == count and max(sizes) < 2 * TASK_ROWS
 
 
+@pytest.mark.parametrize("with_rows", [2, STREAMED_TASKS])
+def test_tasks_grow_on_once_many_share_the_reading(spark, tmp_path, many_tasks, with_rows):
+    count, path = many_tasks * TASK_ROWS, str(tmp_path / "bookings")
+    rows = spark.range(count + STREAMED_TASKS).withColumn("at", F.lit(1))
+    file = F.col("id") % F.when(F.col("id") < count, with_rows).otherwise(STREAMED_TASKS)
+    rows.withColumn("file", file).repartition("file").write.partitionBy("file").parquet(path)
+    with configured(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        latest = latest_per_key(spark.read.parquet(path).where(f"id < {count}"), ["id"], "at", [])
+        assert_dealt_first(latest, many_tasks if with_rows == STREAMED_TASKS else STREAMED_TASKS)
+        assert_rows(latest, [(key, 1) for key in range(count)])
+
+
 @pytest.mark.parametrize("hot", [-1, None])
 def test_key_that_would_fill_a_task_is_reduced_where_it_is_read(spark, tmp_path, tasks, hot):
     half, path = tasks * TASK_ROWS // 2, str(tmp_path / "rows")
@@ -99,6 +120,21 @@ def test_cohorts_get_their_legs_in_bounded_tasks(spark, filled_dir, awkward_dir,
     assert_matches_sql(query(spark, awkward_dir), passengers_sql.COHORT_RETENTION, awkward_dir)
 
 
+def test_few_reading_tasks_do_not_buffer_the_bookings_of_cohorts(spark, tmp_path, many_tasks):
+    rows = [
+        booking(
+            passenger_uci=f"P{number // 3}",
+            departure_datetime=f"2019-{number % 11 + 1:02d}-01T08:00:00Z",
+            arrival_datetime=f"2019-{number % 11 + 1:02d}-01T10:00:00Z",
+        )
+        for number in range(many_tasks * TASK_ROWS)
+    ]
+    data_dir = write_tables(tmp_path, bookings=rows)
+    cohorts = passengers.passenger_cohort_retention(spark, data_dir)
+    assert_dealt_first(cohorts, STREAMED_TASKS)
+    assert_matches_sql(cohorts, passengers_sql.COHORT_RETENTION, data_dir)
+
+
 def test_outdated_rows_are_found_in_bounded_tasks(spark, filled_dir, awkward_dir, tasks):
     query = quality.window_edge_effects
     assert_dealt_first(query(spark, filled_dir), tasks)
